@@ -28,6 +28,6 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, SEPARATOR))
 
 
-def field_at(fields: Column, index: Column | int) -> Column:
-    """The text at a zero-based index; null if it is empty or the line is too short."""
-    return F.nullif(F.get(fields, index), F.lit(""))
+def field_at(fields: str, index: str | int) -> str:
+    """SQL for the text at a zero-based index; null if it is empty or the line is too short."""
+    return f"nullif(get({fields}, {index}), '')"

@@ -1,34 +1,44 @@
-"""Strict number parsing. Spark's casts alone would accept outer spaces, `1d`, `0x1p3` and the like."""
+"""Strict number parsing. Spark's casts alone would accept outer spaces, `1d`, `0x1p3` and the like.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These take and return SQL text. They are applied to dozens of fields at once, and such a projection is built in one
+call to the JVM instead of thousands.
+"""
 
 _INTEGER = r"\A[+-]?\d++\z"
 _PLAIN_DECIMAL = r"\A[+-]?\d++(?:\.\d++)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def parse_integer(text: Column, kind: str = "int") -> Column:
+def _cast_if(text: str, pattern: str, kind: str) -> str:
+    return f"if({text} RLIKE r'{pattern}', try_cast({text} AS {kind}), NULL)"
+
+
+def parse_integer(text: str, kind: str = "int") -> str:
     """An optional sign and digits as an `int` or `bigint`; null for other text and on overflow."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    return _cast_if(text, _INTEGER, kind)
 
 
-def is_decimal(text: Column) -> Column:
+def is_decimal(text: str) -> str:
     """Whether the text is a number, with or without a decimal point and an exponent."""
-    return text.rlike(_DECIMAL)
+    return f"{text} RLIKE r'{_DECIMAL}'"
 
 
-def parse_decimal(text: Column) -> Column:
-    return F.when(is_decimal(text), text.try_cast("double"))
+def parse_decimal(text: str) -> str:
+    return _cast_if(text, _DECIMAL, "double")
 
 
-def parse_plain_decimal(text: Column) -> Column:
+def parse_plain_decimal(text: str) -> str:
     """Digits with an optional sign and fraction as a double; null for text such as `ND`, `2,5` or `1e3`."""
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return _cast_if(text, _PLAIN_DECIMAL, "double")
 
 
-def parse_as(text: Column, kind: str) -> Column:
+def parse_as(text: str, kind: str) -> str:
     """Field text as a `string`, `double`, `int` or `bigint`; null where it is not one."""
     if kind == "string":
         return text
     return parse_decimal(text) if kind == "double" else parse_integer(text, kind)
+
+
+def double_literal(value: float | None) -> str:
+    """A double that keeps every digit, infinities and NaN included."""
+    return "double(NULL)" if value is None else f"double('{value!r}')"

@@ -9,6 +9,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.functions.numbers import double_literal
 from gridflow.model.preparation import PreparedHistory, column_means
 from gridflow.operators.sampling import SEED
 from gridflow.schema import KNOWN_AHEAD, LABEL
@@ -16,7 +17,7 @@ from gridflow.workspace import literal_table
 
 _VECTOR = "_features"
 _ROWS_PER_TASK = 250_000
-_MIN_ROWS_PER_TASK = 4_000
+_MIN_ROWS_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,6 @@ def _with_vector(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
     return VectorAssembler(inputCols=list(slots), outputCol=_VECTOR).transform(rows.withColumns(slots)).drop(*slots)
 
 
-def _sql_double(value: float) -> str:
-    return f"double('{value!r}')"
-
-
 @dataclass(frozen=True)
 class ConsumptionModel:
     """A fitted forest with its feature order, the medians that fill gaps and the means of its training rows."""
@@ -56,11 +53,11 @@ class ConsumptionModel:
 
     def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction to a table or stream of numeric rows. Missing features take the model's medians."""
-        return self._apply(rows, {name: f"coalesce({name}, {_sql_double(self.medians[name])})" for name in self.features}, into)
+        return self._apply(rows, {name: f"coalesce({name}, {double_literal(self.medians[name])})" for name in self.features}, into)
 
     def forecast(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction from the rows' region and calendar alone. Training means stand in for all measurements."""
-        inputs = {name: name if name in KNOWN_AHEAD else _sql_double(self.means[name]) for name in self.features}
+        inputs = {name: name if name in KNOWN_AHEAD else double_literal(self.means[name]) for name in self.features}
         return self._apply(rows, inputs, into)
 
     def _apply(self, rows: DataFrame, inputs: Mapping[str, str], into: str) -> DataFrame:

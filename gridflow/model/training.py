@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.model.forecast import daily_forecast
+from gridflow.model.forecast import REQUEST_SCHEMA, daily_forecast
 from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest
 from gridflow.model.metrics import regression_metrics
 from gridflow.model.preparation import PreparedHistory, prepare
@@ -48,7 +48,7 @@ def forecast_before_and_after_saving(
     spark: SparkSession, model: ConsumptionModel, models: ModelStore, region_code: int, day: date
 ) -> DataFrame:
     """Forecast one day with an evaluated model, save it, and forecast again from nothing but what was saved."""
-    request = literal_table(spark, [(region_code, day)], "region_code bigint, forecast_date date")
+    request = literal_table(spark, [(region_code, day)], REQUEST_SCHEMA)
 
     def outcome(stage: str, used: ConsumptionModel) -> DataFrame:
         held_out = used.evaluation.get(TEST, {})

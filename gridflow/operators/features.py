@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.evaluation import evaluated_once
-from gridflow.functions.numbers import parse_decimal, parse_plain_decimal
+from gridflow.functions.numbers import parse_as, parse_decimal, parse_plain_decimal
 from gridflow.functions.timestamps import calendar_parts, parse_timestamp
-from gridflow.schema import FIELDS, LABEL, NUMERIC, TABLE_TYPES
+from gridflow.schema import FIELDS, FILE_TYPES, LABEL, NUMERIC, TABLE_TYPES
 
 
 def append_years(years: Mapping[int, DataFrame]) -> DataFrame:
@@ -55,13 +55,10 @@ def measured_readings(readings: DataFrame) -> DataFrame:
     return placed_readings(readings.where(F.col(LABEL).isNotNull()))
 
 
-def _as_number(name: str, kind: str) -> Column:
-    column = F.col(name)
+def _as_number(name: str, kind: str) -> str:
     if kind == "string":
-        return parse_plain_decimal(column) if TABLE_TYPES[name] == "string" else parse_decimal(column)
-    if kind in ("double", "float"):
-        return F.nanvl(column, F.lit(None).cast("double"))
-    return column.cast("double")
+        return parse_plain_decimal(name) if TABLE_TYPES[name] == "string" else parse_decimal(name)
+    return f"nanvl(double({name}), NULL)" if kind in ("double", "float") else f"double({name})"
 
 
 def numeric_table(readings: DataFrame, keep: Sequence[Column | str] = ("ts",)) -> DataFrame:
@@ -71,7 +68,12 @@ def numeric_table(readings: DataFrame, keep: Sequence[Column | str] = ("ts",)) -
     """
     dated = with_calendar(with_timestamp(readings))
     kinds = dict(dated.dtypes)
-    return dated.select(*keep, *(_as_number(name, kinds[name]).alias(name) for name in NUMERIC))
+    return dated.select(*keep, *(F.expr(f"{_as_number(name, kinds[name])} AS {name}") for name in NUMERIC))
+
+
+def with_field_types(records: DataFrame) -> DataFrame:
+    """Give text fields their number types. A bad value becomes null and leaves the record's other fields alone."""
+    return records.selectExpr(*(f"{parse_as(name, FILE_TYPES.get(name, 'string'))} AS {name}" for name in records.columns))
 
 
 def fill_gaps(table: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.fields import SEPARATOR, field_at, is_blank, split_fields, without_byte_order_mark
-from gridflow.functions.numbers import is_decimal, parse_as, parse_integer
+from gridflow.functions.numbers import is_decimal, parse_integer
 from gridflow.functions.timestamps import parse_timestamp
-from gridflow.operators.features import count_nulls
+from gridflow.operators.features import count_nulls, with_field_types
 from gridflow.schema import FIELDS, FILE_TYPES, HEADERS, YEARLY_FILLER_HEADER
 from gridflow.workspace import lookup_table
 
@@ -72,8 +72,8 @@ def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
     value = F.col("value")
     width = (
         F.when(value.isin("", missing), _INFERRED_TYPES.index("empty"))
-        .when(parse_integer(value, "bigint").isNotNull(), _INFERRED_TYPES.index("integer"))
-        .when(is_decimal(value), _INFERRED_TYPES.index("double"))
+        .when(F.expr(parse_integer("value", "bigint")).isNotNull(), _INFERRED_TYPES.index("integer"))
+        .when(F.expr(is_decimal("value")), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("string"))
     )
     found = (
@@ -102,15 +102,15 @@ def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
 
 def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
     """The typed records of all files, each field taken from where its own file's header has it; null if nowhere."""
-    names = F.transform("names", _one_filler_name)
-    indexes = F.array(*((F.array_position("names", HEADERS[name]) - 1).cast("int") for name in columns))
-    layouts = _header_names(lines).withColumn("names", names).select("file_name", indexes.alias("indexes"))
-    return (
+    indexes = F.transform(
+        F.lit([HEADERS[name] for name in columns]), lambda header: (F.array_position("names", header) - 1).cast("int")
+    )
+    headers = _header_names(lines).withColumn("names", F.transform("names", _one_filler_name))
+    return with_field_types(
         record_lines(lines)
-        .join(lookup_table(layouts), "file_name", "left")
-        .select("file_name", "indexes", split_fields(F.col("line")).alias("values"))
-        .select("file_name", *(field_at(F.col("values"), F.col("indexes")[at]).alias(name) for at, name in enumerate(columns)))
-        .select("file_name", *(parse_as(F.col(name), FILE_TYPES[name]).alias(name) for name in columns))
+        .join(lookup_table(headers.select("file_name", indexes.alias("indexes"))), "file_name", "left")
+        .withColumn("parts", split_fields(F.col("line")))
+        .selectExpr("file_name", *(f"{field_at('parts', f'indexes[{at}]')} AS {name}" for at, name in enumerate(columns)))
     )
 
 
@@ -121,13 +121,11 @@ def judge_records(lines: DataFrame) -> DataFrame:
     """
     origin = ["file_name", "line_no", "line"]
     numbers = [name for name in FIELDS if FILE_TYPES[name] != "string"]
-    texts = (
+    typed = with_field_types(
         record_lines(lines)
-        .select(*origin, split_fields(F.col("line")).alias("values"))
-        .select(*origin, F.size("values").alias("n_fields"), *(field_at(F.col("values"), at).alias(name) for at, name in enumerate(FIELDS)))
-    )
-    typed = texts.withColumn("n_empty", count_nulls(numbers)).withColumns(
-        {name: parse_as(F.col(name), FILE_TYPES[name]) for name in numbers}
+        .withColumn("parts", split_fields(F.col("line")))
+        .selectExpr(*origin, "size(parts) AS n_fields", *(f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS)))
+        .withColumn("n_empty", count_nulls(numbers))
     )
     reason = (
         F.when(F.col("n_fields") != len(FIELDS), "field_count")

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.functions.numbers import double_literal
 from gridflow.operators.columns import POSITION, cells, name_columns
 from gridflow.operators.features import count_nulls
 from gridflow.operators.ranking import KEY_RANGE, KeyRanges
@@ -81,12 +82,12 @@ def fill_by_group(table: DataFrame, columns: Sequence[str], key: str) -> DataFra
     own = (
         medians_of_counts(counts.where(F.col(key).isNotNull()), [key, POSITION])
         .groupBy(key)
-        .agg(*(F.max(F.when(F.col(POSITION) == at, F.col("median"))).alias(f"_{name}") for at, name in enumerate(columns)))
+        .agg(*(F.expr(f"max(median) FILTER (WHERE {POSITION} = {at}) AS _{name}") for at, name in enumerate(columns)))
     )
-    fillable = [name for name in columns if name in overall]
+    filled = {name: F.expr(f"coalesce({name}, _{name}, {double_literal(median)})") for name, median in overall.items()}
     return (
         table.join(lookup_table(own, max_rows=100_000), key, "left")
-        .withColumn("n_filled", count_nulls(fillable))
-        .withColumns({name: F.coalesce(name, f"_{name}", F.lit(overall[name])) for name in fillable})
+        .withColumn("n_filled", count_nulls(sorted(filled)))
+        .withColumns(filled)
         .select(*table.columns, "n_filled")
     )

@@ -20,7 +20,7 @@ def has_slot() -> Column:
 
 def newest_values(columns: Sequence[str]) -> list[Column]:
     """Aggregates that take each column, null or not, from the group's row with the largest `row_id`."""
-    return [F.expr(f"max_by({name}, row_id)").alias(name) for name in columns]
+    return [F.expr(f"max_by({name}, row_id) AS {name}") for name in columns]
 
 
 def current_rows(readings: DataFrame, key: Sequence[str] = SLOT) -> DataFrame:

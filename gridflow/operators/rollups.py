@@ -18,16 +18,16 @@ ROLLUP_INPUTS = ("reading_date", "region", *SUMMED)
 
 def totals() -> list[Column]:
     """Sums of consumption and of the seven mix fields."""
-    return [F.sum(name).alias(total) for name, total in zip(SUMMED, TOTALS)]
+    return [F.expr(f"sum({name}) AS {total}") for name, total in zip(SUMMED, TOTALS)]
 
 
 def sums_of(names: Sequence[str]) -> list[Column]:
     """Sums that keep their columns' names, for adding up partial results."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def row_count(name: str = "n_rows") -> Column:
-    return F.count("*").alias(name)
+    return F.expr(f"count(*) AS {name}")
 
 
 def mean_consumption() -> Column:

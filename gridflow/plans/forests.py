@@ -42,7 +42,11 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def history_to_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, region_code: int = 11, day: date = date(2023, 1, 17)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    region_code: int = forecast.DEFAULT_REGION,
+    day: date = forecast.DEFAULT_DAY,
 ) -> DataFrame:
     """Prepare, train, evaluate and forecast one region's day, then save the model, reload it and forecast again."""
     model = training.train_and_evaluate(load_history(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from gridflow.functions.fields import SEPARATOR
-from gridflow.functions.numbers import parse_as
+from gridflow.operators.features import with_field_types
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
 from gridflow.workspace import lookup_table, session_settings, store
 
@@ -45,12 +45,6 @@ def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
     return _load(spark.read, path, dict.fromkeys(FIELDS, "string"), options)
 
 
-def with_field_types(records: DataFrame) -> DataFrame:
-    """Give text fields their number types. A bad value becomes null and leaves the record's other fields alone."""
-    numbers = [name for name in records.columns if FILE_TYPES.get(name, "string") != "string"]
-    return records.withColumns({name: parse_as(F.col(name), FILE_TYPES[name]) for name in numbers})
-
-
 def stream_readings(spark: SparkSession, path: str, **options) -> DataFrame:
     """The records of files as they appear under `path`, each file once, bound as in `read_raw` and typed."""
     return with_field_types(_load(spark.readStream, path, dict.fromkeys(FIELDS, "string"), options))
