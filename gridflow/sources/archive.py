@@ -28,7 +28,7 @@ def original_name(file_path: Column | str) -> Column:
 
 def original_order() -> list[Column]:
     """Sorts restored parts by archived file name, then by their place in the file."""
-    return [original_name("file_path"), F.col("file_path")]
+    return [original_name("file_path"), F.substring_index("file_path", "/", -2)]
 
 
 def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:

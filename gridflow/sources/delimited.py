@@ -12,9 +12,22 @@ from gridflow.operators.features import with_field_types
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
 from gridflow.workspace import lookup_table, session_settings, store
 
-# Column pruning is off because the tokenizer misreads doubled quotes inside the fields that it skips.
-_DIALECT = {"sep": SEPARATOR, "header": True, "escape": '"', "columnPruning": False}
-_WRITING = {**_DIALECT, "lineSep": "\n", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "sep": SEPARATOR,
+    "header": True,
+    # A quote inside quoted text is doubled. Left unset, the second option would make NUL an escape character.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # The tokenizer can misread doubled quotes inside the fields that pruning makes it skip.
+    "columnPruning": False,
+}
+_WRITING = {
+    **_DIALECT,
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Read options for what `write_delimited` wrote, where quoted text may hold line breaks. Delivered files are read
 # line by line instead, so that they can be split among tasks and one stray quote cannot swallow later records.

@@ -20,7 +20,7 @@ _SCHEMAS = {
 
 HEADER = ";".join(HEADERS.values())
 REGIONS = {11: "Nord", 24: "Île Basse", 32: "Côte", 44: "Sud"}
-ODD_TEXT = [None, "", " ", " nord ", "NORD", "Côte", 'a;"b";c', '"', '""', "two\nlines", "cr\r\nlf", "\r", "\\", "#1", "\t", "NA"]
+ODD_TEXT = [None, "", " ", " nord ", "NORD", "Co\N{COMBINING CIRCUMFLEX ACCENT}te", 'a;"b";c', '"', '""', "two\nlines", "cr\r\nlf", "\r", "\\", "#1", "\t", "NA"]
 ODD_VALUES = {
     "region_code": [None, 0, -1, 2**40],
     "reading_date": [None, "", "2023-02-30", "26/03/2023", "2023-1-5", " 2023-01-05", "2023-01-05\n", "٢٠٢٣-01-05"],
@@ -101,7 +101,7 @@ def _lines(rng: random.Random) -> list[dict]:
     swapped = [*names[:9], names[10], names[9], *names[11:]]
     headers = {
         "b.csv": HEADER,
-        "B.csv": "﻿" + HEADER.replace("Column 68", "Column 30"),
+        "B.csv": "\N{ZERO WIDTH NO-BREAK SPACE}" + HEADER.replace("Column 68", "Column 30"),
         "é 100%*+~!.csv": ";".join(swapped),
         "_dir/a=b.csv": ";".join(names[:-1]),
         "": HEADER + ";Extra;Date",
