@@ -23,7 +23,7 @@ from gridflow.sources.delimited import AS_WRITTEN, archive_files, read_inferred,
 from gridflow.sources.quarantine import StrictLoad
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
 from gridflow.streaming.runner import await_all
-from gridflow.workspace import literal_table, store
+from gridflow.workspace import batched_listing, literal_table, store
 
 Arguments = argparse.Namespace
 
@@ -51,10 +51,11 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
         options["maxFilesPerTrigger"] = args.files_per_batch
     readings = stream_readings(spark, args.input, **options)
     trigger = {"availableNow": True} if args.until_idle else {"processingTime": f"{args.every} seconds"}
-    if args.separate:
-        await_all(SeparateRollups(spark, args.output, echo=True).watch(readings, **trigger))
-    else:
-        await_all([RollupMonitor(spark, args.output, echo=True).watch(readings, **trigger)])
+    with batched_listing(spark):
+        if args.separate:
+            await_all(SeparateRollups(spark, args.output, echo=True).watch(readings, **trigger))
+        else:
+            await_all([RollupMonitor(spark, args.output, echo=True).watch(readings, **trigger)])
 
 
 def load(spark: SparkSession, args: Arguments) -> None:

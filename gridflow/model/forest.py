@@ -13,7 +13,7 @@ from gridflow.functions.numbers import double_literal
 from gridflow.model.preparation import PreparedHistory, column_means
 from gridflow.operators.sampling import SEED
 from gridflow.schema import KNOWN_AHEAD, LABEL
-from gridflow.workspace import literal_table
+from gridflow.workspace import cached, literal_table
 
 _VECTOR = "_features"
 _ROWS_PER_TASK = 250_000
@@ -105,9 +105,6 @@ def fit_forest(
         featureSubsetStrategy="all",
         maxMemoryInMB=64,
     )
-    training.persist()
-    try:
+    with cached(training):
         forest = regressor.fit(training)
-    finally:
-        training.unpersist()
     return ConsumptionModel(forest, history.features, history.medians, means, n_train)

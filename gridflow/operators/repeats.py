@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.ranking import Ranking
 from gridflow.operators.rollups import row_count
-from gridflow.schema import FIELDS, LABEL, SLOT
+from gridflow.schema import FIELDS, FILE_TYPES, LABEL, SLOT
 
 
 def has_slot() -> Column:
@@ -25,8 +25,19 @@ def newest_values(columns: Sequence[str]) -> list[Column]:
 
 def current_rows(readings: DataFrame, key: Sequence[str] = SLOT) -> DataFrame:
     """The row that arrived last for each key, without its `row_id`."""
-    values = [name for name in readings.columns if name not in (*key, "row_id")]
-    return readings.groupBy(*key).agg(*newest_values(values))
+    values = {name: kind for name, kind in readings.dtypes if name not in (*key, "row_id")}
+    if "string" not in values.values():
+        return readings.groupBy(*key).agg(*newest_values(list(values)))
+    # Text rules out hash aggregation, and sort aggregation handles one struct much faster than many columns.
+    newest = F.max_by(F.struct(*values), "row_id").alias("newest")
+    return readings.groupBy(*key).agg(newest).select(*key, "newest.*")
+
+
+def record_digest() -> Column:
+    """The SHA-256 of a record's thirty fields, which is equal exactly where the records are."""
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    fields = ", ".join(f"{name} + 0 AS {name}" if FILE_TYPES[name] == "double" else name for name in FIELDS)
+    return F.expr(f"unhex(sha2(to_json(struct({fields})), 256))")
 
 
 def new_records(download: DataFrame, exported: DataFrame) -> DataFrame:

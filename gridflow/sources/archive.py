@@ -1,6 +1,6 @@
 """Restoring archived lines as delimited files, so that past deliveries can be loaded or streamed again.
 
-Each archived file becomes a folder of parts, and every part starts with the file's header. One huge file is
+Each archived file becomes one or more parts, and every part starts with the file's header. One huge file is
 therefore written and read by many tasks.
 """
 
@@ -15,24 +15,29 @@ LINES_PER_PART = 200_000
 # Read options for restored files, in which a carriage return is part of a line's text.
 AS_RESTORED = {"lineSep": "\n"}
 
-# A folder is named by the URL-encoded file name, with stand-ins for the two characters that paths escape again.
+# A part's folder is named by its number and the URL-encoded file name, with stand-ins for the two characters that
+# paths would escape again.
 _ESCAPED, _STAND_INS = "%*", "~!"
-_PREFIX = "of-"
+_DIGITS = 15
+
+
+def _part_folder(file_path: Column | str) -> Column:
+    return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
 
 
 def original_name(file_path: Column | str) -> Column:
     """The archived `file_name` of the restored part at this path."""
-    folder = F.substring_index(F.substring_index(file_path, "/", -3), "/", 1)
-    return F.url_decode(F.translate(F.substr(folder, F.lit(len(f"file={_PREFIX}") + 1)), _STAND_INS, _ESCAPED))
+    encoded = F.substr(_part_folder(file_path), F.lit(len("part=") + _DIGITS + len("-") + 1))
+    return F.url_decode(F.translate(encoded, _STAND_INS, _ESCAPED))
 
 
 def original_order() -> list[Column]:
     """Sorts restored parts by archived file name, then by their place in the file."""
-    return [original_name("file_path"), F.substring_index("file_path", "/", -2)]
+    return [original_name("file_path"), _part_folder("file_path")]
 
 
 def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write the records of an archive to a new `folder`, as `delivery=N/file=NAME/part=N` folders.
+    """Write the records of an archive to a new `folder`, as `delivery=N/part=N-NAME` folders.
 
     The parts are spread over `deliveries` folders by a hash.
     """
@@ -48,10 +53,10 @@ def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_
     # Spark's reader skips lines of nothing but control characters. A separator keeps them and adds no value.
     line = F.col("line")
     kept_line = F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(line, F.lit(SEPARATOR))).otherwise(line)
+    encoded_name = F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS)
     layout = {
         "delivery": F.pmod(F.hash("file_name", "part"), F.lit(deliveries)),
-        "file": F.concat(F.lit(_PREFIX), F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS)),
-        "part": F.lpad(F.col("part").cast("string"), 19, "0"),
+        "part": F.concat(F.lpad(F.col("part").cast("string"), _DIGITS, "0"), F.lit("-"), encoded_name),
     }
     (
         records.unionByName(headers)

@@ -14,7 +14,8 @@ from gridflow.operators.ranking import Ranking
 from gridflow.operators.rollups import row_count
 from gridflow.schema import FIELDS, TABLE_TYPES
 from gridflow.sources.delimited import number_in_stored_order, read_delimited, stable_splits, write_delimited
-from gridflow.sources.files import CommitLog, list_names
+from gridflow.sources.files import CommitLog, Listing
+from gridflow.workspace import checkpoint
 
 CHUNK_ROWS = 50_000
 RAW_LAYOUT = dict.fromkeys(FIELDS, "string")
@@ -54,9 +55,10 @@ def assign_chunks(ranking: Ranking, chunk_rows: int = CHUNK_ROWS, first: int = 0
 
 def _require_export_folder(spark: SparkSession, folder: str) -> None:
     """Refuse a target that holds anything but chunks, since an export replaces what is there."""
-    foreign = [name for name in list_names(spark, folder) if not name.startswith("chunk_id=")]
-    if foreign:
-        raise FileExistsError(f"{folder} is not an export: it holds {foreign[0]}")
+    names = Listing(spark, folder)
+    if len(names) > len(Listing(spark, folder, "chunk_id=*")):
+        foreign = next(name for name in names if not name.startswith("chunk_id="))
+        raise FileExistsError(f"{folder} is not an export: it holds {foreign}")
 
 
 def _write(chunked: DataFrame, folder: str, **options) -> None:
@@ -94,10 +96,11 @@ def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FE
 def with_remaining(chunks: DataFrame) -> DataFrame:
     """Add `n_remaining`, the rows in later chunks, to a table of one `n_rows` per `chunk_id`.
 
-    All chunks but the last have one size, so this is arithmetic on three numbers and needs no running sum.
+    All chunks but the last have one size, so this needs no running sum.
     """
-    sizes = chunks.agg(F.struct(F.sum("n_rows").alias("total"), F.max("n_rows").alias("full"))).scalar()
-    return chunks.withColumn("n_remaining", sizes["total"] - F.col("chunk_id") * sizes["full"] - F.col("n_rows"))
+    counted = checkpoint(chunks)
+    total, full = counted.agg(F.sum("n_rows"), F.max("n_rows")).first()
+    return counted.withColumn("n_remaining", (total or 0) - F.col("chunk_id") * (full or 0) - F.col("n_rows"))
 
 
 @dataclass(frozen=True)

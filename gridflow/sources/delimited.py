@@ -3,14 +3,15 @@
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
 from gridflow.functions.fields import SEPARATOR
 from gridflow.operators.features import with_field_types
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
-from gridflow.workspace import lookup_table, session_settings, store
+from gridflow.workspace import batched_listing, lookup_table, session_settings, store
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -44,9 +45,11 @@ def _origin() -> list[Column]:
     return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("split_start")]
 
 
-def _load(reader, path: str, types: Mapping[str, str], options: Mapping) -> DataFrame:
-    loaded = reader.schema(_file_schema(types)).options(**{**_DIALECT, "recursiveFileLookup": True, **options}).csv(path)
-    return loaded.select(*_origin(), "*").toDF(*ORIGIN, *types)
+def _text_fields(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, **options) -> DataFrame:
+    reader = reader.schema(_file_schema(dict.fromkeys(FIELDS, "string")))
+    with batched_listing(spark):
+        loaded = reader.options(**{**_DIALECT, "recursiveFileLookup": True, **options}).csv(path)
+    return loaded.select(*_origin(), "*").toDF(*ORIGIN, *FIELDS)
 
 
 def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -55,12 +58,12 @@ def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
     Fields bind by position. Short lines are padded with nulls, extra fields are dropped and empty ones are null.
     Pass `enforceSchema=False` to fail on a file whose header is not the expected one.
     """
-    return _load(spark.read, path, dict.fromkeys(FIELDS, "string"), options)
+    return _text_fields(spark, spark.read, path, **options)
 
 
 def stream_readings(spark: SparkSession, path: str, **options) -> DataFrame:
     """The records of files as they appear under `path`, each file once, bound as in `read_raw` and typed."""
-    return with_field_types(_load(spark.readStream, path, dict.fromkeys(FIELDS, "string"), options))
+    return with_field_types(_text_fields(spark, spark.readStream, path, **options))
 
 
 def read_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
@@ -87,7 +90,8 @@ def write_delimited(table: DataFrame, folder: str, partition_by: Sequence[str] =
 
 def read_delimited(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
     """What `write_delimited` wrote with these columns, followed by any partition columns."""
-    loaded = spark.read.schema(_file_schema(types)).options(**_DIALECT, **AS_WRITTEN).csv(folder)
+    with batched_listing(spark):
+        loaded = spark.read.schema(_file_schema(types)).options(**_DIALECT, **AS_WRITTEN).csv(folder)
     return loaded.toDF(*types, *loaded.columns[len(types) :])
 
 
@@ -111,7 +115,7 @@ def number_in_stored_order(
     splits = scanned.groupBy(*ORIGIN).agg(F.min("_scanned").alias("_first"), F.count("*").alias("_size"))
     order = Window.partitionBy("file_path" if per_file else F.lit(0)).orderBy(*file_order, "split_start")
     shift = F.sum("_size").over(order) - F.col("_size") - F.col("_first")
-    shifts = lookup_table(splits.select(*ORIGIN, shift.alias("_shift")), max_rows=2_000_000)
+    shifts = lookup_table(splits.select(*ORIGIN, shift.alias("_shift")), max_rows=1_000_000)
     return scanned.join(shifts, list(ORIGIN)).select(*records.columns, (F.col("_scanned") + F.col("_shift")).alias(name))
 
 

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -12,13 +13,21 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Sorted names of a folder's visible entries; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+class Listing(Sequence[str]):
+    """The sorted names in a folder that match a glob, by default all visible ones; none if there is no folder.
+
+    A name stays in the JVM until it is asked for, so counting a huge folder or taking its last name is cheap.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, pattern: str = "[!_.]*"):
+        system, location = _locate(spark, f"{folder}/{pattern}")
+        self._entries = system.globStatus(location) or ()
+
+    def __len__(self) -> int:
+        return len(self._entries)
+
+    def __getitem__(self, index: int) -> str:
+        return self._entries[index].getPath().getName()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -69,11 +78,12 @@ class CommitLog:
         self._folder = f"{folder}/_log"
 
     def numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in list_names(self._spark, self._folder)]
+        return [int(name.removesuffix(".json")) for name in Listing(self._spark, self._folder)]
 
     def last_number(self) -> int:
         """The newest entry's number, or -1 while the log is empty."""
-        return max(self.numbers(), default=-1)
+        names = Listing(self._spark, self._folder)
+        return int(names[-1].removesuffix(".json")) if names else -1
 
     def read(self, number: int) -> dict[str, Any]:
         return json.loads(read_text(self._spark, f"{self._folder}/{number:012d}.json"))

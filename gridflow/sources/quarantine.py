@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.lines import judge_records
 from gridflow.schema import FILE_TYPES, ddl
-from gridflow.sources.files import list_names
+from gridflow.sources.files import Listing
+from gridflow.workspace import replace_partitioned
 
 _ORIGIN = "file_name string, line_no bigint"
 
@@ -28,7 +29,7 @@ class StrictLoad:
         routed = judge_records(lines).withColumns(
             {"line": F.when(rejected, F.col("line")), "status": F.when(rejected, "rejected").otherwise("accepted")}
         )
-        routed.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").parquet(self.folder)
+        replace_partitioned(routed, self.folder, "status")
 
     def accepted(self) -> DataFrame:
         """The typed records, with the file and line that each came from."""
@@ -39,5 +40,5 @@ class StrictLoad:
         return self._read("rejected", f"{_ORIGIN}, reason string, line string")
 
     def _read(self, status: str, schema: str) -> DataFrame:
-        written = [name for name in list_names(self.spark, self.folder) if name == f"status={status}"]
+        written = Listing(self.spark, self.folder, f"status={status}")
         return self.spark.read.schema(schema).parquet(*(f"{self.folder}/{name}" for name in written))

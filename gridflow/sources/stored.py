@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.sources.files import CommitLog, list_names
+from gridflow.sources.files import CommitLog, Listing
+from gridflow.workspace import batched_listing, cached, replace_partitioned
 
 _MONTH_FOLDER = "calendar_month"
 
@@ -40,8 +41,9 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, version: int, **facts) -> None:
         self._log.add({"version": version, "schema": rows.schema.jsonValue(), **facts}, version)
 
-    def _reader(self, entry: dict[str, Any]):
-        return self.spark.read.schema(StructType.fromJson(entry["schema"]))
+    def _read(self, entry: dict[str, Any], *paths: str) -> DataFrame:
+        with batched_listing(self.spark):
+            return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
 
 
 class BatchTable(VersionedTable):
@@ -54,12 +56,12 @@ class BatchTable(VersionedTable):
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the newest."""
         entry = self._entry(version)
-        return self._reader(entry).parquet(self._path(entry["version"]))
+        return self._read(entry, self._path(entry["version"]))
 
     def read_all(self) -> DataFrame:
         """The rows of all versions, each with its `version`."""
         entry = self._entry()
-        rows = self._reader(entry).parquet(self.folder).where(F.col("version") <= entry["version"])
+        rows = self._read(entry, self.folder).where(F.col("version") <= entry["version"])
         return rows.withColumn("version", F.col("version").cast("bigint"))
 
 
@@ -89,25 +91,27 @@ class MonthlyTable(VersionedTable):
             for month, version in entry["months"].items()
             if months is None or month in months
         ]
-        return self._reader(entry).parquet(*paths)
+        return self._read(entry, *paths)
 
     def rows_beside(self, rows: DataFrame) -> DataFrame | None:
         """The stored rows in the months that `rows` touch; None while there are none to merge with."""
         return self.read(self.months_of(rows)) if self.last_version() >= 0 else None
 
-    def replace_months(self, rows: DataFrame, version: int) -> None:
-        """Make `rows` the whole content of the months that they fall in, and leave other months alone."""
-        writer = rows.withColumn(_MONTH_FOLDER, self._month()).write.mode("overwrite").partitionBy(_MONTH_FOLDER)
-        writer.option("partitionOverwriteMode", "static").parquet(self._path(version))
-        written = {name.split("=")[1]: version for name in list_names(self.spark, self._path(version))}
+    def replace_months(self, rows: DataFrame, version: int, rebalance: bool = False) -> None:
+        """Make `rows` the whole content of the months that they fall in, and leave other months alone.
+
+        Every task writes a file for each month it holds, unless `rebalance` first shuffles them into fewer files.
+        """
+        dated = rows.withColumn(_MONTH_FOLDER, self._month())
+        replace_partitioned(dated.hint("rebalance", _MONTH_FOLDER) if rebalance else dated, self._path(version), _MONTH_FOLDER)
+        written = {name.split("=")[1]: version for name in Listing(self.spark, self._path(version))}
         self._commit(rows, version, months={**self._log.latest().get("months", {}), **written})
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
         """Add `rows`, which have a unique key without nulls, in place of stored rows with the same key."""
-        rows = rows.persist()
-        try:
-            stored = self.rows_beside(rows)
-            merged = rows if stored is None else rows.unionByName(stored.join(rows, list(key), "left_anti"))
-            self.replace_months(merged, version)
-        finally:
-            rows.unpersist()
+        if self.last_version() < 0:
+            self.replace_months(rows, version, rebalance=True)
+            return
+        with cached(rows):
+            kept = self.rows_beside(rows).join(rows, list(key), "left_anti")
+            self.replace_months(rows.unionByName(kept), version, rebalance=True)

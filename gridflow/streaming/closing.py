@@ -11,6 +11,7 @@ from gridflow.operators.rollups import row_count, sums_of
 from gridflow.schema import LABEL
 from gridflow.sources.stored import BatchTable
 from gridflow.streaming.runner import start_batches
+from gridflow.workspace import cached
 
 _DAY = ("region_code", "reading_day")
 _SUMS = ("n_rows", "total_consumption_mw")
@@ -44,15 +45,12 @@ class DailyClose:
         days = _day_sums(rows.where(~is_late))
         if was_open is not None:
             days = days.union(was_open).groupBy(*_DAY).agg(*sums_of(_SUMS))
-        days.persist()
-        try:
+        with cached(days):
             closes = self._is_closed(_newest_day(days))
             for table, part in ((self.late, rows.where(is_late)), (self.closed, days.where(closes))):
                 if table.last_version() < batch_id:
                     table.write(part, batch_id)
             self.open.write(days.where(~closes), batch_id)
-        finally:
-            days.unpersist()
 
     def summary(self) -> DataFrame:
         """Every region and day with all its rows, split into those that were on time and those that were late."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from gridflow.operators.rollups import TOTALS, row_count, sums_of, totals
 from gridflow.sources.chunks import CHUNK_ROWS, count_chunks, export_records, export_table
 from gridflow.sources.delimited import AS_WRITTEN, stream_readings
-from gridflow.sources.files import list_names
+from gridflow.sources.files import Listing
 from gridflow.streaming.monitor import RollupMonitor, RunningResult
 from gridflow.streaming.replay import new_inbox
-from gridflow.workspace import store
+from gridflow.workspace import batched_listing, store
 
 
 class LostRowsError(RuntimeError):
@@ -28,7 +28,8 @@ def export_and_reconcile(readings: DataFrame, folder: str, chunk_rows: int = CHU
     stream = stream_readings(spark, chunks, **AS_WRITTEN)
     streamed = stream.groupBy("region").agg(row_count("n_streamed"), *totals())
     monitor = RunningResult(spark, f"{folder}/monitor")
-    monitor.start(streamed, availableNow=True).awaitTermination()
+    with batched_listing(spark):
+        monitor.start(streamed, availableNow=True).awaitTermination()
 
     both = readings.groupBy(F.nullif("region", F.lit("")).alias("region")).agg(row_count("n_exported"))
     received = monitor.read() if monitor.snapshots.last_version() >= 0 else spark.read.schema(streamed.schema).parquet()
@@ -50,7 +51,7 @@ def monitor_while_exporting(records: DataFrame, monitor: RollupMonitor, deliveri
     chunk_rows = min(CHUNK_ROWS, max(1, count_chunks(records.count(), deliveries)))
     with new_inbox(spark) as inbox:
         export_records(records, inbox.staged, chunk_rows, **export_options)
-        n_chunks = len(list_names(spark, inbox.staged))
+        n_chunks = len(Listing(spark, inbox.staged))
         step = max(1, count_chunks(n_chunks, deliveries))
         groups = [[f"chunk_id={at}" for at in range(first, min(first + step, n_chunks))] for first in range(0, n_chunks, step)]
         inbox.play(stream_readings(spark, inbox.watched, **AS_WRITTEN), monitor.watch, groups)

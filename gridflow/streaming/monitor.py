@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.operators.rollups import ROLLUPS, partial_totals, rollups_from_partials, stack_rollups
 from gridflow.sources.stored import BatchTable
 from gridflow.streaming.runner import start_batches
+from gridflow.workspace import cached
 
 
 class RunningResult:
@@ -29,12 +30,9 @@ class RunningResult:
                 self.snapshots.write(snapshot, batch_id)
             else:
                 # Every further read of a snapshot would run the batch again.
-                snapshot.persist()
-                try:
+                with cached(snapshot):
                     snapshot.count()
                     self.snapshots.write(present(snapshot), batch_id)
-                finally:
-                    snapshot.unpersist()
             if self._echo:
                 self._show(self.read(), batch_id)
 

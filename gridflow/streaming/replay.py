@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.sources.archive import AS_RESTORED, restore_files
 from gridflow.sources.delimited import stream_readings
-from gridflow.sources.files import create_text, list_names, make_folder, move
-from gridflow.workspace import scratch_folder
+from gridflow.sources.files import Listing, create_text, make_folder, move
+from gridflow.workspace import batched_listing, scratch_folder
 
 DELIVERIES = 3
 
@@ -36,7 +36,7 @@ class Inbox:
     def play(self, stream: DataFrame, start: Start, deliveries: Sequence[Sequence[str]] | None = None) -> None:
         """Run the queries that `start` makes over the staged folders: one by one, or in the given groups."""
         if deliveries is None:
-            names = sorted(list_names(self._spark, self.staged), key=lambda name: int(name.split("=")[1]))
+            names = sorted(Listing(self._spark, self.staged), key=lambda name: int(name.split("=")[1]))
             deliveries = [[name] for name in names]
         started = start(stream)
         queries = [started] if isinstance(started, StreamingQuery) else started
@@ -56,7 +56,7 @@ class Inbox:
 
 @contextmanager
 def new_inbox(spark: SparkSession) -> Iterator[Inbox]:
-    with scratch_folder(spark, "inbox") as folder:
+    with scratch_folder(spark, "inbox") as folder, batched_listing(spark):
         yield Inbox(spark, folder)
 
 

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.functions.timestamps import hour_start
 from gridflow.operators.features import placed_readings
-from gridflow.operators.repeats import has_slot, newest_values
+from gridflow.operators.repeats import has_slot, newest_values, record_digest
 from gridflow.operators.rollups import TOTALS, mean_consumption, row_count, sums_of, totals
-from gridflow.schema import FIELDS, LABEL, SLOT
+from gridflow.schema import LABEL, SLOT, SUMMED
 from gridflow.sources.stored import BatchTable, MonthlyTable
 from gridflow.streaming.runner import start_batches
 
@@ -40,7 +40,7 @@ class HourlyConsumption:
 class DistinctTotals:
     """Totals per region in which every distinct record counts once, however far apart its copies arrive.
 
-    The query's state holds every record seen. It is an aggregate rather than `dropDuplicates`, because an aggregate
+    The query's state holds the digest of every record seen. It is an aggregate rather than `dropDuplicates`, because an aggregate
     merges copies before the shuffle, and a flood of one record then does not land on one task.
     """
 
@@ -51,8 +51,8 @@ class DistinctTotals:
     def watch(self, readings: DataFrame, **trigger) -> StreamingQuery:
         # In a stream the current time is one value per batch, so only a record's first batch has both ends equal.
         seen = (
-            readings.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*FIELDS)
+            readings.withColumns({"digest": record_digest(), "batch_time": F.current_timestamp()})
+            .groupBy("digest", "region", *SUMMED)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
         return start_batches(seen, self._folder, self._add, self.table, mode="update", large_state=True, **trigger)
@@ -89,4 +89,4 @@ class CorrectedTotals:
         days = changed.groupBy("reading_date", "region_code").agg(
             *sums_of(["n_rows"]), row_count("n_slots"), F.sum(LABEL).alias("total_consumption_mw"), mean_consumption()
         )
-        self.table.replace_months(days, batch_id)
+        self.table.replace_months(days, batch_id, rebalance=True)

@@ -19,22 +19,22 @@ _ROCKSDB = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_CORES_PER_SMALL_STATE_PARTITION = 8
+_MAX_SMALL_STATE_PARTITIONS = 64
 _POLL_SECONDS = 0.2
 
 
 def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, object]:
     """State that grows with the readings goes to RocksDB, off the heap. Totals per day or region stay in memory.
 
-    Every state partition commits files in every batch, so small state gets few of them.
+    Every state partition commits files in every batch, so small state and a single machine get few of them.
     """
-    cores = spark.sparkContext.defaultParallelism
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
     if not large_state:
-        partitions = min(partitions, max(2, cores // _CORES_PER_SMALL_STATE_PARTITION))
-    elif is_local(spark):
-        partitions = min(partitions, cores)
+        partitions = min(partitions, _MAX_SMALL_STATE_PARTITIONS)
     return {"spark.sql.shuffle.partitions": partitions, **(_ROCKSDB if large_state else {})}
 
 

@@ -6,7 +6,7 @@ Nothing here lives on an executor's own disk, so losing an executor never loses
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -52,12 +52,34 @@ def store(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+def replace_partitioned(table: DataFrame, folder: str, column: str) -> None:
+    """Write a table as Parquet, one folder per value of `column`, in place of all earlier ones."""
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(folder)
+
+
+def materialize(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table of any size once, as Parquet in the shared folder."""
+    return store(table, new_folder(table.sparkSession, purpose))
+
+
 def checkpoint(table: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder."""
+    """Compute a summary once into the shared folder. It starts faster than `materialize`, but reads slower."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
 
 
+@contextmanager
+def cached(table: DataFrame) -> Iterator[DataFrame]:
+    """Keep a table's rows for reuse inside a `with` block. Lost partitions are computed again from their lineage."""
+    # Without this setting the cache keeps every shuffle partition, however small.
+    with session_settings(table.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
 def lookup_table(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute the smaller side of a join once, and broadcast it if it has at most `max_rows` rows.
 
@@ -88,3 +110,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders with one task per core inside a `with` block. Spark's default is a task for every folder."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

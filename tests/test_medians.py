@@ -42,11 +42,12 @@ def test_group_medians_are_exact_either_way(spark, max_sorted):
     assert found == {group: (len(values), statistics.median(values)) for group, values in groups.items()}
 
 
-def test_a_group_without_values_falls_back_to_the_overall_median(spark):
+@pytest.mark.parametrize("max_in_memory", [10**6, 0], ids=["few values", "many values"])
+def test_a_group_without_values_falls_back_to_the_overall_median(spark, max_in_memory):
     table = spark.sql(
         "SELECT key, double(a) AS a, double(NULL) AS b FROM VALUES (1, 10), (1, 20), (1, NULL), (2, NULL), (NULL, 90), (NULL, NULL) t(key, a)"
     )
-    assert set(rows_of(fill_by_group(table, ["a", "b"], "key"))) == {
+    assert set(rows_of(fill_by_group(table, ["a", "b"], "key", max_in_memory))) == {
         (1, 10.0, None, 0),
         (1, 20.0, None, 0),
         (1, 15.0, None, 1),
