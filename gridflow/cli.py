@@ -63,6 +63,8 @@ def load(spark: SparkSession, args: Arguments) -> None:
     archived = archive_files(spark, args.input, f"{args.output}/lines")
     headers = store(lines.check_headers(archived), f"{args.output}/headers")
     store(lines.infer_column_types(archived), f"{args.output}/column_types")
+    if args.by_header:
+        store(lines.load_by_header(archived), f"{args.output}/by_header")
     records = StrictLoad(spark, f"{args.output}/records")
     records.write(archived)
     headers.groupBy("status").agg(F.count("*").alias("n_files"), F.sum("n_records").alias("n_records")).show()
@@ -96,7 +98,8 @@ def forecast_days(spark: SparkSession, args: Arguments) -> None:
         requests = spark.read.parquet(args.requests)
     else:
         requests = literal_table(spark, [(args.region, args.day)], forecast.REQUEST_SCHEMA)
-    _deliver(forecast.daily_forecast(ModelStore(spark, args.model).load(), forecast.requested_days(requests)), args.output)
+    model = ModelStore(spark, args.model).load()
+    _deliver(forecast.daily_forecast(model, forecast.requested_days(requests)), args.output)
 
 
 def find_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -142,10 +145,11 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", type=int, default=10, metavar="SECONDS", help="time between batches")
     watching.add_argument("--until-idle", action="store_true", help="stop once the files present have been read")
     watching.add_argument("--files-per-batch", type=int)
-    watching.add_argument("--multiline", action="store_true", help="allow line breaks in quoted text, as export-table writes")
+    watching.add_argument("--multiline", action="store_true", help="allow quoted line breaks, as export-table writes")
     watching.add_argument("--separate", action="store_true", help="run four queries instead of one shared scan")
 
-    command("load", load, "input", "output")
+    loading = command("load", load, "input", "output")
+    loading.add_argument("--by-header", action="store_true", help="also load each file under its own header")
 
     preparing = command("prepare", prepare, "output")
     fitting = command("train", train, "model")
@@ -164,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=find_jobs(), metavar="job")
     running.add_argument("data_dir")
     for added in (forecasting, running):
-        added.add_argument("--output", help="new folder for the result as Parquet; without it, the first rows are shown")
+        added.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
     return parser
 
 

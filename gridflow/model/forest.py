@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.numbers import double_literal
@@ -18,6 +18,7 @@ from gridflow.workspace import cached, literal_table
 _VECTOR = "_features"
 _ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 500
+_HISTOGRAM_MB_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,9 @@ class ForestSettings:
 
 def _with_vector(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
     """Add the vector of the given SQL expressions, with infinities, which MLlib rejects, pulled in to huge values."""
-    slots = {f"_input_{name}": F.expr(f"least(greatest(double({value}), -1e300), 1e300)") for name, value in inputs.items()}
+    slots = {
+        f"_input_{name}": F.expr(f"least(greatest(double({value}), -1e300), 1e300)") for name, value in inputs.items()
+    }
     return VectorAssembler(inputCols=list(slots), outputCol=_VECTOR).transform(rows.withColumns(slots)).drop(*slots)
 
 
@@ -53,17 +56,18 @@ class ConsumptionModel:
 
     def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction to a table or stream of numeric rows. Missing features take the model's medians."""
-        return self._apply(rows, {name: f"coalesce({name}, {double_literal(self.medians[name])})" for name in self.features}, into)
+        inputs = {name: f"coalesce({name}, {double_literal(self.medians[name])})" for name in self.features}
+        return self._apply(rows, inputs).withColumnRenamed("prediction", into)
 
-    def forecast(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
+    def forecast(self, rows: DataFrame) -> DataFrame:
         """Add a prediction from the rows' region and calendar alone. Training means stand in for all measurements."""
         inputs = {name: name if name in KNOWN_AHEAD else double_literal(self.means[name]) for name in self.features}
-        return self._apply(rows, inputs, into)
+        return self._apply(rows, inputs)
 
-    def _apply(self, rows: DataFrame, inputs: Mapping[str, str], into: str) -> DataFrame:
-        return self.forest.setPredictionCol(into).transform(_with_vector(rows, inputs)).drop(_VECTOR)
+    def _apply(self, rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
+        return self.forest.transform(_with_vector(rows, inputs)).drop(_VECTOR)
 
-    def importances(self, spark) -> DataFrame:
+    def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's reduction in squared error, ranked from 1, ties by name."""
         shares = dict(zip(self.features, self.forest.featureImportances.toArray().tolist()))
         ranked = sorted(shares, key=lambda name: (-shares[name], name))
@@ -91,9 +95,8 @@ def fit_forest(
     if not n_train:
         raise ValueError("There are no rows to train on")
 
-    # MLlib draws each tree's sample by row position, so a fixed order makes a recomputed partition draw the same
-    # rows. Sorting also sends neighbouring rows to the same tree nodes, whose histograms then stay in the CPU cache.
-    arranged = rows.repartition(_training_partitions(rows, n_train)).sortWithinPartitions("region_code", *columns)
+    # MLlib draws each tree's sample by row position, so a fixed order makes a recomputed partition draw the same rows.
+    arranged = rows.repartition(_training_partitions(rows, n_train)).sortWithinPartitions(*columns)
     training = _with_vector(arranged, {name: name for name in history.features}).select(_VECTOR, LABEL)
     regressor = RandomForestRegressor(
         featuresCol=_VECTOR,
@@ -103,7 +106,7 @@ def fit_forest(
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        maxMemoryInMB=64,
+        maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
     )
     with cached(training):
         forest = regressor.fit(training)

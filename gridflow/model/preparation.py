@@ -39,7 +39,8 @@ def prepare(
         medians = {name: median for name, median in medians.items() if median is not None or name == LABEL}
     require_fillable(medians)
     unused = [name for name in FEATURES if name not in medians]
-    return PreparedHistory(fill_gaps(table.drop(*unused), medians), medians, tuple(name for name in features if name in medians))
+    used = tuple(name for name in features if name in medians)
+    return PreparedHistory(fill_gaps(table.drop(*unused), medians), medians, used)
 
 
 def write_prepared(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

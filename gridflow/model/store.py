@@ -1,4 +1,4 @@
-"""Saved models. A folder keeps numbered versions, one of which is current."""
+"""Saved models. A folder keeps versions numbered from 1, one of which is current."""
 
 from dataclasses import fields
 
@@ -14,40 +14,39 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self._log = CommitLog(spark, folder)
+        self._versions = CommitLog(spark, f"{folder}/versions")
+        self._current = CommitLog(spark, f"{folder}/current")
 
     def current_version(self) -> int | None:
-        return self._log.latest().get("current")
+        return self._current.latest().get("version")
 
     def save(self, model: ConsumptionModel, make_current: bool = True) -> int:
         """Store a model with its feature order, medians, training means and evaluation. Returns its version."""
-        state = self._log.latest()
-        entries = state.get("entries", [])
-        version = len(entries) + 1
+        version = max(self._versions.last_number(), 0) + 1
         model.forest.write().overwrite().save(self._forest_path(version))
-        number = self._log.last_number() + 1
         details = {item.name: getattr(model, item.name) for item in fields(model) if item.name != "forest"}
-        current = version if make_current else state.get("current")
-        self._log.add({"current": current, "entries": [*entries, number], "model": details}, number)
+        self._versions.add(details, version)
+        if make_current:
+            self.promote(version)
         return version
 
     def promote(self, version: int) -> None:
         """Make a saved version the current one. The others stay loadable."""
-        self._log.add({"current": version, "entries": self._entries(version)})
+        self._require(version)
+        self._current.add({"version": version})
 
     def load(self, version: int | None = None) -> ConsumptionModel:
         """A saved version, by default the current one, from storage alone."""
         version = self.current_version() if version is None else version
-        details = self._log.read(self._entries(version)[version - 1])["model"]
+        self._require(version)
+        details = self._versions.read(version)
         forest = RandomForestRegressionModel.load(self._forest_path(version))
         return ConsumptionModel(forest=forest, **{**details, "features": tuple(details["features"])})
 
-    def _entries(self, version: int | None) -> list[int]:
-        """For each saved version, the log entry that describes it. Raises unless `version` is among them."""
-        entries = self._log.latest().get("entries", [])
-        if version is None or not 1 <= version <= len(entries):
-            raise FileNotFoundError(f"{self._folder} has no {'current model' if version is None else f'version {version}'}")
-        return entries
+    def _require(self, version: int | None) -> None:
+        if version not in self._versions.numbers():
+            wanted = "current model" if version is None else f"version {version}"
+            raise FileNotFoundError(f"{self._folder} has no {wanted}")
 
     def _forest_path(self, version: int) -> str:
-        return f"{self._folder}/version={version}"
+        return f"{self._folder}/versions/{version}"

@@ -73,7 +73,8 @@ def numeric_table(readings: DataFrame, keep: Sequence[Column | str] = ("ts",)) -
 
 def with_field_types(records: DataFrame) -> DataFrame:
     """Give text fields their number types. A bad value becomes null and leaves the record's other fields alone."""
-    return records.selectExpr(*(f"{parse_as(name, FILE_TYPES.get(name, 'string'))} AS {name}" for name in records.columns))
+    kinds = {name: FILE_TYPES.get(name, "string") for name in records.columns}
+    return records.selectExpr(*(f"{parse_as(name, kind)} AS {name}" for name, kind in kinds.items()))
 
 
 def fill_gaps(table: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

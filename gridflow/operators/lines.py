@@ -69,9 +69,9 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
 def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
     """Per file and header field, the narrowest type that fits all its values, and how many are present or missing."""
-    value = F.col("value")
+    is_missing = F.col("value").isin("", missing)
     width = (
-        F.when(value.isin("", missing), _INFERRED_TYPES.index("empty"))
+        F.when(is_missing, _INFERRED_TYPES.index("empty"))
         .when(F.expr(parse_integer("value", "bigint")).isNotNull(), _INFERRED_TYPES.index("integer"))
         .when(F.expr(is_decimal("value")), _INFERRED_TYPES.index("double"))
         .otherwise(_INFERRED_TYPES.index("string"))
@@ -81,7 +81,7 @@ def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
         .select("file_name", split_fields(F.col("line")).alias("values"))
         .select("file_name", F.posexplode_outer("values").alias("index", "value"))
         .groupBy("file_name", "index")
-        .agg(F.max(width).alias("width"), F.count_if(~value.isin("", missing)).alias("n_values"), F.count("*").alias("n"))
+        .agg(F.max(width).alias("width"), F.count_if(~is_missing).alias("n_values"), F.count("*").alias("n"))
     )
     headers = _header_names(lines).select("file_name", F.posexplode("names").alias("index", "header_name"))
     # Every record has a first field, so the largest count of a file is its number of records.
@@ -106,11 +106,12 @@ def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS) -> DataFra
         F.lit([HEADERS[name] for name in columns]), lambda header: (F.array_position("names", header) - 1).cast("int")
     )
     headers = _header_names(lines).withColumn("names", F.transform("names", _one_filler_name))
+    texts = [f"{field_at('parts', f'indexes[{at}]')} AS {name}" for at, name in enumerate(columns)]
     return with_field_types(
         record_lines(lines)
         .join(lookup_table(headers.select("file_name", indexes.alias("indexes"))), "file_name", "left")
         .withColumn("parts", split_fields(F.col("line")))
-        .selectExpr("file_name", *(f"{field_at('parts', f'indexes[{at}]')} AS {name}" for at, name in enumerate(columns)))
+        .selectExpr("file_name", *texts)
     )
 
 
@@ -121,10 +122,11 @@ def judge_records(lines: DataFrame) -> DataFrame:
     """
     origin = ["file_name", "line_no", "line"]
     numbers = [name for name in FIELDS if FILE_TYPES[name] != "string"]
+    texts = [f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS)]
     typed = with_field_types(
         record_lines(lines)
         .withColumn("parts", split_fields(F.col("line")))
-        .selectExpr(*origin, "size(parts) AS n_fields", *(f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS)))
+        .selectExpr(*origin, "size(parts) AS n_fields", *texts)
         .withColumn("n_empty", count_nulls(numbers))
     )
     reason = (

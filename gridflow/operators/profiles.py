@@ -18,7 +18,8 @@ _MONTH = ("region_code", "year", "month")
 
 def monthly_mix_shares(readings: DataFrame) -> DataFrame:
     """Each source's total and its share of the region's output, per month."""
-    months = with_calendar(placed_readings(readings)).groupBy(*_MONTH).agg(*(F.sum(f"{name}_mw").alias(name) for name in SOURCES))
+    sums = [F.sum(f"{name}_mw").alias(name) for name in SOURCES]
+    months = with_calendar(placed_readings(readings)).groupBy(*_MONTH).agg(*sums)
     output = sum(F.coalesce(name, F.lit(0)) for name in SOURCES)
     return (
         months.withColumn("output", output)

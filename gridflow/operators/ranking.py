@@ -19,11 +19,12 @@ from gridflow.functions.evaluation import evaluated_once
 KEY_RANGE = "_key_range"
 
 _KEY = "_key"
+# At most 2^16 ranges of 16 sampled keys each, so the sample never exceeds about a million keys.
+_MAX_DEPTH = 16
+_SAMPLES_PER_RANGE = 16
 _RANGES_PER_TASK = 8
 _MIN_RANGE_ROWS = 64
 _TARGET_RANGE_ROWS = 500_000
-_MAX_DEPTH = 16
-_SAMPLES_PER_RANGE = 16
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -55,9 +56,13 @@ class KeyRanges:
             return []
         n_ranges = 2 ** min(math.ceil(math.log2(wanted)), _MAX_DEPTH)
         sampled = rows.sample(min(1.0, n_ranges * _SAMPLES_PER_RANGE / n_rows), seed=0)
-        in_order = F.sort_array(F.collect_list(self._key))
-        keys = sampled.agg(F.transform(in_order, lambda key: F.to_json(key, _EXACT_JSON))).first()[0]
-        return [keys[len(keys) * index // n_ranges] for index in range(1, n_ranges)] if keys else []
+        keys = F.col("keys")
+
+        def pivot(index: Column) -> Column:
+            return F.to_json(keys[(index.cast("bigint") * F.size(keys) / n_ranges).cast("int")], _EXACT_JSON)
+
+        pivots = F.when(F.size(keys) > 0, F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), pivot))
+        return sampled.agg(F.sort_array(F.collect_list(self._key)).alias("keys")).select(pivots).first()[0] or []
 
     def _literal(self, keys: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), _EXACT_JSON)

@@ -31,7 +31,8 @@ WITH {sql.FEED}, neighbours AS (
     SELECT region_code, lag(ts) OVER (PARTITION BY region_code ORDER BY ts) AS last_seen, ts AS next_seen
     FROM feed WHERE {sql.MEASURED}
 )
-SELECT *, ceil(date_diff('minute', last_seen, next_seen) / 15)::BIGINT - 1 AS n_missing FROM neighbours WHERE n_missing > 0
+SELECT *, ceil(date_diff('minute', last_seen, next_seen) / 15)::BIGINT - 1 AS n_missing
+FROM neighbours WHERE n_missing > 0
 """
 
 

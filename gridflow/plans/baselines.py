@@ -69,7 +69,8 @@ BASELINE_FORECASTS_SQL = f"""
 WITH {sql.HISTORY}, {_REQUESTED_HOURS}, used AS (FROM history WHERE {sql.MEASURED})
 SELECT region_code, forecast_date, sum(coalesce(mean, (SELECT avg(consumption_mw) FROM used))) AS total_prediction,
     (count(*) - count(mean))::INT AS n_fallback_hours
-FROM hours LEFT JOIN (SELECT region_code, hour, avg(consumption_mw) AS mean FROM used GROUP BY ALL) USING (region_code, hour)
+FROM hours LEFT JOIN (SELECT region_code, hour, avg(consumption_mw) AS mean FROM used GROUP BY ALL)
+    USING (region_code, hour)
 GROUP BY ALL
 """
 
@@ -99,7 +100,8 @@ def future_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _TRAINING_MEANS = sql.each(
-    (name for name in FEATURES if name not in KNOWN_AHEAD), "(SELECT avg({0}) FROM prepared WHERE split = 'train') AS {0}"
+    (name for name in FEATURES if name not in KNOWN_AHEAD),
+    "(SELECT avg({0}) FROM prepared WHERE split = 'train') AS {0}",
 )
 FUTURE_FEATURES_SQL = f"""
 WITH {sql.PREPARED}, {_REQUESTED_HOURS}

@@ -58,7 +58,9 @@ def raw_export_report(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.with_remaining(sizes).select("chunk_id", "n_rows", "n_remaining", "total_consumption_mw")
 
 
-def export_raw_feed(spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def export_raw_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Cut the delivered files into chunk folders without interpreting any value, and report each chunk."""
     output = output or new_folder(spark, "raw-chunks")
     with scratch_folder(spark, "restored") as scratch:
@@ -91,14 +93,18 @@ def feed_export_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resume_export(spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def resume_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Export the feed in arrival order, or finish the export that stopped in `output`, and report each chunk."""
     export = chunks.ResumableExport(spark, output or new_folder(spark, "chunks"), chunk_rows)
     export.run(load_feed(spark, data_dir))
     return feed_export_report(spark, export.folder).withColumn("finished_in_run", export.finished_in_run())
 
 
-def drain_feed(spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def drain_feed(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
+) -> DataFrame:
     """Export the feed by taking a chunk and subtracting it from the rest until nothing remains, in a single pass."""
     output = output or new_folder(spark, "drained-chunks")
     with scratch_folder(spark, "drained") as scratch:

@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.model import forecast, metrics, training, validation
 from gridflow.model.forest import ConsumptionModel, fit_forest
 from gridflow.model.preparation import prepare
 from gridflow.model.store import ModelStore
-from gridflow.operators.medians import column_medians
 from gridflow.operators.features import numeric_table
+from gridflow.operators.medians import column_medians
 from gridflow.operators.rollups import row_count
 from gridflow.operators.sampling import TEST
 from gridflow.plans import sql_parts as sql
@@ -78,7 +79,8 @@ def saved_model_check(spark: SparkSession, data_dir: str, output: str | None = N
     """Save the forest, load it afresh, and count the history rows on which the two disagree."""
     history = load_history(spark, data_dir)
     model = training.train(history)
-    return training.compare_with_saved(history, model, _saved_and_loaded(spark, model, output or new_folder(spark, "check")))
+    loaded = _saved_and_loaded(spark, model, output or new_folder(spark, "check"))
+    return training.compare_with_saved(history, model, loaded)
 
 
 def prediction_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_only_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of a forest that knows only region and calendar, and so is tested the way a forecast is made."""
     model, scored = _scored_history(spark, data_dir, features=KNOWN_AHEAD)
-    return metrics.regression_metrics(scored, baseline=model.mean_label).select("split", "n_rows", "baseline_mae", "mae", "mse")
+    errors = metrics.regression_metrics(scored, baseline=model.mean_label)
+    return errors.select("split", "n_rows", "baseline_mae", "mae", "mse")
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,13 +134,15 @@ def streamed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = store(column_medians(numeric_table(load_history(spark, data_dir)), FEATURES), f"{folder}/medians")
     medians = dict(stored.select("column_name", "median").collect())
     table = AppendedTable(spark, folder)
-    replay_table(load_feed(spark, data_dir), lambda stream: table.start(scoring.feature_rows(stream, medians)), scoring.SCORING_INPUTS)
+    feed = load_feed(spark, data_dir).select(*scoring.SCORING_INPUTS)
+    replay_table(feed, lambda stream: table.start(scoring.feature_rows(stream, medians)))
     return table.read()
 
 
 STREAMED_FEATURES_SQL = f"""
 WITH {sql.NUMERIC_HISTORY}, {sql.FEED}, arrived AS (SELECT row_id, ts, {sql.NUMBERS} FROM feed)
-SELECT row_id, ts, {sql.filled(FEATURES)}, {sql.each(FEATURES, "(arrived.{} IS NULL)::INT", " + ")} AS n_missing FROM arrived
+SELECT row_id, ts, {sql.filled(FEATURES)}, {sql.each(FEATURES, "(arrived.{} IS NULL)::INT", " + ")} AS n_missing
+FROM arrived
 """
 
 
@@ -146,7 +151,8 @@ def streamed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "scores")
     model = _saved_and_loaded(spark, training.train(load_history(spark, data_dir)), folder)
     table = AppendedTable(spark, folder)
-    replay_table(load_feed(spark, data_dir), lambda stream: table.start(scoring.score_readings(stream, model)), scoring.SCORING_INPUTS)
+    feed = load_feed(spark, data_dir).select(*scoring.SCORING_INPUTS)
+    replay_table(feed, lambda stream: table.start(scoring.score_readings(stream, model)))
     return table.read()
 
 
@@ -156,7 +162,7 @@ def tracked_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = forecast_requests(spark, data_dir, folder)
     result = RunningResult(spark, folder)
 
-    def start(stream: DataFrame):
+    def start(stream: DataFrame) -> StreamingQuery:
         return result.start(live.reported_days(stream), lambda reported: live.against_forecasts(reported, forecasts))
 
     replay_table(load_feed(spark, data_dir), start, ["region_code", "reading_date", LABEL])

@@ -44,7 +44,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NULL_PROFILE_SQL = f"""
-WITH {sql.NUMERIC_HISTORY}, {sql.CELLS} SELECT column_name, count(*) AS n_null FROM cells WHERE value IS NULL GROUP BY ALL
+WITH {sql.NUMERIC_HISTORY}, {sql.CELLS}
+SELECT column_name, count(*) AS n_null FROM cells WHERE value IS NULL GROUP BY ALL
 """
 
 
@@ -108,7 +109,8 @@ SELECT split, ts, {sql.filled(NUMERIC, "training")} FROM numbers
 def filled_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures filled with each region's own medians, so that a small region gets no large region's values."""
     table = numeric_table(load_history(spark, data_dir), keep=[F.col("region_code").alias("own_region"), "ts"])
-    return medians.fill_by_group(table.select(F.col("own_region").alias("region_code"), "ts", *MEASURES), MEASURES, "region_code")
+    measures = table.select(F.col("own_region").alias("region_code"), "ts", *MEASURES)
+    return medians.fill_by_group(measures, MEASURES, "region_code")
 
 
 _OWN_MEDIAN = "if(own_region IS NULL, NULL, median({0}) OVER (PARTITION BY own_region))"

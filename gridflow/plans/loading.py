@@ -29,7 +29,9 @@ def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.infer_column_types(load_lines(spark, data_dir))
 
 
-_HEADERS = f"headers AS (SELECT file_name, {sql.split_line(sql.HEADER_LINE)} AS names FROM feed_lines WHERE line_no = 1)"
+_HEADERS = f"""headers AS (
+    SELECT file_name, {sql.split_line(sql.HEADER_LINE)} AS names FROM feed_lines WHERE line_no = 1
+)"""
 COLUMN_TYPES_SQL = f"""
 WITH {sql.RECORDS}, {_HEADERS}, columns AS (
     SELECT file_name, unnest(names) AS header_name, generate_subscripts(names, 1) AS position FROM headers
@@ -122,7 +124,5 @@ def write_and_read_back(spark: SparkSession, data_dir: str, output: str | None =
     return read_delimited(spark, output, FEED_TYPES)
 
 
-READ_BACK_SQL = f"""
-SELECT row_id, {sql.each(FIELDS, lambda name: f"nullif({name}, '') AS {name}" if TABLE_TYPES[name] == "string" else name)}
-FROM feed_readings
-"""
+_TEXT_FIELDS = [name for name in FIELDS if TABLE_TYPES[name] == "string"]
+READ_BACK_SQL = f"""SELECT * REPLACE ({sql.each(_TEXT_FIELDS, "nullif({0}, '') AS {0}")}) FROM feed_readings"""

@@ -91,7 +91,8 @@ def live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     monitor = RollupMonitor(spark, new_folder(spark, "monitor"))
     with scratch_folder(spark, "restored") as scratch:
         restore_files(load_lines(spark, data_dir), f"{scratch}/files")
-        monitor_while_exporting(read_raw(spark, f"{scratch}/files", **AS_RESTORED), monitor, file_order=original_order())
+        records = read_raw(spark, f"{scratch}/files", **AS_RESTORED)
+        monitor_while_exporting(records, monitor, file_order=original_order())
     snapshots = monitor.snapshots.read_all().withColumnRenamed("version", "snapshot")
     return snapshots.select("snapshot", *monitor.read().columns)
 
@@ -125,7 +126,8 @@ def totals_across_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, table in (("feed", load_feed(spark, data_dir)), ("refresh", load_refresh(spark, data_dir))):
             delivery = table.select(*rollups.ROLLUP_INPUTS)
             delivery.write.parquet(f"{watched}/{name}")
-            result.start(rollups.daily_region_mix(stream_parquet(delivery, watched)), availableNow=True).awaitTermination()
+            totals = rollups.daily_region_mix(stream_parquet(delivery, watched))
+            result.start(totals, availableNow=True).awaitTermination()
     return result.read()
 
 
@@ -142,7 +144,8 @@ def distinct_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DISTINCT_TOTALS_SQL = f"""
-SELECT region, count(*) AS n_records, {sql.TOTALS} FROM (SELECT DISTINCT {sql.ALL_FIELDS} FROM feed_readings) GROUP BY ALL
+SELECT region, count(*) AS n_records, {sql.TOTALS}
+FROM (SELECT DISTINCT {sql.ALL_FIELDS} FROM feed_readings) GROUP BY ALL
 """
 
 

@@ -22,7 +22,8 @@ GOOD_DATE = (
     "AND try_strptime(reading_date, '%Y-%m-%d') IS NOT NULL)"
 )
 GOOD_TIME = "regexp_full_match(reading_time, '([01][0-9]|2[0-3]):[0-5][0-9]')"
-TS = f"CASE WHEN {GOOD_DATE} AND {GOOD_TIME} THEN try_strptime(reading_date || ' ' || reading_time, '%Y-%m-%d %H:%M') END"
+TS = f"""CASE WHEN {GOOD_DATE} AND {GOOD_TIME}
+    THEN try_strptime(reading_date || ' ' || reading_time, '%Y-%m-%d %H:%M') END"""
 CALENDAR_PARTS = (
     "year(ts)::INT AS year, month(ts)::INT AS month, day(ts)::INT AS day, hour(ts)::INT AS hour, "
     "(isodow(ts) - 1)::INT AS day_of_week"
@@ -49,7 +50,9 @@ def _number(name: str) -> str:
 
 
 NUMBERS = each(NUMERIC, _number)
-NUMERIC_HISTORY = f"{HISTORY}, numbers AS (SELECT source_year, split, ts, region_code AS own_region, {NUMBERS} FROM history)"
+NUMERIC_HISTORY = f"""{HISTORY}, numbers AS (
+    SELECT source_year, split, ts, region_code AS own_region, {NUMBERS} FROM history
+)"""
 CELLS = f"cells AS (FROM numbers UNPIVOT INCLUDE NULLS (value FOR column_name IN ({each(NUMERIC)})))"
 MEASURE_NAMES = each(MEASURES)
 CALENDAR_NAMES = each(CALENDAR)

@@ -90,7 +90,9 @@ def export_records(
 def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FEED_LAYOUT) -> DataFrame:
     """The rows of an export with their `chunk_id`."""
     rows = read_delimited(spark, folder, layout)
-    return rows.withColumn("chunk_id", (F.col("chunk_id") if "chunk_id" in rows.columns else F.lit(None)).cast("bigint"))
+    # An export of no rows has no chunk folder to take the column from.
+    chunk_id = F.col("chunk_id") if "chunk_id" in rows.columns else F.lit(None)
+    return rows.withColumn("chunk_id", chunk_id.cast("bigint"))
 
 
 def with_remaining(chunks: DataFrame) -> DataFrame:
@@ -120,6 +122,8 @@ class ResumableExport:
         """Write the missing chunks, or only those before `until_chunk`. Returns how many were written."""
         _require_export_folder(self.spark, self.folder)
         log = CommitLog(self.spark, self.folder)
+        if log.last_number() < 0 and Listing(self.spark, self.folder):
+            raise FileExistsError(f"{self.folder} holds an export that has no record of its progress")
         ranking = Ranking(readings, ["row_id"])
         plan = {"n_rows": ranking.n_rows, "chunk_rows": self.chunk_rows}
         progress = log.latest() or {"plan": plan, "run": 0, "end": 0}
@@ -129,13 +133,13 @@ class ResumableExport:
         n_chunks, done, run = count_chunks(ranking.n_rows, self.chunk_rows), progress["end"], progress["run"] + 1
         if done == n_chunks and run > 1:
             return 0
-        log.add({"plan": plan, "run": run, "first": done, "end": done})
+        log.add({"plan": plan, "run": run, "end": done})
         goal = n_chunks if until_chunk is None else min(until_chunk, n_chunks)
         step = max(_MIN_CHUNKS_PER_COMMIT, count_chunks(n_chunks, _MAX_COMMITS))
         for first in range(done, goal, step):
             end = min(first + step, goal)
             _write(assign_chunks(ranking, self.chunk_rows, first, end), self.folder, partitionOverwriteMode="dynamic")
-            log.add({"plan": plan, "run": run, "first": first, "end": end})
+            log.add({"plan": plan, "run": run, "end": end})
         return max(goal - done, 0)
 
     def finished_in_run(self) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from gridflow.operators.repeats import current_rows, has_slot
 from gridflow.operators.rollups import row_count, totals
 from gridflow.schema import SLOT
-from gridflow.sources.stored import BatchTable, MonthlyTable
-from gridflow.workspace import lookup_table
+from gridflow.sources.stored import MonthlyTable
+from gridflow.workspace import lookup_table, store
 
 _DAY = ("reading_date", "region_code")
 
@@ -17,44 +17,48 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MonthlyTable(spark, f"{folder}/readings", "reading_date")
-        self.set_aside = BatchTable(spark, f"{folder}/without_slot")
+        self._spark = spark
+        self._without_slot = f"{folder}/without_slot"
 
     def merge(self, download: DataFrame) -> int:
         """Give every slot of the download its newest row there, nulls included. Returns the new version.
 
-        Rows without a complete slot go to `set_aside`, and nothing is deleted. A merge that stopped halfway has
-        changed no reading and is finished by calling this again with the same download.
+        Rows without a complete slot are set aside, and nothing is deleted. A merge that stops halfway changes
+        nothing that a reader sees, and can be run again.
         """
         version = self.table.last_version() + 1
+        store(download.where(~has_slot()), f"{self._without_slot}/version={version}")
         keyed = download.where(has_slot())
-        columns = [name for name in download.columns if name != "row_id"]
-        incoming = current_rows(keyed).select(*columns, F.lit("inserted").alias("action"), F.lit(version).alias("merged_in"))
+        incoming = current_rows(keyed).select(download.drop("row_id").columns)
+        incoming = incoming.withColumns({"action": F.lit("inserted"), "merged_in": F.lit(version)})
         stored = self.table.rows_beside(keyed)
-        if self.set_aside.last_version() < version:
-            self.set_aside.write(download.where(~has_slot()), version)
-        self.table.replace_months(incoming if stored is None else _merged(stored, incoming, columns), version)
+        self.table.replace_months(incoming if stored is None else _merged(stored, incoming), version)
         return version
 
     def read(self) -> DataFrame:
         """The current rows, with what the latest merge did: 'inserted', 'updated', 'unchanged' or 'kept'."""
-        in_latest = F.col("merged_in") == self.table.last_version()
-        return self.table.read().withColumn("action", F.when(in_latest, F.col("action")).otherwise("kept")).drop("merged_in")
+        action = F.when(F.col("merged_in") == self.table.last_version(), F.col("action")).otherwise("kept")
+        return self.table.read().withColumn("action", action).drop("merged_in")
 
+    def set_aside(self) -> DataFrame:
+        """The rows that lacked a region, date or time, each with the `version` of the merge that met it."""
+        return self._spark.read.parquet(self._without_slot).where(F.col("version") <= self.table.last_version())
 
-def _merged(stored: DataFrame, incoming: DataFrame, columns: list[str]) -> DataFrame:
-    values = [name for name in columns if name not in SLOT]
-    old = stored.select(*SLOT, F.struct(*values).alias("old"), "action", "merged_in")
-    new = incoming.select(*SLOT, F.struct(*values).alias("new"), F.col("merged_in").alias("version"))
+
+def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Both sides have one row per slot, so the join has no hot key."""
+    values = F.struct(*stored.drop(*SLOT, "action", "merged_in").columns)
+    old = stored.select(*SLOT, values.alias("old"), "action", "merged_in")
+    new = incoming.select(*SLOT, values.alias("new"), F.col("merged_in").alias("version"))
     action = (
         F.when(F.col("new").isNull(), F.col("action"))
         .when(F.col("old").isNull(), "inserted")
         .when(F.col("old") == F.col("new"), "unchanged")
         .otherwise("updated")
     )
-    winners = old.join(new, list(SLOT), "full").select(
-        *SLOT, F.coalesce("new", "old").alias("winner"), action.alias("action"), F.coalesce("version", "merged_in").alias("merged_in")
-    )
-    return winners.select(*SLOT, "winner.*", "action", "merged_in").select(stored.columns)
+    outcome = {"winner": F.coalesce("new", "old"), "action": action, "merged_in": F.coalesce("version", "merged_in")}
+    joined = old.join(new, list(SLOT), "full").withColumns(outcome)
+    return joined.select(*SLOT, "winner.*", "action", "merged_in").select(stored.columns)
 
 
 class DailyTotals:

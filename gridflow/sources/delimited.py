@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from gridflow.functions.fields import SEPARATOR
 from gridflow.operators.features import with_field_types
@@ -74,12 +74,11 @@ def read_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFr
     reader = spark.read.options(**_DIALECT, nullValue=missing)
     inferred = reader.csv(path, inferSchema=True).schema
     names = [COLUMN_OF_HEADER.get(header, header) for header in inferred.names]
-    fields = [
-        field if isinstance(field.dataType, NumericType) and FILE_TYPES.get(name) != "string"
-        else StructField(field.name, StringType())
-        for name, field in zip(names, inferred)
-    ]
-    return reader.schema(StructType(fields)).csv(path).toDF(*names)
+    schema = StructType()
+    for name, field in zip(names, inferred):
+        is_number = isinstance(field.dataType, NumericType) and FILE_TYPES.get(name) != "string"
+        schema.add(field.name, field.dataType if is_number else StringType())
+    return reader.schema(schema).csv(path).toDF(*names)
 
 
 def write_delimited(table: DataFrame, folder: str, partition_by: Sequence[str] = (), **options) -> None:
@@ -116,7 +115,8 @@ def number_in_stored_order(
     order = Window.partitionBy("file_path" if per_file else F.lit(0)).orderBy(*file_order, "split_start")
     shift = F.sum("_size").over(order) - F.col("_size") - F.col("_first")
     shifts = lookup_table(splits.select(*ORIGIN, shift.alias("_shift")), max_rows=1_000_000)
-    return scanned.join(shifts, list(ORIGIN)).select(*records.columns, (F.col("_scanned") + F.col("_shift")).alias(name))
+    number = F.col("_scanned") + F.col("_shift")
+    return scanned.join(shifts, list(ORIGIN)).select(*records.columns, number.alias(name))
 
 
 def archive_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
@@ -125,4 +125,5 @@ def archive_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     full_name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     with stable_splits(spark):
         numbered = number_in_stored_order(lines, "index", per_file=True)
-        return store(numbered.select(full_name.alias("file_name"), (F.col("index") + 1).alias("line_no"), "line"), folder)
+        line_no = F.col("index") + 1
+        return store(numbered.select(full_name.alias("file_name"), line_no.alias("line_no"), "line"), folder)

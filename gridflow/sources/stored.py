@@ -103,7 +103,9 @@ class MonthlyTable(VersionedTable):
         Every task writes a file for each month it holds, unless `rebalance` first shuffles them into fewer files.
         """
         dated = rows.withColumn(_MONTH_FOLDER, self._month())
-        replace_partitioned(dated.hint("rebalance", _MONTH_FOLDER) if rebalance else dated, self._path(version), _MONTH_FOLDER)
+        if rebalance:
+            dated = dated.hint("rebalance", _MONTH_FOLDER)
+        replace_partitioned(dated, self._path(version), _MONTH_FOLDER)
         written = {name.split("=")[1]: version for name in Listing(self.spark, self._path(version))}
         self._commit(rows, version, months={**self._log.latest().get("months", {}), **written})
 

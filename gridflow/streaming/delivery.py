@@ -53,5 +53,6 @@ def monitor_while_exporting(records: DataFrame, monitor: RollupMonitor, deliveri
         export_records(records, inbox.staged, chunk_rows, **export_options)
         n_chunks = len(Listing(spark, inbox.staged))
         step = max(1, count_chunks(n_chunks, deliveries))
-        groups = [[f"chunk_id={at}" for at in range(first, min(first + step, n_chunks))] for first in range(0, n_chunks, step)]
+        names = [f"chunk_id={number}" for number in range(n_chunks)]
+        groups = [names[first : first + step] for first in range(0, n_chunks, step)]
         inbox.play(stream_readings(spark, inbox.watched, **AS_WRITTEN), monitor.watch, groups)

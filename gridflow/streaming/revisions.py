@@ -40,8 +40,8 @@ class HourlyConsumption:
 class DistinctTotals:
     """Totals per region in which every distinct record counts once, however far apart its copies arrive.
 
-    The query's state holds the digest of every record seen. It is an aggregate rather than `dropDuplicates`, because an aggregate
-    merges copies before the shuffle, and a flood of one record then does not land on one task.
+    The query's state holds the digest of every record seen. It is an aggregate rather than `dropDuplicates`, because
+    an aggregate merges copies before the shuffle, and a flood of one record then does not land on one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -83,7 +83,8 @@ class CorrectedTotals:
         if self._slots.last_version() < batch_id:
             stored = self._slots.rows_beside(rows)
             together = rows if stored is None else rows.union(stored)
-            slots = together.groupBy(*SLOT).agg(*sums_of(["n_rows"]), F.max("row_id").alias("row_id"), *newest_values([LABEL]))
+            newest = [F.max("row_id").alias("row_id"), *newest_values([LABEL])]
+            slots = together.groupBy(*SLOT).agg(*sums_of(["n_rows"]), *newest)
             self._slots.replace_months(slots, batch_id)
         changed = self._slots.read(self._slots.months_written_after(batch_id - 1))
         days = changed.groupBy("reading_date", "region_code").agg(

@@ -21,6 +21,5 @@ def feature_rows(readings: DataFrame, medians: Mapping[str, float | None]) -> Da
 def score_readings(readings: DataFrame, model: ConsumptionModel) -> DataFrame:
     """Each reading's expected consumption, and the `residual` by which its own lies above that."""
     scored = model.predict(numeric_table(readings, keep=["row_id", F.col(LABEL).alias("reported")]))
-    return scored.select(
-        "row_id", F.col("reported").alias(LABEL), "prediction", (F.col("reported") - F.col("prediction")).alias("residual")
-    )
+    residual = F.col("reported") - F.col("prediction")
+    return scored.select("row_id", F.col("reported").alias(LABEL), "prediction", residual.alias("residual"))

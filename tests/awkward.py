@@ -20,7 +20,8 @@ _SCHEMAS = {
 
 HEADER = ";".join(HEADERS.values())
 REGIONS = {11: "Nord", 24: "Île Basse", 32: "Côte", 44: "Sud"}
-ODD_TEXT = [None, "", " ", " nord ", "NORD", "Co\N{COMBINING CIRCUMFLEX ACCENT}te", 'a;"b";c', '"', '""', "two\nlines", "cr\r\nlf", "\r", "\\", "#1", "\t", "NA"]
+ODD_NAMES = ["", " ", " nord ", "NORD", "Co\N{COMBINING CIRCUMFLEX ACCENT}te", "NA"]
+ODD_TEXT = [None, *ODD_NAMES, 'a;"b";c', '"', '""', "two\nlines", "cr\r\nlf", "\r", "\\", "#1", "\t"]
 ODD_VALUES = {
     "region_code": [None, 0, -1, 2**40],
     "reading_date": [None, "", "2023-02-30", "26/03/2023", "2023-1-5", " 2023-01-05", "2023-01-05\n", "٢٠٢٣-01-05"],
@@ -29,7 +30,8 @@ ODD_VALUES = {
     "int": [None, 0, -1, 2**31 - 1, -(2**31)],
     "double": [None, float("nan"), -0.0, 1e-7, 0.1 + 0.2, 1e15],
 }
-ODD_FIELDS = ["", "ND", "NA", "-", "1.5", "1 234", "12,5", "99999999999", "+7", "007", "1e3", "1d", "٣", "9" * 20, '"5"', '"a;b"', '""']
+ODD_NUMBERS = ["ND", "NA", "-", "1.5", "1 234", "12,5", "99999999999", "+7", "007", "1e3", "1d", "٣", "9" * 20]
+ODD_FIELDS = ["", *ODD_NUMBERS, '"5"', '"a;b"', '""']
 
 
 def reading(row_id: int = 0, **values) -> dict:
@@ -81,7 +83,8 @@ def _readings(rng: random.Random, start: datetime, n_times: int, step: timedelta
         for name in rng.sample(FIELDS, 4):
             row[name] = rng.choice(ODD_VALUES.get(name) or ODD_VALUES.get(TABLE_TYPES[name]) or ODD_TEXT)
     for row in rng.sample(rows, len(rows) // 10):
-        rows.insert(rng.randrange(len(rows)), rng.choice([dict(row), {**row, "consumption_mw": rng.choice([None, 77])}]))
+        place = rng.randrange(len(rows))
+        rows.insert(place, rng.choice([dict(row), {**row, "consumption_mw": rng.choice([None, 77])}]))
     hot = dict(rows[len(rows) // 2])
     return [*rows, dict.fromkeys(FIELDS), *(dict(hot) for _ in range(len(rows) // 2))]
 
@@ -112,13 +115,15 @@ def _lines(rng: random.Random) -> list[dict]:
     for file_name, header in headers.items():
         texts = []
         for index in range(25):
-            fields = as_line(sound_reading(rng, rng.choice(list(REGIONS)), datetime(2023, 3, 25) + timedelta(hours=2 * index))).split(";")
+            when = datetime(2023, 3, 25) + timedelta(hours=2 * index)
+            fields = as_line(sound_reading(rng, rng.choice(list(REGIONS)), when)).split(";")
             if index % 2:
                 fields[rng.randrange(len(fields))] = rng.choice(ODD_FIELDS)
             texts.append(";".join(fields))
         quoted = texts[0].replace("checked", '"say ""a"";b"')
-        texts += ["", "   ", "\t", ";" * 29, HEADER, "11;Nord", texts[0] + ";x;y", texts[0].replace(";", ","), texts[2], quoted]
-        texts += [texts[4].replace("checked", "a\rb"), texts[6].replace("checked", " #c\\ "), texts[8].replace("2023-03-25", "2023-02-30")]
+        texts += ["", "   ", "\t", ";" * 29, HEADER, "11;Nord", texts[0] + ";x;y", texts[0].replace(";", ",")]
+        texts += [texts[2], quoted, texts[4].replace("checked", "a\rb"), texts[6].replace("checked", " #c\\ ")]
+        texts += [texts[8].replace("2023-03-25", "2023-02-30")]
         rng.shuffle(texts)
         numbered = [(1, header)] * (header is not None) + list(enumerate(texts, start=2))
         lines += [{"file_name": file_name, "line_no": number, "line": text} for number, text in numbered]
@@ -133,7 +138,10 @@ def _write(folder: Path, tables: dict[str, list[dict]]) -> str:
         "history_2022": TABLE_TYPES,
     }
     for name, rows in tables.items():
-        table = pa.Table.from_pylist(rows, _SCHEMAS[name]) if name in _SCHEMAS else as_arrow(rows, layouts.get(name, FEED_TYPES))
+        if name in _SCHEMAS:
+            table = pa.Table.from_pylist(rows, _SCHEMAS[name])
+        else:
+            table = as_arrow(rows, layouts.get(name, FEED_TYPES))
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     return str(folder)
 
@@ -143,17 +151,23 @@ def write_awkward_tables(folder: Path) -> str:
     rng = random.Random(7)
     feed = _readings(rng, datetime(2023, 3, 25, 23, 30), 90, timedelta(minutes=90))
     feed += _readings(rng, datetime(2023, 3, 26, 1, 30), 10, timedelta(minutes=15))
-    refresh = [dict(row) for row in rng.sample(feed, 120)] + _readings(rng, datetime(2023, 3, 31, 5, 30), 20, timedelta(minutes=90))
+    refresh = [dict(row) for row in rng.sample(feed, 120)]
+    refresh += _readings(rng, datetime(2023, 3, 31, 5, 30), 20, timedelta(minutes=90))
     days = [None, date(2023, 1, 17), date(2023, 3, 26), date(2023, 3, 27), date(2024, 2, 29)]
-    times = [None, None, datetime(2020, 3, 29, 2, 30), datetime(2021, 3, 29, 2, 30), datetime(2021, 3, 29, 2, 30), datetime(1999, 1, 1)]
+    times = [None, None, *(datetime(year, 3, 29, 2, 30) for year in (2020, 2021, 2021, 1999))]
     return _write(
         folder,
         {
             "feed_readings": _with_ids(rng, feed, -50),
             "feed_refresh": _with_ids(rng, refresh, 2**62),
             "feed_lines": _lines(rng),
-            **{f"history_{year}": _readings(rng, datetime(year, 3, 29, 2, 30), 50, timedelta(hours=13)) for year in (2020, 2021, 2022)},
-            "forecast_requests": [{"region_code": code, "forecast_date": day} for code in (11, 11, 24, 999, None) for day in days],
+            **{
+                f"history_{year}": _readings(rng, datetime(year, 3, 29, 2, 30), 50, timedelta(hours=13))
+                for year in (2020, 2021, 2022)
+            },
+            "forecast_requests": [
+                {"region_code": code, "forecast_date": day} for code in (11, 11, 24, 999, None) for day in days
+            ],
             "listed_times": [{"ts": ts} for ts in times],
         },
     )

@@ -54,5 +54,5 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, state
     """The same column names and types in the same order, and the same rows in any order."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual, expected)

@@ -10,8 +10,9 @@ from tests.awkward import write_awkward_tables, write_empty_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The time zone has clock changes, so that anything that passes through it gives a wrong hour.
+    # Tasks get a second attempt, as on a cluster.
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("gridflow-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "4")

@@ -50,10 +50,15 @@ def test_export_table_twice(spark, awkward_dir, tmp_path, capsys):
 def test_load(spark, delivered, tmp_path):
     folder, _ = delivered
     (folder / "short.csv").write_text("Date;Heure\n2020-01-01;00:00\n")
-    command("load", folder, tmp_path / "loaded")
-    assert spark.read.parquet(f"{tmp_path}/loaded/records/status=accepted").count() == 2 * N_TIMES * len(REGIONS)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/records/status=rejected").select("line_no", "reason")) == [(2, "field_count")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/loaded/headers").select("status")) == [("mismatch",), ("ok",), ("ok",)]
+    command("load", folder, tmp_path / "loaded", "--by-header")
+
+    def table(name: str):
+        return spark.read.parquet(f"{tmp_path}/loaded/{name}")
+
+    assert table("records/status=accepted").count() == 2 * N_TIMES * len(REGIONS)
+    assert rows_of(table("records/status=rejected").select("line_no", "reason")) == [(2, "field_count")]
+    assert rows_of(table("headers").select("status")) == [("mismatch",), ("ok",), ("ok",)]
+    assert rows_of(table("by_header").where("region IS NULL").select("reading_date")) == [("2020-01-01",)]
 
 
 def test_prepare_train_and_forecast_from_delimited_years(spark, delivered, tmp_path, capsys):

@@ -65,10 +65,10 @@ def test_a_header_can_be_enforced(spark, tmp_path):
 
 def test_inferred_years_keep_times_as_text_and_align_by_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text(
-        "Date;Heure;Consommation (MW);Ech. physiques (MW);Column 30\n2020-01-01;00:30;10;NA;\n2020-01-01;01:00;;-4;\n", encoding="utf-8"
+        "Date;Heure;Consommation (MW);Ech. physiques (MW);Column 30\n2020-01-01;00:30;10;NA;\n2020-01-01;01:00;;-4;\n"
     )
     (tmp_path / "b.csv").write_text(
-        "Consommation (MW);Heure;Date;Stockage batterie\nND;02:30;2021-03-28;3\n12.5;03:00;2021-03-28;4\n", encoding="utf-8"
+        "Consommation (MW);Heure;Date;Stockage batterie\nND;02:30;2021-03-28;3\n12.5;03:00;2021-03-28;4\n"
     )
     first, second = (read_inferred(spark, str(tmp_path / name)) for name in ("a.csv", "b.csv"))
     assert dict(first.dtypes) == {
@@ -79,7 +79,7 @@ def test_inferred_years_keep_times_as_text_and_align_by_header(spark, tmp_path):
         "trailing_empty": "string",
     }
     numbers = numeric_table(append_readings([first, second])).orderBy("ts")
-    assert [tuple(row) for row in numbers.select("hour", "consumption_mw", "exchange_mw", "battery_charge").collect()] == [
+    assert list(map(tuple, numbers.select("hour", "consumption_mw", "exchange_mw", "battery_charge").collect())) == [
         (0, 10, None, None),
         (1, None, -4, None),
         (2, None, None, 3),
@@ -104,7 +104,9 @@ def test_a_strict_load_accounts_for_every_record_once_however_often_it_runs(spar
     load.write(lines)
     load.write(lines)
     origin = ["file_name", "line_no"]
-    assert rows_of(load.accepted().select(origin).union(load.rejected().select(origin))) == rows_of(record_lines(lines).select(origin))
+    loaded = load.accepted().select(origin).union(load.rejected().select(origin))
+    assert rows_of(loaded) == rows_of(record_lines(lines).select(origin))
     assert dict(load.accepted().dtypes)["consumption_mw"] == "int"
     assert load.accepted().where("region_code IS NULL").isEmpty()
-    assert {row["reason"] for row in load.rejected().collect()} == {"field_count", "bad_number", "no_region", "bad_time"}
+    reasons = {row["reason"] for row in load.rejected().collect()}
+    assert reasons == {"field_count", "bad_number", "no_region", "bad_time"}

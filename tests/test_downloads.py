@@ -12,7 +12,12 @@ STORED = [
     at(4, "2023-02-06 10:00", 40),
     at(5, "2023-02-05 10:00", 99, None),
 ]
-DOWNLOAD = [at(9, "2023-02-05 10:00", None), at(8, "2023-02-05 10:00", 21), at(1, "2023-02-05 10:15", 30), at(2, "2023-03-01 25:61", 50)]
+DOWNLOAD = [
+    at(9, "2023-02-05 10:00", None),
+    at(8, "2023-02-05 10:00", 21),
+    at(1, "2023-02-05 10:15", 30),
+    at(2, "2023-03-01 25:61", 50),
+]
 MERGED = [
     ("2023-01-05", "10:00", 10, "kept"),
     ("2023-02-05", "10:00", None, "updated"),
@@ -37,7 +42,7 @@ def test_a_merge_rewrites_only_its_months_and_sets_aside_rows_without_a_slot(spa
     readings.merge(as_frame(spark, DOWNLOAD))
     assert content(readings) == MERGED
     assert sorted(readings.table.months_written_after(0)) == ["2023-02", "2023-03"]
-    assert rows_of(readings.set_aside.read_all().select("row_id")) == [(5,)]
+    assert rows_of(readings.set_aside().select("row_id")) == [(5,)]
 
 
 def test_a_merge_that_stops_before_its_commit_changes_nothing_and_can_run_again(spark, readings, monkeypatch):

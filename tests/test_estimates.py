@@ -30,7 +30,8 @@ def assert_near_rank(estimate: float, values: list, share: float, error: float)
 
 
 def test_column_medians(spark, data_dir):
-    columns = grouped(data_dir, f"WITH {sql.NUMERIC_HISTORY}, {sql.CELLS} SELECT column_name, value FROM cells WHERE value IS NOT NULL")
+    cells = f"WITH {sql.NUMERIC_HISTORY}, {sql.CELLS} SELECT column_name, value FROM cells WHERE value IS NOT NULL"
+    columns = grouped(data_dir, cells)
     estimates = history.approx_column_medians(spark, data_dir).collect()
     assert len(estimates) == len(columns) == 29
     for name, n_values, median in estimates:
@@ -41,11 +42,13 @@ def test_column_medians(spark, data_dir):
 def test_load_levels(spark, data_dir):
     regions = grouped(
         data_dir,
-        f"""WITH {sql.HISTORY} SELECT region_code, consumption_mw FROM (FROM appended UNION ALL BY NAME FROM feed_readings)
+        f"""WITH {sql.HISTORY}
+        SELECT region_code, consumption_mw FROM (FROM appended UNION ALL BY NAME FROM feed_readings)
         WHERE region_code IS NOT NULL AND consumption_mw IS NOT NULL""",
     )
     estimates = profiles.load_levels(spark, data_dir).collect()
-    assert sorted(row[:2] for row in estimates) == [(region, share) for region in sorted(regions) for share in (5, 50, 95, 99)]
+    wanted = [(region, percentile) for region in sorted(regions) for percentile in (5, 50, 95, 99)]
+    assert sorted(row[:2] for row in estimates) == wanted
     for region, percentile, n_values, load in estimates:
         assert n_values == len(regions[region])
         assert_near_rank(load, regions[region], percentile / 100, 0.005)

@@ -2,6 +2,7 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridflow.operators.ranking import Ranking
@@ -110,6 +111,28 @@ def test_a_stopped_export_is_finished_without_touching_finished_chunks(spark, aw
     assert files_of(folder) == complete
 
 
+def test_tasks_that_fail_and_run_again_write_the_same_chunks(spark, awkward_dir, tmp_path):
+    def fail_each_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a made-up loss of this task")
+
+    feed = load_feed(spark, awkward_dir)
+    flaky = feed.repartition(3).mapInArrow(fail_each_first_attempt, feed.schema)
+    exported = []
+    for name, readings in (("steady", feed), ("flaky", flaky)):
+        chunks.export_table(readings, str(tmp_path / name), chunk_rows=100)
+        exported.append({chunk: sorted(records) for chunk, records in records_by_chunk(tmp_path / name).items()})
+    assert exported[0] == exported[1]
+
+
+def test_an_export_without_a_record_of_its_progress_is_not_continued(spark, tmp_path):
+    readings = as_frame(spark, [reading()])
+    chunks.export_table(readings, str(tmp_path))
+    with pytest.raises(FileExistsError, match="progress"):
+        chunks.ResumableExport(spark, str(tmp_path)).run(readings)
+
+
 def test_an_export_does_not_continue_on_another_input(spark, awkward_dir, tmp_path):
     feed = load_feed(spark, awkward_dir)
     export = chunks.ResumableExport(spark, str(tmp_path), chunk_rows=100)

@@ -78,7 +78,8 @@ def test_history_to_forecast(spark, tiny_dir, labels):
     stages = {row["stage"]: row for row in forests.history_to_forecast(spark, tiny_dir).collect()}
     trained = stages["trained"]
     assert trained[1:] == stages["reloaded"][1:]
-    assert (trained["n_train"], trained["n_test"], trained["n_hours"]) == (len(labels["train"]), len(labels["test"]), 24)
+    assert (trained["n_train"], trained["n_test"]) == (len(labels["train"]), len(labels["test"]))
+    assert trained["n_hours"] == 24
     assert in_label_range(trained["total_prediction"] / 24, labels)
     assert trained["total_text"] == f"{trained['total_prediction']:.2f}"
 
@@ -105,7 +106,8 @@ def test_prediction_bands(spark, tiny_dir, labels):
     for split, values in labels.items():
         per_row = [row for row in bands if row["split"] == split for _ in range(row["n_rows"])]
         assert len(per_row) == len(values)
-        assert statistics.correlation([row["mean_actual"] for row in per_row], [row["mean_predicted"] for row in per_row]) > 0
+        actual, predicted = ([row[name] for row in per_row] for name in ("mean_actual", "mean_predicted"))
+        assert statistics.correlation(actual, predicted) > 0
 
 
 def test_errors_by_region(spark, tiny_dir, baseline_mae):
@@ -154,7 +156,8 @@ def test_retrain_and_promote(spark, tiny_dir, prepared, tmp_path):
 
 def test_streamed_scores(spark, tiny_dir, labels):
     scores = forests.streamed_scores(spark, tiny_dir).toArrow()
-    assert_same_rows(scores.select(["row_id", "consumption_mw"]), run_sql(tiny_dir, "SELECT row_id, consumption_mw FROM feed_readings"))
+    feed = run_sql(tiny_dir, "SELECT row_id, consumption_mw FROM feed_readings")
+    assert_same_rows(scores.select(feed.column_names), feed)
     assert all(in_label_range(value, labels) for value in scores["prediction"].to_pylist())
     measured, mean = scores.drop_null().to_pylist(), statistics.fmean(labels["train"])
     assert sum(abs(row["residual"]) for row in measured) < sum(abs(row["consumption_mw"] - mean) for row in measured)
@@ -169,4 +172,5 @@ def test_tracked_forecasts(spark, tiny_dir, labels):
     assert_same_rows(tracked.select(range(4)), run_sql(tiny_dir, reported))
     for row in tracked.to_pylist():
         assert in_label_range(row["forecast_avg_mw"], labels)
-        assert row["error_mw"] == (pytest.approx(row["forecast_avg_mw"] - row["actual_avg_mw"]) if row["n_readings"] else None)
+        error = pytest.approx(row["forecast_avg_mw"] - row["actual_avg_mw"]) if row["n_readings"] else None
+        assert row["error_mw"] == error

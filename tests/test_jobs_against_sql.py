@@ -2,7 +2,19 @@
 
 import pytest
 
-from gridflow.plans import audits, baselines, downloads, exports, forests, history, loading, monitoring, profiles, rollups, splits
+from gridflow.plans import (
+    audits,
+    baselines,
+    downloads,
+    exports,
+    forests,
+    history,
+    loading,
+    monitoring,
+    profiles,
+    rollups,
+    splits,
+)
 from tests.comparing import assert_matches_sql
 
 FEED_JOBS = [

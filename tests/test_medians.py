@@ -11,11 +11,12 @@ from gridflow.operators.features import fill_gaps
 from gridflow.operators.medians import fill_by_group, median_values, medians_of_counts, value_counts
 from gridflow.schema import NUMERIC
 from gridflow.sources.tables import load_history
+from gridflow.workspace import literal_table
 from tests.comparing import rows_of
 
 
 def test_an_even_count_gives_the_mean_of_the_middle_pair(spark):
-    table = spark.sql("SELECT double(a) AS a, double(b) AS b FROM VALUES (1, NULL), (2, NULL), (3, NULL), (4, NULL), (NULL, NULL) t(a, b)")
+    table = literal_table(spark, [(value, None) for value in (1, 2, 3, 4, None)], "a double, b double")
     medians = median_values(table, ["a", "b"])
     assert medians == {"a": 2.5, "b": None}
     filled = fill_gaps(table, medians)
@@ -38,15 +39,15 @@ def test_group_medians_are_exact_either_way(spark, max_sorted):
     groups["single"] = [-0.25]
     rows = [{"group": group, "value": value} for group, values in groups.items() for value in [*values, None]]
     counts = value_counts(spark.createDataFrame(pa.Table.from_pylist(rows)), ["group"])
-    found = {row["group"]: (row["n_values"], row["median"]) for row in medians_of_counts(counts, ["group"], max_sorted).collect()}
+    medians = medians_of_counts(counts, ["group"], max_sorted)
+    found = {row["group"]: (row["n_values"], row["median"]) for row in medians.collect()}
     assert found == {group: (len(values), statistics.median(values)) for group, values in groups.items()}
 
 
 @pytest.mark.parametrize("max_in_memory", [10**6, 0], ids=["few values", "many values"])
 def test_a_group_without_values_falls_back_to_the_overall_median(spark, max_in_memory):
-    table = spark.sql(
-        "SELECT key, double(a) AS a, double(NULL) AS b FROM VALUES (1, 10), (1, 20), (1, NULL), (2, NULL), (NULL, 90), (NULL, NULL) t(key, a)"
-    )
+    values = [(1, 10), (1, 20), (1, None), (2, None), (None, 90), (None, None)]
+    table = literal_table(spark, [(key, value, None) for key, value in values], "key int, a double, b double")
     assert set(rows_of(fill_by_group(table, ["a", "b"], "key", max_in_memory))) == {
         (1, 10.0, None, 0),
         (1, 20.0, None, 0),

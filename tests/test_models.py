@@ -28,7 +28,8 @@ def scored(spark, **splits):
 
 
 def test_metrics_of_known_numbers(spark):
-    table = scored(spark, mixed=[(1, 1), (2, 3), (3, 3), (4, 5)], perfect=[(1, 1)] * 3, off=[(1, 2)] * 3, single=[(5, 7)])
+    mixed = [(1, 1), (2, 3), (3, 3), (4, 5)]
+    table = scored(spark, mixed=mixed, perfect=[(1, 1)] * 3, off=[(1, 2)] * 3, single=[(5, 7)])
     found = {row["split"]: tuple(row)[1:] for row in metrics.regression_metrics(table, baseline=2.0).collect()}
     assert found == {
         "mixed": pytest.approx((4, 1, 4, 1, 0.5, 0.5, 0.6)),
@@ -92,7 +93,8 @@ def test_a_forecast_is_the_sum_of_predictions_for_the_future_features(spark, mod
     totals = forecast.daily_forecast(model, days).select("region_code", "total_prediction")
     assert_same_rows(totals, by_hand)
     assert_same_rows(forecast.hourly_forecast(model, days).select("region_code", "daily_total").distinct(), by_hand)
-    assert_same_rows(forecast.daily_forecast(model, days.limit(1)).select(totals.columns), totals.where("region_code = 11"))
+    alone = forecast.daily_forecast(model, days.where("region_code = 11"))
+    assert_same_rows(alone.select(totals.columns), totals.where("region_code = 11"))
 
 
 def test_saving_replaces_the_current_model_and_keeps_older_ones_loadable(spark, history, model, tmp_path):

@@ -17,7 +17,10 @@ def rows():
     ids = [-(2**63) + index for index in range(N_ROWS // 2)] + [2**63 - 1 - 3 * index for index in range(N_ROWS // 2)]
     rng.shuffle(ids)
     start = datetime(2023, 3, 26, 2, 30)
-    return [{"id": id_, "ts": None if at % 3 == 0 else start + timedelta(microseconds=rng.randrange(40))} for at, id_ in enumerate(ids)]
+    return [
+        {"id": id_, "ts": None if at % 3 == 0 else start + timedelta(microseconds=rng.randrange(40))}
+        for at, id_ in enumerate(ids)
+    ]
 
 
 @pytest.fixture(scope="module")

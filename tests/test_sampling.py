@@ -54,7 +54,7 @@ def test_no_time_is_on_both_sides_and_about_a_fifth_are_held_out(spark, sample_d
 
 
 def test_a_lookup_repeats_rows_only_on_request(spark):
-    rows = spark.sql("SELECT ts, region FROM VALUES (1), (2), (3), (NULL) t(ts) LATERAL VIEW explode(array('a', 'b')) AS region")
+    rows = spark.sql("SELECT ts, explode(array('a', 'b')) AS region FROM VALUES (1), (2), (3), (NULL) t(ts)")
     listed = spark.sql("SELECT * FROM VALUES (1), (1), (2), (9) t(ts)")
     assert sampling.rows_at_times(rows, listed).count() == 6
     assert sampling.rows_at_times(rows, listed, repeat=False).count() == 4

@@ -73,7 +73,8 @@ def test_rollups_survive_restarts_and_count_late_files_once(spark, feed):
     run_with_a_repeated_batch(feed, monitor.watch)
     feed.run(monitor.watch, FIRST)
     for version, rows in enumerate([FIRST, FIRST + SECOND, FIRST + SECOND + FIRST]):
-        expected = rollups.stack_rollups({grain: rollup(as_frame(spark, rows)) for grain, rollup in rollups.ROLLUPS.items()})
+        table = as_frame(spark, rows)
+        expected = rollups.stack_rollups({grain: rollup(table) for grain, rollup in rollups.ROLLUPS.items()})
         assert_same_rows(monitor.snapshots.read(version), expected)
     assert monitor.snapshots.last_version() == 2
 
@@ -82,7 +83,8 @@ def test_repeats_are_recognised_after_a_restart(spark, feed):
     totals = DistinctTotals(spark, feed.output)
     run_with_a_repeated_batch(feed, totals.watch)
     feed.run(totals.watch, SECOND + FIRST)
-    assert rows_of(totals.table.read().select("region", "n_records", "total_consumption_mw")) == [("Nord", 3, 1299), ("Île Basse", 2, 50)]
+    found = totals.table.read().select("region", "n_records", "total_consumption_mw")
+    assert rows_of(found) == [("Nord", 3, 1299), ("Île Basse", 2, 50)]
 
 
 def test_corrections_replace_whatever_the_order_of_delivery(spark, feed):
@@ -101,13 +103,18 @@ def test_late_rows_revise_their_hour_and_leave_other_months_alone(spark, feed):
     feed.run(hours.watch, [at(30, "2022-12-31 23:00", 300)])
     assert hours.table.months_written_after(1) == ["2022-12"]
     found = hours.table.read().select("region_code", F.col("hour_start").cast("string"), "n_rows", "max_consumption_mw")
-    assert rows_of(found) == [(11, "2022-12-31 23:00:00", 2, 300), (11, "2023-01-04 10:00:00", 4, 999), (24, "2023-01-04 10:00:00", 2, 50)]
+    assert rows_of(found) == [
+        (11, "2022-12-31 23:00:00", 2, 300),
+        (11, "2023-01-04 10:00:00", 4, 999),
+        (24, "2023-01-04 10:00:00", 2, 50),
+    ]
 
 
 def test_a_late_row_does_not_replace_the_latest_reading(spark, feed):
     result = RunningResult(spark, feed.output)
     run_with_a_repeated_batch(feed, lambda stream, **trigger: result.start(live.latest_readings(stream), **trigger))
-    assert rows_of(result.read().select("region_code", "row_id", "consumption_mw", "n_rows")) == [(11, 22, 200, 5), (24, 12, 50, 1)]
+    found = result.read().select("region_code", "row_id", "consumption_mw", "n_rows")
+    assert rows_of(found) == [(11, 22, 200, 5), (24, 12, 50, 1)]
 
 
 def test_appended_rows_are_stored_once(spark, feed):
@@ -122,7 +129,8 @@ def test_a_day_closes_once_and_later_rows_are_kept_apart(spark, feed):
     assert close.closed.read_all().isEmpty()
     feed.run_and_lose_the_commit(close.watch, [at(3, "2023-01-03 00:00", 30, 24), at(4, "2023-01-01 09:00", 1)])
     feed.run(close.watch)
-    feed.run(close.watch, [at(5, "2023-01-01 10:00", 100), at(6, "2023-01-01 10:00", None, 32), at(7, "2023-01-02 00:00", 2)])
+    too_late = [at(5, "2023-01-01 10:00", 100), at(6, "2023-01-01 10:00", None, 32)]
+    feed.run(close.watch, [*too_late, at(7, "2023-01-02 00:00", 2)])
 
     first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
     assert rows_of(close.closed.read_all()) == [(11, first, 2, 11, 1)]
@@ -140,7 +148,8 @@ def test_a_day_closes_once_and_later_rows_are_kept_apart(spark, feed):
 def test_closed_days_account_for_every_row(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     days = monitoring.closed_days(spark, data_dir).collect()
-    arrivals = run_sql(data_dir, f"WITH {sql_parts.FEED} FROM feed WHERE {sql_parts.PLACED} ORDER BY row_id").to_pylist()
+    in_order = f"WITH {sql_parts.FEED} FROM feed WHERE {sql_parts.PLACED} ORDER BY row_id"
+    arrivals = run_sql(data_dir, in_order).to_pylist()
     n_rows, consumption, could_be_late, newest = Counter(), Counter(), Counter(), date.min
     for row in arrivals:
         key = row["region_code"], row["ts"].date()
@@ -178,6 +187,10 @@ def test_snapshots_grow_until_they_cover_all_files(spark, awkward_dir):
 
 def test_reconciling_fails_when_the_stream_misses_rows(spark, tmp_path, monkeypatch):
     export = delivery.export_table
-    monkeypatch.setattr(delivery, "export_table", lambda rows, *args, **options: export(rows.where("row_id != 12"), *args, **options))
+
+    def lossy_export(rows, *args, **options):
+        return export(rows.where("row_id != 12"), *args, **options)
+
+    monkeypatch.setattr(delivery, "export_table", lossy_export)
     with pytest.raises(delivery.LostRowsError, match="Île Basse"):
         delivery.export_and_reconcile(as_frame(spark, FIRST), str(tmp_path))
