@@ -16,11 +16,11 @@ from gridflow.model.forest import ForestSettings
 from gridflow.model.preparation import write_prepared
 from gridflow.model.store import ModelStore
 from gridflow.operators import lines
-from gridflow.operators.features import append_readings
 from gridflow.plans.exports import feed_export_report, raw_export_report
 from gridflow.sources.chunks import CHUNK_ROWS, ResumableExport, export_records
-from gridflow.sources.delimited import AS_WRITTEN, archive_files, read_inferred, read_raw, stream_readings
+from gridflow.sources.delimited import AS_WRITTEN, archive_files, read_raw, stream_readings
 from gridflow.sources.quarantine import StrictLoad
+from gridflow.sources.tables import read_history_files
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
 from gridflow.streaming.runner import await_all
 from gridflow.workspace import batched_listing, literal_table, store
@@ -71,23 +71,16 @@ def load(spark: SparkSession, args: Arguments) -> None:
     records.rejected().groupBy("reason").count().show()
 
 
-def _history(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    def read(path: str) -> DataFrame:
-        return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else read_inferred(spark, path)
-
-    return append_readings([read(path) for path in paths])
-
-
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Store yearly histories as one complete numeric table, beside its medians and missing counts."""
-    _, report = write_prepared(_history(spark, args.years), args.output)
+    _, report = write_prepared(read_history_files(spark, args.years), args.output)
     report.show(100)
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save the forest, and forecast one region's day before and after reloading it."""
     settings = ForestSettings(n_trees=args.trees, max_depth=args.depth)
-    model = training.train_and_evaluate(_history(spark, args.years), settings)
+    model = training.train_and_evaluate(read_history_files(spark, args.years), settings)
     training.evaluation_table(spark, model).show()
     training.forecast_before_and_after_saving(spark, model, ModelStore(spark, args.model), args.region, args.day).show()
 

@@ -53,7 +53,8 @@ FROM (SELECT *, row_number() OVER (ORDER BY ts NULLS LAST, region_code NULLS LAS
 
 def raw_export_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per chunk of an export of raw records, as read back: its size, what follows it, and its consumption."""
-    written = chunks.read_chunks(spark, folder, chunks.RAW_LAYOUT).groupBy("chunk_id")
+    # Raw records were single lines, and reading line by line lets Spark skip the fields that are not needed.
+    written = chunks.read_chunks(spark, folder, chunks.RAW_LAYOUT, multiLine=False).groupBy("chunk_id")
     sizes = written.agg(row_count(), F.sum(F.expr(parse_integer(LABEL))).alias("total_consumption_mw"))
     return chunks.with_remaining(sizes).select("chunk_id", "n_rows", "n_remaining", "total_consumption_mw")
 

@@ -53,25 +53,16 @@ def assign_chunks(ranking: Ranking, chunk_rows: int = CHUNK_ROWS, first: int = 0
     return _split_number(ranking.numbered(_NUMBER, first * chunk_rows, end * chunk_rows), chunk_rows)
 
 
-def _require_export_folder(spark: SparkSession, folder: str) -> None:
-    """Refuse a target that holds anything but chunks, since an export replaces what is there."""
-    names = Listing(spark, folder)
-    if len(names) > len(Listing(spark, folder, "chunk_id=*")):
-        foreign = next(name for name in names if not name.startswith("chunk_id="))
-        raise FileExistsError(f"{folder} is not an export: it holds {foreign}")
-
-
 def _write(chunked: DataFrame, folder: str, **options) -> None:
     columns = [name for name in FEED_LAYOUT if name in chunked.columns]
     in_order = chunked.sortWithinPartitions("chunk_id", "position").select(*columns, "chunk_id")
-    write_delimited(in_order, folder, ["chunk_id"], **options)
+    write_delimited(in_order, folder, "chunk_id", **options)
 
 
 def export_table(
     readings: DataFrame, folder: str, order_by: Sequence[Column | str] = ("row_id",), chunk_rows: int = CHUNK_ROWS
 ) -> int:
     """Replace the export in `folder` by the readings in the order of a unique key. Returns the number of rows."""
-    _require_export_folder(readings.sparkSession, folder)
     ranking = Ranking(readings, order_by)
     _write(assign_chunks(ranking, chunk_rows), folder, partitionOverwriteMode="static")
     return ranking.n_rows
@@ -81,15 +72,14 @@ def export_records(
     records: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS, file_order: Sequence[Column | str] = ("file_path",)
 ) -> None:
     """Replace the export in `folder` by the records of `read_raw`, file after file. No record is shuffled."""
-    _require_export_folder(records.sparkSession, folder)
     with stable_splits(records.sparkSession):
         numbered = number_in_stored_order(records, _NUMBER, file_order)
         _write(_split_number(numbered, chunk_rows), folder, partitionOverwriteMode="static")
 
 
-def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FEED_LAYOUT) -> DataFrame:
+def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FEED_LAYOUT, **options) -> DataFrame:
     """The rows of an export with their `chunk_id`."""
-    rows = read_delimited(spark, folder, layout)
+    rows = read_delimited(spark, folder, layout, **options)
     # An export of no rows has no chunk folder to take the column from.
     chunk_id = F.col("chunk_id") if "chunk_id" in rows.columns else F.lit(None)
     return rows.withColumn("chunk_id", chunk_id.cast("bigint"))
@@ -120,10 +110,9 @@ class ResumableExport:
 
     def run(self, readings: DataFrame, until_chunk: int | None = None) -> int:
         """Write the missing chunks, or only those before `until_chunk`. Returns how many were written."""
-        _require_export_folder(self.spark, self.folder)
         log = CommitLog(self.spark, self.folder)
         if log.last_number() < 0 and Listing(self.spark, self.folder):
-            raise FileExistsError(f"{self.folder} holds an export that has no record of its progress")
+            raise FileExistsError(f"{self.folder} is not empty and has no record of an export's progress")
         ranking = Ranking(readings, ["row_id"])
         plan = {"n_rows": ranking.n_rows, "chunk_rows": self.chunk_rows}
         progress = log.latest() or {"plan": plan, "run": 0, "end": 0}

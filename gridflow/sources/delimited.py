@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StringType, StructType
 from gridflow.functions.fields import SEPARATOR
 from gridflow.operators.features import with_field_types
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
+from gridflow.sources.files import require_only
 from gridflow.workspace import batched_listing, lookup_table, session_settings, store
 
 _DIALECT = {
@@ -19,8 +20,6 @@ _DIALECT = {
     # A quote inside quoted text is doubled. Left unset, the second option would make NUL an escape character.
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    # The tokenizer can misread doubled quotes inside the fields that pruning makes it skip.
-    "columnPruning": False,
 }
 _WRITING = {
     **_DIALECT,
@@ -28,6 +27,8 @@ _WRITING = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # A file with quoted line breaks cannot be split among readers, so none may grow large.
+    "maxRecordsPerFile": 250_000,
 }
 
 # Read options for what `write_delimited` wrote, where quoted text may hold line breaks. Delivered files are read
@@ -66,12 +67,12 @@ def stream_readings(spark: SparkSession, path: str, **options) -> DataFrame:
     return with_field_types(_text_fields(spark, spark.readStream, path, **options))
 
 
-def read_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFrame:
+def read_inferred(spark: SparkSession, path: str, missing: str = "NA", **options) -> DataFrame:
     """Files of one layout under their own header, with number types inferred from all values.
 
     Known text fields stay text: left to itself, Spark would read a time such as `00:30` as a time of today.
     """
-    reader = spark.read.options(**_DIALECT, nullValue=missing)
+    reader = spark.read.options(**{**_DIALECT, "nullValue": missing, **options})
     inferred = reader.csv(path, inferSchema=True).schema
     names = [COLUMN_OF_HEADER.get(header, header) for header in inferred.names]
     schema = StructType()
@@ -81,16 +82,17 @@ def read_inferred(spark: SparkSession, path: str, missing: str = "NA") -> DataFr
     return reader.schema(schema).csv(path).toDF(*names)
 
 
-def write_delimited(table: DataFrame, folder: str, partition_by: Sequence[str] = (), **options) -> None:
+def write_delimited(table: DataFrame, folder: str, partition_by: str | None = None, **options) -> None:
     """Write a table under the source headers, in place of earlier output. Text is kept exactly; empty becomes null."""
-    with_headers = table.toDF(*(HEADERS.get(name, name) for name in table.columns))
-    with_headers.write.mode("overwrite").partitionBy(*partition_by).options(**{**_WRITING, **options}).csv(folder)
+    require_only(table.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
+    writer = table.toDF(*(HEADERS.get(name, name) for name in table.columns)).write.mode("overwrite")
+    (writer.partitionBy(partition_by) if partition_by else writer).options(**{**_WRITING, **options}).csv(folder)
 
 
-def read_delimited(spark: SparkSession, folder: str, types: Mapping[str, str]) -> DataFrame:
+def read_delimited(spark: SparkSession, folder: str, types: Mapping[str, str], **options) -> DataFrame:
     """What `write_delimited` wrote with these columns, followed by any partition columns."""
     with batched_listing(spark):
-        loaded = spark.read.schema(_file_schema(types)).options(**_DIALECT, **AS_WRITTEN).csv(folder)
+        loaded = spark.read.schema(_file_schema(types)).options(**{**_DIALECT, **AS_WRITTEN, **options}).csv(folder)
     return loaded.toDF(*types, *loaded.columns[len(types) :])
 
 

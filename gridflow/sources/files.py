@@ -30,6 +30,17 @@ class Listing(Sequence[str]):
         return self._entries[index].getPath().getName()
 
 
+def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
+    """Refuse to go on if a folder that is about to be replaced holds more than earlier output named `prefix`."""
+    system, location = _locate(spark, folder)
+    if system.isFile(location):
+        raise FileExistsError(f"{folder} is a file, not earlier output")
+    names = Listing(spark, folder)
+    if names and len(names) > len(Listing(spark, folder, f"{prefix}*")):
+        foreign = next(name for name in names if not name.startswith(prefix))
+        raise FileExistsError(f"{folder} holds {foreign}, which is not earlier output")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):

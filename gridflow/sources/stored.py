@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridflow.sources.files import CommitLog, Listing
-from gridflow.workspace import batched_listing, cached, replace_partitioned
+from gridflow.workspace import batched_listing, cached, replace_partitioned, store
 
 _MONTH_FOLDER = "calendar_month"
 
@@ -50,7 +50,7 @@ class BatchTable(VersionedTable):
     """A table that receives one set of rows per version: whole snapshots, or rows that are only ever added."""
 
     def write(self, rows: DataFrame, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._path(version))
+        store(rows, self._path(version))
         self._commit(rows, version)
 
     def read(self, version: int | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridflow.operators.features import append_readings
 from gridflow.schema import TABLE_TYPES, ddl
+from gridflow.sources.delimited import read_inferred
 
 HISTORY_YEARS = (2020, 2021, 2022)
 FEED_TYPES = {"row_id": "bigint", **TABLE_TYPES}
@@ -40,6 +42,16 @@ def load_years(spark: SparkSession, data_dir: str) -> dict[int, DataFrame]:
     return {year: load_history(spark, data_dir, [year]) for year in HISTORY_YEARS}
 
 
+def read_history_files(spark: SparkSession, paths: Iterable[str], **csv_options) -> DataFrame:
+    """Yearly histories from anywhere, appended by column name. A path not ending in `.parquet` is delimited text."""
+
+    def read(path: str) -> DataFrame:
+        is_table = path.rstrip("/").endswith(".parquet")
+        return spark.read.parquet(path) if is_table else read_inferred(spark, path, **csv_options)
+
+    return append_readings([read(path) for path in paths])
+
+
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions and days that someone wants forecast."""
     return _read(spark, data_dir, "region_code bigint, forecast_date date", "forecast_requests")

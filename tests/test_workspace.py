@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from gridflow.sources.files import CommitLog
-from gridflow.workspace import lookup_table, scratch_folder, session_settings, shared_folder
+from gridflow.workspace import lookup_table, scratch_folder, session_settings, shared_folder, store
 
 
 def fake_session(master: str, setting: str | None):
@@ -26,6 +26,16 @@ def test_a_scratch_folder_is_new_and_gone_afterwards(spark):
     assert not path.exists() and path.parent.is_dir()
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    store(spark.range(3), str(tmp_path))
+    assert store(spark.range(2), str(tmp_path)).count() == 2
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            store(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_settings_are_handed_back(spark):
     changed, unset = "spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum"
     before = spark.conf.get(changed)
