@@ -7,7 +7,7 @@ skip nulls. Sums add MW samples as they are, so they are not energy.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridflow.schema import LABEL, SUMMED
@@ -15,6 +15,8 @@ from gridflow.schema import LABEL, SUMMED
 TOTALS = tuple(f"total_{name}" for name in SUMMED)
 ROLLUP_INPUTS = ("reading_date", "region", *SUMMED)
 
+_RUNNING = ("n_rows", *TOTALS)
+
 
 def totals() -> list[Column]:
     """Sums of consumption and of the seven mix fields."""
@@ -59,55 +61,70 @@ ROLLUPS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
+def stack_rollups(results: dict[str, DataFrame]) -> DataFrame:
+    """The four rollups as one table, each named in `grain` and null in the columns that it lacks."""
+    named = (result.withColumn("grain", F.lit(grain)) for grain, result in results.items())
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
+    return stacked.select("grain", "reading_date", "region", "n_rows", "avg_consumption_mw", *TOTALS)
+
+
 def partial_totals(readings: DataFrame) -> DataFrame:
-    """Counts and sums per day and region, from which `rollups_from_partials` derives all four rollups."""
+    """Counts and sums per day and region, from which `stack_partials` derives all four rollups."""
     return readings.groupBy("reading_date", "region").agg(row_count(), F.count(LABEL).alias("n_values"), *totals())
 
 
-def rollups_from_partials(partials: DataFrame) -> dict[str, DataFrame]:
-    """The results of `ROLLUPS`, without another pass over the readings."""
-    consumption, *mix = TOTALS
-    mean = F.try_divide(consumption, "n_values").alias("avg_consumption_mw")
-    days = partials.groupBy("reading_date").agg(*sums_of(["n_rows", "n_values", consumption]))
-    return {
-        "day": days.select("reading_date", mean, "n_rows"),
-        "day_region": partials.select("reading_date", "region", "n_rows", consumption, mean, *mix),
-        "region": partials.groupBy("region").agg(*sums_of(TOTALS)),
-        "total": partials.agg(*sums_of(TOTALS)),
-    }
+def stack_partials(partials: DataFrame) -> DataFrame:
+    """What `stack_rollups` gives for the four `ROLLUPS`, from one aggregation and no further pass over readings."""
+    by_day, by_region = "grain IN ('day', 'day_region')", "grain IN ('region', 'day_region')"
+    per_grain = (
+        partials.withColumn("grain", F.explode(F.lit(list(ROLLUPS))))
+        .withColumn("reading_date", F.expr(f"if({by_day}, reading_date, NULL)"))
+        .withColumn("region", F.expr(f"if({by_region}, region, NULL)"))
+    )
+    # The grand total has its row even before the first reading.
+    empty_total = partials.sparkSession.sql("SELECT 'total' AS grain")
+    return (
+        per_grain.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy("grain", "reading_date", "region")
+        .agg(*sums_of(["n_rows", "n_values", *TOTALS]))
+        .selectExpr(
+            "grain",
+            "reading_date",
+            "region",
+            f"if({by_day}, n_rows, NULL) AS n_rows",
+            f"if({by_day}, try_divide(total_consumption_mw, n_values), NULL) AS avg_consumption_mw",
+            *(f"if(grain = 'day', NULL, {total}) AS {total}" for total in TOTALS),
+        )
+    )
+
+
+def _accumulated(steps: DataFrame, window: WindowSpec) -> DataFrame:
+    return steps.withColumns({name: F.sum(name).over(window) for name in _RUNNING})
 
 
-def stack_rollups(results: dict[str, DataFrame]) -> DataFrame:
-    """The four rollups as one table, each named in `grain` and null in the columns that it lacks."""
-    named = (result.withColumn("grain", F.lit(grain)) for grain, result in results.items())
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), named)
-    return stacked.select("grain", "reading_date", "region", "n_rows", "avg_consumption_mw", *TOTALS)
+def _held_until_next(steps: DataFrame, position: str, window: WindowSpec, end: Column) -> DataFrame:
+    """Repeat each step as `_at` for every position from its own to the next step's, or to `end`, exclusive."""
+    last = F.coalesce(F.lead(position).over(window), end) - 1
+    return steps.withColumn("_last", last).withColumn("_at", F.explode(F.sequence(position, "_last")))
 
 
 def region_snapshots(chunked: DataFrame, n_chunks: int, span: int = 4096) -> DataFrame:
     """Each region's running totals after every chunk, from the first chunk that mentions it.
 
-    `chunked` holds readings with a `chunk_id`. Every chunk of a region gets a row in the result, so a region's
-    chunks are accumulated in spans of `span`, each of which starts from the sum of the spans before it.
+    `chunked` holds readings with a `chunk_id`. A region gets a row for every chunk, which is too many for one task,
+    so chunks are accumulated in spans of `span`, each of which starts from the sum of the spans before it.
     """
-    running = ("n_rows", *TOTALS)
     added = (
         chunked.groupBy("region", "chunk_id")
         .agg(row_count(), *totals())
         .withColumns({"span": F.expr(f"chunk_id div {span}"), "n_new": F.col("n_rows")})
     )
 
-    def accumulated(steps: DataFrame, window: Window) -> DataFrame:
-        return steps.withColumns({name: F.sum(name).over(window) for name in running})
-
-    def repeated_until(steps: DataFrame, position: str, window: Window, end: Column) -> DataFrame:
-        until = F.coalesce(F.lead(position).over(window), end) - 1
-        return steps.withColumn("_until", until).withColumn("_at", F.explode(F.sequence(position, "_until")))
-
+    # A region's totals at the end of one span enter the next span as an extra step at its first chunk.
     by_span = Window.partitionBy("region").orderBy("span")
-    after_span = accumulated(added.groupBy("region", "span").agg(*sums_of(running)), by_span)
+    after_span = _accumulated(added.groupBy("region", "span").agg(*sums_of(_RUNNING)), by_span)
     carried = (
-        repeated_until(after_span, "span", by_span, F.lit((n_chunks - 1) // span + 1))
+        _held_until_next(after_span, "span", by_span, end=F.lit((n_chunks - 1) // span + 1))
         .withColumns({"span": F.col("_at") + 1, "chunk_id": (F.col("_at") + 1) * span, "n_new": F.lit(0)})
         .where(F.col("chunk_id") < n_chunks)
     )
@@ -115,13 +132,14 @@ def region_snapshots(chunked: DataFrame, n_chunks: int, span: int = 4096) -> Dat
         added.unionByName(carried.select(added.columns))
         .repartition("region", "span")
         .groupBy("region", "span", "chunk_id")
-        .agg(*sums_of(["n_new", *running]))
+        .agg(*sums_of(["n_new", *_RUNNING]))
     )
+
     by_chunk = Window.partitionBy("region", "span").orderBy("chunk_id")
     span_end = F.least((F.col("span") + 1) * span, F.lit(n_chunks))
-    return repeated_until(accumulated(steps, by_chunk), "chunk_id", by_chunk, span_end).select(
+    return _held_until_next(_accumulated(steps, by_chunk), "chunk_id", by_chunk, span_end).select(
         F.col("_at").alias("chunk_id"),
         "region",
         F.when(F.col("_at") == F.col("chunk_id"), F.col("n_new")).otherwise(0).alias("n_new"),
-        *running,
+        *_RUNNING,
     )

@@ -76,6 +76,12 @@ def split_by_drawn_times(rows: DataFrame, n: int, seed: int = SEED) -> DataFrame
     )
 
 
+def split_by_listed_times(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add `split`: 'test' for the rows whose `ts` is listed, null matching null, and 'train' for all others."""
+    times = listed.select(F.col("ts").alias("_listed"), F.lit(TEST).alias("split")).distinct()
+    return rows.join(times, F.col("ts").eqNullSafe(F.col("_listed")), "left").drop("_listed").fillna(TRAIN, "split")
+
+
 def rows_at_times(rows: DataFrame, listed: DataFrame, repeat: bool = True) -> DataFrame:
     """The rows whose `ts` is listed, null matching null, with `n_listed`, how often it is.
 

@@ -37,6 +37,21 @@ def split_by_draw(spark: SparkSession, data_dir: str, draw: int = HOLDOUT_DRAW)
     return sampling.split_by_drawn_times(history, min(draw, history.count() // 5))
 
 
+def split_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history row's side when the listed times are held out for testing and all others are for training."""
+    history = with_timestamp(load_history(spark, data_dir))
+    sides = sampling.split_by_listed_times(history, load_listed_times(spark, data_dir))
+    return sides.select("split", "ts", "region_code", LABEL)
+
+
+SPLIT_BY_LIST_SQL = f"""
+WITH {sql.HISTORY}
+SELECT if(EXISTS (FROM listed_times WHERE listed_times.ts IS NOT DISTINCT FROM history.ts), 'test', 'train') AS split,
+    ts, region_code, consumption_mw
+FROM history
+"""
+
+
 def rows_at_listed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """All regions' history rows at the listed times, once for every mention of the time."""
     history = with_timestamp(append_years(load_years(spark, data_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridflow.operators.rollups import ROLLUPS, partial_totals, rollups_from_partials, stack_rollups
+from gridflow.operators.rollups import ROLLUPS, partial_totals, stack_partials, stack_rollups
 from gridflow.sources.stored import BatchTable
 from gridflow.streaming.runner import start_batches
 from gridflow.workspace import cached
@@ -29,7 +29,7 @@ class RunningResult:
             if present is None:
                 self.snapshots.write(snapshot, batch_id)
             else:
-                # Every further read of a snapshot would run the batch again.
+                # Counting runs the batch once and in full, which the query's state needs whatever `present` reads.
                 with cached(snapshot):
                     snapshot.count()
                     self.snapshots.write(present(snapshot), batch_id)
@@ -55,7 +55,7 @@ class RollupMonitor(RunningResult):
     """
 
     def watch(self, readings: DataFrame, **trigger) -> StreamingQuery:
-        return self.start(partial_totals(readings), lambda sums: stack_rollups(rollups_from_partials(sums)), **trigger)
+        return self.start(partial_totals(readings), stack_partials, **trigger)
 
     def _show(self, snapshot: DataFrame, batch_id: int) -> None:
         for grain in ROLLUPS:

@@ -71,6 +71,7 @@ HISTORY_JOBS = [
     (history.filled_by_region, history.FILLED_BY_REGION_SQL),
     (history.feature_drift, history.FEATURE_DRIFT_SQL),
     (splits.holdout_split, splits.HOLDOUT_SPLIT_SQL),
+    (splits.split_by_list, splits.SPLIT_BY_LIST_SQL),
     (splits.rows_at_listed_times, splits.ROWS_AT_LISTED_TIMES_SQL),
     (splits.unlisted_times, splits.UNLISTED_TIMES_SQL),
     (baselines.baseline_errors, baselines.BASELINE_ERRORS_SQL),
