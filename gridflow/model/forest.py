@@ -18,7 +18,8 @@ from gridflow.workspace import cached, literal_table
 _VECTOR = "_features"
 _ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 500
-_HISTOGRAM_MB_PER_TASK = 64
+# Small passes keep a task's histograms near the CPU cache. MLlib's default of 256 needs fewer passes but more time.
+_HISTOGRAM_MB_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,9 @@ def fit_forest(
         raise ValueError("There are no rows to train on")
 
     # MLlib draws each tree's sample by row position, so a fixed order makes a recomputed partition draw the same rows.
-    arranged = rows.repartition(_training_partitions(rows, n_train)).sortWithinPartitions(*columns)
+    # Sorting by region and time first also sends neighbouring rows to the same tree nodes, which is faster.
+    order = sorted(columns, key=lambda name: name not in KNOWN_AHEAD)
+    arranged = rows.repartition(_training_partitions(rows, n_train)).sortWithinPartitions(*order)
     training = _with_vector(arranged, {name: name for name in history.features}).select(_VECTOR, LABEL)
     regressor = RandomForestRegressor(
         featuresCol=_VECTOR,

@@ -1,7 +1,7 @@
 """Turning histories into a complete numeric table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from gridflow.operators.completeness import IncompleteTableError, null_counts, require_fillable
 from gridflow.operators.features import fill_gaps, numeric_table
 from gridflow.operators.medians import column_medians, median_values
-from gridflow.operators.sampling import holdout_side
+from gridflow.operators.sampling import TRAIN, holdout_side
 from gridflow.schema import FEATURES, LABEL, NUMERIC
-from gridflow.workspace import literal_table, store
+from gridflow.workspace import checkpoint, literal_table, lookup_table, store
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,20 @@ def prepare(
     return PreparedHistory(fill_gaps(table.drop(*unused), medians), medians, used)
 
 
+def with_region_levels(history: PreparedHistory) -> PreparedHistory:
+    """Replace each `region_code` by the region's mean label on the training split, or by the overall one.
+
+    Codes say nothing about size, so a tree of bounded depth cannot tell hundreds of regions apart by them. In order
+    of their level, a few splits separate small regions from large ones.
+    """
+    regions = history.rows.where(F.col("split") == TRAIN).groupBy("region_code")
+    sums = checkpoint(regions.agg(F.sum(LABEL).alias("total"), F.count("*").alias("n")))
+    overall = sums.agg(F.sum("total") / F.sum("n")).first()[0]
+    levels = lookup_table(sums.select("region_code", (F.col("total") / F.col("n")).alias("level")))
+    joined = history.rows.join(levels, "region_code", "left")
+    return replace(history, rows=joined.withColumn("region_code", F.coalesce("level", F.lit(overall))).drop("level"))
+
+
 def write_prepared(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the filled table under `folder`/table and a report under `folder`/medians, and return both.
 

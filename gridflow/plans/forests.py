@@ -1,14 +1,15 @@
 """Training, judging and applying the consumption forest. Every job trains the model that it uses."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.model import forecast, metrics, training, validation
 from gridflow.model.forest import ConsumptionModel, fit_forest
-from gridflow.model.preparation import prepare
+from gridflow.model.preparation import prepare, with_region_levels
 from gridflow.model.store import ModelStore
 from gridflow.operators.features import numeric_table
 from gridflow.operators.medians import column_medians
@@ -29,10 +30,9 @@ def _saved_and_loaded(spark: SparkSession, model: ConsumptionModel, folder: str)
     return models.load(models.save(model))
 
 
-def _scored_history(spark: SparkSession, data_dir: str, **preparation) -> tuple[ConsumptionModel, DataFrame]:
-    history = prepare(load_history(spark, data_dir), **preparation)
-    model = training.fit_on_training_split(history)
-    return model, model.predict(history.rows)
+def _scored_history(spark: SparkSession, data_dir: str, keep: Sequence[Column] = ()) -> DataFrame:
+    history = prepare(load_history(spark, data_dir), keep)
+    return training.fit_on_training_split(history).predict(history.rows)
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,8 +71,7 @@ def hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for every training and held-out row."""
-    _, scored = _scored_history(spark, data_dir)
-    return scored.select("split", "ts", "region_code", LABEL, "prediction")
+    return _scored_history(spark, data_dir).select("split", "ts", "region_code", LABEL, "prediction")
 
 
 def saved_model_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -85,13 +84,12 @@ def saved_model_check(spark: SparkSession, data_dir: str, output: str | None = N
 
 def prediction_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the forest predicts too high or too low: actual against predicted consumption in 20 bands per split."""
-    _, scored = _scored_history(spark, data_dir)
-    return metrics.actual_vs_predicted(scored)
+    return metrics.actual_vs_predicted(_scored_history(spark, data_dir))
 
 
 def errors_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's held-out error per region and hour of day. Rows without a region form a group of their own."""
-    _, scored = _scored_history(spark, data_dir, keep=[F.col("region_code").alias("own_region")])
+    scored = _scored_history(spark, data_dir, keep=[F.col("region_code").alias("own_region")])
     return (
         scored.where(F.col("split") == TEST)
         .groupBy(F.col("own_region").alias("region_code"), F.hour("ts").alias("hour"))
@@ -106,8 +104,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_only_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of a forest that knows only region and calendar, and so is tested the way a forecast is made."""
-    model, scored = _scored_history(spark, data_dir, features=KNOWN_AHEAD)
-    errors = metrics.regression_metrics(scored, baseline=model.mean_label)
+    history = with_region_levels(prepare(load_history(spark, data_dir), features=KNOWN_AHEAD))
+    model = training.fit_on_training_split(history)
+    errors = metrics.regression_metrics(model.predict(history.rows), baseline=model.mean_label)
     return errors.select("split", "n_rows", "baseline_mae", "mae", "mse")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridflow.model import forecast, metrics, training, validation
 from gridflow.model.forest import ForestSettings, fit_forest
-from gridflow.model.preparation import prepare
+from gridflow.model.preparation import PreparedHistory, prepare, with_region_levels
 from gridflow.model.store import ModelStore
 from gridflow.operators.features import numeric_table
 from gridflow.schema import FEATURES, KNOWN_AHEAD, LABEL, MEASURES
@@ -82,6 +82,22 @@ def test_infinite_measures_can_be_learned_from_and_scored(history):
         assert predicted.where(F.col("prediction").isNull() | F.isnan("prediction")).isEmpty()
 
 
+def test_hundreds_of_regions_are_told_apart_by_their_training_level(spark):
+    rows = spark.range(6000).selectExpr(
+        "double(id % 300) AS region_code",
+        f"double(pmod(hash(id % 300), 10000)) AS {LABEL}",
+        "if(id < 4500, 'train', 'test') AS split",
+    )
+    history = PreparedHistory(rows, {LABEL: 0.0, "region_code": 0.0}, ("region_code",))
+    levelled = with_region_levels(history)
+    fitted = training.fit_on_training_split(levelled, SMALL)
+    errors = metrics.regression_metrics(fitted.predict(levelled.rows), baseline=fitted.mean_label).collect()
+    assert all(row["mae"] < row["baseline_mae"] / 5 for row in errors)
+
+    spoiled = rows.withColumn(LABEL, F.when(F.col("split") == "test", -1.0).otherwise(F.col(LABEL)))
+    assert_same_rows(with_region_levels(replace(history, rows=spoiled)).rows.drop(LABEL), levelled.rows.drop(LABEL))
+
+
 def test_a_forecast_is_the_sum_of_predictions_for_the_future_features(spark, model):
     days = literal_table(spark, [(11, date(2023, 3, 26)), (999, date(2024, 2, 29))], forecast.REQUEST_SCHEMA)
     features = forecast.future_features(days, model.means)
