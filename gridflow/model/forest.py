@@ -18,8 +18,7 @@ from gridflow.workspace import cached, literal_table
 _VECTOR = "_features"
 _ROWS_PER_TASK = 250_000
 _MIN_ROWS_PER_TASK = 500
-# Small passes keep a task's histograms near the CPU cache. MLlib's default of 256 needs fewer passes but more time.
-_HISTOGRAM_MB_PER_TASK = 16
+_FEW_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -85,6 +84,11 @@ def _training_partitions(rows: DataFrame, n_rows: int) -> int:
     return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _ROWS_PER_TASK)
 
 
+def _histogram_megabytes(n_rows: int) -> int:
+    """Small histograms are faster to fill but take more passes, and with few rows a pass is mostly scheduling."""
+    return 64 if n_rows < _FEW_ROWS else 16
+
+
 def fit_forest(
     history: PreparedHistory, where: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> ConsumptionModel:
@@ -109,7 +113,7 @@ def fit_forest(
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
-        maxMemoryInMB=_HISTOGRAM_MB_PER_TASK,
+        maxMemoryInMB=_histogram_megabytes(n_train),
     )
     with cached(training):
         forest = regressor.fit(training)
