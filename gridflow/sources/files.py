@@ -56,24 +56,36 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str, max_bytes: int | None = None) -> bytes:
+    """A small file's content. One with more than `max_bytes` is refused."""
     system, location = _locate(spark, path)
+    if max_bytes is not None and system.getFileStatus(location).getLen() > max_bytes:
+        raise ValueError(f"{path} has more than {max_bytes} bytes")
     stream = system.open(location)
     try:
-        return stream.readAllBytes().decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Create a small file that appears under its name only once it is complete."""
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that must not exist yet."""
+    system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small file that appears under its name only once it is complete."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    write_bytes(spark, draft, text.encode())
     move(spark, draft, f"{folder}/{name}")
 
 
