@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.byte_pairs import encode_texts
 from gridflow.llm.html_text import extract_main_text
+from gridflow.llm.labels import is_held_out
 from gridflow.llm.packing import pack_documents
-from gridflow.llm.tables import load_documents, load_pages
+from gridflow.llm.passages import cut_repeated_passages
+from gridflow.llm.quality import fit_quality, score_quality
+from gridflow.llm.search import quantize, top_k_search
+from gridflow.llm.simhash import near_duplicate_classes
+from gridflow.llm.tables import load_documents, load_embeddings, load_labels, load_pages
 from gridflow.llm.token_counts import count_tokens
+from gridflow.llm.toxicity import fit_toxicity, score_toxicity
 from gridflow.llm.workers import vocabulary_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -15,6 +21,8 @@ ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 TOKEN_LIMIT = 1024
 END_ID = 2
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +31,48 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out of the fit."""
+    docs = load_documents(spark, data_dir)
+    return _predictions(score_toxicity(docs, fit_toxicity(docs, load_labels(spark, data_dir))), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether its label was held out of the fit."""
+    docs = load_documents(spark, data_dir)
+    return _predictions(score_quality(docs, fit_quality(docs, load_labels(spark, data_dir))), GOOD_FROM)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest inner products."""
+    vectors = quantize(load_embeddings(spark, data_dir))
+    return top_k_search(vectors, vectors.where(F.col("id") % 100 == 0))
+
+
+def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash in hex, and the least doc_id among its near duplicates and theirs."""
+    classes = near_duplicate_classes(load_documents(spark, data_dir))
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in passages of 400 bytes that occur anywhere else, and a digest of the rest."""
+    cut = cut_repeated_passages(load_documents(spark, data_dir), keep_first=False, whole_characters=False)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, and its length in code points."""
     pages = extract_main_text(load_pages(spark, data_dir))
