@@ -23,9 +23,12 @@ _TERMS_AT_ONCE = 1 << 19
 
 def hashed_terms(text: str) -> Column:
     """64-bit hashes of a text's distinct lower-case words, and of their stems, which carry over to unseen forms."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    words = F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    return F.flatten(F.transform(words, lambda w: F.array(F.xxhash64(w), F.xxhash64(F.lit(0), F.left(w, F.lit(STEM_LENGTH))))))
+
+    def word_and_stem(word: Column) -> Column:
+        return F.array(F.xxhash64(word), F.xxhash64(F.lit("stem"), F.left(word, F.lit(STEM_LENGTH))))
+
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.flatten(F.transform(F.array_distinct(words), word_and_stem))
 
 
 def _known_terms(vocabulary: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +71,7 @@ def _choose_vocabulary(counts: DataFrame, n_rows: int, n_toxic: int, max_terms:
 
     evidence = surprise(toxic, n_toxic / n_rows) + surprise(rows - toxic, 1 - n_toxic / n_rows)
     n_frequent = max_terms // 8
-    telling = counts.where(evidence > 3).orderBy(evidence.desc(), "term").limit(max_terms - n_frequent)
+    telling = counts.where(evidence > 6).orderBy(evidence.desc(), "term").limit(max_terms - n_frequent)
     frequent = counts.orderBy(rows.desc(), "term").limit(n_frequent)
     return np.unique(np.array([row.term for row in telling.union(frequent).select("term").collect()], np.int64))
 
@@ -81,15 +84,16 @@ def _train(vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: in
     table = random.normal(0, 0.02, (len(vocabulary) + 1, rank + 1)).astype(np.float32)
     table[:, 0] = table[-1] = 0
     table[-1, 0] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
-    penalties = np.full(table.shape, penalty / len(labels), np.float32)
-    penalties[:, 1:] *= 4
-    penalties[-1] = 0
+    # Chance correlation with the label grows with the root of a term's count, and so does its penalty.
+    penalties = penalty * np.sqrt(np.bincount(places, minlength=len(table))) / len(labels)
+    penalties = penalties[:, None].astype(np.float32)
     mean, variance = np.zeros_like(table), np.zeros_like(table)
     for step in range(1, n_steps + 1):
         batch = random.choice(len(labels), batch_rows, replace=False)
         lengths = offsets[batch + 1] - offsets[batch]
         present = np.zeros((batch_rows, len(table)), np.float32)
-        present[np.repeat(np.arange(batch_rows), lengths), places[np.repeat(offsets[batch], lengths) + ranks_within(lengths)]] = 1
+        columns = places[np.repeat(offsets[batch], lengths) + ranks_within(lengths)]
+        present[np.repeat(np.arange(batch_rows), lengths), columns] = 1
         present[:, -1] = 1
         sums = present @ np.column_stack([table[:, 0] - 0.5 * (table[:, 1:] ** 2).sum(axis=1), table[:, 1:]])
         errors = (_sigmoid(sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - labels[batch]) / batch_rows
@@ -115,7 +119,7 @@ def fit_toxicity(
     max_terms: int = 2048,
     rank: int = 4,
     n_steps: int = 1200,
-    penalty: float = 0.3,
+    penalty: float = 0.05,
     key: str = "doc_id",
     text: str = "text",
 ) -> FactorizationMachine:
