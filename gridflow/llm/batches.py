@@ -42,6 +42,9 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(self.data))]
         return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
 
+    def to_list(self) -> list[bytes]:
+        return self.to_arrow().to_numpy(zero_copy_only=False).tolist()
+
     def slices(self, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, "Texts"]]:
         """Runs of whole texts with at most `max_bytes` together. A longer text is a run of its own."""
         for rows in runs_within(self.offsets, max_bytes):

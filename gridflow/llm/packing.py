@@ -71,9 +71,12 @@ class WordwiseTokenizer:
         words = cut_words(texts)
         return words.gather_ids(self._memo.values(words.distinct))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        strings = [word.decode(errors="replace") for word in words]
-        return [pack_ids(found.ids) for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        # An encoding is a large object, and a few at a time stay in the processor's cache.
+        for first in range(0, len(words), 256):
+            strings = [word.decode(errors="replace") for word in words[first : first + 256]]
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                yield pack_ids(encoding.ids)
 
 
 def pack_documents(

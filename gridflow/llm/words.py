@@ -1,5 +1,6 @@
 """Cutting texts into words that a tokenizer treats independently, so that each distinct word is tokenized once."""
 
+import struct
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from gridflow.llm.batches import Texts, offsets_of
+from gridflow.llm.batches import Texts
 
 # The pieces inside which byte-level BPE vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,22 +50,23 @@ def cut_words(texts: Texts) -> Words:
     starts[texts.offsets] = True
     bounds = np.flatnonzero(starts)
     encoded = Texts(data, bounds).to_arrow().dictionary_encode()
-    return Words(encoded.dictionary.to_pylist(), encoded.indices.to_numpy(), np.searchsorted(bounds, texts.offsets))
+    distinct = Texts.of(encoded.dictionary).to_list()
+    return Words(distinct, encoded.indices.to_numpy(), np.searchsorted(bounds, texts.offsets))
 
 
-def pack_ids(ids: Iterable[int]) -> bytes:
+def pack_ids(ids: list[int]) -> bytes:
     """Token ids as little-endian 32-bit integers."""
-    return np.array(ids, "<i4").tobytes()
+    return struct.pack(f"<{len(ids)}i", *ids)
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(offsets_of(np.diff(offsets)).astype(np.int32), ids)
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
 class WordMemo:
     """Remembers what `compute` gave for short words. It starts afresh when full, so its memory is bounded."""
 
-    MAX_WORDS = 600_000
+    MAX_WORDS = 1_300_000
     MAX_WORD_BYTES = 48
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[Any]]):
