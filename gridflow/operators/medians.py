@@ -1,8 +1,7 @@
 """Exact medians of many columns, and filling gaps with them.
 
 Rows are first reduced to one count per distinct value, in parallel over all values, so the size of a group does
-not matter. Spark's own `median` holds a group's distinct values in the memory of one task, so it is used only where
-their number has been checked.
+not matter. Spark's own `median` would hold a group's distinct values in the memory of one task.
 """
 
 from collections.abc import Sequence
@@ -14,16 +13,15 @@ from gridflow.functions.numbers import double_literal
 from gridflow.operators.columns import POSITION, cells, name_columns
 from gridflow.operators.features import count_nulls
 from gridflow.operators.ranking import KEY_RANGE, KeyRanges
-from gridflow.workspace import checkpoint, lookup_table, materialize
+from gridflow.workspace import checkpoint, lookup_table, new_folder, scratch_folder, store
 
 MAX_SORTED_VALUES = 2_000_000
-MAX_VALUES_IN_MEMORY = 1_000_000
 
 
-def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How often (`n`) each non-null `value` occurs in each group, computed once."""
-    present = values.where(F.col("value").isNotNull())
-    return materialize(present.groupBy(*keys, "value").agg(F.count("*").alias("n")), "value-counts")
+def value_counts(values: DataFrame, keys: Sequence[str], folder: str | None = None) -> DataFrame:
+    """How often (`n`) each non-null `value` occurs in each group, computed once into `folder` or a new one."""
+    counts = values.where(F.col("value").isNotNull()).groupBy(*keys, "value").agg(F.count("*").alias("n"))
+    return store(counts, folder or new_folder(values.sparkSession, "value-counts"))
 
 
 def _mark_middle(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -58,50 +56,37 @@ def medians_of_counts(counts: DataFrame, keys: Sequence[str], max_sorted: int =
     )
 
 
-def _column_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return value_counts(cells(table, columns), [POSITION])
-
-
-def _by_name(counts: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    found = {columns[row[POSITION]]: row["median"] for row in medians_of_counts(counts, [POSITION]).collect()}
-    return {name: found.get(name) for name in columns}
-
-
 def column_medians(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: `column_name`, `n_values` and `median`, which is null without values."""
-    medians = medians_of_counts(_column_counts(table, columns), [POSITION])
+    medians = medians_of_counts(value_counts(cells(table, columns), [POSITION]), [POSITION])
     return name_columns(medians, columns).fillna(0, "n_values")
 
 
 def median_values(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """Each column's median by name, in the form that `fill_gaps` takes."""
-    return _by_name(_column_counts(table, columns), columns)
+    with scratch_folder(table.sparkSession, "value-counts") as folder:
+        counts = value_counts(cells(table, columns), [POSITION], folder)
+        found = {columns[row[POSITION]]: row["median"] for row in medians_of_counts(counts, [POSITION]).collect()}
+    return {name: found.get(name) for name in columns}
 
 
-def fill_by_group(
-    table: DataFrame, columns: Sequence[str], key: str, max_in_memory: int = MAX_VALUES_IN_MEMORY
-) -> DataFrame:
+def fill_by_group(table: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Fill each column's nulls with its median among the rows of the same `key`, and count them in `n_filled`.
 
     Rows whose key is null, or whose group has no value, get the column's median over all rows.
     """
-    counts = _column_counts(table, columns)
-    keyed = table.where(F.col(key).isNotNull())
-    # No group has more distinct values than the whole table.
-    if counts.count() <= max_in_memory:
-        own = keyed.groupBy(key).agg(*(F.expr(f"median({name}) AS _{name}") for name in columns))
-    else:
-        own_counts = value_counts(cells(keyed, columns, keep=[key]), [key, POSITION])
+    with scratch_folder(table.sparkSession, "value-counts") as folder:
+        counts = value_counts(cells(table.where(F.col(key).isNotNull()), columns, keep=[key]), [key, POSITION], folder)
         picks = (F.expr(f"max(median) FILTER (WHERE {POSITION} = {at}) AS _{name}") for at, name in enumerate(columns))
-        own = medians_of_counts(own_counts, [key, POSITION]).groupBy(key).agg(*picks)
+        own = lookup_table(medians_of_counts(counts, [key, POSITION]).groupBy(key).agg(*picks))
 
     filled = {
         name: F.expr(f"coalesce({name}, _{name}, {double_literal(median)})")
-        for name, median in _by_name(counts, columns).items()
+        for name, median in median_values(table, columns).items()
         if median is not None
     }
     return (
-        table.join(lookup_table(own, max_rows=100_000), key, "left")
+        table.join(own, key, "left")
         .withColumn("n_filled", count_nulls(list(filled)))
         .withColumns(filled)
         .select(*table.columns, "n_filled")

@@ -1,22 +1,22 @@
 """The stored current reading of every slot, kept up to date by merging downloads, and its daily totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators.repeats import current_rows, has_slot
 from gridflow.operators.rollups import row_count, totals
 from gridflow.schema import SLOT
-from gridflow.sources.stored import MonthlyTable
-from gridflow.workspace import lookup_table, store
+from gridflow.sources.stored import WRITTEN_IN, KeyedTable
+from gridflow.workspace import cached, store
 
-_DAY = ("reading_date", "region_code")
+DAY = ("reading_date", "region_code")
 
 
 class CurrentReadings:
     """One row per slot. Each merged download is a version of the table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MonthlyTable(spark, f"{folder}/readings", "reading_date")
+        self.table = KeyedTable(spark, f"{folder}/readings", SLOT, "reading_date")
         self._spark = spark
         self._without_slot = f"{folder}/without_slot"
 
@@ -30,35 +30,41 @@ class CurrentReadings:
         store(download.where(~has_slot()), f"{self._without_slot}/version={version}")
         keyed = download.where(has_slot())
         incoming = current_rows(keyed).select(download.drop("row_id").columns)
-        incoming = incoming.withColumns({"action": F.lit("inserted"), "merged_in": F.lit(version)})
-        stored = self.table.rows_beside(keyed)
-        self.table.replace_months(incoming if stored is None else _merged(stored, incoming), version)
+        if version:
+            incoming = _with_action(incoming, self.table.matching(keyed))
+        else:
+            incoming = incoming.withColumn("action", F.lit("inserted"))
+        self.table.upsert(incoming, version)
         return version
 
     def read(self) -> DataFrame:
         """The current rows, with what the latest merge did: 'inserted', 'updated', 'unchanged' or 'kept'."""
-        action = F.when(F.col("merged_in") == self.table.last_version(), F.col("action")).otherwise("kept")
-        return self.table.read().withColumn("action", action).drop("merged_in")
+        action = F.when(F.col(WRITTEN_IN) == self.table.last_version(), F.col("action")).otherwise("kept")
+        return self.table.read().withColumn("action", action).drop(WRITTEN_IN)
 
     def set_aside(self) -> DataFrame:
         """The rows that lacked a region, date or time, each with the `version` of the merge that met it."""
         return self._spark.read.parquet(self._without_slot).where(F.col("version") <= self.table.last_version())
 
 
-def _merged(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def _with_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Both sides have one row per slot, so the join has no hot key."""
-    values = F.struct(*stored.drop(*SLOT, "action", "merged_in").columns)
-    old = stored.select(*SLOT, values.alias("old"), "action", "merged_in")
-    new = incoming.select(*SLOT, values.alias("new"), F.col("merged_in").alias("version"))
-    action = (
-        F.when(F.col("new").isNull(), F.col("action"))
-        .when(F.col("old").isNull(), "inserted")
-        .when(F.col("old") == F.col("new"), "unchanged")
-        .otherwise("updated")
-    )
-    outcome = {"winner": F.coalesce("new", "old"), "action": action, "merged_in": F.coalesce("version", "merged_in")}
-    joined = old.join(new, list(SLOT), "full").withColumns(outcome)
-    return joined.select(*SLOT, "winner.*", "action", "merged_in").select(stored.columns)
+    values, old = F.struct(*incoming.drop(*SLOT).columns), F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old == values, "unchanged").otherwise("updated")
+    joined = incoming.join(stored.select(*SLOT, values.alias("old")), list(SLOT), "left")
+    return joined.select(*incoming.columns, action.alias("action"))
+
+
+def refresh_days(days: KeyedTable, slots: KeyedTable, *aggregates: Column) -> None:
+    """Bring `days` up to the version of `slots`, aggregating only the days and regions that have changed since."""
+    done, version = days.last_version(), slots.last_version()
+    if done >= version:
+        return
+    if done < 0:
+        days.upsert(slots.read().groupBy(*DAY).agg(*aggregates), version)
+        return
+    with cached(slots.written_after(done).select(*DAY).distinct()) as touched:
+        days.upsert(slots.matching(touched, DAY).groupBy(*DAY).agg(*aggregates), version)
 
 
 class DailyTotals:
@@ -66,21 +72,13 @@ class DailyTotals:
 
     def __init__(self, readings: CurrentReadings, folder: str):
         self._readings = readings.table
-        self.table = MonthlyTable(readings.table.spark, folder, "reading_date")
+        self.table = KeyedTable(readings.table.spark, folder, DAY, "reading_date")
 
     def catch_up(self) -> None:
-        """Recompute the days and regions touched by merges since the last call, and only those."""
-        done, version = self.table.last_version(), self._readings.last_version()
-        if done >= version:
-            return
-        rows = self._readings.read(self._readings.months_written_after(done))
-        if done >= 0:
-            touched = rows.where(F.col("merged_in") > done).select(*_DAY).distinct()
-            rows = rows.join(lookup_table(touched), list(_DAY), "left_semi")
-        days = rows.groupBy(*_DAY).agg(row_count("n_slots"), *totals(), F.max("merged_in").alias("merged_in"))
-        self.table.upsert(days, _DAY, version)
+        """Recompute the days and regions touched by merges since the last call. Other totals are not written again."""
+        refresh_days(self.table, self._readings, row_count("n_slots"), *totals(), F.max(WRITTEN_IN).alias("merged_in"))
 
     def read(self) -> DataFrame:
         """The stored totals. `refreshed` marks those that the latest download touched."""
         refreshed = F.col("merged_in") == self.table.last_version()
-        return self.table.read().withColumn("refreshed", refreshed).drop("merged_in")
+        return self.table.read().withColumn("refreshed", refreshed).drop("merged_in", WRITTEN_IN)

@@ -2,9 +2,11 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,12 +35,25 @@ class Listing(Sequence[str]):
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
     """Refuse to go on if a folder that is about to be replaced holds more than earlier output named `prefix`."""
     system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return
     if system.isFile(location):
         raise FileExistsError(f"{folder} is a file, not earlier output")
-    names = Listing(spark, folder)
-    if names and len(names) > len(Listing(spark, folder, f"{prefix}*")):
-        foreign = next(name for name in names if not name.startswith(prefix))
-        raise FileExistsError(f"{folder} holds {foreign}, which is not earlier output")
+    entries = system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith((prefix, "_", ".")):
+            raise FileExistsError(f"{folder} holds {name}, which is not earlier output")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -72,10 +87,10 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small file that must not exist yet."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Write a small file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, overwrite)
     try:
         stream.write(content)
     finally:
@@ -104,12 +119,22 @@ class CommitLog:
         return [int(name.removesuffix(".json")) for name in Listing(self._spark, self._folder)]
 
     def last_number(self) -> int:
-        """The newest entry's number, or -1 while the log is empty."""
+        """The newest entry's number, or -1 while the log is empty.
+
+        A writer notes the number in `_head` before it commits. The log is listed only if that commit is not there.
+        """
+        with suppress(Py4JJavaError, ValueError):
+            head = int(read_text(self._spark, f"{self._folder}/_head"))
+            if exists(self._spark, self.path(head)):
+                return head
         names = Listing(self._spark, self._folder)
         return int(names[-1].removesuffix(".json")) if names else -1
 
+    def path(self, number: int) -> str:
+        return f"{self._folder}/{number:012d}.json"
+
     def read(self, number: int) -> dict[str, Any]:
-        return json.loads(read_text(self._spark, f"{self._folder}/{number:012d}.json"))
+        return json.loads(read_text(self._spark, self.path(number)))
 
     def latest(self) -> dict[str, Any]:
         """The newest entry, or an empty one while the log is empty."""
@@ -118,10 +143,31 @@ class CommitLog:
 
     def add(self, entry: dict[str, Any], number: int | None = None) -> None:
         """Commit an entry under `number`, by default the next free one."""
-        number = self.last_number() + 1 if number is None else number
+        last = self.last_number()
+        number = last + 1 if number is None else number
+        write_bytes(self._spark, f"{self._folder}/_head", str(max(number, last)).encode(), overwrite=True)
         create_text(self._spark, self._folder, f"{number:012d}.json", json.dumps(entry))
 
 
+class OwnPaths:
+    """The paths that one writer has made in this run. It can remove those, and no others."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def claim(self, path: str) -> None:
+        """Note a path that is about to be made. One that is there already belongs to an earlier run, and stays."""
+        if not exists(self._spark, path):
+            self._made.add(path)
+
+    def keep_only(self, needed: Collection[str]) -> None:
+        for path in self._made.difference(needed):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._made.remove(path)
+
+
 class OwnFolder:
     """A uniquely named folder that exists for the length of a `with` block."""
 

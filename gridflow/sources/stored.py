@@ -4,26 +4,39 @@ Every change is written to a new `version=N` folder and then committed to the ta
 see is overwritten, and a change that stops halfway is repeated by writing the same version again.
 """
 
-from collections.abc import Collection, Sequence
+from collections import deque
+from collections.abc import Collection, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.sources.files import CommitLog, Listing
-from gridflow.workspace import batched_listing, cached, replace_partitioned, store
+from gridflow.sources.files import CommitLog, Listing, OwnPaths, stored_bytes
+from gridflow.workspace import batched_listing, replace_partitioned, store
+
+KEPT_VERSIONS = 100
+WRITTEN_IN = "written_in"
 
 _MONTH_FOLDER = "calendar_month"
+_UNDATED = "other"
 
 
 class VersionedTable:
-    """A folder of `version=N` data folders and the log that says which of them are complete."""
+    """A folder of `version=N` data folders and the log that says which of them are complete.
+
+    With `kept_versions`, a writer removes those of its own folders and log entries that the newest so many versions
+    do not need. A reader must finish within that many commits. What earlier runs wrote is never removed.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, kept_versions: int | None = None):
+        if kept_versions is not None and kept_versions < 1:
+            raise ValueError("At least the newest version must be kept")
         self.spark = spark
         self.folder = folder
         self._log = CommitLog(spark, folder)
+        self._own = OwnPaths(spark)
+        self._needed: deque[set[str]] | None = deque(maxlen=kept_versions) if kept_versions else None
 
     def last_version(self) -> int:
         """The newest committed version, or -1 before the first."""
@@ -38,8 +51,18 @@ class VersionedTable:
             raise FileNotFoundError(f"Nothing has been committed to {self.folder}")
         return entry
 
-    def _commit(self, rows: DataFrame, version: int, **facts) -> None:
+    def _begin(self, version: int) -> str:
+        """The folder for a version's data."""
+        if self._needed is not None:
+            self._own.claim(self._path(version))
+            self._own.claim(self._log.path(version))
+        return self._path(version)
+
+    def _commit(self, rows: DataFrame, version: int, data_versions: Iterable[int], **facts) -> None:
         self._log.add({"version": version, "schema": rows.schema.jsonValue(), **facts}, version)
+        if self._needed is not None:
+            self._needed.append({self._log.path(version), *map(self._path, data_versions)})
+            self._own.keep_only(set().union(*self._needed))
 
     def _read(self, entry: dict[str, Any], *paths: str) -> DataFrame:
         with batched_listing(self.spark):
@@ -50,8 +73,8 @@ class BatchTable(VersionedTable):
     """A table that receives one set of rows per version: whole snapshots, or rows that are only ever added."""
 
     def write(self, rows: DataFrame, version: int) -> None:
-        store(rows, self._path(version))
-        self._commit(rows, version)
+        store(rows, self._begin(version))
+        self._commit(rows, version, [version])
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the newest."""
@@ -59,61 +82,104 @@ class BatchTable(VersionedTable):
         return self._read(entry, self._path(entry["version"]))
 
     def read_all(self) -> DataFrame:
-        """The rows of all versions, each with its `version`."""
+        """The rows of all versions that are kept, each with its `version`."""
         entry = self._entry()
         rows = self._read(entry, self.folder).where(F.col("version") <= entry["version"])
         return rows.withColumn("version", F.col("version").cast("bigint"))
 
 
-class MonthlyTable(VersionedTable):
-    """A table partitioned by the month of a date or time column. A change rewrites only the months it touches."""
-
-    def __init__(self, spark: SparkSession, folder: str, dated_by: str):
-        super().__init__(spark, folder)
-        self._dated_by = dated_by
-
-    def _month(self) -> Column:
-        start = F.substring(F.col(self._dated_by).cast("string"), 1, 7)
-        return F.when(start.rlike(r"\A\d{4}-(?:0[1-9]|1[0-2])\z"), start).otherwise("other")
-
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that these rows belong to."""
-        return [row[0] for row in rows.select(self._dated_by).distinct().select(self._month()).distinct().collect()]
-
-    def months_written_after(self, version: int) -> list[str]:
-        return [month for month, written in self._entry()["months"].items() if written > version]
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all months or only of the given ones."""
+class KeyedTable(VersionedTable):
+    """One row per key, in which a change costs what it changes: it is appended, and the newest row of a key counts.
+
+    A month is a list of parts, oldest first, each sorted by `dated_by` so that a lookup skips other days. When a month
+    has `max_parts`, its small new parts are folded into one. A part is folded only once the newer ones together are
+    half its size, so a row is rewritten a logarithmic number of times. Every row carries the version that wrote it,
+    in `written_in`. A key has no nulls and always has the same date.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        dated_by: str,
+        max_parts: int = 16,
+        kept_versions: int | None = KEPT_VERSIONS,
+    ):
+        super().__init__(spark, folder, kept_versions)
+        self._key, self._dated_by, self._max_parts = list(key), dated_by, max(max_parts, 2)
+
+    def _day(self, rows: DataFrame) -> Column:
+        """A row's date as text, or null if it does not look like one."""
+        date = F.col(self._dated_by)
+        text = date if dict(rows.dtypes)[self._dated_by] == "string" else date.cast("date").cast("string")
+        return F.when(text.rlike(r"\A\d{4}-(?:0[1-9]|1[0-2])-\d\d\z"), text)
+
+    def _scan(self, entry: dict[str, Any], parts: Iterable[tuple[str, int]]) -> DataFrame:
+        return self._read(entry, *(f"{self._path(version)}/{_MONTH_FOLDER}={month}" for month, version in parts))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*rows.drop(*self._key).columns)
+        newest = rows.groupBy(*self._key).agg(F.max_by(values, WRITTEN_IN).alias("newest"))
+        return newest.select(*self._key, "newest.*").select(rows.columns)
+
+    def read(self) -> DataFrame:
+        """The current rows. Only the changes are aggregated; a month's first part is just filtered by their keys."""
+        entry = self._entry()
+        first = self._scan(entry, ((month, parts[0][0]) for month, parts in entry["months"].items()))
+        later = [(month, version) for month, parts in entry["months"].items() for version, _ in parts[1:]]
+        if not later:
+            return first
+        changes = self._scan(entry, later)
+        return self._newest(changes).unionByName(first.join(changes.select(self._key), self._key, "left_anti"))
+
+    def written_after(self, version: int) -> DataFrame:
+        """The rows that later versions wrote. A key that several of them changed may come several times."""
         entry = self._entry()
-        paths = [
-            f"{self._path(version)}/{_MONTH_FOLDER}={month}"
-            for month, version in entry["months"].items()
-            if months is None or month in months
-        ]
-        return self._read(entry, *paths)
-
-    def rows_beside(self, rows: DataFrame) -> DataFrame | None:
-        """The stored rows in the months that `rows` touch; None while there are none to merge with."""
-        return self.read(self.months_of(rows)) if self.last_version() >= 0 else None
-
-    def replace_months(self, rows: DataFrame, version: int, rebalance: bool = False) -> None:
-        """Make `rows` the whole content of the months that they fall in, and leave other months alone.
-
-        Every task writes a file for each month it holds, unless `rebalance` first shuffles them into fewer files.
-        """
-        dated = rows.withColumn(_MONTH_FOLDER, self._month())
-        if rebalance:
-            dated = dated.hint("rebalance", _MONTH_FOLDER)
-        replace_partitioned(dated, self._path(version), _MONTH_FOLDER)
-        written = {name.split("=")[1]: version for name in Listing(self.spark, self._path(version))}
-        self._commit(rows, version, months={**self._log.latest().get("months", {}), **written})
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: int) -> None:
-        """Add `rows`, which have a unique key without nulls, in place of stored rows with the same key."""
-        if self.last_version() < 0:
-            self.replace_months(rows, version, rebalance=True)
-            return
-        with cached(rows):
-            kept = self.rows_beside(rows).join(rows, list(key), "left_anti")
-            self.replace_months(rows.unionByName(kept), version, rebalance=True)
+        later = _parts(entry, entry["months"], after=version)
+        return self._scan(entry, later).where(F.col(WRITTEN_IN) > version)
+
+    def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The current rows that agree with one of `rows` in the key, or in its part `on`. Reads only their days."""
+        entry, on = self._entry(), list(on or self._key)
+        days = {day for (day,) in rows.select(self._dated_by).distinct().select(self._day(rows)).distinct().collect()}
+        stored = self._scan(entry, _parts(entry, {day[:7] for day in days if day}))
+        if dict(rows.dtypes)[self._dated_by] == "string":
+            stored = stored.where(F.col(self._dated_by).isin(sorted(days - {None})))
+        if None in days:
+            stored = stored.union(self._scan(entry, _parts(entry, [_UNDATED])))
+        return self._newest(stored.join(rows.select(on), on, "left_semi").select(stored.columns))
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Add `rows`, which have a unique key, in place of stored rows with the same key."""
+        entry = self._log.latest()
+        months = dict(entry.get("months", {}))
+        written = rows = rows.withColumn(WRITTEN_IN, F.lit(version).cast("bigint"))
+        folded = []
+        for month, parts in months.items():
+            n_kept = _parts_to_keep([size for _, size in parts]) if len(parts) >= self._max_parts else len(parts)
+            folded += [(month, part) for part, _ in parts[n_kept:]]
+            months[month] = parts[:n_kept]
+        if folded:
+            written = self._newest(rows.unionByName(self._scan(entry, folded)))
+
+        month = F.coalesce(F.substring(self._day(rows), 1, 7), F.lit(_UNDATED))
+        dated = written.withColumn(_MONTH_FOLDER, month).hint("rebalance", _MONTH_FOLDER)
+        folder = self._begin(version)
+        replace_partitioned(dated.sortWithinPartitions(_MONTH_FOLDER, self._dated_by), folder, _MONTH_FOLDER)
+        for name in Listing(self.spark, folder):
+            month = name.split("=")[1]
+            months[month] = [*months.get(month, []), [version, stored_bytes(self.spark, f"{folder}/{name}")]]
+        self._commit(rows, version, {part for parts in months.values() for part, _ in parts}, months=months)
+
+
+def _parts(entry: dict[str, Any], months: Collection[str], after: int = -1) -> list[tuple[str, int]]:
+    return [(month, part) for month in months for part, _ in entry["months"].get(month, []) if part > after]
+
+
+def _parts_to_keep(sizes: Sequence[int]) -> int:
+    """How many of a month's oldest parts stay as they are, when at least the two newest are folded."""
+    n_kept = len(sizes) - 2
+    while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+        n_kept -= 1
+    return n_kept

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridflow.operators.features import placed_readings
 from gridflow.operators.rollups import row_count, sums_of
 from gridflow.schema import LABEL
-from gridflow.sources.stored import BatchTable
+from gridflow.sources.stored import KEPT_VERSIONS, BatchTable
 from gridflow.streaming.runner import start_batches
 from gridflow.workspace import cached
 
@@ -25,7 +25,7 @@ class DailyClose:
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace_days: int = 1):
-        self.open = BatchTable(spark, f"{folder}/open")
+        self.open = BatchTable(spark, f"{folder}/open", KEPT_VERSIONS)
         self.closed = BatchTable(spark, f"{folder}/closed")
         self.late = BatchTable(spark, f"{folder}/late")
         self._folder = folder

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.operators.rollups import ROLLUPS, partial_totals, stack_partials, stack_rollups
-from gridflow.sources.stored import BatchTable
+from gridflow.sources.stored import KEPT_VERSIONS, BatchTable
 from gridflow.streaming.runner import start_batches
 from gridflow.workspace import cached
 
 
 class RunningResult:
-    """A streaming aggregate whose every snapshot is stored, and with `echo` also shown on the console."""
+    """A streaming aggregate whose newest snapshots are stored, and with `echo` also shown on the console."""
 
-    def __init__(self, spark: SparkSession, folder: str, echo: bool = False):
-        self.snapshots = BatchTable(spark, f"{folder}/snapshots")
+    def __init__(self, spark: SparkSession, folder: str, echo: bool = False, kept: int | None = KEPT_VERSIONS):
+        self.snapshots = BatchTable(spark, f"{folder}/snapshots", kept)
         self._folder = folder
         self._echo = echo
 
@@ -66,8 +66,8 @@ class RollupMonitor(RunningResult):
 class SeparateRollups:
     """The same four rollups as four queries, each with its own checkpoint, for when they must advance independently."""
 
-    def __init__(self, spark: SparkSession, folder: str, echo: bool = False):
-        self.results = {grain: RunningResult(spark, f"{folder}/{grain}", echo) for grain in ROLLUPS}
+    def __init__(self, spark: SparkSession, folder: str, echo: bool = False, kept: int | None = KEPT_VERSIONS):
+        self.results = {grain: RunningResult(spark, f"{folder}/{grain}", echo, kept) for grain in ROLLUPS}
 
     def watch(self, readings: DataFrame, **trigger) -> list[StreamingQuery]:
         """Start all four; pass them to `await_all`. If one cannot start, none is left running."""

@@ -13,15 +13,17 @@ from gridflow.operators.features import placed_readings
 from gridflow.operators.repeats import has_slot, newest_values, record_digest
 from gridflow.operators.rollups import TOTALS, mean_consumption, row_count, sums_of, totals
 from gridflow.schema import LABEL, SLOT, SUMMED
-from gridflow.sources.stored import BatchTable, MonthlyTable
+from gridflow.sources.current import DAY, refresh_days
+from gridflow.sources.stored import KEPT_VERSIONS, WRITTEN_IN, BatchTable, KeyedTable
 from gridflow.streaming.runner import start_batches
+from gridflow.workspace import cached
 
 
 class HourlyConsumption:
     """Consumption per region and clock hour. A late row revises its hour, however old that is."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MonthlyTable(spark, f"{folder}/hours", "hour_start")
+        self.table = KeyedTable(spark, f"{folder}/hours", ["region_code", "hour_start"], "hour_start")
         self._folder = folder
 
     def watch(self, readings: DataFrame, **trigger) -> StreamingQuery:
@@ -30,35 +32,35 @@ class HourlyConsumption:
             .groupBy("region_code", hour_start(F.col("ts")).alias("hour_start"))
             .agg(row_count(), mean_consumption(), F.max(LABEL).alias("max_consumption_mw"))
         )
-
-        def upsert(changed: DataFrame, batch_id: int) -> None:
-            self.table.upsert(changed, ["region_code", "hour_start"], batch_id)
-
+        upsert = self.table.upsert
         return start_batches(hours, self._folder, upsert, self.table, mode="update", large_state=True, **trigger)
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop(WRITTEN_IN)
+
 
 class DistinctTotals:
     """Totals per region in which every distinct record counts once, however far apart its copies arrive.
 
-    The query's state holds the digest of every record seen. It is an aggregate rather than `dropDuplicates`, because
-    an aggregate merges copies before the shuffle, and a flood of one record then does not land on one task.
+    A table holds the digest of every record seen, under the id of the batch that first brought it. Copies within a
+    batch merge before the shuffle, so a flood of one record does not land on one task.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = BatchTable(spark, f"{folder}/totals")
+        self.table = BatchTable(spark, f"{folder}/totals", KEPT_VERSIONS)
+        self._seen = KeyedTable(spark, f"{folder}/seen", ["digest"], "reading_date")
         self._folder = folder
 
     def watch(self, readings: DataFrame, **trigger) -> StreamingQuery:
-        # In a stream the current time is one value per batch, so only a record's first batch has both ends equal.
-        seen = (
-            readings.withColumns({"digest": record_digest(), "batch_time": F.current_timestamp()})
-            .groupBy("digest", "region", *SUMMED)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        )
-        return start_batches(seen, self._folder, self._add, self.table, mode="update", large_state=True, **trigger)
-
-    def _add(self, seen: DataFrame, batch_id: int) -> None:
-        sums = seen.where("is_new").groupBy("region").agg(row_count("n_records"), *totals())
+        records = readings.select(record_digest().alias("digest"), "reading_date", "region", *SUMMED)
+        return start_batches(records, self._folder, self._add, self.table, **trigger)
+
+    def _add(self, records: DataFrame, batch_id: int) -> None:
+        if self._seen.last_version() < batch_id:
+            with cached(records.distinct()) as distinct:
+                new = distinct.join(self._seen.matching(distinct), "digest", "left_anti") if batch_id else distinct
+                self._seen.upsert(new, batch_id)
+        sums = self._seen.written_after(batch_id - 1).groupBy("region").agg(row_count("n_records"), *totals())
         if batch_id > 0:
             sums = sums.union(self.table.read()).groupBy("region").agg(*sums_of(["n_records", *TOTALS]))
         self.table.write(sums, batch_id)
@@ -67,27 +69,26 @@ class DistinctTotals:
 class CorrectedTotals:
     """Daily totals per region in which a slot counts with its row of the largest `row_id`, whenever that arrives.
 
-    A correction must know the value that it replaces, so every slot's current value is stored too.
+    A correction must know the value that it replaces, so every slot's current value is stored too. A batch looks up
+    and writes only its own slots, and the totals of only their days and regions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = MonthlyTable(spark, f"{folder}/days", "reading_date")
-        self._slots = MonthlyTable(spark, f"{folder}/slots", "reading_date")
+        self.table = KeyedTable(spark, f"{folder}/days", DAY, "reading_date")
+        self._slots = KeyedTable(spark, f"{folder}/slots", SLOT, "reading_date")
         self._folder = folder
 
     def watch(self, readings: DataFrame, **trigger) -> StreamingQuery:
         rows = readings.where(has_slot()).select(*SLOT, F.lit(1).cast("bigint").alias("n_rows"), "row_id", LABEL)
         return start_batches(rows, self._folder, self._merge, self.table, **trigger)
 
+    def read(self) -> DataFrame:
+        return self.table.read().drop(WRITTEN_IN)
+
     def _merge(self, rows: DataFrame, batch_id: int) -> None:
         if self._slots.last_version() < batch_id:
-            stored = self._slots.rows_beside(rows)
-            together = rows if stored is None else rows.union(stored)
+            together = rows.union(self._slots.matching(rows).drop(WRITTEN_IN)) if batch_id else rows
             newest = [F.max("row_id").alias("row_id"), *newest_values([LABEL])]
-            slots = together.groupBy(*SLOT).agg(*sums_of(["n_rows"]), *newest)
-            self._slots.replace_months(slots, batch_id)
-        changed = self._slots.read(self._slots.months_written_after(batch_id - 1))
-        days = changed.groupBy("reading_date", "region_code").agg(
-            *sums_of(["n_rows"]), row_count("n_slots"), F.sum(LABEL).alias("total_consumption_mw"), mean_consumption()
-        )
-        self.table.replace_months(days, batch_id, rebalance=True)
+            self._slots.upsert(together.groupBy(*SLOT).agg(*sums_of(["n_rows"]), *newest), batch_id)
+        total = F.sum(LABEL).alias("total_consumption_mw")
+        refresh_days(self.table, self._slots, *sums_of(["n_rows"]), row_count("n_slots"), total, mean_consumption())

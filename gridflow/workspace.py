@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from gridflow.sources.files import OwnFolder, require_only
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -82,13 +82,14 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         table.unpersist()
 
 
-def lookup_table(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute the smaller side of a join once, and broadcast it if it has at most `max_rows` rows.
+def lookup_table(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute the smaller side of a join once, and broadcast it if its rows, as JSON, take at most `max_bytes`.
 
     A larger one is joined through a shuffle, in which adaptive execution splits the other side's hot keys.
     """
     computed = checkpoint(table)
-    return F.broadcast(computed) if computed.count() <= max_rows else computed.hint("merge")
+    n_bytes = computed.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(computed) if n_bytes <= max_bytes else computed.hint("merge")
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:

@@ -38,10 +38,10 @@ def content(readings):
     return rows_of(readings.read().select("reading_date", "reading_time", "consumption_mw", "action"))
 
 
-def test_a_merge_rewrites_only_its_months_and_sets_aside_rows_without_a_slot(spark, readings):
+def test_a_merge_writes_only_its_own_slots_and_sets_aside_rows_without_a_slot(spark, readings):
     readings.merge(as_frame(spark, DOWNLOAD))
     assert content(readings) == MERGED
-    assert sorted(readings.table.months_written_after(0)) == ["2023-02", "2023-03"]
+    assert spark.read.parquet(f"{readings.table.folder}/version=1").count() == 3
     assert rows_of(readings.set_aside().select("row_id")) == [(5,)]
 
 
@@ -73,4 +73,6 @@ def test_totals_follow_a_download_and_applying_it_twice_changes_nothing(spark, r
             ("2023-02-06", 1, 40, False),
             ("2023-03-01", 1, 50, True),
         ]
-    assert "2023-01" not in totals.table.months_written_after(0)
+    # The sixth of February shares its month with a touched day, and is still not written again.
+    rewritten = totals.table.written_after(0).select("reading_date").distinct()
+    assert rows_of(rewritten) == [("2023-02-05",), ("2023-03-01",)]

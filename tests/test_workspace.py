@@ -3,7 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from gridflow.sources.files import CommitLog
+from gridflow.sources.files import CommitLog, write_bytes
 from gridflow.workspace import lookup_table, scratch_folder, session_settings, shared_folder, store
 
 
@@ -12,10 +12,11 @@ def fake_session(master: str, setting: str | None):
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: setting))
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_folder(fake_session("yarn", "hdfs:///shared/")) == "hdfs:///shared"
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    assert shared_folder(fake_session(master, "hdfs:///shared/")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(fake_session("yarn", None))
+        shared_folder(fake_session(master, None))
 
 
 def test_a_scratch_folder_is_new_and_gone_afterwards(spark):
@@ -44,9 +45,9 @@ def test_settings_are_handed_back(spark):
     assert (spark.conf.get(changed), spark.conf.get(unset, None)) == (before, None)
 
 
-@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, capsys, max_rows, join):
-    joined = spark.range(100).join(lookup_table(spark.range(10), max_rows), "id")
+@pytest.mark.parametrize(("max_bytes", "join"), [(80, "BroadcastHashJoin"), (79, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, capsys, max_bytes, join):
+    joined = spark.range(100).join(lookup_table(spark.range(10), max_bytes), "id")
     joined.explain()
     assert join in capsys.readouterr().out
     assert joined.count() == 10
@@ -60,3 +61,15 @@ def test_a_log_entry_cannot_be_committed_twice(spark, tmp_path):
     with pytest.raises(FileExistsError):
         log.add({"note": "again"}, 9)
     assert (log.numbers(), log.read(9), log.latest()) == ([9, 10], {"note": "é"}, {"note": "next"})
+
+
+def test_the_head_of_a_log_is_found_without_listing_it_or_else_by_listing(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path))
+    log.add({}, 3)
+    with monkeypatch.context() as patched:
+        patched.setattr("gridflow.sources.files.Listing", None)
+        assert log.last_number() == 3
+    # What a writer leaves that stops just before its commit, or while it notes the head.
+    for head in (b"4", b""):
+        write_bytes(spark, f"{tmp_path}/_log/_head", head, overwrite=True)
+        assert log.last_number() == 3
