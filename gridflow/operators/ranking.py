@@ -141,6 +141,17 @@ class Ranking:
         return self._ranges.at_most(last_key)
 
 
+def with_offsets(rows: DataFrame, order_by: Sequence[Column | str], size: str, name: str) -> DataFrame:
+    """Add `name`, the sum of `size` over all earlier rows under a unique key. Reads the table several times."""
+    ranges = KeyRanges(rows, order_by)
+    ranged = ranges.assign(rows)
+    sums = dict(ranged.groupBy(KEY_RANGE).sum(size).collect()) if len(ranges) > 1 else {}
+    starts = list(accumulate((sums.get(index, 0) for index in range(len(ranges))), initial=0))
+    in_range = F.sum(size).over(Window.partitionBy(KEY_RANGE).orderBy(*ranges.parts)) - F.col(size)
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col(KEY_RANGE)]
+    return ranged.withColumn(name, start + in_range).drop(KEY_RANGE)
+
+
 def first_rows(rows: DataFrame, order_by: Sequence[Column | str], n: int) -> DataFrame:
     """The `n` rows with the smallest unique key, or all if there are fewer.
 

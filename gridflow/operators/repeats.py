@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridflow.operators.ranking import Ranking
 from gridflow.operators.rollups import row_count
 from gridflow.schema import FIELDS, FILE_TYPES, LABEL, SLOT
+from gridflow.workspace import lookup_table
 
 
 def has_slot() -> Column:
@@ -40,11 +41,21 @@ def record_digest() -> Column:
     return F.expr(f"unhex(sha2(to_json(struct({fields})), 256))")
 
 
+def _slot_hash() -> Column:
+    return F.xxhash64(*SLOT)
+
+
+def _in_slots(readings: DataFrame, hashes: DataFrame) -> DataFrame:
+    """The readings whose slot has one of these hashes. Narrowing down first spares most wide rows the shuffle."""
+    return readings.join(lookup_table(hashes), _slot_hash() == F.col("_slot_hash"), "left_semi")
+
+
 def new_records(download: DataFrame, exported: DataFrame) -> DataFrame:
     """The distinct records of a download that are not among the exported ones.
 
     An anti-join would send every exported copy of a record to the same task.
     """
+    exported = _in_slots(exported, download.select(_slot_hash().alias("_slot_hash")).distinct())
     marked = download.select(*FIELDS, F.lit(False).alias("known")).union(exported.select(*FIELDS, F.lit(True)))
     return marked.groupBy(*FIELDS).agg(F.bool_or("known").alias("known")).where(~F.col("known")).drop("known")
 
@@ -62,7 +73,10 @@ def drain_order(readings: DataFrame, chunk_rows: int) -> DataFrame:
 
 def repeated_slots(readings: DataFrame) -> DataFrame:
     """The slots that have several rows. `n_versions` is 1 for plain repeats and higher after corrections."""
-    versions = readings.where(has_slot()).groupBy(*FIELDS).agg(row_count(), F.max("row_id").alias("row_id"))
+    slotted = readings.where(has_slot())
+    counts = slotted.groupBy(_slot_hash().alias("_slot_hash")).count()
+    repeated = _in_slots(slotted, counts.where("count > 1").drop("count"))
+    versions = repeated.groupBy(*FIELDS).agg(row_count(), F.max("row_id").alias("row_id"))
     slots = versions.groupBy(*SLOT).agg(
         F.sum("n_rows").alias("n_rows"),
         row_count("n_versions"),

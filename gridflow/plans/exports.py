@@ -63,10 +63,11 @@ def export_raw_feed(
     spark: SparkSession, data_dir: str, output: str | None = None, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
     """Cut the delivered files into chunk folders without interpreting any value, and report each chunk."""
-    output = output or new_folder(spark, "raw-chunks")
+    output, lines = output or new_folder(spark, "raw-chunks"), load_lines(spark, data_dir)
     with scratch_folder(spark, "restored") as scratch:
-        restore_files(load_lines(spark, data_dir), f"{scratch}/files")
-        chunks.export_records(read_raw(spark, f"{scratch}/files", **AS_RESTORED), output, chunk_rows, original_order())
+        restore_files(lines, f"{scratch}/files")
+        records = read_raw(spark, f"{scratch}/files", **AS_RESTORED)
+        chunks.export_records(records, output, chunk_rows, original_order(lines))
     return raw_export_report(spark, output)
 
 

@@ -8,7 +8,8 @@ from gridflow.operators import rollups
 from gridflow.plans import sql_parts as sql
 from gridflow.plans.rollups import DAILY_REGION_MIX_COLUMNS
 from gridflow.schema import FIELDS, LABEL, SLOT, SUMMED
-from gridflow.sources.archive import AS_RESTORED, original_name, original_order, restore_files
+from gridflow.sources.archive import AS_RESTORED, original_names, original_order, restore_files
+from gridflow.sources.chunks import CHUNK_ROWS
 from gridflow.sources.delimited import read_raw
 from gridflow.sources.tables import load_feed, load_lines, load_refresh
 from gridflow.streaming import live
@@ -86,22 +87,22 @@ UNION ALL BY NAME SELECT 'total' AS grain, {sql.TOTALS} FROM typed
 """
 
 
-def live_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot of the four rollups, numbered in `snapshot`, as chunks of the delivered files are handed over."""
-    monitor = RollupMonitor(spark, new_folder(spark, "monitor"))
+def live_snapshots(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Every snapshot of the four rollups, numbered in `snapshot`, that is published while the exporter delivers."""
+    monitor, lines = RollupMonitor(spark, new_folder(spark, "monitor"), kept=None), load_lines(spark, data_dir)
     with scratch_folder(spark, "restored") as scratch:
-        restore_files(load_lines(spark, data_dir), f"{scratch}/files")
-        records = read_raw(spark, f"{scratch}/files", **AS_RESTORED)
-        monitor_while_exporting(records, monitor, file_order=original_order())
+        restore_files(lines, f"{scratch}/files")
+        records, order = read_raw(spark, f"{scratch}/files", **AS_RESTORED), original_order(lines)
+        monitor_while_exporting(records, f"{scratch}/chunks", monitor, chunk_rows=chunk_rows, file_order=order)
     snapshots = monitor.snapshots.read_all().withColumnRenamed("version", "snapshot")
     return snapshots.select("snapshot", *monitor.read().columns)
 
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered files, streamed into a typed table exactly once each."""
-    table = AppendedTable(spark, new_folder(spark, "typed-records"))
-    file_name = original_name("file_path").alias("file_name")
-    replay_archive(load_lines(spark, data_dir), lambda stream: table.start(stream.select(file_name, *FIELDS)))
+    table, lines = AppendedTable(spark, new_folder(spark, "typed-records")), load_lines(spark, data_dir)
+    with_names = original_names(lines)
+    replay_archive(lines, lambda stream: table.start(with_names(stream).select("file_name", *FIELDS)))
     return table.read()
 
 
@@ -153,7 +154,7 @@ def corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily region totals in which a correction replaces its slot's earlier value instead of adding to it."""
     totals = CorrectedTotals(spark, new_folder(spark, "corrected-totals"))
     replay_table(load_feed(spark, data_dir), totals.watch, ["row_id", *SLOT, LABEL])
-    return totals.table.read()
+    return totals.read()
 
 
 CORRECTED_TOTALS_SQL = f"""
@@ -169,7 +170,7 @@ def hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of consumption per region and clock hour, revised when late rows arrive."""
     hours = HourlyConsumption(spark, new_folder(spark, "hourly"))
     replay_table(load_feed(spark, data_dir), hours.watch, [*SLOT, LABEL])
-    return hours.table.read()
+    return hours.read()
 
 
 HOURLY_CONSUMPTION_SQL = f"""

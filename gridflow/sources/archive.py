@@ -4,40 +4,44 @@ Each archived file becomes one or more parts, and every part starts with the fil
 therefore written and read by many tasks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.fields import SEPARATOR
 from gridflow.operators.lines import header_lines, record_lines
+from gridflow.sources.delimited import FileOrder
+from gridflow.workspace import lookup_table
 
 LINES_PER_PART = 200_000
 
 # Read options for restored files, in which a carriage return is part of a line's text.
 AS_RESTORED = {"lineSep": "\n"}
 
-# A part's folder is named by its number and the URL-encoded file name, with stand-ins for the two characters that
-# paths would escape again.
-_ESCAPED, _STAND_INS = "%*", "~!"
+# A part's folder is named by its number and the SHA-1 of the file's name, so that a name of any length fits.
 _DIGITS = 15
 
 
-def _part_folder(file_path: Column | str) -> Column:
-    return F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+def _part_folder() -> Column:
+    return F.substring_index(F.substring_index("file_path", "/", -2), "/", 1)
 
 
-def original_name(file_path: Column | str) -> Column:
-    """The archived `file_name` of the restored part at this path."""
-    encoded = F.substr(_part_folder(file_path), F.lit(len("part=") + _DIGITS + len("-") + 1))
-    return F.url_decode(F.translate(encoded, _STAND_INS, _ESCAPED))
+def original_names(lines: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the archived `file_name` to a table or stream with the `file_path` of restored parts."""
+    names = lookup_table(lines.select("file_name").distinct().withColumn("_name_hash", F.sha1("file_name")))
+    is_own = F.substring_index(_part_folder(), "-", -1) == F.col("_name_hash")
+    return lambda restored: restored.join(names, is_own, "left").drop("_name_hash")
 
 
-def original_order() -> list[Column]:
+def original_order(lines: DataFrame) -> FileOrder:
     """Sorts restored parts by archived file name, then by their place in the file."""
-    return [original_name("file_path"), _part_folder("file_path")]
+    with_names = original_names(lines)
+    return lambda parts: with_names(parts).withColumn("file_key", F.struct("file_name", _part_folder().alias("part")))
 
 
 def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write the records of an archive to a new `folder`, as `delivery=N/part=N-NAME` folders.
+    """Write the records of an archive to a new `folder`, as `delivery=N/part=N-HASH` folders.
 
     The parts are spread over `deliveries` folders by a hash.
     """
@@ -53,10 +57,9 @@ def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_
     # Spark's reader skips lines of nothing but control characters. A separator keeps them and adds no value.
     line = F.col("line")
     kept_line = F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(line, F.lit(SEPARATOR))).otherwise(line)
-    encoded_name = F.translate(F.url_encode("file_name"), _ESCAPED, _STAND_INS)
     layout = {
         "delivery": F.pmod(F.hash("file_name", "part"), F.lit(deliveries)),
-        "part": F.concat(F.lpad(F.col("part").cast("string"), _DIGITS, "0"), F.lit("-"), encoded_name),
+        "part": F.concat_ws("-", F.lpad(F.col("part").cast("string"), _DIGITS, "0"), F.sha1("file_name")),
     }
     (
         records.unionByName(headers)

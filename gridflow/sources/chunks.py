@@ -1,7 +1,7 @@
 """Exports as numbered chunk folders, `chunk_id=0`, `chunk_id=1` and so on, of delimited files.
 
-Only the last chunk may be short and none is empty. A chunk holds the thirty fields and then the `row_id`, where
-there is one, so a reader of the plain thirty fields can take any export.
+In an ordered export only the last chunk may be short, and none is empty. A chunk holds the thirty fields and then the
+`row_id`, where there is one, so a reader of the plain thirty fields can take any export.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from gridflow.operators.ranking import Ranking
 from gridflow.operators.rollups import row_count
 from gridflow.schema import FIELDS, TABLE_TYPES
-from gridflow.sources.delimited import number_in_stored_order, read_delimited, stable_splits, write_delimited
+from gridflow.sources.delimited import (
+    FileOrder,
+    in_path_order,
+    number_in_stored_order,
+    read_delimited,
+    stable_splits,
+    write_delimited,
+)
 from gridflow.sources.files import CommitLog, Listing
-from gridflow.workspace import checkpoint
+from gridflow.workspace import checkpoint, scratch_folder, session_settings, store
 
 CHUNK_ROWS = 50_000
 RAW_LAYOUT = dict.fromkeys(FIELDS, "string")
@@ -53,10 +60,27 @@ def assign_chunks(ranking: Ranking, chunk_rows: int = CHUNK_ROWS, first: int = 0
     return _split_number(ranking.numbered(_NUMBER, first * chunk_rows, end * chunk_rows), chunk_rows)
 
 
+def _layout(chunked: DataFrame) -> DataFrame:
+    return chunked.select(*(name for name in FEED_LAYOUT if name in chunked.columns), "chunk_id")
+
+
 def _write(chunked: DataFrame, folder: str, **options) -> None:
-    columns = [name for name in FEED_LAYOUT if name in chunked.columns]
-    in_order = chunked.sortWithinPartitions("chunk_id", "position").select(*columns, "chunk_id")
-    write_delimited(in_order, folder, "chunk_id", **options)
+    write_delimited(_layout(chunked.sortWithinPartitions("chunk_id", "position")), folder, "chunk_id", **options)
+
+
+def cut_in_place(readings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Add a `chunk_id` by cutting each partition into chunks as it is. The ids have gaps and follow no order."""
+    partition, place = f"shiftleft(shiftright({_NUMBER}, 33), 33)", f"({_NUMBER} % shiftleft(1L, 33))"
+    numbered = readings.withColumn(_NUMBER, F.monotonically_increasing_id())
+    return numbered.withColumn("chunk_id", F.expr(f"{partition} + {place} div {chunk_rows}")).drop(_NUMBER)
+
+
+def export_unordered(readings: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS) -> None:
+    """Replace the export in `folder` by chunks of at most `chunk_rows`, in one pass with no shuffle and no sort."""
+    # A task's chunks follow one another anyway, which Spark would otherwise make sure of by sorting.
+    with session_settings(readings.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 64}):
+        chunked = _layout(cut_in_place(readings, chunk_rows))
+        write_delimited(chunked, folder, "chunk_id", partitionOverwriteMode="static")
 
 
 def export_table(
@@ -69,7 +93,7 @@ def export_table(
 
 
 def export_records(
-    records: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS, file_order: Sequence[Column | str] = ("file_path",)
+    records: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS, file_order: FileOrder = in_path_order
 ) -> None:
     """Replace the export in `folder` by the records of `read_raw`, file after file. No record is shuffled."""
     with stable_splits(records.sparkSession):
@@ -77,6 +101,32 @@ def export_records(
         _write(_split_number(numbered, chunk_rows), folder, partitionOverwriteMode="static")
 
 
+def deliver_records(
+    records: DataFrame,
+    folder: str,
+    chunk_rows: int = CHUNK_ROWS,
+    file_order: FileOrder = in_path_order,
+    max_chunks_per_commit: int = 1024,
+) -> int:
+    """As `export_records`, into a new folder that a stream may be watching. Returns the number of chunks.
+
+    Chunks appear in order, in ranges that each one Spark job commits. The first range is a single chunk, so that
+    readers start early, and each further one is twice as long, up to `max_chunks_per_commit`.
+    """
+    spark = records.sparkSession
+    if Listing(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    with scratch_folder(spark, "numbered") as scratch:
+        with stable_splits(spark):
+            chunked = store(_split_number(number_in_stored_order(records, _NUMBER, file_order), chunk_rows), scratch)
+        n_chunks, first = count_chunks(chunked.count(), chunk_rows), 0
+        while first < n_chunks:
+            end = first + min(first + 1, max_chunks_per_commit)
+            _write(chunked.where(F.col("chunk_id").between(first, end - 1)), folder, partitionOverwriteMode="dynamic")
+            first = end
+    return n_chunks
+
+
 def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FEED_LAYOUT, **options) -> DataFrame:
     """The rows of an export with their `chunk_id`."""
     rows = read_delimited(spark, folder, layout, **options)
@@ -101,7 +151,7 @@ class ResumableExport:
 
     Chunks are written in order, many per Spark job, and the folder's log records how far each job got. A chunk
     beyond that mark counts as incomplete whatever its folder holds, and is replaced. Chunks before it are neither
-    read nor written again.
+    read nor written again. The log also holds a digest of the `row_id`s, so that other input is refused.
     """
 
     spark: SparkSession
@@ -114,7 +164,8 @@ class ResumableExport:
         if log.last_number() < 0 and Listing(self.spark, self.folder):
             raise FileExistsError(f"{self.folder} is not empty and has no record of an export's progress")
         ranking = Ranking(readings, ["row_id"])
-        plan = {"n_rows": ranking.n_rows, "chunk_rows": self.chunk_rows}
+        digest = readings.agg(F.bit_xor(F.xxhash64("row_id"))).first()[0]
+        plan = {"n_rows": ranking.n_rows, "row_id_digest": digest, "chunk_rows": self.chunk_rows}
         progress = log.latest() or {"plan": plan, "run": 0, "end": 0}
         if progress["plan"] != plan:
             raise ValueError(f"{self.folder} was started for {progress['plan']} and cannot continue with {plan}")

@@ -1,6 +1,6 @@
 """Semicolon-delimited UTF-8 files that start with a header line."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import NumericType, StringType, StructType
 
-from gridflow.functions.fields import SEPARATOR
+from gridflow.functions.fields import SEPARATOR, field_at, split_fields
 from gridflow.operators.features import with_field_types
+from gridflow.operators.ranking import with_offsets
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
 from gridflow.sources.files import require_only
-from gridflow.workspace import batched_listing, lookup_table, session_settings, store
+from gridflow.workspace import batched_listing, checkpoint, lookup_table, session_settings, store
 
 _DIALECT = {
     "sep": SEPARATOR,
@@ -35,8 +36,18 @@ _WRITING = {
 # line by line instead, so that they can be split among tasks and one stray quote cannot swallow later records.
 AS_WRITTEN = {"multiLine": True, "lineSep": "\n"}
 
+# Makes the CSV reader hand over whole lines after each file's header. These code points never stand for text.
+_WHOLE_LINES = {"sep": "\ufffe", "quote": "\uffff"}
+
 ORIGIN = ("file_path", "split_start")
 
+# Adds `file_key`, which orders the files, to a table that has a `file_path`.
+FileOrder = Callable[[DataFrame], DataFrame]
+
+
+def in_path_order(files: DataFrame) -> DataFrame:
+    return files.withColumn("file_key", F.col("file_path"))
+
 
 def _file_schema(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{HEADERS.get(name, name)}` {kind}" for name, kind in types.items())
@@ -47,10 +58,15 @@ def _origin() -> list[Column]:
 
 
 def _text_fields(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, **options) -> DataFrame:
-    reader = reader.schema(_file_schema(dict.fromkeys(FIELDS, "string")))
+    """Lines are split outside the CSV parser, which fails on very wide ones, unless an option needs that parser."""
+    options = {**_DIALECT, "recursiveFileLookup": True, **options}
     with batched_listing(spark):
-        loaded = reader.options(**{**_DIALECT, "recursiveFileLookup": True, **options}).csv(path)
-    return loaded.select(*_origin(), "*").toDF(*ORIGIN, *FIELDS)
+        if options.get("multiLine") or not options.get("enforceSchema", True):
+            loaded = reader.schema(_file_schema(dict.fromkeys(FIELDS, "string"))).options(**options).csv(path)
+            return loaded.select(*_origin(), "*").toDF(*ORIGIN, *FIELDS)
+        lines = reader.schema("line string").options(**{**options, **_WHOLE_LINES}).csv(path)
+    fields = (f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS))
+    return lines.select(*_origin(), split_fields(F.col("line")).alias("parts")).selectExpr(*ORIGIN, *fields)
 
 
 def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -105,7 +121,7 @@ def stable_splits(spark: SparkSession) -> Iterator[None]:
 
 
 def number_in_stored_order(
-    records: DataFrame, name: str, file_order: Sequence[Column | str] = ("file_path",), per_file: bool = False
+    records: DataFrame, name: str, file_order: FileOrder = in_path_order, per_file: bool = False
 ) -> DataFrame:
     """Number the rows of a file scan from 0, across files in `file_order` or `per_file`, without shuffling them.
 
@@ -114,9 +130,12 @@ def number_in_stored_order(
     """
     scanned = records.withColumn("_scanned", F.monotonically_increasing_id())
     splits = scanned.groupBy(*ORIGIN).agg(F.min("_scanned").alias("_first"), F.count("*").alias("_size"))
-    order = Window.partitionBy("file_path" if per_file else F.lit(0)).orderBy(*file_order, "split_start")
-    shift = F.sum("_size").over(order) - F.col("_size") - F.col("_first")
-    shifts = lookup_table(splits.select(*ORIGIN, shift.alias("_shift")), max_rows=1_000_000)
+    if per_file:
+        in_file = Window.partitionBy("file_path").orderBy("split_start")
+        splits = splits.withColumn("_before", F.sum("_size").over(in_file) - F.col("_size"))
+    else:
+        splits = with_offsets(checkpoint(file_order(splits)), ["file_key", *ORIGIN], "_size", "_before")
+    shifts = lookup_table(splits.select(*ORIGIN, (F.col("_before") - F.col("_first")).alias("_shift")))
     number = F.col("_scanned") + F.col("_shift")
     return scanned.join(shifts, list(ORIGIN)).select(*records.columns, number.alias(name))
 

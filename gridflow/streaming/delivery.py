@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.operators.rollups import TOTALS, row_count, sums_of, totals
-from gridflow.sources.chunks import CHUNK_ROWS, count_chunks, export_records, export_table
+from gridflow.sources.chunks import CHUNK_ROWS, deliver_records, export_unordered
 from gridflow.sources.delimited import AS_WRITTEN, stream_readings
-from gridflow.sources.files import Listing
+from gridflow.sources.files import create_text, make_folder
 from gridflow.streaming.monitor import RollupMonitor, RunningResult
-from gridflow.streaming.replay import new_inbox
 from gridflow.workspace import batched_listing, store
 
 
@@ -23,7 +22,7 @@ def export_and_reconcile(readings: DataFrame, folder: str, chunk_rows: int = CHU
     empty name from none, so both count as null.
     """
     spark, chunks = readings.sparkSession, f"{folder}/chunks"
-    n_rows = export_table(readings, chunks, chunk_rows=chunk_rows)
+    export_unordered(readings, chunks, chunk_rows)
     # Spark writes part files under a hidden folder and renames them when complete, so the stream sees no partial file.
     stream = stream_readings(spark, chunks, **AS_WRITTEN)
     streamed = stream.groupBy("region").agg(row_count("n_streamed"), *totals())
@@ -39,20 +38,25 @@ def export_and_reconcile(readings: DataFrame, folder: str, chunk_rows: int = CHU
     differing = reconciled.where(F.col("n_exported") != F.col("n_streamed")).first()
     if differing:
         raise LostRowsError(
-            f"Of {n_rows} rows, region {differing['region']!r} had {differing['n_exported']} exported and "
+            f"Region {differing['region']!r} had {differing['n_exported']} rows exported and "
             f"{differing['n_streamed']} streamed"
         )
     return reconciled
 
 
-def monitor_while_exporting(records: DataFrame, monitor: RollupMonitor, deliveries: int = 4, **export_options) -> None:
-    """Cut the records of `read_raw` into chunks and hand them to a running monitor in about equal deliveries."""
+def monitor_while_exporting(records: DataFrame, folder: str, monitor: RollupMonitor, **export_options) -> None:
+    """Start the monitor on a new `folder`, deliver the records of `read_raw` there, and wait until it has seen all.
+
+    The two run side by side and neither waits for the other, so the number of snapshots varies from run to run.
+    """
     spark = records.sparkSession
-    chunk_rows = min(CHUNK_ROWS, max(1, count_chunks(records.count(), deliveries)))
-    with new_inbox(spark) as inbox:
-        export_records(records, inbox.staged, chunk_rows, **export_options)
-        n_chunks = len(Listing(spark, inbox.staged))
-        step = max(1, count_chunks(n_chunks, deliveries))
-        names = [f"chunk_id={number}" for number in range(n_chunks)]
-        groups = [names[first : first + step] for first in range(0, n_chunks, step)]
-        inbox.play(stream_readings(spark, inbox.watched, **AS_WRITTEN), monitor.watch, groups)
+    make_folder(spark, folder)
+    with batched_listing(spark):
+        query = monitor.watch(stream_readings(spark, folder, **AS_WRITTEN))
+    try:
+        if not deliver_records(records, folder, **export_options):
+            # An empty file still starts a batch, so that the grand total gets published.
+            create_text(spark, folder, "empty", "")
+        query.processAllAvailable()
+    finally:
+        query.stop()

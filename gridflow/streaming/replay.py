@@ -33,19 +33,17 @@ class Inbox:
     def deliver(self, name: str) -> None:
         move(self._spark, f"{self.staged}/{name}", f"{self.watched}/{name}")
 
-    def play(self, stream: DataFrame, start: Start, deliveries: Sequence[Sequence[str]] | None = None) -> None:
-        """Run the queries that `start` makes over the staged folders: one by one, or in the given groups."""
-        if deliveries is None:
-            names = sorted(Listing(self._spark, self.staged), key=lambda name: int(name.split("=")[1]))
-            deliveries = [[name] for name in names]
+    def play(self, stream: DataFrame, start: Start) -> None:
+        """Run the queries that `start` makes over the staged folders, one by one."""
+        deliveries = sorted(Listing(self._spark, self.staged), key=lambda name: int(name.split("=")[1]))
         started = start(stream)
         queries = [started] if isinstance(started, StreamingQuery) else started
         try:
             if not deliveries:
                 # An empty file still starts a batch, so that results such as a grand total get published.
                 create_text(self._spark, self.watched, "empty", "")
-            for names in deliveries or [[]]:
-                for name in names:
+            for name in deliveries or [None]:
+                if name:
                     self.deliver(name)
                 for query in queries:
                     query.processAllAvailable()

@@ -70,7 +70,7 @@ def test_raw_records_keep_their_order_and_values_across_parts_and_splits(spark,
     restore_files(load_lines(spark, awkward_dir), str(tmp_path / "files"), deliveries=2, lines_per_part=9)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1}):
         records = read_raw(spark, str(tmp_path / "files"), **AS_RESTORED)
-        chunks.export_records(records, str(tmp_path / "chunks"), 50, original_order())
+        chunks.export_records(records, str(tmp_path / "chunks"), 50, original_order(load_lines(spark, awkward_dir)))
 
     in_order = run_sql(awkward_dir, f"{loading.RAW_RECORDS_SQL} ORDER BY file_name, line_no").to_pylist()
     expected = [[row[name] or "" for name in FIELDS] for row in in_order]
@@ -139,3 +139,16 @@ def test_an_export_does_not_continue_on_another_input(spark, awkward_dir, tmp_pa
     export.run(feed, until_chunk=1)
     with pytest.raises(ValueError, match="cannot continue"):
         export.run(feed.where(F.col("row_id") > 0))
+    rolled_on = feed.withColumn("row_id", F.expr("if(row_id > 0, row_id, row_id + 1000000000)"))
+    with pytest.raises(ValueError, match="cannot continue"):
+        export.run(rolled_on)
+
+
+def test_an_unordered_export_needs_no_exchange_and_keeps_chunks_within_their_size(spark, awkward_dir, tmp_path, capsys):
+    feed = load_feed(spark, awkward_dir)
+    feed = feed.union(feed)
+    chunks.cut_in_place(feed, 70).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    chunks.export_unordered(feed, str(tmp_path), 70)
+    sizes = [len(records) for records in records_by_chunk(tmp_path).values()]
+    assert sum(sizes) == feed.count() and max(sizes) == 70

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators import rollups
 from gridflow.plans import monitoring, sql_parts
+from gridflow.sources import chunks
 from gridflow.streaming import delivery, live
 from gridflow.streaming.closing import DailyClose
 from gridflow.streaming.monitor import RollupMonitor, RunningResult, SeparateRollups
@@ -90,18 +91,30 @@ def test_repeats_are_recognised_after_a_restart(spark, feed):
 def test_corrections_replace_whatever_the_order_of_delivery(spark, feed):
     totals = CorrectedTotals(spark, feed.output)
     run_with_a_repeated_batch(feed, totals.watch)
-    assert rows_of(totals.table.read()) == [
+    assert rows_of(totals.read()) == [
         ("2022-12-31", 11, 1, 1, 100, 100.0),
         ("2023-01-04", 11, 4, 1, 200, 200.0),
         ("2023-01-04", 24, 2, 1, None, None),
     ]
 
 
-def test_late_rows_revise_their_hour_and_leave_other_months_alone(spark, feed):
+def test_one_late_correction_writes_one_slot_and_one_total(spark, feed):
+    totals = CorrectedTotals(spark, feed.output)
+    times = [f"2023-01-{day:02d} {hour:02d}:00" for day in range(1, 29) for hour in range(24)]
+    feed.run(totals.watch, [at(row_id, when, 1) for row_id, when in enumerate(times)])
+    before = {path: path.stat().st_mtime_ns for path in Path(feed.output).rglob("*.parquet")}
+    feed.run(totals.watch, [at(9999, "2023-01-07 05:00", 100)])
+    after = {path: path.stat().st_mtime_ns for path in Path(feed.output).rglob("*.parquet")}
+    assert before.items() <= after.items()
+    assert [pq.read_metadata(path).num_rows for path in after.keys() - before.keys()] == [1, 1]
+    assert rows_of(totals.read().where("total_consumption_mw != 24")) == [("2023-01-07", 11, 25, 24, 123, 123 / 24)]
+
+
+def test_late_rows_revise_their_hour_and_leave_other_hours_alone(spark, feed):
     hours = HourlyConsumption(spark, feed.output)
     run_with_a_repeated_batch(feed, hours.watch)
     feed.run(hours.watch, [at(30, "2022-12-31 23:00", 300)])
-    assert hours.table.months_written_after(1) == ["2022-12"]
+    assert rows_of(hours.table.written_after(1).select("max_consumption_mw")) == [(300,)]
     found = hours.table.read().select("region_code", F.col("hour_start").cast("string"), "n_rows", "max_consumption_mw")
     assert rows_of(found) == [
         (11, "2022-12-31 23:00:00", 2, 300),
@@ -177,20 +190,35 @@ def test_one_failing_query_stops_the_others_and_is_raised(spark, feed):
     assert not spark.streams.active
 
 
-def test_snapshots_grow_until_they_cover_all_files(spark, awkward_dir):
-    snapshots = monitoring.live_snapshots(spark, awkward_dir)
+def test_snapshots_are_published_while_the_exporter_runs_and_the_last_covers_all_files(spark, awkward_dir, monkeypatch):
+    write, published = chunks._write, []
+
+    def slow_write(*args, **options):
+        """Lets the monitor catch up before each commit, as it does when chunks take long to write."""
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        published.append(sum(progress.numInputRows > 0 for progress in query.recentProgress))
+        write(*args, **options)
+
+    monkeypatch.setattr(chunks, "_write", slow_write)
+    snapshots = monitoring.live_snapshots(spark, awkward_dir, chunk_rows=20)
     seen = snapshots.where("grain = 'day'").groupBy("snapshot").agg(F.sum("n_rows")).orderBy("snapshot").collect()
     counts = [count for _, count in seen]
-    assert len(counts) == 4 and counts == sorted(set(counts))
-    assert_matches_sql(snapshots.where("snapshot = 3").drop("snapshot"), awkward_dir, monitoring.FILE_ROLLUPS_SQL)
+    assert published[-1] > 0 and len(counts) >= len(published) > 2 and counts == sorted(set(counts))
+    last = snapshots.where(F.col("snapshot") == seen[-1].snapshot).drop("snapshot")
+    assert_matches_sql(last, awkward_dir, monitoring.FILE_ROLLUPS_SQL)
+
+
+def test_no_files_still_give_one_snapshot(spark, empty_dir):
+    assert rows_of(monitoring.live_snapshots(spark, empty_dir).select("snapshot", "grain")) == [(0, "total")]
 
 
 def test_reconciling_fails_when_the_stream_misses_rows(spark, tmp_path, monkeypatch):
-    export = delivery.export_table
+    export = delivery.export_unordered
 
     def lossy_export(rows, *args, **options):
         return export(rows.where("row_id != 12"), *args, **options)
 
-    monkeypatch.setattr(delivery, "export_table", lossy_export)
+    monkeypatch.setattr(delivery, "export_unordered", lossy_export)
     with pytest.raises(delivery.LostRowsError, match="Île Basse"):
         delivery.export_and_reconcile(as_frame(spark, FIRST), str(tmp_path))
