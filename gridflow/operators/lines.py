@@ -24,7 +24,7 @@ def _is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def _is_record() -> Column:
+def is_record() -> Column:
     return ~_is_header() & ~is_blank(F.col("line"))
 
 
@@ -33,7 +33,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(_is_record())
+    return lines.where(is_record())
 
 
 def _header_names(lines: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def check_headers(lines: DataFrame) -> DataFrame:
 
     Loading by position takes a reordered file without complaint and puts its values into the wrong columns.
     """
-    counts = lines.groupBy("file_name").agg(F.count_if(_is_record()).alias("n_records"))
+    counts = lines.groupBy("file_name").agg(F.count_if(is_record()).alias("n_records"))
     split = F.transform(F.split(without_byte_order_mark(F.col("line")), SEPARATOR), _one_filler_name)
     files = counts.join(header_lines(lines).select("file_name", split.alias("names")), "file_name", "left")
 
@@ -100,7 +100,7 @@ def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
     )
 
 
-def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
+def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """The typed records of all files, each field taken from where its own file's header has it; null if nowhere."""
     indexes = F.transform(
         F.lit([HEADERS[name] for name in columns]), lambda header: (F.array_position("names", header) - 1).cast("int")
@@ -111,7 +111,7 @@ def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS) -> DataFra
         record_lines(lines)
         .join(lookup_table(headers.select("file_name", indexes.alias("indexes"))), "file_name", "left")
         .withColumn("parts", split_fields(F.col("line")))
-        .selectExpr("file_name", *texts)
+        .selectExpr("file_name", *keep, *texts)
     )
 
 

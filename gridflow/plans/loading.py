@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflow.operators import lines
 from gridflow.plans import sql_parts as sql
 from gridflow.schema import FIELDS, FILE_TYPES, HEADERS, SUMMED, TABLE_TYPES, YEARLY_FILLER_HEADER
-from gridflow.sources.archive import AS_RESTORED, original_name, restore_files
+from gridflow.sources.archive import AS_RESTORED, original_names, restore_files
 from gridflow.sources.delimited import read_delimited, read_raw, write_delimited
+from gridflow.sources.ingest import FileIngest
 from gridflow.sources.quarantine import StrictLoad
 from gridflow.sources.tables import FEED_TYPES, load_feed, load_lines
 from gridflow.workspace import new_folder
@@ -16,9 +17,9 @@ LOADED_COLUMNS = ("region_code", "region", "reading_date", "reading_time", *SUMM
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered files as text, bound by position, with the name of their file."""
-    folder = new_folder(spark, "restored")
-    restore_files(load_lines(spark, data_dir), folder)
-    return read_raw(spark, folder, **AS_RESTORED).select(original_name("file_path").alias("file_name"), *FIELDS)
+    folder, archived = new_folder(spark, "restored"), load_lines(spark, data_dir)
+    restore_files(archived, folder)
+    return original_names(archived)(read_raw(spark, folder, **AS_RESTORED)).select("file_name", *FIELDS)
 
 
 RAW_RECORDS_SQL = f"WITH {sql.RECORDS} SELECT file_name, {sql.ALL_FIELDS} FROM records"
@@ -65,6 +66,36 @@ SELECT file_name, {sql.each(LOADED_COLUMNS, _by_header)} FROM split_lines LEFT J
 """
 
 
+def ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in the delivered files that `output` has not seen, and account for every record of every file."""
+    ingest = FileIngest(spark, output or new_folder(spark, "ingested"))
+    ingest.take_in(load_lines(spark, data_dir))
+    return ingest.account()
+
+
+FILE_ACCOUNTS_SQL = f"""
+WITH {sql.RECORDS}, {_HEADERS}, contents AS (
+    SELECT file_name, list((line_no, line) ORDER BY line_no) AS content FROM feed_lines GROUP BY ALL
+), files AS (
+    SELECT file_name, nullif(min(file_name) OVER (PARTITION BY content), file_name) AS duplicate_of FROM contents
+), loaded AS (
+    SELECT file_name, line_no, duplicate_of, {sql.each(LOADED_COLUMNS, _by_header)}
+    FROM split_lines LEFT JOIN headers USING (file_name) JOIN files USING (file_name)
+), judged AS (
+    SELECT * EXCLUDE (duplicate_of),
+        CASE WHEN duplicate_of IS NOT NULL THEN 'skipped' WHEN region_code IS NULL OR ({sql.TS}) IS NULL THEN 'rejected'
+            WHEN row_number() OVER (
+                PARTITION BY duplicate_of, {sql.SLOT_KEY} ORDER BY file_name DESC, line_no DESC
+            ) > 1 THEN 'superseded' ELSE 'current' END AS fate
+    FROM loaded
+)
+SELECT file_name, duplicate_of, count(fate) AS n_records,
+    {sql.each(["skipped", "rejected", "superseded", "current"], "count(*) FILTER (fate = '{0}') AS n_{0}")},
+    {sql.each(SUMMED, "(sum({0}) FILTER (fate = 'current'))::BIGINT AS total_{0}")}
+FROM files LEFT JOIN judged USING (file_name) GROUP BY ALL
+"""
+
+
 def header_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivered file has the expected header."""
     return lines.check_headers(load_lines(spark, data_dir))

@@ -26,6 +26,7 @@ FEED_JOBS = [
     (loading.raw_records, loading.RAW_RECORDS_SQL),
     (loading.column_types, loading.COLUMN_TYPES_SQL),
     (loading.records_by_header, loading.RECORDS_BY_HEADER_SQL),
+    (loading.ingest_files, loading.FILE_ACCOUNTS_SQL),
     (loading.header_report, loading.HEADER_REPORT_SQL),
     (loading.quarantine, loading.REJECTED_LINES_SQL),
     (loading.write_and_read_back, loading.READ_BACK_SQL),
