@@ -16,14 +16,17 @@ from gridflow.model.forest import ForestSettings
 from gridflow.model.preparation import write_prepared
 from gridflow.model.store import ModelStore
 from gridflow.operators import lines
+from gridflow.operators.sampling import DRAWN_ROWS
 from gridflow.plans.exports import feed_export_report, raw_export_report
 from gridflow.sources.chunks import CHUNK_ROWS, ResumableExport, export_records
 from gridflow.sources.delimited import AS_WRITTEN, archive_files, read_raw, stream_readings
+from gridflow.sources.ingest import FileIngest
 from gridflow.sources.quarantine import StrictLoad
+from gridflow.sources.stored import KEPT_VERSIONS
 from gridflow.sources.tables import read_history_files
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
 from gridflow.streaming.runner import await_all
-from gridflow.workspace import batched_listing, literal_table, store
+from gridflow.workspace import batched_listing, literal_table, scratch_folder, store
 
 Arguments = argparse.Namespace
 
@@ -53,9 +56,9 @@ def monitor(spark: SparkSession, args: Arguments) -> None:
     trigger = {"availableNow": True} if args.until_idle else {"processingTime": f"{args.every} seconds"}
     with batched_listing(spark):
         if args.separate:
-            await_all(SeparateRollups(spark, args.output, echo=True).watch(readings, **trigger))
+            await_all(SeparateRollups(spark, args.output, echo=True, kept=args.keep).watch(readings, **trigger))
         else:
-            await_all([RollupMonitor(spark, args.output, echo=True).watch(readings, **trigger)])
+            await_all([RollupMonitor(spark, args.output, echo=True, kept=args.keep).watch(readings, **trigger)])
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -71,6 +74,14 @@ def load(spark: SparkSession, args: Arguments) -> None:
     records.rejected().groupBy("reason").count().show()
 
 
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Take in the delimited files that earlier runs have not seen: current readings, daily totals, rejected lines."""
+    tables = FileIngest(spark, args.output)
+    with scratch_folder(spark, "lines") as folder:
+        tables.take_in(archive_files(spark, args.input, folder))
+    tables.account().orderBy("file_name").show()
+
+
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Store yearly histories as one complete numeric table, beside its medians and missing counts."""
     _, report = write_prepared(read_history_files(spark, args.years), args.output)
@@ -80,7 +91,8 @@ def prepare(spark: SparkSession, args: Arguments) -> None:
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save the forest, and forecast one region's day before and after reloading it."""
     settings = ForestSettings(n_trees=args.trees, max_depth=args.depth)
-    model = training.train_and_evaluate(read_history_files(spark, args.years), settings)
+    held_out = spark.read.parquet(args.hold_out_times) if args.hold_out_times else args.hold_out_rows
+    model = training.train_and_evaluate(read_history_files(spark, args.years), settings, held_out)
     training.evaluation_table(spark, model).show()
     training.forecast_before_and_after_saving(spark, model, ModelStore(spark, args.model), args.region, args.day).show()
 
@@ -138,18 +150,24 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", type=int, default=10, metavar="SECONDS", help="time between batches")
     watching.add_argument("--until-idle", action="store_true", help="stop once the files present have been read")
     watching.add_argument("--files-per-batch", type=int)
+    watching.add_argument("--keep", type=int, default=KEPT_VERSIONS, metavar="N", help="snapshots of this run to keep")
     watching.add_argument("--multiline", action="store_true", help="allow quoted line breaks, as export-table writes")
     watching.add_argument("--separate", action="store_true", help="run four queries instead of one shared scan")
 
     loading = command("load", load, "input", "output")
     loading.add_argument("--by-header", action="store_true", help="also load each file under its own header")
 
+    command("ingest", ingest, "input", "output")
+
     preparing = command("prepare", prepare, "output")
     fitting = command("train", train, "model")
     for added in (preparing, fitting):
         added.add_argument("years", nargs="+", help="one .parquet table or delimited file per year")
     fitting.add_argument("--trees", type=int, default=ForestSettings.n_trees)
     fitting.add_argument("--depth", type=int, default=ForestSettings.max_depth)
+    holdout = fitting.add_mutually_exclusive_group()
+    holdout.add_argument("--hold-out-times", metavar="TABLE", help="test on the times in this Parquet table's ts")
+    holdout.add_argument("--hold-out-rows", type=int, nargs="?", const=DRAWN_ROWS, help="test on drawn rows' times")
 
     forecasting = command("forecast", forecast_days, "model")
     forecasting.add_argument("--requests", help="Parquet table of region_code and forecast_date")

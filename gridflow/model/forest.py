@@ -1,6 +1,7 @@
 """The random forest that predicts consumption, together with everything that applying it needs."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -16,38 +17,56 @@ from gridflow.schema import KNOWN_AHEAD, LABEL
 from gridflow.workspace import cached, literal_table
 
 _VECTOR = "_features"
-_ROWS_PER_TASK = 250_000
-_MIN_ROWS_PER_TASK = 500
-_FEW_ROWS = 20_000
+_REGION = "region_code"
+_HISTOGRAM_MEGABYTES = 64
+MAX_REGION_CATEGORIES = 10_000
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Training time grows with every level of `max_depth`, and doubles with it once the trees outgrow the rows."""
+    """Training time grows with every level of `max_depth`, and doubles with it once the trees outgrow the rows.
+
+    Codes say nothing about size, so a tree of bounded depth cannot tell hundreds of regions apart by thresholds on
+    them. With `region_as_category` a split can part any set of regions from the rest.
+    """
 
     n_trees: int = 100
     max_depth: int = 8
     max_bins: int = 32
     seed: int = SEED
+    region_as_category: bool = False
+
 
+def _with_vector(rows: DataFrame, inputs: Mapping[str, str], regions: Sequence[float]) -> DataFrame:
+    """Add the vector of the given SQL expressions, with infinities, which MLlib rejects, pulled in to huge values.
 
-def _with_vector(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    """Add the vector of the given SQL expressions, with infinities, which MLlib rejects, pulled in to huge values."""
-    slots = {
-        f"_input_{name}": F.expr(f"least(greatest(double({value}), -1e300), 1e300)") for name, value in inputs.items()
-    }
-    return VectorAssembler(inputCols=list(slots), outputCol=_VECTOR).transform(rows.withColumns(slots)).drop(*slots)
+    If `regions` are listed, the region is a category: its place in the list, and the first for an unknown one.
+    """
+    slots = {name: F.expr(f"least(greatest(double({value}), -1e300), 1e300)") for name, value in inputs.items()}
+    kinds = {}
+    if regions:
+        listed = f"array({', '.join(map(double_literal, regions))})"
+        slots[_REGION] = F.expr(f"double(greatest(array_position({listed}, double({inputs[_REGION]})) - 1, 0))")
+        kinds[_REGION] = {"ml_attr": {"type": "nominal", "num_vals": len(regions)}}
+    names = [f"_input_{name}" for name in slots]
+    columns = (slot.alias(f"_input_{name}", metadata=kinds.get(name, {})) for name, slot in slots.items())
+    return VectorAssembler(inputCols=names, outputCol=_VECTOR).transform(rows.select("*", *columns)).drop(*names)
 
 
 @dataclass(frozen=True)
 class ConsumptionModel:
-    """A fitted forest with its feature order, the medians that fill gaps and the means of its training rows."""
+    """A fitted forest with its feature order, the medians that fill gaps and the means of its training rows.
+
+    `n_partitions` is how many parts the rows were fitted in, and `regions` lists the region's categories, if any.
+    """
 
     forest: RandomForestRegressionModel
     features: tuple[str, ...]
     medians: dict[str, float]
     means: dict[str, float]
     n_train: int
+    n_partitions: int | None = None
+    regions: list[float] = field(default_factory=list)
     evaluation: dict[str, dict[str, Any]] = field(default_factory=dict)
 
     @property
@@ -65,7 +84,7 @@ class ConsumptionModel:
         return self._apply(rows, inputs)
 
     def _apply(self, rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-        return self.forest.transform(_with_vector(rows, inputs)).drop(_VECTOR)
+        return self.forest.transform(_with_vector(rows, inputs, self.regions)).drop(_VECTOR)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's reduction in squared error, ranked from 1, ties by name."""
@@ -78,15 +97,17 @@ class ConsumptionModel:
         )
 
 
-def _training_partitions(rows: DataFrame, n_rows: int) -> int:
-    """Enough tasks to use the cluster. Each one ships a histogram for every tree node, so more is not better."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // _MIN_ROWS_PER_TASK), n_rows // _ROWS_PER_TASK)
+def _training_partitions(n_rows: int) -> int:
+    """A task's time grows with its rows, and each task ships a histogram per tree node. The root balances both."""
+    return math.ceil(math.sqrt(n_rows / 1000))
 
 
-def _histogram_megabytes(n_rows: int) -> int:
-    """Small histograms are faster to fill but take more passes, and with few rows a pass is mostly scheduling."""
-    return 64 if n_rows < _FEW_ROWS else 16
+def _regions_by_size(rows: DataFrame) -> list[float]:
+    """The regions of the rows, the one with most rows first."""
+    sizes = rows.groupBy(_REGION).count().orderBy(F.desc("count"), _REGION).limit(MAX_REGION_CATEGORIES + 1).collect()
+    if len(sizes) > MAX_REGION_CATEGORIES:
+        raise ValueError(f"More than {MAX_REGION_CATEGORIES} regions cannot be categories")
+    return [region for region, _ in sizes]
 
 
 def fit_forest(
@@ -100,21 +121,23 @@ def fit_forest(
     if not n_train:
         raise ValueError("There are no rows to train on")
 
-    # MLlib draws each tree's sample by row position, so a fixed order makes a recomputed partition draw the same rows.
-    # Sorting by region and time first also sends neighbouring rows to the same tree nodes, which is faster.
-    order = sorted(columns, key=lambda name: name not in KNOWN_AHEAD)
-    arranged = rows.repartition(_training_partitions(rows, n_train)).sortWithinPartitions(*order)
-    training = _with_vector(arranged, {name: name for name in history.features}).select(_VECTOR, LABEL)
+    # MLlib draws each tree's sample by row position. Dealing and sorting rows by their values alone makes the model
+    # the same for every layout of the input and every cluster, also when a lost partition is computed again.
+    # Sorting by region and time first sends neighbouring rows to the same tree nodes, which is faster.
+    order, n_partitions = sorted(columns, key=lambda name: name not in KNOWN_AHEAD), _training_partitions(n_train)
+    arranged = rows.repartition(n_partitions, *columns).sortWithinPartitions(*order)
+    regions = _regions_by_size(rows) if settings.region_as_category else []
+    training = _with_vector(arranged, {name: name for name in history.features}, regions).select(_VECTOR, LABEL)
     regressor = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
+        maxBins=max(settings.max_bins, len(regions)),
         seed=settings.seed,
         featureSubsetStrategy="all",
-        maxMemoryInMB=_histogram_megabytes(n_train),
+        maxMemoryInMB=_HISTOGRAM_MEGABYTES,
     )
     with cached(training):
         forest = regressor.fit(training)
-    return ConsumptionModel(forest, history.features, history.medians, means, n_train)
+    return ConsumptionModel(forest, history.features, history.medians, means, n_train, n_partitions, regions)

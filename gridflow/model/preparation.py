@@ -1,7 +1,7 @@
 """Turning histories into a complete numeric table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from gridflow.operators.completeness import IncompleteTableError, null_counts, require_fillable
 from gridflow.operators.features import fill_gaps, numeric_table
 from gridflow.operators.medians import column_medians, median_values
-from gridflow.operators.sampling import TRAIN, holdout_side
+from gridflow.operators.sampling import draw_rows, holdout_side, split_by_listed_times
 from gridflow.schema import FEATURES, LABEL, NUMERIC
-from gridflow.workspace import checkpoint, literal_table, lookup_table, store
+from gridflow.workspace import literal_table, materialize, store
+
+N_SCORINGS = "n_scorings"
+
+# The times to hold out: a table that lists them in `ts`, a number of rows to draw, or None for a fifth by hash.
+Holdout = DataFrame | int | None
 
 
 @dataclass(frozen=True)
@@ -28,33 +33,27 @@ def prepare(
     keep: Sequence[Column | str] = (),
     features: Sequence[str] = FEATURES,
     skip_empty: bool = False,
+    held_out: Holdout = None,
 ) -> PreparedHistory:
     """Fill the label and the features with their medians over all rows, and add `ts`, `split` and `keep`.
 
+    The readings are parsed once and stored, since medians, means, fit and scoring each take a pass. With a listed or
+    drawn holdout, `n_scorings` says how often a row's time was listed or drawn, and is 1 for a training row.
     A column without any value raises `IncompleteTableError`. With `skip_empty`, such a feature is left out instead.
     """
-    table = numeric_table(readings, keep=["ts", holdout_side(), *keep])
+    unwanted = [name for name in FEATURES if name not in features]
+    by_hash = [holdout_side()] if held_out is None else []
+    table = materialize(numeric_table(readings, keep=["ts", *by_hash, *keep]).drop(*unwanted), "prepared")
     medians = median_values(table, [LABEL, *features])
     if skip_empty:
         medians = {name: median for name, median in medians.items() if median is not None or name == LABEL}
     require_fillable(medians)
-    unused = [name for name in FEATURES if name not in medians]
+    if held_out is not None:
+        listed = held_out if isinstance(held_out, DataFrame) else draw_rows(table.select("ts"), held_out)
+        table = split_by_listed_times(table, listed, count_as=N_SCORINGS)
+    empty = [name for name in features if name not in medians]
     used = tuple(name for name in features if name in medians)
-    return PreparedHistory(fill_gaps(table.drop(*unused), medians), medians, used)
-
-
-def with_region_levels(history: PreparedHistory) -> PreparedHistory:
-    """Replace each `region_code` by the region's mean label on the training split, or by the overall one.
-
-    Codes say nothing about size, so a tree of bounded depth cannot tell hundreds of regions apart by them. In order
-    of their level, a few splits separate small regions from large ones.
-    """
-    regions = history.rows.where(F.col("split") == TRAIN).groupBy("region_code")
-    sums = checkpoint(regions.agg(F.sum(LABEL).alias("total"), F.count("*").alias("n")))
-    overall = sums.agg(F.sum("total") / F.sum("n")).first()[0]
-    levels = lookup_table(sums.select("region_code", (F.col("total") / F.col("n")).alias("level")))
-    joined = history.rows.join(levels, "region_code", "left")
-    return replace(history, rows=joined.withColumn("region_code", F.coalesce("level", F.lit(overall))).drop("level"))
+    return PreparedHistory(fill_gaps(table.drop(*empty), medians), medians, used)
 
 
 def write_prepared(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

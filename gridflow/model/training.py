@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from gridflow.model.forecast import REQUEST_SCHEMA, daily_forecast
 from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest
 from gridflow.model.metrics import regression_metrics
-from gridflow.model.preparation import PreparedHistory, prepare
+from gridflow.model.preparation import N_SCORINGS, Holdout, PreparedHistory, prepare
 from gridflow.model.store import ModelStore
 from gridflow.operators.features import numeric_table
 from gridflow.operators.rollups import row_count
-from gridflow.operators.sampling import TEST, TRAIN, holdout_side
+from gridflow.operators.sampling import DRAWN_ROWS, TEST, TRAIN, holdout_side
+from gridflow.schema import LABEL
 from gridflow.workspace import literal_table
 
 _EVALUATION = (
@@ -31,14 +32,44 @@ def train(readings: DataFrame, settings: ForestSettings = ForestSettings()) -> C
     return fit_on_training_split(prepare(readings), settings)
 
 
-def train_and_evaluate(readings: DataFrame, settings: ForestSettings = ForestSettings()) -> ConsumptionModel:
-    """As `train`, with the errors on both splits recorded in the model."""
-    history = prepare(readings)
+def fit_and_evaluate(history: PreparedHistory, settings: ForestSettings = ForestSettings()) -> ConsumptionModel:
+    """Fit on the training split and record the errors on both. A row counts once for each of its `n_scorings`."""
     model = fit_on_training_split(history, settings)
-    metrics = regression_metrics(model.predict(history.rows), baseline=model.mean_label)
+    scored = model.predict(history.rows)
+    if N_SCORINGS in scored.columns:
+        scored = scored.withColumn("_scoring", F.explode(F.sequence(F.lit(1), N_SCORINGS)))
+    metrics = regression_metrics(scored, baseline=model.mean_label)
     return replace(model, evaluation={row["split"]: row.asDict() for row in metrics.collect()})
 
 
+def train_and_evaluate(
+    readings: DataFrame, settings: ForestSettings = ForestSettings(), held_out: Holdout = None
+) -> ConsumptionModel:
+    """As `train`, on any holdout, with the errors on both splits recorded in the model."""
+    return fit_and_evaluate(prepare(readings, held_out=held_out), settings)
+
+
+def train_on_holdout(
+    readings: DataFrame,
+    models: ModelStore,
+    held_out: DataFrame | int = DRAWN_ROWS,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Hold out the listed times, or those of so many drawn rows; train, save, and report each split with its errors."""
+    history = prepare(readings, held_out=held_out)
+    model = fit_and_evaluate(history, settings)
+    models.save(model)
+    weight = F.col(N_SCORINGS)
+    sizes = history.rows.groupBy("split").agg(
+        F.count_distinct(F.struct("ts")).alias("n_times"),
+        row_count(),
+        F.sum(weight).alias("n_scored"),
+        (F.sum(weight * F.col(LABEL)) / F.sum(weight)).alias("mean_actual"),
+    )
+    errors = evaluation_table(readings.sparkSession, model).select("split", "baseline_mae", "mae", "mse", "r2")
+    return sizes.join(errors, "split")
+
+
 def evaluation_table(spark: SparkSession, model: ConsumptionModel) -> DataFrame:
     """The errors recorded in a model, one row per split."""
     return literal_table(spark, [tuple(metrics.values()) for metrics in model.evaluation.values()], _EVALUATION)

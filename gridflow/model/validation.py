@@ -36,9 +36,13 @@ def backtest(years: Mapping[int, DataFrame], settings: ForestSettings = ForestSe
     return reduce(DataFrame.union, map(errors_of, sorted(years)[1:]))
 
 
-def _score(model: ConsumptionModel, rows: DataFrame) -> tuple[int, float | None, float | None]:
-    """The number of rows, the error of always predicting the mean training label, and the model's error."""
-    return tuple(model.predict(rows).agg(row_count(), absolute_error(model.mean_label), absolute_error()).first())
+def _score(models: Mapping[int, ConsumptionModel], rows: DataFrame) -> dict[int, tuple]:
+    """In one pass, per model: the number of rows, the error of its mean training label, and its own error."""
+    errors = []
+    for number, model in models.items():
+        rows = model.predict(rows, f"prediction_{number}")
+        errors.append(F.struct(row_count(), absolute_error(model.mean_label), absolute_error(f"prediction_{number}")))
+    return dict(zip(models, map(tuple, rows.agg(*errors).first())))
 
 
 def tune_depth(
@@ -47,10 +51,10 @@ def tune_depth(
     """Cross-validate each depth, holding out one year at a time. The lowest mean error wins, then the least depth."""
     history = prepare(append_years(years), keep=["source_year"])
     folds = {}
-    for depth in depths:
-        for year in years:
-            model = fit_forest(history, f"source_year != {year}", replace(settings, max_depth=depth))
-            folds[depth, year] = (model.n_train, *_score(model, history.rows.where(F.col("source_year") == year)))
+    for year in years:
+        fitted = {d: fit_forest(history, f"source_year != {year}", replace(settings, max_depth=d)) for d in depths}
+        for depth, score in _score(fitted, history.rows.where(F.col("source_year") == year)).items():
+            folds[depth, year] = (fitted[depth].n_train, *score)
 
     mean_mae = {depth: fmean(mae for year in years if (mae := folds[depth, year][-1]) is not None) for depth in depths}
     chosen = min(depths, key=lambda depth: (mean_mae[depth], depth))
@@ -70,7 +74,7 @@ def challenge(models: ModelStore, challenger: ConsumptionModel, feed: DataFrame)
     contenders[version] = challenger
 
     rows = numeric_table(feed.where(F.col(LABEL).isNotNull()))
-    scores = {number: _score(model, rows) for number, model in contenders.items()}
+    scores = _score(contenders, rows)
     (n_scored, _, old_mae), (_, _, new_mae) = scores[reigning], scores[version]
     if n_scored and new_mae < old_mae:
         models.promote(version)

@@ -11,6 +11,7 @@ from gridflow.workspace import checkpoint
 
 TRAIN, TEST = "train", "test"
 SEED = 42
+DRAWN_ROWS = 126_000
 
 
 def _seeded_hash(seed: int, *parts: Column) -> Column:
@@ -76,10 +77,17 @@ def split_by_drawn_times(rows: DataFrame, n: int, seed: int = SEED) -> DataFrame
     )
 
 
-def split_by_listed_times(rows: DataFrame, listed: DataFrame) -> DataFrame:
-    """Add `split`: 'test' for the rows whose `ts` is listed, null matching null, and 'train' for all others."""
-    times = listed.select(F.col("ts").alias("_listed"), F.lit(TEST).alias("split")).distinct()
-    return rows.join(times, F.col("ts").eqNullSafe(F.col("_listed")), "left").drop("_listed").fillna(TRAIN, "split")
+def split_by_listed_times(rows: DataFrame, listed: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Add `split`: 'test' for the rows whose `ts` is listed, null matching null, and 'train' for all others.
+
+    `count_as` names a further column: how often the row's time is listed, and 1 for a training row.
+    """
+    times = listed.groupBy(F.col("ts").alias("_listed")).agg(row_count("_n_listed"))
+    added = {"split": F.when(F.col("_n_listed").isNull(), TRAIN).otherwise(TEST)}
+    if count_as:
+        added[count_as] = F.coalesce("_n_listed", F.lit(1))
+    joined = rows.join(times, F.col("ts").eqNullSafe(F.col("_listed")), "left")
+    return joined.withColumns(added).drop("_listed", "_n_listed")
 
 
 def rows_at_times(rows: DataFrame, listed: DataFrame, repeat: bool = True) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.model import forecast, metrics, training, validation
-from gridflow.model.forest import ConsumptionModel, fit_forest
-from gridflow.model.preparation import prepare, with_region_levels
+from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest
+from gridflow.model.preparation import prepare
 from gridflow.model.store import ModelStore
 from gridflow.operators.features import numeric_table
 from gridflow.operators.medians import column_medians
@@ -17,7 +17,7 @@ from gridflow.operators.rollups import row_count
 from gridflow.operators.sampling import TEST
 from gridflow.plans import sql_parts as sql
 from gridflow.schema import FEATURES, KNOWN_AHEAD, LABEL
-from gridflow.sources.tables import HISTORY_YEARS, load_feed, load_history, load_requests, load_years
+from gridflow.sources.tables import HISTORY_YEARS, load_feed, load_history, load_listed_times, load_requests, load_years
 from gridflow.streaming import live, scoring
 from gridflow.streaming.monitor import RunningResult
 from gridflow.streaming.replay import replay_table
@@ -42,6 +42,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output: str | None =
     return training.evaluation_table(spark, model)
 
 
+def train_without_listed_times(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save the forest with the listed times held out, and report the size and the errors of both splits."""
+    models = ModelStore(spark, output or new_folder(spark, "model"))
+    return training.train_on_holdout(load_history(spark, data_dir), models, load_listed_times(spark, data_dir))
+
+
 def history_to_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -75,11 +81,13 @@ def history_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save the forest, load it afresh, and count the history rows on which the two disagree."""
-    history = load_history(spark, data_dir)
-    model = training.train(history)
-    loaded = _saved_and_loaded(spark, model, output or new_folder(spark, "check"))
-    return training.compare_with_saved(history, model, loaded)
+    """Save the forest over an older model, load it afresh, and count the history rows on which the two disagree."""
+    readings, output = load_history(spark, data_dir), output or new_folder(spark, "check")
+    history = prepare(readings)
+    older = training.fit_on_training_split(history, ForestSettings(n_trees=1, max_depth=1))
+    ModelStore(spark, f"{output}/model").save(older)
+    model = training.fit_on_training_split(history)
+    return training.compare_with_saved(readings, model, _saved_and_loaded(spark, model, output))
 
 
 def prediction_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +112,9 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_only_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of a forest that knows only region and calendar, and so is tested the way a forecast is made."""
-    history = with_region_levels(prepare(load_history(spark, data_dir), features=KNOWN_AHEAD))
-    model = training.fit_on_training_split(history)
-    errors = metrics.regression_metrics(model.predict(history.rows), baseline=model.mean_label)
-    return errors.select("split", "n_rows", "baseline_mae", "mae", "mse")
+    history = prepare(load_history(spark, data_dir), features=KNOWN_AHEAD)
+    model = training.fit_and_evaluate(history, ForestSettings(region_as_category=True))
+    return training.evaluation_table(spark, model).select("split", "n_rows", "baseline_mae", "mae", "mse")
 
 
 def backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +169,8 @@ def tracked_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     result = RunningResult(spark, folder)
 
     def start(stream: DataFrame) -> StreamingQuery:
-        return result.start(live.reported_days(stream), lambda reported: live.against_forecasts(reported, forecasts))
+        reported = live.reported_days(stream, forecasts)
+        return result.start(reported, lambda snapshot: live.against_forecasts(snapshot, forecasts))
 
     replay_table(load_feed(spark, data_dir), start, ["region_code", "reading_date", LABEL])
     return result.read()

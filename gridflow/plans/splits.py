@@ -8,8 +8,6 @@ from gridflow.plans import sql_parts as sql
 from gridflow.schema import LABEL, SLOT
 from gridflow.sources.tables import load_feed, load_history, load_listed_times, load_years
 
-HOLDOUT_DRAW = 126_000
-
 
 def feed_sample(spark: SparkSession, data_dir: str, size: int | None = None, seed: int = sampling.SEED) -> DataFrame:
     """A repeatable sample of exactly `size` feed readings, by default a fifth. Fails if there are fewer."""
@@ -31,7 +29,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 HOLDOUT_SPLIT_SQL = f"WITH {sql.HISTORY} SELECT split, ts, region_code, consumption_mw FROM history"
 
 
-def split_by_draw(spark: SparkSession, data_dir: str, draw: int = HOLDOUT_DRAW) -> DataFrame:
+def split_by_draw(spark: SparkSession, data_dir: str, draw: int = sampling.DRAWN_ROWS) -> DataFrame:
     """Each history time's side when `draw` rows, or a fifth if that is less, take their whole time with them."""
     history = with_timestamp(load_history(spark, data_dir))
     return sampling.split_by_drawn_times(history, min(draw, history.count() // 5))

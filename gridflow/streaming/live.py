@@ -20,11 +20,12 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def reported_days(readings: DataFrame) -> DataFrame:
-    """The number and mean of the consumption values reported so far, per region and day."""
+def reported_days(readings: DataFrame, requested: DataFrame) -> DataFrame:
+    """The number and mean of the consumption values reported so far, for the requested regions and days alone."""
     return (
         readings.withColumn("forecast_date", parse_date(F.col("reading_date")))
         .dropna(subset=["region_code", LABEL])
+        .join(requested.select(*REQUEST), list(REQUEST), "left_semi")
         .groupBy(*REQUEST)
         .agg(row_count("n_readings"), F.avg(LABEL).alias("actual_avg_mw"))
     )

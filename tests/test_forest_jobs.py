@@ -64,6 +64,13 @@ def test_calendar_only(spark, tiny_dir, labels, baseline_mae):
     assert_beats_the_mean(forests.calendar_only_errors(spark, tiny_dir).collect(), labels, baseline_mae)
 
 
+def test_listed_times_are_held_out(spark, sample_dir):
+    rows = forests.train_without_listed_times(spark, sample_dir).collect()
+    assert {row["split"] for row in rows} == {"train", "test"}
+    assert all(row["mae"] < row["baseline_mae"] and row["mae"] ** 2 <= row["mse"] for row in rows)
+    assert all(row["n_times"] <= row["n_rows"] <= row["n_scored"] for row in rows)
+
+
 def test_history_predictions(spark, tiny_dir, prepared, labels, baseline_mae):
     scored = forests.history_predictions(spark, tiny_dir).toArrow()
     assert_same_rows(scored.drop_columns("prediction"), prepared)

@@ -1,22 +1,24 @@
 """Metrics on known numbers, and small forests on odd rows."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridflow.model import forecast, metrics, training, validation
 from gridflow.model.forest import ForestSettings, fit_forest
-from gridflow.model.preparation import PreparedHistory, prepare, with_region_levels
+from gridflow.model.preparation import PreparedHistory, prepare
 from gridflow.model.store import ModelStore
 from gridflow.operators.features import numeric_table
 from gridflow.schema import FEATURES, KNOWN_AHEAD, LABEL, MEASURES
-from gridflow.sources.tables import load_feed, load_history, load_years
+from gridflow.sources.tables import load_feed, load_history, load_listed_times, load_years
 from gridflow.streaming.replay import replay_table
 from gridflow.streaming.runner import AppendedTable
 from gridflow.streaming.scoring import score_readings
-from gridflow.workspace import literal_table
+from gridflow.workspace import literal_table, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
 SMALL = ForestSettings(n_trees=5, max_depth=4)
@@ -82,20 +84,56 @@ def test_infinite_measures_can_be_learned_from_and_scored(history):
         assert predicted.where(F.col("prediction").isNull() | F.isnan("prediction")).isEmpty()
 
 
-def test_hundreds_of_regions_are_told_apart_by_their_training_level(spark):
-    rows = spark.range(6000).selectExpr(
-        "double(id % 300) AS region_code",
-        f"double(pmod(hash(id % 300), 10000)) AS {LABEL}",
-        "if(id < 4500, 'train', 'test') AS split",
+def test_the_forest_depends_neither_on_layout_nor_on_parallelism(spark):
+    rows = spark.range(9000).selectExpr("double(id % 24) AS hour", f"double(pmod(hash(id), 999)) AS {LABEL}")
+    outcomes = []
+    for layout, parallelism in ((rows.coalesce(1), 2), (rows.orderBy(F.desc(LABEL)).repartition(7), 13)):
+        settings = {"spark.sql.shuffle.partitions": parallelism, "spark.sql.leafNodeDefaultParallelism": parallelism}
+        with session_settings(spark, settings):
+            fitted = fit_forest(PreparedHistory(layout, {LABEL: 0.0, "hour": 0.0}, ("hour",)), settings=SMALL)
+        outcomes.append((fitted.n_partitions, predictions(fitted, rows.limit(24))))
+    assert outcomes[0] == outcomes[1] and outcomes[0][0] == 3
+
+
+def test_a_thousand_regions_are_told_apart_as_categories_also_after_saving(spark, tmp_path):
+    rows = spark.range(22_000).selectExpr(
+        "double(id % 1100 * 7) AS region_code",
+        f"double(pmod(hash(id % 1100), 10000)) AS {LABEL}",
+        "if(id < 16500, 'train', 'test') AS split",
     )
     history = PreparedHistory(rows, {LABEL: 0.0, "region_code": 0.0}, ("region_code",))
-    levelled = with_region_levels(history)
-    fitted = training.fit_on_training_split(levelled, SMALL)
-    errors = metrics.regression_metrics(fitted.predict(levelled.rows), baseline=fitted.mean_label).collect()
-    assert all(row["mae"] < row["baseline_mae"] / 5 for row in errors)
+    fitted = training.fit_and_evaluate(history, replace(SMALL, region_as_category=True))
+    assert all(errors["mae"] < errors["baseline_mae"] / 5 for errors in fitted.evaluation.values())
+
+    models = ModelStore(spark, str(tmp_path))
+    loaded = models.load(models.save(fitted))
+    assert predictions(loaded, rows) == predictions(fitted, rows)
+    unseen = literal_table(spark, [(5.0,), (None,), (fitted.regions[0],)], "region_code double")
+    assert len(set(predictions(loaded, unseen))) == 1
+
+
+def test_no_row_of_a_listed_time_reaches_the_fit(spark, awkward_dir, tmp_path):
+    readings, listed = load_history(spark, awkward_dir), load_listed_times(spark, awkward_dir)
+    history, n_listed = prepare(readings, held_out=listed), Counter(row.ts for row in listed.collect())
+    rows = history.rows.select("ts", LABEL).collect()
+    test = [row for row in rows if row.ts in n_listed]
+    spoiled = history.rows.withColumn(LABEL, F.when(F.col("split") == "test", -1e9).otherwise(F.col(LABEL)))
+    models = ModelStore(spark, str(tmp_path))
+    report = {row.split: row for row in training.train_on_holdout(readings, models, listed, SMALL).collect()}
+
+    model, scorings = models.load(), [row[LABEL] for row in test for _ in range(n_listed[row.ts])]
+    assert model.n_train == report["train"].n_rows == report["train"].n_scored == len(rows) - len(test)
+    assert report["test"][1:4] == (len({row.ts for row in test}), len(test), len(scorings))
+    assert report["test"][4:6] == pytest.approx((fmean(scorings), fmean(abs(y - model.mean_label) for y in scorings)))
+    refitted = training.fit_on_training_split(replace(history, rows=spoiled), SMALL)
+    assert predictions(refitted, history.rows) == predictions(model, history.rows)
+
 
-    spoiled = rows.withColumn(LABEL, F.when(F.col("split") == "test", -1.0).otherwise(F.col(LABEL)))
-    assert_same_rows(with_region_levels(replace(history, rows=spoiled)).rows.drop(LABEL), levelled.rows.drop(LABEL))
+def test_a_draw_holds_out_every_row_of_its_times(spark, awkward_dir):
+    rows = prepare(load_history(spark, awkward_dir), held_out=9).rows
+    times = rows.select("ts", "split", "n_scorings").distinct().collect()
+    assert len(times) == len({row.ts for row in times})
+    assert sum(row.n_scorings for row in times if row.split == "test") == 9
 
 
 def test_a_forecast_is_the_sum_of_predictions_for_the_future_features(spark, model):
