@@ -54,6 +54,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors, vectors.where(F.col("id") % 100 == 0))
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT queries.vec_id AS query_id, others.vec_id, list_dot_product(queries.vector, others.vector)::BIGINT AS score
+    FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 100 = 0) AS queries
+    JOIN vectors AS others ON queries.vec_id != others.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the least doc_id among its near duplicates and theirs."""
     classes = near_duplicate_classes(load_documents(spark, data_dir))

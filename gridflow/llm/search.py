@@ -40,7 +40,8 @@ def _matrices(*tables: pa.Table) -> list[np.ndarray]:
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def top_k_search(

@@ -31,7 +31,8 @@ def prose(seed: int, n_words: int) -> str:
     chance = random.Random(seed)
     syllables = ["an", "ber", "ci", "dé", "en", "for", "ga", "hu", "ing", "jo", "ka", "lü", "mo", "ne", "ost", "ri"]
     ends = [" "] * 20 + [", ", ". ", ". ", ".\n"]
-    return "".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) + chance.choice(ends) for _ in range(n_words))
+    words = ("".join(chance.choices(syllables, k=chance.randint(1, 3))) + chance.choice(ends) for _ in range(n_words))
+    return "".join(words)
 
 
 def mixed_texts() -> list[str | None]:

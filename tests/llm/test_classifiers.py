@@ -64,7 +64,7 @@ def test_a_few_rules_find_junk_and_compile_without_python(spark):
     spoil = [str.upper, lambda text: f"{text[:9]} " * 50, lambda text: text.replace(" ", "### ")]
     classes = [key % 3 != 0 for key in range(600)]
     texts = [prose(key, 30 + key % 90) for key in range(600)]
-    docs = documents(spark, [text if good else spoil[key // 3 % 3](text) for key, (text, good) in enumerate(zip(texts, classes))])
+    docs = documents(spark, [text if classes[key] else spoil[key // 3 % 3](text) for key, text in enumerate(texts)])
     model = fit_quality(docs, labelled(spark, classes))
     scored = score_quality(docs, model)
     assert held_out_accuracy(column(scored, "score"), classes, 0.3) > 0.98
@@ -95,7 +95,9 @@ def test_odd_rows_and_scant_labels_give_scores(spark, fit, score, classes):
     assert score(documents(spark, []), model).collect() == []
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.97)])
+@pytest.mark.parametrize(
+    ("job", "label", "least"), [(jobs.toxicity_scores, "toxic", 0.9), (jobs.quality_scores, "quality", 0.97)]
+)
 def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir, job, label, least):
     rows = job(spark, sample_dir).join(load_labels(spark, sample_dir), "doc_id").collect()
     assert all(row.held_out == held_out(row.doc_id) for row in rows)

@@ -23,13 +23,13 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in ran
         f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{FIRST}</aside><footer>c</footer>",
         f'<main>{STORY}<form>Your name<input></form></main><div id="comments"><p>{FIRST * 9}</p></div>',
         f'<article>{STORY}<div class="ad-slot">Buy</div><p hidden>x</p></article><div><p>{SECOND}</p></div>',
-        f'<title>T</title><style>p{{}}</style><script>a = "</p><p>x"</script><!-- <p>no</p> -->{STORY}<![bad',
+        f'<title>T</title><style>p{{}}</style><script>a = "</p><p>x"</script><!-- <p>no</p> --><![bad]>{STORY}',
         "<div>" * 5000 + STORY + "</span></b>",
     ],
     ids=["density alone", "semantic tags", "comments", "advert inside", "unseen parts", "deep and unclosed"],
 )
 def test_only_the_article_remains(page):
-    assert main_text(page).removesuffix("\n\n<![bad") == EXPECTED
+    assert main_text(page) == EXPECTED
 
 
 def test_two_dense_branches_both_pass_the_threshold():
@@ -43,7 +43,8 @@ def test_blocks_references_and_white_space():
 
 
 def test_a_wrapper_named_after_its_sidebar_is_no_furniture():
-    assert main_text(f'<form><div class="with-sidebar"><main>{STORY}</main><p class="sidebar">no</div></form>') == EXPECTED
+    page = f'<form><div class="with-sidebar"><main>{STORY}</main><p class="sidebar">no</div></form>'
+    assert main_text(page) == EXPECTED
 
 
 def test_odd_rows(spark):

@@ -31,7 +31,8 @@ def test_likeness_is_the_share_of_bytes_in_common_sentences(spark):
 def test_differing_branches_lead_to_the_edits(spark):
     before, after = prose(1, 3000) + "\n", prose(2, 3000)
     added, start = "Kept. A nëw sentence. Kept too.\n", len(before.encode())
-    pairs = [(before + added + after, before + "Kept. Kept too.\n" + after), (before, before), ("a. b", None), ("", "a")]
+    edited = (before + added + after, before + "Kept. Kept too.\n" + after)
+    pairs = [edited, (before, before), ("a. b", None), ("", "a")]
     edits = [list(map(tuple, row.edits)) for row in compare(spark, pairs)]
     assert edits == [[(start + 6, start + 23)], [], [(0, 4)], []]
 

@@ -40,7 +40,8 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus_dir
         if name == "repeated_passages":
             expected[203] = f"{prose(203, 200)}[]"
         assert docs.dtypes == schema
-        assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(k, t, len(t)) for k, t in expected.items()]
+        rows = sorted(docs.select("doc_id", "text", "n_chars").collect())
+        assert rows == [(key, text, len(text)) for key, text in expected.items()]
     pieces = corpus_pipeline.run(spark, corpus_dir)
     assert sorted(pieces.collect()) == sorted(corpus_pipeline.pack(spark, docs, corpus_dir).collect())
     assert {row.doc_id for row in pieces.collect()} == set(expected)

@@ -3,12 +3,14 @@
 import math
 import random
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from gridflow.llm import jobs
 from gridflow.llm.search import quantize, top_k_search
 from gridflow.llm.tables import load_embeddings
+from tests.comparing import assert_same_rows
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 
@@ -54,3 +56,10 @@ def test_no_queries_or_no_candidates_give_no_rows(spark, rows):
 def test_the_job_on_the_sample_table(spark, tiny_dir):
     rows = load_embeddings(spark, tiny_dir).select("vec_id", "embedding").collect()
     assert sorted(map(tuple, jobs.nearest_vectors(spark, tiny_dir).collect())) == plain_search(rows, 100, 10)
+
+
+def test_the_job_equals_its_sql(spark, sample_dir):
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW embeddings AS FROM read_parquet('{sample_dir}/embeddings.parquet')")
+        expected = database.sql(jobs.NEAREST_VECTORS_SQL).to_arrow_table()
+    assert_same_rows(jobs.nearest_vectors(spark, sample_dir), expected)

@@ -87,7 +87,8 @@ def test_encoding_equals_the_library_and_decodes_again(spark, libraries):
 
 
 def test_unknown_ids_decode_to_the_replacement_character(spark, libraries):
-    lists = spark.createDataFrame([(0, None), (1, [*libraries[RANKS]("ok"), None, -1, 10**6])], "doc_id long, ids array<int>")
+    rows = [(0, None), (1, [*libraries[RANKS]("ok"), None, -1, 10**6])]
+    lists = spark.createDataFrame(rows, "doc_id long, ids array<int>")
     assert column(decode_ids(lists, RANKS), "decoded") == [b"", "ok���".encode()]
 
 
