@@ -56,8 +56,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT queries.vec_id AS query_id, others.vec_id, list_dot_product(queries.vector, others.vector)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 100 = 0) AS queries
