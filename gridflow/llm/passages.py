@@ -70,10 +70,11 @@ def _excerpts(contents: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), excerpts)
 
 
-def _fetch(texts: DataFrame, variants: DataFrame) -> DataFrame:
+def _fetch(texts: DataFrame, variants: DataFrame, keep: Keep) -> DataFrame:
     """The bytes of each distinct segment from where it first occurs, and the `size` of its bucket."""
-    sized = variants.join(variants.groupBy("key").agg(F.count("*").alias("size")), "key").select("key", "size", "first.*")
-    wanted = sized.groupBy("row", "base").agg(F.collect_list(F.struct("key", "size", "start", "length")).alias("wanted"))
+    sized = variants.join(keep(variants.groupBy("key").agg(F.count("*").alias("size"))), "key")
+    wishes = F.collect_list(F.struct("key", "size", "first.start", "first.length")).alias("wanted")
+    wanted = sized.groupBy("first.row", "first.base").agg(wishes)
     found = texts.join(wanted, ["row", "base"]).dropDuplicates(["row", "base"])
     excerpts = F.arrow_udf(_excerpts, "array<binary>").asNondeterministic()("content", "wanted")
     pairs = found.select("row", "base", "wanted", excerpts.alias("content"))
@@ -92,7 +93,8 @@ def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
         cut = text_function(texts.sparkSession, partial(cut_segments, window=min_bytes, anchor=anchor), SEGMENTS)
         segments = texts.select("row", "base", cut("content")["segments"].alias("segments"))
         segments = keep(segments.select("row", "base", F.inline("segments")))
-        shared = keep(segments.join(segments.groupBy("key").count().where("count > 1"), "key", "semi"))
+        repeated_keys = keep(segments.groupBy("key").count().where("count > 1").select("key"))
+        shared = keep(segments.join(repeated_keys, "key", "semi"))
         variants = keep(shared.groupBy("key", "digest").agg(F.min(place).alias("first"), F.count("*").alias("copies")))
 
         # The first copy of a segment stands for the others in the suffix array. They repeat it in full.
@@ -101,7 +103,7 @@ def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
         start = F.col("base") + F.col("start")
         ranges.append(copies.select("row", start.alias("start"), (start + F.col("length")).alias("end")))
 
-        fetched = keep(_fetch(texts, variants))
+        fetched = keep(_fetch(texts, variants, keep))
         crowded = (F.col("size") > max_bucket) & F.lit(anchor < min_bytes)
         members = F.sort_array(F.collect_list(F.struct("row", "base", "content"))).alias("members")
         buckets = fetched.where(~crowded).groupBy("key").agg(members).select("members")

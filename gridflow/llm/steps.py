@@ -24,7 +24,8 @@ _STEP_SETTINGS = {
 def steps(spark: SparkSession, purpose: str) -> Iterator[Keep]:
     """Give a function that writes a table to the shared folder and reads it back, for the length of a `with` block.
 
-    This cuts lineage in a way that survives the loss of any executor.
+    This cuts lineage in a way that survives the loss of any executor. An aggregate is also kept before it is joined
+    back to its rows: Spark splits a hot join key only if both sides are freshly shuffled.
     """
     numbers = count()
     with scratch_folder(spark, purpose) as folder, session_settings(spark, _STEP_SETTINGS):
