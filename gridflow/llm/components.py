@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from gridflow.llm.steps import Keep
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Link every node's larger neighbours to the least node of its neighbourhood."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = keep(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))
     return edges.join(least, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = keep(edges.groupBy("node").agg(F.min("root").alias("least")))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
@@ -33,5 +33,5 @@ def component_roots(links: DataFrame, keep: Keep) -> DataFrame:
     ordered = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = keep(ordered.where("node > root").distinct())
     while not _only_stars(edges):
-        edges = keep(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges, keep), keep))
     return edges

@@ -164,7 +164,7 @@ def _classify(
         roots = component_roots(link_fingerprints(distinct, max_distance, max_bucket, keep), keep)
         rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
         rooted = keep(rooted.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
-        firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
+        firsts = keep(rooted.groupBy("root").agg(F.min("first").alias("first")))
         return rows, materialize(rooted.drop("first").join(firsts, "root").drop("root"), "simhash-classes")
 
 
