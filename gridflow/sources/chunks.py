@@ -21,7 +21,7 @@ from gridflow.sources.delimited import (
     stable_splits,
     write_delimited,
 )
-from gridflow.sources.files import CommitLog, Listing
+from gridflow.sources.files import CommitLog, visible_names
 from gridflow.workspace import checkpoint, scratch_folder, session_settings, store
 
 CHUNK_ROWS = 50_000
@@ -114,7 +114,7 @@ def deliver_records(
     readers start early, and each further one is twice as long, up to `max_chunks_per_commit`.
     """
     spark = records.sparkSession
-    if Listing(spark, folder):
+    if any(visible_names(spark, folder)):
         raise FileExistsError(f"{folder} is not empty")
     with scratch_folder(spark, "numbered") as scratch:
         with stable_splits(spark):
@@ -161,7 +161,7 @@ class ResumableExport:
     def run(self, readings: DataFrame, until_chunk: int | None = None) -> int:
         """Write the missing chunks, or only those before `until_chunk`. Returns how many were written."""
         log = CommitLog(self.spark, self.folder)
-        if log.last_number() < 0 and Listing(self.spark, self.folder):
+        if log.last_number() < 0 and any(visible_names(self.spark, self.folder)):
             raise FileExistsError(f"{self.folder} is not empty and has no record of an export's progress")
         ranking = Ranking(readings, ["row_id"])
         digest = readings.agg(F.bit_xor(F.xxhash64("row_id"))).first()[0]

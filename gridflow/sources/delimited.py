@@ -100,7 +100,9 @@ def read_inferred(spark: SparkSession, path: str, missing: str = "NA", **options
 
 def write_delimited(table: DataFrame, folder: str, partition_by: str | None = None, **options) -> None:
     """Write a table under the source headers, in place of earlier output. Text is kept exactly; empty becomes null."""
-    require_only(table.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
+    # A dynamic overwrite replaces only the partitions that it writes, so it cannot harm other files.
+    if not (partition_by and options.get("partitionOverwriteMode") == "dynamic"):
+        require_only(table.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
     writer = table.toDF(*(HEADERS.get(name, name) for name in table.columns)).write.mode("overwrite")
     (writer.partitionBy(partition_by) if partition_by else writer).options(**{**_WRITING, **options}).csv(folder)
 

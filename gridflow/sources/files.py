@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import suppress
 from typing import Any
 
@@ -32,17 +32,23 @@ class Listing(Sequence[str]):
         return self._entries[index].getPath().getName()
 
 
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder that are not hidden, page by page as the storage lists them; none if there is no folder."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+                yield name
+
+
 def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
     """Refuse to go on if a folder that is about to be replaced holds more than earlier output named `prefix`."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return
     if system.isFile(location):
         raise FileExistsError(f"{folder} is a file, not earlier output")
-    entries = system.listStatusIterator(location)
-    while entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith((prefix, "_", ".")):
+    for name in visible_names(spark, folder):
+        if not name.startswith(prefix):
             raise FileExistsError(f"{folder} holds {name}, which is not earlier output")
 
 

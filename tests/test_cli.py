@@ -6,6 +6,8 @@ from datetime import datetime, timedelta
 import pytest
 
 from gridflow.cli import find_jobs, main
+from gridflow.model.store import ModelStore
+from gridflow.sources.ingest import FileIngest
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
 from tests.awkward import HEADER, REGIONS, as_line, sound_reading
 from tests.comparing import rows_of
@@ -61,6 +63,24 @@ def test_load(spark, delivered, tmp_path):
     assert rows_of(table("by_header").where("region IS NULL").select("reading_date")) == [("2020-01-01",)]
 
 
+def test_ingest_twice(spark, delivered, tmp_path):
+    folder, total = delivered
+    command("ingest", folder, tmp_path / "store")
+    (folder / "again.csv").write_bytes((folder / "2020.csv").read_bytes())
+    command("ingest", folder, tmp_path / "store")
+    tables = FileIngest(spark, str(tmp_path / "store"))
+    assert rows_of(tables.account().select("n_skipped", "n_current")) == [(0, 120), (0, 120), (120, 0)]
+    assert sum(row.total_consumption_mw for row in tables.days.read().collect()) == total
+
+
+def test_train_on_listed_or_drawn_times(spark, delivered, tmp_path):
+    listed = spark.sql("SELECT timestamp_ntz'2020-01-01 07:00' AS ts")
+    listed.write.parquet(str(tmp_path / "times"))
+    for holdout in (["--hold-out-times", tmp_path / "times"], ["--hold-out-rows", 1]):
+        command("train", tmp_path / "model", *sorted(delivered[0].iterdir()), "--trees", 2, "--depth", 2, *holdout)
+        assert ModelStore(spark, str(tmp_path / "model")).load().n_train == (2 * N_TIMES - 1) * len(REGIONS)
+
+
 def test_prepare_train_and_forecast_from_delimited_years(spark, delivered, tmp_path, capsys):
     years = sorted(delivered[0].iterdir())
     command("prepare", tmp_path / "prepared", *years)
