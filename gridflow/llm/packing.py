@@ -94,9 +94,9 @@ def pack_documents(
     sequence, and `ids` as little-endian 32-bit integers. Only a document longer than a sequence is cut: into full
     sequences and a rest. The tokenizer must keep words apart, as those that split at spaces and punctuation do.
 
-    Documents are dealt into shards by a hash and each shard is packed in key order, so neither the layout of the
-    input nor a repeated task changes the result. A null or empty text is just `end_id`. Rows with a null or repeated
-    key are packed like any other, and further columns are ignored.
+    Documents are dealt into shards by a hash and arrive at a shard's packer longest first, so that short ones
+    fill the last gaps. Neither the layout of the input nor a repeated task changes the result. A null or empty text
+    is just `end_id`. Rows with a null or repeated key are packed like any other, and further columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -128,4 +128,5 @@ def pack_documents(
     rows = docs.select(F.col(key).alias("key"), as_bytes(text).alias("text"))
     dealt = rows.repartitionById(shards, F.pmod(F.xxhash64("key", "text"), F.lit(shards)).cast("int"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, {PIECE_FIELDS}"
-    return dealt.sortWithinPartitions("key", "text").mapInArrow(pack, schema).withColumnRenamed("key", key)
+    arriving = dealt.sortWithinPartitions(F.length("text").desc(), "key", "text")
+    return arriving.mapInArrow(pack, schema).withColumnRenamed("key", key)
