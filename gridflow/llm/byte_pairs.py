@@ -20,7 +20,7 @@ from gridflow.llm.words import WordMemo, cut_words, id_lists, pack_ids, split_pi
 from gridflow.llm.workers import Vocabulary, ship_package
 
 MAX_REMEMBERED_PAIRS = 1 << 18
-REPLACEMENT = "�".encode()
+REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class BacktrackingCodec:

@@ -2,7 +2,8 @@
 
 An element's density is its characters per tag, weighted down by its share of links. The element whose children's
 densities add up to most is the heart of the article. The lowest density on its path to the body is the threshold
-that other branches must reach to add their own best subtree.
+that other branches must reach to add their own best subtree. Parts that the markup itself calls furniture, and
+lists of little but links, take no part.
 """
 
 import math
@@ -27,11 +28,16 @@ FURNITURE = {*"aside button dialog footer menu nav select textarea".split()}
 # Words in a class, id or role that mark the furniture around an article.
 FURNITURE_WORDS = {
     *"ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent".split(),
-    *"contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice popup promo".split(),
-    *"related replies share sidebar social sponsor sponsored".split(),
+    *"contentinfo cookie cookies copyright footer header login masthead menu modal nav navbar navigation".split(),
+    *"newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor".split(),
+    *"sponsored subscribe toolbar widget".split(),
 }
-# A wrapper around the whole page, such as <div class="with-sidebar">, is no furniture if it holds one of these.
+# A wrapper around the whole page, such as <div class="sidebar-left">, is no furniture if it holds one of these.
 LANDMARKS = {"main", "h1"}
+# A list or container with several links is a menu if they hold this share of its text.
+MENU_LINK_SHARE = 0.8
+# A further branch needs this share of the heart's density sum, which a lone notice or caption does not have.
+MIN_BRANCH_SHARE = 0.2
 # An opening tag, and the open elements that it ends although they have no closing tag.
 ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -46,6 +52,7 @@ class Element:
     hidden: bool = False
     suspect: bool = False
     has_landmark: bool = False
+    own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
     tags: int = 0
@@ -57,6 +64,14 @@ class Element:
     chosen: bool = False
 
 
+def _names_furniture(tag: str, names: str) -> bool:
+    """Whether a class, id or role marks furniture. Articles often list topics and features, so need a whole name."""
+    if tag in ("article", "main"):
+        return not FURNITURE_WORDS.isdisjoint(names.lower().split())
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(r"\b(?:has|with|no)-\S+", "", names))
+    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+
+
 class PageParser(HTMLParser):
     """Lists a page's elements, parents before children, and its runs of text. A run of None ends a block."""
 
@@ -89,8 +104,8 @@ class PageParser(HTMLParser):
         for name, value in attrs:
             if name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "")):
                 element.hidden = True
-            elif name in ("class", "id", "role") and value and tag not in ("article", "main"):
-                element.suspect |= not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", value.lower()))
+            elif name in ("class", "id", "role") and value:
+                element.suspect |= _names_furniture(tag, value)
         self.elements.append(element)
         if tag not in VOID:
             self._current = element
@@ -102,7 +117,7 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.runs.append((self._current, data))
-        self._current.chars += len(data.strip())
+        self._current.own_chars += len(data.strip())
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         # The standard parser raises on a malformed <![...]>, which browsers skip as a comment.
@@ -122,9 +137,12 @@ def _count_subtrees(elements: list[Element]) -> None:
     """Sum characters, tags and their linked parts upwards. Furniture is hidden and adds nothing to its parent."""
     for element in reversed(elements):
         parent = element.parent
-        element.hidden |= element.suspect and not element.has_landmark
+        element.chars += element.own_chars
         if element.in_link:
             element.link_chars = element.chars
+        if element.link_tags > 1 and (element.tag in CONTAINERS or element.tag in ("ul", "ol")):
+            element.suspect |= element.link_chars > MENU_LINK_SHARE * element.chars
+        element.hidden |= element.suspect and not element.has_landmark
         if parent and not element.hidden:
             parent.has_landmark |= element.has_landmark
             parent.chars += element.chars
@@ -133,12 +151,12 @@ def _count_subtrees(elements: list[Element]) -> None:
             parent.link_tags += element.link_tags + (element.tag == "a")
 
 
-def _composite_density(element: Element, page_link_share: float) -> float:
-    chars, link_chars, tags = element.chars, element.link_chars, max(element.tags, 1)
+def _composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
+    tags = max(tags, 1)
     if not chars:
         return 0.0
     base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + math.e)
-    plainness = chars / max(link_chars, 1) * tags / max(element.link_tags, 1)
+    plainness = chars / max(link_chars, 1) * tags / max(link_tags, 1)
     # On a page without links the base would be 1, so it is kept at 2 or more.
     return chars / tags * math.log(plainness, max(base, 2.0))
 
@@ -146,11 +164,17 @@ def _composite_density(element: Element, page_link_share: float) -> float:
 def _choose_content(elements: list[Element]) -> None:
     """Mark the chosen subtrees. Only containers compete, so that no paragraph is parted from its neighbours."""
     body = elements[0]
+    if body.hidden:
+        return
     page_link_share = body.link_chars / max(body.chars, 1)
     for element in reversed(elements):
         if element.hidden:
             continue
-        element.density = _composite_density(element, page_link_share)
+        counts = element.chars, element.link_chars, element.tags, element.link_tags
+        element.density = _composite_density(*counts, page_link_share)
+        # Text that stands directly in an element counts as one more child.
+        if not element.in_link:
+            element.density_sum += _composite_density(element.own_chars, 0, 1, 0, page_link_share)
         if element.tag in CONTAINERS and (not element.best or element.density_sum > element.best.density_sum):
             element.best = element
         if parent := element.parent:
@@ -168,13 +192,15 @@ def _choose_content(elements: list[Element]) -> None:
         element.reached = element.parent.reached and not element.hidden and element.density >= threshold
         # A page that marks its article has no further content outside it.
         if element.reached and element.best and not heart.article:
-            element.best.chosen = True
+            element.best.chosen |= element.best.density_sum >= MIN_BRANCH_SHARE * heart.density_sum
         element.chosen |= element.parent.chosen
 
 
 def main_text(html: str) -> str:
+    # Python refuses to read numbers of thousands of digits. Nine are beyond Unicode just as well.
+    html = re.sub(r"&#([0-9]{10,})", lambda number: f"&#0{number[1].lstrip('0')[:9]}", html)
     parser = PageParser()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     _count_subtrees(parser.elements)
     _choose_content(parser.elements)

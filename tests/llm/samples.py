@@ -13,10 +13,10 @@ ODD_TEXTS = [
     "\n\n \t\r\n",
     "a",
     "It's 12,345.6  kW, isn't it?  \n\n  I'll see.They've gone,we're here",
-    "naïve café ß İSTANBUL ΟΔΟΣ é ́x 漢字かな 🙂🙂 مرحبا",
-    "wide  spaces  and　\nmore\u0085   x\u001c y\u000b z",
+    "naïve café ß İSTANBUL ΟΔΟΣ e\u0301 \u0301x 漢字かな 🙂🙂 مرحبا",
+    "wide\u00a0 spaces\u2003 and\u3000\nmore\u0085 \u2028 x\u001c y\u000b z",
     "before<|endoftext|>after <|endoftext|> <|startoftext|>. <|ENDOFTEXT|>",
-    "nul\x00byte ﻿ �",
+    "nul\x00byte \ufeff \ufffd",
     "a" * 3000,
     "ab" * 700 + " " * 300 + "." * 200,
 ]

@@ -25,8 +25,21 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in ran
         f'<article>{STORY}<div class="ad-slot">Buy</div><p hidden>x</p></article><div><p>{SECOND}</p></div>',
         f'<title>T</title><style>p{{}}</style><script>a = "</p><p>x"</script><!-- <p>no</p> --><![bad]>{STORY}',
         "<div>" * 5000 + STORY + "</span></b>",
+        f'<div class="x1">We use cookies, and you agree to that by reading on.</div><div>{STORY}{LINKS}</div>',
+        f'<div class="has-sidebar">{STORY}<ol id="commentList"><li>{FIRST}</ol></div>',
+        f'<article class="tag-social">{STORY}<article class="comment"><p>{FIRST}</article></article>',
+    ],
+    ids=[
+        "density alone",
+        "semantic tags",
+        "comments",
+        "advert inside",
+        "unseen parts",
+        "deep and unclosed",
+        "unmarked notice and menu",
+        "mixed case",
+        "comment as article",
     ],
-    ids=["density alone", "semantic tags", "comments", "advert inside", "unseen parts", "deep and unclosed"],
 )
 def test_only_the_article_remains(page):
     assert main_text(page) == EXPECTED
@@ -37,13 +50,26 @@ def test_two_dense_branches_both_pass_the_threshold():
     assert main_text(page) == "\n\n".join([EXPECTED, SECOND.strip(), SECOND.strip()])
 
 
+def test_text_directly_in_a_table_cell_is_found():
+    page = f"<table><tr><td>Call us<br>Since 1999</td><td>{FIRST}<br><br>{SECOND}</td></tr></table><p>All rights</p>"
+    assert main_text(page) == f"{FIRST}{SECOND.strip()}"
+
+
+def test_references_of_any_length_are_decoded():
+    assert main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
+
+
+def test_a_page_of_nothing_but_links_has_no_text():
+    assert main_text('<a href="/a">One</a> <a href="/b">Two</a>') == ""
+
+
 def test_blocks_references_and_white_space():
     page = "<article><header><h1> A &amp; B</h1></header><p><b>x\n <i>y</i>z<br>w<p>&#233;&lt;<ul><li>1<li>2</ul>tail"
     assert main_text(page) == "A & B\n\nx yz w\n\né<\n\n1\n\n2\n\ntail"
 
 
 def test_a_wrapper_named_after_its_sidebar_is_no_furniture():
-    page = f'<form><div class="with-sidebar"><main>{STORY}</main><p class="sidebar">no</div></form>'
+    page = f'<form><div class="sidebar-left"><main>{STORY}</main><p class="sidebar">no</div></form>'
     assert main_text(page) == EXPECTED
 
 

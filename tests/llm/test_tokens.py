@@ -26,7 +26,7 @@ from gridflow.llm.words import SPLIT_PATTERN, WordMemo
 from tests.llm.samples import column, documents, mixed_texts, prose, vocabulary
 
 COUNTING, RANKS, PACKING = map(vocabulary, (jobs.COUNTING_TOKENIZER, jobs.ENCODING_RANKS, jobs.PACKING_TOKENIZER))
-FRAGMENTS = [*"aeth sS'.,\n\t1é漢 ́", "'ll", "  ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"aeth sS'.,\n\t1é漢\u00a0\u0301", "'ll", "  ", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,7 @@ def test_encoding_equals_the_library_and_decodes_again(spark, libraries):
 def test_unknown_ids_decode_to_the_replacement_character(spark, libraries):
     rows = [(0, None), (1, [*libraries[RANKS]("ok"), None, -1, 10**6])]
     lists = spark.createDataFrame(rows, "doc_id long, ids array<int>")
-    assert column(decode_ids(lists, RANKS), "decoded") == [b"", "ok���".encode()]
+    assert column(decode_ids(lists, RANKS), "decoded") == [b"", "ok\ufffd\ufffd\ufffd".encode()]
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
