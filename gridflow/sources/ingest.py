@@ -66,10 +66,13 @@ class FileIngest:
     def _finish(self, lines: DataFrame) -> None:
         run = self.files.last_version()
         if self.readings.last_version() < run:
-            originals = self.files.read().where(F.col("duplicate_of").isNull()).select("file_name")
-            judged = _judge(lines.join(lookup_table(originals), "file_name", "left_semi"))
+            originals = self.files.read().where(F.col("duplicate_of").isNull())
+            own_lines = lines.join(lookup_table(originals.select("file_name")), "file_name", "left_semi")
             with scratch_folder(lines.sparkSession, "judged") as folder:
-                self._load(store(judged, folder), run)
+                judged = store(_judge(own_lines), folder)
+                if judged.count() != (originals.agg(F.sum("n_records")).first()[0] or 0):
+                    raise ValueError(f"The files of the unfinished run {run} have changed or are missing")
+                self._load(judged, run)
         refresh_days(self.days, self.readings, row_count("n_slots"), *totals())
 
     def _load(self, judged: DataFrame, run: int) -> None:

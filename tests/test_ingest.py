@@ -57,6 +57,8 @@ def test_a_run_that_stops_halfway_is_finished_by_the_next(spark, tmp_path, monke
         patched.setattr(KeyedTable, "upsert", stop)
         FileIngest(spark, str(tmp_path)).take_in(as_lines(spark, {"a": FIRST}))
     ingest = FileIngest(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="missing"):
+        ingest.take_in(as_lines(spark, {"b": FILES["b"]}))
     ingest.take_in(as_lines(spark, FILES))
     assert_all_taken_in_once(ingest)
 
