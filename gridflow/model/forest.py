@@ -18,7 +18,8 @@ from gridflow.workspace import cached, literal_table
 
 _VECTOR = "_features"
 _REGION = "region_code"
-_HISTOGRAM_MEGABYTES = 64
+# Less takes more passes over the rows, and more fills slower because the histograms leave the processor's cache.
+_HISTOGRAM_MEGABYTES = 32
 MAX_REGION_CATEGORIES = 10_000
 
 
