@@ -202,5 +202,6 @@ def drop_near_duplicates(
     """
     _, classes = _classify(docs, shingle_words, max_distance, max_bucket, key, text)
     row = private_name()
-    kept = docs.withColumn(row, row_identity(key, text)).join(classes.select(F.col("first.row").alias(row)), row, "semi")
-    return kept.dropDuplicates([row]).drop(row)
+    # Repeated rows merge before the one shuffle of the texts, whose partitioning the join then reuses.
+    distinct = docs.withColumn(row, row_identity(key, text)).dropDuplicates([row])
+    return distinct.join(classes.select(F.col("first.row").alias(row)), row, "semi").drop(row)

@@ -35,4 +35,5 @@ def steps(spark: SparkSession, purpose: str) -> Iterator[Keep]:
 def row_identity(key: str, text: str) -> Column:
     """Orders rows by their integer key, null last, and tells rows with one key apart by a hash of their text."""
     number = F.coalesce(F.col(key).cast("long"), F.lit(2**63 - 1))
-    return F.struct(number.alias("number"), F.xxhash64(as_bytes(text)).alias("tag"))
+    # The cast gives the type that a stored identity has. Otherwise a join would cast, and shuffle the rows again.
+    return F.struct(number, F.xxhash64(as_bytes(text))).cast("struct<number: long, tag: long>")
