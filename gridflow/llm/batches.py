@@ -50,6 +50,8 @@ class Texts:
         for rows in runs_within(self.offsets, max_bytes):
             offsets = self.offsets[rows.start : rows.stop + 1]
             yield rows, Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
+        # Arrow's allocator would keep what the slices needed for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def runs_within(offsets: np.ndarray, limit: int) -> Iterator[slice]:
