@@ -17,18 +17,19 @@ from gridflow.llm.labels import training_sample
 from gridflow.llm.steps import steps
 from gridflow.llm.workers import ship_package
 
-STEM_LENGTH = 5
+STEM_LENGTHS = (3, 5)
 _TERMS_AT_ONCE = 1 << 19
 
 
 def hashed_terms(text: str) -> Column:
     """64-bit hashes of a text's distinct lower-case words, and of their stems, which carry over to unseen forms."""
 
-    def word_and_stem(word: Column) -> Column:
-        return F.array(F.xxhash64(word), F.xxhash64(F.lit("stem"), F.left(word, F.lit(STEM_LENGTH))))
+    def word_and_stems(word: Column) -> Column:
+        stems = (F.xxhash64(F.lit(length), F.left(word, F.lit(length))) for length in STEM_LENGTHS)
+        return F.array(F.xxhash64(word), *stems)
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.flatten(F.transform(F.array_distinct(words), word_and_stem))
+    return F.flatten(F.transform(F.array_distinct(words), word_and_stems))
 
 
 def _known_terms(vocabulary: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,8 +77,15 @@ def _choose_vocabulary(counts: DataFrame, n_rows: int, n_toxic: int, max_terms:
     return np.unique(np.array([row.term for row in telling.union(frequent).select("term").collect()], np.int64))
 
 
-def _train(vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: int, n_steps: int, penalty: float):
-    """Minimise the log loss with Adam on mini-batches. An L1 penalty keeps unneeded weights and factors at zero."""
+def _train(
+    vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: int, n_steps: int, penalty: float, dropout: float
+) -> FactorizationMachine:
+    """Minimise the log loss with Adam on mini-batches. An L1 penalty keeps unneeded weights and factors at zero.
+
+    A step hides the share `dropout` of every text's terms (Wager and others, NIPS 2013). Otherwise insults that
+    usually come together would share one weight between them, and a short text with few of them would pass. Factors
+    that are all zero have no gradient, so in the first third of the steps nothing is hidden and the penalty only grows.
+    """
     places, offsets = list_parts(terms)
     random, batch_rows, rate = np.random.default_rng(0), min(256, len(labels)), 0.1
     # Column 0 holds the weights and the others the factors. The last row is a term of every text, for the bias.
@@ -89,11 +97,13 @@ def _train(vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: in
     penalties = penalties[:, None].astype(np.float32)
     mean, variance = np.zeros_like(table), np.zeros_like(table)
     for step in range(1, n_steps + 1):
+        warmth = min(1, 3 * step / n_steps)
         batch = random.choice(len(labels), batch_rows, replace=False)
         lengths = offsets[batch + 1] - offsets[batch]
         present = np.zeros((batch_rows, len(table)), np.float32)
         columns = places[np.repeat(offsets[batch], lengths) + ranks_within(lengths)]
-        present[np.repeat(np.arange(batch_rows), lengths), columns] = 1
+        shown = warmth < 1 or random.random(len(columns)) >= dropout
+        present[np.repeat(np.arange(batch_rows), lengths), columns] = shown
         present[:, -1] = 1
         sums = present @ np.column_stack([table[:, 0] - 0.5 * (table[:, 1:] ** 2).sum(axis=1), table[:, 1:]])
         errors = (_sigmoid(sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - labels[batch]) / batch_rows
@@ -106,7 +116,7 @@ def _train(vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: in
         pace = rate * min(1, 2 - 2 * step / n_steps) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-4)
         pace[:, 1:] *= 0.1
         table -= pace * mean
-        table = np.sign(table) * np.maximum(np.abs(table) - pace * penalties, 0)
+        table = np.sign(table) * np.maximum(np.abs(table) - pace * penalties * warmth, 0)
     table = table.astype(float)
     return FactorizationMachine(vocabulary, table[-1, 0], table[:-1, 0], table[:-1, 1:])
 
@@ -120,6 +130,7 @@ def fit_toxicity(
     rank: int = 4,
     n_steps: int = 1200,
     penalty: float = 0.05,
+    dropout: float = 0.4,
     key: str = "doc_id",
     text: str = "text",
 ) -> FactorizationMachine:
@@ -128,6 +139,8 @@ def fit_toxicity(
     Spark counts the sample's terms and picks at most `max_terms`, so no more than `max_rows` * `max_terms` small
     integers reach the fit. Without labelled rows every text scores just under 0.5; with one class only, near it.
     """
+    if not 0 <= dropout < 1:
+        raise ValueError("dropout is a share below 1")
     ship_package(docs.sparkSession)
     with steps(docs.sparkSession, "toxicity") as keep:
         sample = training_sample(docs, labels, label, max_rows, key, text)
@@ -147,7 +160,8 @@ def fit_toxicity(
 
         places = F.arrow_udf(places_of, "array<int>")("terms").alias("places")
         rows = sample.select("key", "label", places).toArrow().sort_by("key")
-    return _train(vocabulary, rows["places"].combine_chunks(), rows["label"].to_numpy(), rank, n_steps, penalty)
+    terms, classes = rows["places"].combine_chunks(), rows["label"].to_numpy()
+    return _train(vocabulary, terms, classes, rank, n_steps, penalty, dropout)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, score: str = "score", text: str = "text") -> DataFrame:

@@ -44,6 +44,19 @@ def test_the_machine_learns_pairs_that_no_sum_of_weights_can(spark):
     assert held_out_accuracy(column(score_toxicity(docs, additive), "score"), classes, 0.5) < 0.8
 
 
+def test_two_insults_are_enough_although_the_labelled_texts_hold_many(spark):
+    # Invented insults, of which every toxic text of the sample holds six.
+    insults = ["blorp", "snarg", "quibz", "zonkle", "wubbish", "kraxx", "jeevo", "yurph"]
+    chance, classes = random.Random(0), [key % 5 == 1 for key in range(600)]
+    texts = [" ".join([prose(key, 30), *chance.sample(insults, 6 * toxic)]) for key, toxic in enumerate(classes)]
+    unseen = [f"{prose(1000 + n, 30)} {insults[n]} {insults[n - 1]}" for n in range(8)]
+    unseen = documents(spark, [*unseen, *(prose(2000 + n, 30) for n in range(50))])
+    docs, labels = documents(spark, texts), labelled(spark, classes)
+    robust, plain = fit_toxicity(docs, labels), fit_toxicity(docs, labels, dropout=0)
+    assert [score >= 0.5 for score in column(score_toxicity(unseen, robust), "score")] == [True] * 8 + [False] * 50
+    assert min(column(score_toxicity(unseen, plain), "score")[:8]) < 0.5
+
+
 def test_a_score_is_the_sum_over_terms_and_their_pairs():
     model = FactorizationMachine(np.array([3, 5, 9]), -1.0, np.array([0.5, 1.0, 2.0]), np.array([[1.0], [2.0], [-1.0]]))
     logits = np.array([-1.0, -1 + 0.5 + 1 + 1 * 2, -1 + 3.5 + 2 - 1 - 2])
