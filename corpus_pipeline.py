@@ -21,6 +21,8 @@ from gridflow.llm.toxicity import fit_toxicity, score_toxicity
 from gridflow.llm.workers import vocabulary_path
 from gridflow.workspace import materialize
 
+PASSAGE_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that score below 0.5 for toxicity, unchanged. Null and empty texts are scored like any other."""
@@ -40,10 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, without the passages of 400 bytes or more that occurred before. A null text stays null."""
+    """Every row, without the passages of over 50 words, or 400 bytes or more, that occurred before. Null stays null."""
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in docs.columns}
     others = private_name()
-    cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct(*columns.values()).alias(others)))
+    rows = docs.select("doc_id", "text", F.struct(*columns.values()).alias(others))
+    cut = cut_repeated_passages(rows, min_words=PASSAGE_WORDS)
     text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
     n_chars = F.when(F.size("removed") > 0, F.length(text)).otherwise(F.col(others)["n_chars"])
     changed = {"text": text, "n_chars": n_chars}

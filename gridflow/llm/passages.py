@@ -4,6 +4,7 @@ One suffix array of a whole corpus would need a shuffled row per byte. Instead t
 by an anchor inside their first `min_bytes` bytes, so that any two which match that far meet in a bucket. Only keys
 are shuffled at first; text follows for the buckets in which something can repeat, each distinct segment once. Every
 bucket then gets its own suffix array. A crowded bucket is dealt again by a longer anchor, at last the whole window.
+Passages that are measured in words are found by the same search, over a code of fixed width for each word.
 """
 
 import math
@@ -28,6 +29,7 @@ from gridflow.llm.batches import (
 )
 from gridflow.llm.steps import Keep, row_identity, steps
 from gridflow.llm.suffix_arrays import longest_previous_factors, restrict, suffix_array
+from gridflow.llm.word_codes import CODE_BYTES, word_codes, word_spans
 from gridflow.workspace import materialize
 
 _SORTED_TOGETHER = 1 << 17
@@ -114,10 +116,36 @@ def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
     return reduce(DataFrame.unionByName, ranges)
 
 
-def _cut_out(contents: pa.Array, ranges: pa.Array, whole_characters: bool) -> pa.Array:
-    """Per text: the maximal runs that its sorted ranges cover, and the bytes between them."""
+def _find_word_ranges(texts: DataFrame, min_words: int, keep_first: bool, max_bucket: int, keep: Keep) -> DataFrame:
+    """Like `_find_ranges` for runs of `min_words` words, with `start` and `end` counted in words."""
+    codes = text_function(texts.sparkSession, word_codes, "codes binary")("content")["codes"]
+    found = _find_ranges(texts.withColumn("content", codes), min_words * CODE_BYTES, keep_first, max_bucket, keep)
+    # A match may reach into the codes of its neighbours by chance, so only whole codes count.
+    start, end = F.expr(f"(start + {CODE_BYTES - 1}) div {CODE_BYTES}"), F.expr(f"`end` div {CODE_BYTES}")
+    return found.select("row", start.alias("start"), end.alias("end")).where(F.col("start") < F.col("end"))
+
+
+def _in_bytes(contents: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends in bytes of all ranges, in order of text and start. Some were counted `in_words`."""
     flat = ranges.flatten()
-    starts, ends = flat.field("start").to_numpy(), flat.field("end").to_numpy()
+    starts, ends = (flat.field(name).to_numpy().copy() for name in ("start", "end"))
+    owners = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
+    in_words = np.flatnonzero(flat.field("in_words").to_numpy(zero_copy_only=False))
+    touched, numbers = np.unique(owners[in_words], return_inverse=True)
+    for rows, texts in Texts.of(contents.take(touched)).slices():
+        first, stop = np.searchsorted(numbers, [rows.start, rows.stop])
+        chosen, bases = in_words[first:stop], texts.offsets[numbers[first:stop] - rows.start]
+        word_starts, word_ends = word_spans(texts)
+        before = np.searchsorted(word_starts, bases)
+        starts[chosen] = word_starts[before + starts[chosen]] - bases
+        ends[chosen] = word_ends[before + ends[chosen] - 1] - bases
+    order = np.lexsort([starts, owners])
+    return starts[order], ends[order]
+
+
+def _cut_out(contents: pa.Array, ranges: pa.Array, whole_characters: bool) -> pa.Array:
+    """Per text: the maximal runs that its ranges cover, and the bytes between them."""
+    starts, ends = _in_bytes(contents, ranges)
     offsets = offsets_of(ranges.value_lengths().fill_null(0).to_numpy()).tolist()
     all_runs, all_kept = [], []
     for content, first, stop in zip(contents, offsets, offsets[1:]):
@@ -145,6 +173,7 @@ def cut_repeated_passages(
     max_bucket: int = 1024,
     key: str = "doc_id",
     text: str = "text",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add `removed`, the maximal byte ranges of each text that repeat, and `kept`, the remaining UTF-8 bytes.
 
@@ -153,19 +182,27 @@ def cut_repeated_passages(
     may overlap and may lie in the same text, but never span two. With `whole_characters`, what remains of a
     character that a range cuts through is left out of `kept`, which is then valid text.
 
-    Null texts are empty, and texts shorter than `min_bytes` stay as they are. Every row stays. Rows that agree in
+    With `min_words`, a run of that many words repeats in the same way, however few bytes it has. Words are separated
+    by white space of any kind and amount, and are compared by 64-bit hashes.
+
+    Null texts are empty, and texts too short for a passage stay as they are. Every row stays. Rows that agree in
     key and text get one result: with `keep_first` they are one occurrence, and otherwise they repeat each other.
     Input columns named like the new ones are replaced. `max_bucket` only bounds a task's work. Segments with equal
     anchors and equal 128-bit digests are taken to be equal.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     identity, row, ranges = row_identity(key, text), private_name(), private_name()
     texts = docs.select(identity.alias("row"), F.lit(0).cast("long").alias("base"), as_bytes(text).alias("content"))
     with steps(docs.sparkSession, "passages") as keep:
-        found = _find_ranges(texts, min_bytes, keep_first, max_bucket, keep).distinct()
-        in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias(ranges)
-        per_row = materialize(found.groupBy(F.col("row").alias(row)).agg(in_order), "repeated-ranges")
+        found = _find_ranges(texts, min_bytes, keep_first, max_bucket, keep).withColumn("in_words", F.lit(False))
+        if min_words:
+            by_words = _find_word_ranges(texts, min_words, keep_first, max_bucket, keep)
+            found = found.unionByName(by_words.withColumn("in_words", F.lit(True)))
+        listed = F.collect_list(F.struct("start", "end", "in_words")).alias(ranges)
+        per_row = materialize(found.distinct().groupBy(F.col("row").alias(row)).agg(listed), "repeated-ranges")
 
     def cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut_out(contents, spans, whole_characters)

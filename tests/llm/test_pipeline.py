@@ -1,5 +1,7 @@
 """The pipeline on a made-up corpus with planted cases, and each stage on odd rows."""
 
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,19 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus_dir
     assert {row.doc_id for row in pieces.collect()} == set(expected)
 
 
+def test_a_passage_of_51_words_is_cut_however_few_bytes_it_has(spark, corpus_dir):
+    words, letters = prose(9001, 51).strip(), " ".join(string.ascii_letters[:51])
+    fifty, long_words = prose(9002, 50).strip(), prose(9003, 120).replace(" ", "_")
+    assert len(letters) < len(fifty.encode()) < 390 and len(words.encode()) < 390
+    passages = [words, letters, fifty, long_words]
+    firsts = [f"A{n} {passage} B{n}" for n, passage in enumerate(passages)]
+    copies = [f"{n}C {passage} {n}D" for n, passage in enumerate(passages)]
+    docs = documents(spark, firsts + copies).withColumn("n_chars", F.length("text").cast("long"))
+    rows = sorted(corpus_pipeline.cut_repeats(spark, docs, corpus_dir).collect())
+    expected = [*firsts, "0C  0D", "1C  1D", copies[2], "3C3D"]
+    assert rows == [(key, text, len(text)) for key, text in enumerate(expected)]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
     texts = [*ODD_TEXTS, TEXTS[0], TEXTS[0], TEXTS[1]]
