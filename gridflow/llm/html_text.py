@@ -36,8 +36,6 @@ FURNITURE_WORDS = {
 LANDMARKS = {"main", "h1"}
 # A list or container with several links is a menu if they hold this share of its text.
 MENU_LINK_SHARE = 0.8
-# A further branch needs this share of the heart's density sum, which a lone notice or caption does not have.
-MIN_BRANCH_SHARE = 0.2
 # An opening tag, and the open elements that it ends although they have no closing tag.
 ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -190,9 +188,9 @@ def _choose_content(elements: list[Element]) -> None:
     for element in elements[1:]:
         element.hidden |= element.parent.hidden
         element.reached = element.parent.reached and not element.hidden and element.density >= threshold
-        # A page that marks its article has no further content outside it.
-        if element.reached and element.best and not heart.article:
-            element.best.chosen |= element.best.density_sum >= MIN_BRANCH_SHARE * heart.density_sum
+        # A page that marks its article has further content only in other articles.
+        if element.reached and element.best and (element.best.article or not heart.article):
+            (element.best.article or element.best).chosen = True
         element.chosen |= element.parent.chosen
 
 

@@ -50,6 +50,16 @@ def test_two_dense_branches_both_pass_the_threshold():
     assert main_text(page) == "\n\n".join([EXPECTED, SECOND.strip(), SECOND.strip()])
 
 
+def test_a_story_in_sibling_articles_is_whole():
+    page = f"<main><article>{STORY}</article><article><p>{SECOND}</p><p>{SECOND}</p></article></main>"
+    assert main_text(page) == "\n\n".join([EXPECTED, SECOND.strip(), SECOND.strip()])
+
+
+def test_a_short_lead_that_passes_the_threshold_stays_beside_a_long_story():
+    page = f"<div><p>{FIRST}</p></div><div>{STORY * 8}</div>"
+    assert main_text(page) == "\n\n".join([FIRST.strip(), *[EXPECTED] * 8])
+
+
 def test_text_directly_in_a_table_cell_is_found():
     page = f"<table><tr><td>Call us<br>Since 1999</td><td>{FIRST}<br><br>{SECOND}</td></tr></table><p>All rights</p>"
     assert main_text(page) == f"{FIRST}{SECOND.strip()}"
