@@ -12,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.batches import list_parts, offsets_of, ranks_within, runs_within
+from gridflow.llm.batches import list_parts, offsets_of, runs_within
 from gridflow.llm.labels import training_sample
 from gridflow.llm.steps import steps
 from gridflow.llm.workers import ship_package
 
 STEM_LENGTHS = (3, 5)
 _TERMS_AT_ONCE = 1 << 19
+# The log-likelihood ratio up to which a term's tie to the label may be chance, and such a term's further penalty.
+_CHANCE_EVIDENCE, _CHANCE_PENALTY = 6, 1.0
 
 
 def hashed_terms(text: str) -> Column:
@@ -37,7 +39,8 @@ def _known_terms(vocabulary: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, n
     values, offsets = list_parts(terms)
     places = pc.index_in(values, pa.array(vocabulary)).fill_null(-1).to_numpy()
     known = np.flatnonzero(places >= 0)
-    pairs = np.unique((np.searchsorted(offsets, known, "right") - 1) << 32 | places[known])
+    pairs = np.sort((np.searchsorted(offsets, known, "right") - 1) << 32 | places[known])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -63,18 +66,25 @@ class FactorizationMachine:
         return _sigmoid(logits)
 
 
-def _choose_vocabulary(counts: DataFrame, n_rows: int, n_toxic: int, max_terms: int) -> np.ndarray:
-    """The terms that say most about the label, and the most frequent ones, which may matter only in pairs."""
-    rows, toxic = F.col("rows"), F.col("toxic")
+def _penalties(terms: pa.Array, labels: np.ndarray, n_terms: int, penalty: float, batch_rows: int) -> np.ndarray:
+    """Each term's L1 penalty in a step whose batch holds it, which also pays for the steps whose batches do not.
 
-    def surprise(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, observed * F.log(observed / (rows * share))).otherwise(0.0)
+    Chance correlation with the label grows with the root of a term's count, and so does its penalty. A term that
+    says little about the label by itself pays more, or the many rare words would learn their texts by heart.
+    """
+    places, offsets = list_parts(terms)
+    rows, toxic = np.zeros(n_terms), np.zeros(n_terms)
+    for run in runs_within(offsets, _TERMS_AT_ONCE):
+        found = places[offsets[run.start] : offsets[run.stop]]
+        rows += np.bincount(found, minlength=n_terms)
+        toxic += np.bincount(found, np.repeat(labels[run], np.diff(offsets[run.start : run.stop + 1])), n_terms)
+
+    def surprise(observed: np.ndarray, share: float) -> np.ndarray:
+        return observed * np.log(np.maximum(observed, 1) / (rows * share))
 
-    evidence = surprise(toxic, n_toxic / n_rows) + surprise(rows - toxic, 1 - n_toxic / n_rows)
-    n_frequent = max_terms // 8
-    telling = counts.where(evidence > 6).orderBy(evidence.desc(), "term").limit(max_terms - n_frequent)
-    frequent = counts.orderBy(rows.desc(), "term").limit(n_frequent)
-    return np.unique(np.array([row.term for row in telling.union(frequent).select("term").collect()], np.int64))
+    evidence = surprise(toxic, labels.mean()) + surprise(rows - toxic, 1 - labels.mean())
+    penalties = penalty * np.sqrt(rows) + np.where(evidence > _CHANCE_EVIDENCE, 0, _CHANCE_PENALTY)
+    return penalties / len(labels) / (1 - (1 - batch_rows / len(labels)) ** rows)
 
 
 def _train(
@@ -85,6 +95,7 @@ def _train(
     A step hides the share `dropout` of every text's terms (Wager and others, NIPS 2013). Otherwise insults that
     usually come together would share one weight between them, and a short text with few of them would pass. Factors
     that are all zero have no gradient, so in the first third of the steps nothing is hidden and the penalty only grows.
+    A step touches only the terms of its batch, so its cost hardly depends on the size of the vocabulary.
     """
     places, offsets = list_parts(terms)
     random, batch_rows, rate = np.random.default_rng(0), min(256, len(labels)), 0.1
@@ -92,33 +103,42 @@ def _train(
     table = random.normal(0, 0.02, (len(vocabulary) + 1, rank + 1)).astype(np.float32)
     table[:, 0] = table[-1] = 0
     table[-1, 0] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
-    # Chance correlation with the label grows with the root of a term's count, and so does its penalty.
-    penalties = penalty * np.sqrt(np.bincount(places, minlength=len(table))) / len(labels)
-    penalties = penalties[:, None].astype(np.float32)
-    mean, variance = np.zeros_like(table), np.zeros_like(table)
+    penalties = _penalties(terms, labels, len(vocabulary), penalty, batch_rows)
+    penalties = np.append(penalties, 0)[:, None].astype(np.float32)
+    means, variances, visits = np.zeros_like(table), np.zeros_like(table), np.zeros((len(table), 1), np.float32)
+    numbers = np.zeros(len(table), np.intp)
     for step in range(1, n_steps + 1):
         warmth = min(1, 3 * step / n_steps)
         batch = random.choice(len(labels), batch_rows, replace=False)
-        lengths = offsets[batch + 1] - offsets[batch]
-        present = np.zeros((batch_rows, len(table)), np.float32)
-        columns = places[np.repeat(offsets[batch], lengths) + ranks_within(lengths)]
-        shown = warmth < 1 or random.random(len(columns)) >= dropout
-        present[np.repeat(np.arange(batch_rows), lengths), columns] = shown
-        present[:, -1] = 1
-        sums = present @ np.column_stack([table[:, 0] - 0.5 * (table[:, 1:] ** 2).sum(axis=1), table[:, 1:]])
-        errors = (_sigmoid(sums[:, 0] + 0.5 * (sums[:, 1:] ** 2).sum(axis=1)) - labels[batch]) / batch_rows
-        sums[:, 0] = 1
-        gradient = present.T @ (errors[:, None] * sums).astype(np.float32)
-        gradient[:, 1:] -= gradient[:, :1] * table[:, 1:]
-        gradient[-1, 1:] = 0
+        columns = np.concatenate([places[offsets[row] : offsets[row + 1]] for row in batch], dtype=np.intp)
+        rows = np.repeat(np.arange(batch_rows), offsets[batch + 1] - offsets[batch])
+        held = np.zeros(len(table), bool)
+        held[columns] = held[-1] = True
+        held = np.flatnonzero(held)
+        numbers[held] = np.arange(len(held))
+        if warmth == 1:
+            shown = np.flatnonzero(random.random(len(columns), np.float32) >= dropout)
+            rows, columns = rows[shown], columns[shown]
+        columns = numbers[columns]
+        part, mean, variance = (values.take(held, axis=0) for values in (table, means, variances))
+        own = part[:, 0] - 0.5 * np.einsum("ij,ij->i", part[:, 1:], part[:, 1:])
+        sums = np.array([np.bincount(rows, values.astype(float)[columns], batch_rows) for values in (own, *part.T[1:])])
+        errors = (_sigmoid(part[-1, 0] + sums[0] + 0.5 * (sums[1:] ** 2).sum(axis=0)) - labels[batch]) / batch_rows
+        pulls, gradient = (errors, *(errors * sums[1:])), np.empty_like(part)
+        for column, pull in enumerate(pulls):
+            gradient[:, column] = np.bincount(columns, pull[rows], len(held))
+        gradient[:, 1:] -= gradient[:, :1] * part[:, 1:]
+        gradient[-1, 0] = errors.sum()
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
-        pace = rate * min(1, 2 - 2 * step / n_steps) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-4)
+        visits[held] += 1
+        pace = rate * min(1, 2 - 2 * step / n_steps) / (np.sqrt(variance / (1 - 0.99 ** visits[held])) + 1e-4)
         pace[:, 1:] *= 0.1
-        table -= pace * mean
-        table = np.sign(table) * np.maximum(np.abs(table) - pace * penalties * warmth, 0)
-    table = table.astype(float)
-    return FactorizationMachine(vocabulary, table[-1, 0], table[:-1, 0], table[:-1, 1:])
+        part -= pace * mean
+        table[held] = np.sign(part) * np.maximum(np.abs(part) - pace * penalties[held] * warmth, 0)
+        means[held], variances[held] = mean, variance
+    used, table = np.flatnonzero(table[:-1].any(axis=1)), table.astype(float)
+    return FactorizationMachine(vocabulary[used], table[-1, 0], table[used, 0], table[used, 1:])
 
 
 def fit_toxicity(
@@ -126,7 +146,6 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 30_000,
-    max_terms: int = 2048,
     rank: int = 4,
     n_steps: int = 1200,
     penalty: float = 0.05,
@@ -136,8 +155,8 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit on the whole texts of a `training_sample` of at most `max_rows` documents.
 
-    Spark counts the sample's terms and picks at most `max_terms`, so no more than `max_rows` * `max_terms` small
-    integers reach the fit. Without labelled rows every text scores just under 0.5; with one class only, near it.
+    Every term that two of them hold enters the fit, as four bytes for each text that has it, and the model keeps
+    those that the penalty leaves. Without labelled rows every text scores just under 0.5; with one class only, near it.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout is a share below 1")
@@ -149,14 +168,16 @@ def fit_toxicity(
         if not n_rows or n_toxic in (0, n_rows):
             bias = np.log(((n_toxic or 0) + 0.5) / (n_rows - (n_toxic or 0) + 0.501))
             return FactorizationMachine(np.empty(0, np.int64), bias, np.empty(0), np.empty((0, rank)))
-        counts = sample.select(F.explode("terms").alias("term"), "label").groupBy("term")
-        counts = counts.agg(F.count("*").alias("rows"), F.sum("label").alias("toxic")).where("rows > 1")
-        vocabulary = _choose_vocabulary(counts, n_rows, n_toxic, max_terms)
+        counts = sample.select(F.explode("terms").alias("term")).groupBy("term").count()
+        vocabulary = np.sort(counts.where("count > 1").select("term").toArrow()["term"].to_numpy())
 
         def places_of(terms: pa.Array) -> pa.Array:
-            rows, places = _known_terms(vocabulary, terms)
-            offsets = offsets_of(np.bincount(rows, minlength=len(terms)))
-            return pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
+            parts = [pa.array([], pa.list_(pa.int32()))]
+            for run in runs_within(offsets_of(terms.value_lengths().to_numpy()), _TERMS_AT_ONCE):
+                rows, places = _known_terms(vocabulary, terms[run])
+                offsets = offsets_of(np.bincount(rows, minlength=run.stop - run.start))
+                parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32)))
+            return pa.concat_arrays(parts)
 
         places = F.arrow_udf(places_of, "array<int>")("terms").alias("places")
         rows = sample.select("key", "label", places).toArrow().sort_by("key")

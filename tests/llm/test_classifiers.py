@@ -44,6 +44,17 @@ def test_the_machine_learns_pairs_that_no_sum_of_weights_can(spark):
     assert held_out_accuracy(column(score_toxicity(docs, additive), "score"), classes, 0.5) < 0.8
 
 
+def test_pairs_are_learned_although_hundreds_of_terms_are_more_frequent(spark):
+    # Invented words again, beside filler that every text holds.
+    chance, filler = random.Random(0), " ".join(f"{n:03}w" for n in range(100))
+    pairs = [(chance.randrange(2), chance.randrange(2)) for _ in range(1500)]
+    endings = [f"{('blorp', 'snarg')[a]} {('Zibs', 'Quens')[b]}" for a, b in pairs]
+    docs = documents(spark, [f"{filler} {prose(n, 8)} {ending}" for n, ending in enumerate(endings)])
+    classes = [a == b for a, b in pairs]
+    model = fit_toxicity(docs, labelled(spark, classes))
+    assert held_out_accuracy(column(score_toxicity(docs, model), "score"), classes, 0.5) > 0.97
+
+
 def test_two_insults_are_enough_although_the_labelled_texts_hold_many(spark):
     # Invented insults, of which every toxic text of the sample holds six.
     insults = ["blorp", "snarg", "quibz", "zonkle", "wubbish", "kraxx", "jeevo", "yurph"]
