@@ -42,13 +42,13 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
                 yield name
 
 
-def require_only(spark: SparkSession, folder: str, prefix: str) -> None:
-    """Refuse to go on if a folder that is about to be replaced holds more than earlier output named `prefix`."""
+def require_only(spark: SparkSession, folder: str, prefixes: tuple[str, ...]) -> None:
+    """Refuse to go on if a folder that is about to be replaced holds more than earlier output with these prefixes."""
     system, location = _locate(spark, folder)
     if system.isFile(location):
         raise FileExistsError(f"{folder} is a file, not earlier output")
     for name in visible_names(spark, folder):
-        if not name.startswith(prefix):
+        if not name.startswith(prefixes):
             raise FileExistsError(f"{folder} holds {name}, which is not earlier output")
 
 
@@ -57,9 +57,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
+def is_vacant(spark: SparkSession, path: str) -> bool:
+    """Whether a path is absent, or a folder without even a hidden entry."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return not system.exists(location) or not system.listStatusIterator(location).hasNext()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, and without a slash at the end."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -5,20 +5,20 @@ see is overwritten, and a change that stops halfway is repeated by writing the s
 """
 
 from collections import deque
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.sources.files import CommitLog, Listing, OwnPaths, stored_bytes
+from gridflow.sources.files import CommitLog, OwnPaths
 from gridflow.workspace import batched_listing, replace_partitioned, store
 
 KEPT_VERSIONS = 100
 WRITTEN_IN = "written_in"
 
-_MONTH_FOLDER = "calendar_month"
+_MONTH = "calendar_month"
 _UNDATED = "other"
 
 
@@ -89,12 +89,10 @@ class BatchTable(VersionedTable):
 
 
 class KeyedTable(VersionedTable):
-    """One row per key, in which a change costs what it changes: it is appended, and the newest row of a key counts.
+    """One row per key, as Parquet partitioned by version and month. Changes are appended, and the newest row counts.
 
-    A month is a list of parts, oldest first, each sorted by `dated_by` so that a lookup skips other days. When a month
-    has `max_parts`, its small new parts are folded into one. A part is folded only once the newer ones together are
-    half its size, so a row is rewritten a logarithmic number of times. Every row carries the version that wrote it,
-    in `written_in`. A key has no nulls and always has the same date.
+    After `compact_after` versions, the next one holds the whole table again, and reading starts from it. Every row
+    carries the version that wrote it, in `written_in`. A key has no nulls and always has the same date.
     """
 
     def __init__(
@@ -103,11 +101,11 @@ class KeyedTable(VersionedTable):
         folder: str,
         key: Sequence[str],
         dated_by: str,
-        max_parts: int = 16,
+        compact_after: int = 100,
         kept_versions: int | None = KEPT_VERSIONS,
     ):
         super().__init__(spark, folder, kept_versions)
-        self._key, self._dated_by, self._max_parts = list(key), dated_by, max(max_parts, 2)
+        self._key, self._dated_by, self._compact_after = list(key), dated_by, compact_after
 
     def _day(self, rows: DataFrame) -> Column:
         """A row's date as text, or null if it does not look like one."""
@@ -115,71 +113,56 @@ class KeyedTable(VersionedTable):
         text = date if dict(rows.dtypes)[self._dated_by] == "string" else date.cast("date").cast("string")
         return F.when(text.rlike(r"\A\d{4}-(?:0[1-9]|1[0-2])-\d\d\z"), text)
 
-    def _scan(self, entry: dict[str, Any], parts: Iterable[tuple[str, int]]) -> DataFrame:
-        return self._read(entry, *(f"{self._path(version)}/{_MONTH_FOLDER}={month}" for month, version in parts))
+    def _scan(self, entry: dict[str, Any]) -> DataFrame:
+        """The committed rows since the last compaction, with their partition columns."""
+        schema = StructType.fromJson(entry["schema"]).add("version", "long").add(_MONTH, "string")
+        with batched_listing(self.spark):
+            rows = self.spark.read.schema(schema).parquet(self.folder)
+        return rows.where(F.col("version").between(entry["compacted_in"], entry["version"]))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        rows = rows.drop("version", _MONTH)
         values = F.struct(*rows.drop(*self._key).columns)
         newest = rows.groupBy(*self._key).agg(F.max_by(values, WRITTEN_IN).alias("newest"))
         return newest.select(*self._key, "newest.*").select(rows.columns)
 
+    def _current(self, entry: dict[str, Any], added: DataFrame | None = None) -> DataFrame:
+        """Only the changes are aggregated. The compacted rows are just filtered by their keys."""
+        rows, is_compacted = self._scan(entry), F.col("version") == entry["compacted_in"]
+        compacted, changes = (rows.where(part).drop("version", _MONTH) for part in (is_compacted, ~is_compacted))
+        if added is not None:
+            changes = changes.unionByName(added)
+        elif entry["compacted_in"] == entry["version"]:
+            return compacted
+        return self._newest(changes).unionByName(compacted.join(changes.select(self._key), self._key, "left_anti"))
+
     def read(self) -> DataFrame:
-        """The current rows. Only the changes are aggregated; a month's first part is just filtered by their keys."""
-        entry = self._entry()
-        first = self._scan(entry, ((month, parts[0][0]) for month, parts in entry["months"].items()))
-        later = [(month, version) for month, parts in entry["months"].items() for version, _ in parts[1:]]
-        if not later:
-            return first
-        changes = self._scan(entry, later)
-        return self._newest(changes).unionByName(first.join(changes.select(self._key), self._key, "left_anti"))
+        """The current rows."""
+        return self._current(self._entry())
 
     def written_after(self, version: int) -> DataFrame:
         """The rows that later versions wrote. A key that several of them changed may come several times."""
-        entry = self._entry()
-        later = _parts(entry, entry["months"], after=version)
-        return self._scan(entry, later).where(F.col(WRITTEN_IN) > version)
+        later = (F.col("version") > version) & (F.col(WRITTEN_IN) > version)
+        return self._scan(self._entry()).where(later).drop("version", _MONTH)
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-        """The current rows that agree with one of `rows` in the key, or in its part `on`. Reads only their days."""
-        entry, on = self._entry(), list(on or self._key)
+        """The current rows that agree with one of `rows` in the key, or in its part `on`. Reads only their months."""
+        on = list(on or self._key)
         days = {day for (day,) in rows.select(self._dated_by).distinct().select(self._day(rows)).distinct().collect()}
-        stored = self._scan(entry, _parts(entry, {day[:7] for day in days if day}))
-        if dict(rows.dtypes)[self._dated_by] == "string":
-            stored = stored.where(F.col(self._dated_by).isin(sorted(days - {None})))
-        if None in days:
-            stored = stored.union(self._scan(entry, _parts(entry, [_UNDATED])))
+        months = sorted({day[:7] if day else _UNDATED for day in days})
+        stored = self._scan(self._entry()).where(F.col(_MONTH).isin(months))
+        if None not in days and dict(rows.dtypes)[self._dated_by] == "string":
+            stored = stored.where(F.col(self._dated_by).isin(sorted(days)))
         return self._newest(stored.join(rows.select(on), on, "left_semi").select(stored.columns))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Add `rows`, which have a unique key, in place of stored rows with the same key."""
         entry = self._log.latest()
-        months = dict(entry.get("months", {}))
         written = rows = rows.withColumn(WRITTEN_IN, F.lit(version).cast("bigint"))
-        folded = []
-        for month, parts in months.items():
-            n_kept = _parts_to_keep([size for _, size in parts]) if len(parts) >= self._max_parts else len(parts)
-            folded += [(month, part) for part, _ in parts[n_kept:]]
-            months[month] = parts[:n_kept]
-        if folded:
-            written = self._newest(rows.unionByName(self._scan(entry, folded)))
-
+        compacted_in = entry["compacted_in"] if entry else version
+        if version - compacted_in > self._compact_after:
+            written, compacted_in = self._current(entry, added=rows), version
         month = F.coalesce(F.substring(self._day(rows), 1, 7), F.lit(_UNDATED))
-        dated = written.withColumn(_MONTH_FOLDER, month).hint("rebalance", _MONTH_FOLDER)
-        folder = self._begin(version)
-        replace_partitioned(dated.sortWithinPartitions(_MONTH_FOLDER, self._dated_by), folder, _MONTH_FOLDER)
-        for name in Listing(self.spark, folder):
-            month = name.split("=")[1]
-            months[month] = [*months.get(month, []), [version, stored_bytes(self.spark, f"{folder}/{name}")]]
-        self._commit(rows, version, {part for parts in months.values() for part, _ in parts}, months=months)
-
-
-def _parts(entry: dict[str, Any], months: Collection[str], after: int = -1) -> list[tuple[str, int]]:
-    return [(month, part) for month in months for part, _ in entry["months"].get(month, []) if part > after]
-
-
-def _parts_to_keep(sizes: Sequence[int]) -> int:
-    """How many of a month's oldest parts stay as they are, when at least the two newest are folded."""
-    n_kept = len(sizes) - 2
-    while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
-        n_kept -= 1
-    return n_kept
+        dated = written.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        replace_partitioned(dated.sortWithinPartitions(_MONTH, self._dated_by), self._begin(version), _MONTH)
+        self._commit(rows, version, range(compacted_in, version + 1), compacted_in=compacted_in)

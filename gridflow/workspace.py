@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.sources.files import OwnFolder, require_only
+from gridflow.sources.files import OwnFolder
+from gridflow.sources.outputs import OutputFolder
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -48,15 +49,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def store(table: DataFrame, folder: str) -> DataFrame:
     """Write a table as Parquet in place of an earlier one, and return the stored rows."""
-    require_only(table.sparkSession, folder, "part-")
-    table.write.mode("overwrite").parquet(folder)
+    with OutputFolder(table.sparkSession, folder, "part-").writing() as vacant:
+        table.write.mode("append").parquet(vacant)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
 def replace_partitioned(table: DataFrame, folder: str, column: str) -> None:
     """Write a table as Parquet, one folder per value of `column`, in place of all earlier ones."""
-    require_only(table.sparkSession, folder, f"{column}=")
-    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(folder)
+    with OutputFolder(table.sparkSession, folder, f"{column}=").writing() as vacant:
+        table.write.mode("append").partitionBy(column).parquet(vacant)
 
 
 def materialize(table: DataFrame, purpose: str) -> DataFrame:

@@ -49,7 +49,7 @@ def test_a_merge_that_stops_before_its_commit_changes_nothing_and_can_run_again(
     before, add = content(readings), CommitLog.add
 
     def stop_at_the_table(log, entry, number=None):
-        if "months" in entry:
+        if "compacted_in" in entry:
             raise OSError("stopped")
         add(log, entry, number)
 

@@ -1,6 +1,7 @@
-"""Tables that change over time: folding of parts, lookups by day, and how much stays on disk."""
+"""Tables that change over time: compaction, lookups by day, and how much stays on disk."""
 
 import random
+import re
 
 from gridflow.sources.stored import BatchTable, KeyedTable
 from gridflow.workspace import literal_table
@@ -16,7 +17,7 @@ def version_folders(folder) -> set[int]:
 
 def test_the_newest_row_of_a_key_counts_and_storage_stays_bounded(spark, tmp_path):
     chance, expected = random.Random(4), {(DAYS[0], slot): 0 for slot in range(20_000)}
-    table = KeyedTable(spark, str(tmp_path), ["day", "slot"], "day", max_parts=3, kept_versions=2)
+    table = KeyedTable(spark, str(tmp_path), ["day", "slot"], "day", compact_after=3, kept_versions=2)
     table.upsert(literal_table(spark, [(*key, value) for key, value in expected.items()], ROWS), 0)
     for version in range(1, 15):
         change = {(day, chance.randrange(3)): chance.choice([None, version]) for day in DAYS}
@@ -26,20 +27,23 @@ def test_the_newest_row_of_a_key_counts_and_storage_stays_bounded(spark, tmp_pat
 
     assert {(row.day, row.slot): row.value for row in table.read().collect()} == expected
     assert table.read().count() == len(expected)
-    # The large first part was never worth rewriting.
-    assert 0 in version_folders(tmp_path)
+    # Every fourth version holds the whole table, and the others only their changes.
+    sizes = dict(spark.read.parquet(str(tmp_path)).groupBy("version").count().collect())
+    assert sizes.keys() == {12, 13, 14} and sizes[12] > 20_000 and sizes[13] == sizes[14] == len(DAYS)
+    assert table.written_after(11).count() == 3 * len(DAYS)
     asked = [(DAYS[0], 1, 0), (DAYS[3], 2, 0), (DAYS[4], 0, 0), ("2024-01-01", 1, 0)]
     found = table.matching(literal_table(spark, asked, ROWS)).select("day", "slot", "value")
     assert set(rows_of(found)) == {(*row[:2], expected[row[:2]]) for row in asked if row[:2] in expected}
 
 
-def test_a_lookup_pushes_its_days_into_the_scan(spark, tmp_path, capsys):
+def test_a_lookup_pushes_its_months_and_days_into_the_scan(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), ["day", "slot"], "day")
     table.upsert(literal_table(spark, [(day, 1, 1) for day in DAYS], ROWS), 0)
     found = table.matching(literal_table(spark, [(DAYS[1], 1, 0)], ROWS))
     found.explain("formatted")
-    assert "EqualTo(day,2023-01-06)" in capsys.readouterr().out
-    assert all("calendar_month=2023-01" in path for path in found.inputFiles())
+    plan = capsys.readouterr().out
+    assert "EqualTo(day,2023-01-06)" in plan
+    assert re.search(r"PartitionFilters: .*calendar_month#\d+ = 2023-01\)", plan)
 
 
 def test_a_writer_removes_only_old_versions_of_its_own(spark, tmp_path):
