@@ -4,7 +4,7 @@ Line 1 of a file is its header, and every other line that is not blank is a reco
 so a huge file is spread over as many tasks as a batch of small ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +16,19 @@ from gridflow.operators.features import count_nulls, with_field_types
 from gridflow.schema import FIELDS, FILE_TYPES, HEADERS, YEARLY_FILLER_HEADER
 from gridflow.workspace import lookup_table
 
-# From narrowest to widest. A column takes the widest type among its values.
-_INFERRED_TYPES = ("empty", "integer", "double", "string")
+MAX_COLUMNS = 4096
+
+# Kinds of values from narrowest to widest: the name under which each is reported, and the type as which it is read.
+# A column is of the widest kind among its values.
+_KINDS = {
+    "missing": ("empty", None),
+    "int": ("integer", "int"),
+    "bigint": ("integer", "bigint"),
+    "decimal": ("double", "double"),
+    "not_finite": ("string", "double"),
+    "text": ("string", "string"),
+}
+_NOT_FINITE = r"(?i)\A(?:nan|[+-]?inf(?:inity)?)\z"
 
 
 def _is_header() -> Column:
@@ -36,14 +47,32 @@ def record_lines(lines: DataFrame) -> DataFrame:
     return lines.where(is_record())
 
 
-def _header_names(lines: DataFrame) -> DataFrame:
-    return header_lines(lines).select("file_name", split_fields(without_byte_order_mark(F.col("line"))).alias("names"))
+def header_names(line: Column) -> Column:
+    return split_fields(without_byte_order_mark(line))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return header_lines(lines).select("file_name", header_names(F.col("line")).alias("names"))
+
+
+def _split_records(lines: DataFrame) -> DataFrame:
+    return record_lines(lines).withColumn("parts", split_fields(F.col("line")))
 
 
 def _one_filler_name(header: Column) -> Column:
     return F.when(header == YEARLY_FILLER_HEADER, HEADERS["trailing_empty"]).otherwise(header)
 
 
+def distinct_names(headers: DataFrame) -> DataFrame:
+    """Give the filler one name in all `names`, and add `.<position>` to a name that its header has had before."""
+
+    def numbered(name: Column, index: Column) -> Column:
+        return F.when(F.array_position("names", name) > index, name).otherwise(F.concat_ws(".", name, index + 1))
+
+    unified = headers.withColumn("names", F.transform("names", _one_filler_name))
+    return unified.withColumn("names", F.transform("names", numbered))
+
+
 def check_headers(lines: DataFrame) -> DataFrame:
     """Per file, whether its header is 'ok', 'reordered' or a 'mismatch', and where it first differs.
 
@@ -67,52 +96,78 @@ def check_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_column_types(lines: DataFrame, missing: str = "NA") -> DataFrame:
-    """Per file and header field, the narrowest type that fits all its values, and how many are present or missing."""
-    is_missing = F.col("value").isin("", missing)
-    width = (
-        F.when(is_missing, _INFERRED_TYPES.index("empty"))
-        .when(F.expr(parse_integer("value", "bigint")).isNotNull(), _INFERRED_TYPES.index("integer"))
-        .when(F.expr(is_decimal("value")), _INFERRED_TYPES.index("double"))
-        .otherwise(_INFERRED_TYPES.index("string"))
+def _field_kinds(headers: DataFrame, records: DataFrame, missing: Sequence[str]) -> DataFrame:
+    """Per file and header field, the place in `_KINDS` of its widest value, and how many are present or missing."""
+    value, place = F.col("value"), list(_KINDS).index
+    is_missing = value.isNull() | value.isin("", *missing)
+    kind = (
+        F.when(is_missing, place("missing"))
+        .when(F.col("whole").between(-(2**31), 2**31 - 1), place("int"))
+        .when(F.col("whole").isNotNull(), place("bigint"))
+        .when(F.expr(is_decimal("value")), place("decimal"))
+        .when(value.rlike(_NOT_FINITE), place("not_finite"))
+        .otherwise(place("text"))
     )
     found = (
-        record_lines(lines)
-        .select("file_name", split_fields(F.col("line")).alias("values"))
-        .select("file_name", F.posexplode_outer("values").alias("index", "value"))
+        records.select("file_name", F.posexplode_outer("parts").alias("index", "value"))
+        .withColumn("whole", F.expr(parse_integer("value", "bigint")))
         .groupBy("file_name", "index")
-        .agg(F.max(width).alias("width"), F.count_if(~is_missing).alias("n_values"), F.count("*").alias("n"))
+        .agg(F.max(kind).alias("kind"), F.count_if(~is_missing).alias("n_values"), F.count("*").alias("n"))
     )
-    headers = _header_names(lines).select("file_name", F.posexplode("names").alias("index", "header_name"))
     # Every record has a first field, so the largest count of a file is its number of records.
     n_records = F.max("n").over(Window.partitionBy("file_name"))
     return (
-        headers.join(found, ["file_name", "index"], "left")
-        .fillna(0, ["width", "n_values", "n"])
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("position"),
-            "header_name",
-            F.lit(list(_INFERRED_TYPES))[F.col("width")].alias("inferred_type"),
-            "n_values",
-            (n_records - F.col("n_values")).alias("n_missing"),
-        )
+        headers.select("file_name", F.posexplode("names").alias("index", "header_name"))
+        .join(found, ["file_name", "index"], "left")
+        .fillna(0, ["kind", "n_values", "n"])
+        .withColumns({"position": F.col("index") + 1, "n_missing": n_records - F.col("n_values")})
     )
 
 
+def infer_column_types(lines: DataFrame, missing: Sequence[str] = ("NA",)) -> DataFrame:
+    """Per file and header field, the narrowest type that fits all its values, and how many are present or missing."""
+    reported = F.lit([name for name, _ in _KINDS.values()])[F.col("kind")].alias("inferred_type")
+    kinds = _field_kinds(_headers(lines), _split_records(lines), missing)
+    return kinds.select("file_name", "position", "header_name", reported, "n_values", "n_missing")
+
+
+def common_types(headers: DataFrame, records: DataFrame, missing: Sequence[str]) -> dict[str, str | None]:
+    """For each header name, in order of position, the type that fits its values in all files; None if it has none.
+
+    `headers` holds each `file_name` with its `names`, and `records` each record's `file_name` and `parts`.
+    """
+    kinds = _field_kinds(headers, records, missing).groupBy("header_name").agg(F.min("position"), F.max("kind"))
+    columns = kinds.limit(MAX_COLUMNS + 1).collect()
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns")
+    types = [kind for _, kind in _KINDS.values()]
+    return {name: types[kind] for name, _, kind in sorted(columns, key=lambda column: (column[1], column[0]))}
+
+
+def fields_by_position(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns in `keep`, and each `line` as the thirty fields of text. Empty and absent ones are null."""
+    texts = (f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS))
+    return lines.withColumn("parts", split_fields(F.col("line"))).selectExpr(*keep, *texts)
+
+
+def fields_by_header(
+    headers: DataFrame, records: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """`file_name`, `keep`, and for each column the text under the header name that `columns` gives it.
+
+    The tables are as for `common_types`. A field is null where its file's header lacks the name.
+    """
+    wanted = F.lit(list(columns.values())).cast("array<string>")
+    indexes = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    texts = (f"{field_at('parts', f'indexes[{at}]')} AS {column}" for at, column in enumerate(columns))
+    located = records.join(lookup_table(headers.select("file_name", indexes.alias("indexes"))), "file_name", "left")
+    return located.selectExpr("file_name", *keep, *texts)
+
+
 def load_by_header(lines: DataFrame, columns: Sequence[str] = FIELDS, keep: Sequence[str] = ()) -> DataFrame:
     """The typed records of all files, each field taken from where its own file's header has it; null if nowhere."""
-    indexes = F.transform(
-        F.lit([HEADERS[name] for name in columns]), lambda header: (F.array_position("names", header) - 1).cast("int")
-    )
-    headers = _header_names(lines).withColumn("names", F.transform("names", _one_filler_name))
-    texts = [f"{field_at('parts', f'indexes[{at}]')} AS {name}" for at, name in enumerate(columns)]
-    return with_field_types(
-        record_lines(lines)
-        .join(lookup_table(headers.select("file_name", indexes.alias("indexes"))), "file_name", "left")
-        .withColumn("parts", split_fields(F.col("line")))
-        .selectExpr("file_name", *keep, *texts)
-    )
+    wanted = {name: HEADERS[name] for name in columns}
+    return with_field_types(fields_by_header(distinct_names(_headers(lines)), _split_records(lines), wanted, keep))
 
 
 def judge_records(lines: DataFrame) -> DataFrame:
@@ -122,13 +177,8 @@ def judge_records(lines: DataFrame) -> DataFrame:
     """
     origin = ["file_name", "line_no", "line"]
     numbers = [name for name in FIELDS if FILE_TYPES[name] != "string"]
-    texts = [f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS)]
-    typed = with_field_types(
-        record_lines(lines)
-        .withColumn("parts", split_fields(F.col("line")))
-        .selectExpr(*origin, "size(parts) AS n_fields", *texts)
-        .withColumn("n_empty", count_nulls(numbers))
-    )
+    texts = fields_by_position(record_lines(lines), keep=[*origin, "size(parts) AS n_fields"])
+    typed = with_field_types(texts.withColumn("n_empty", count_nulls(numbers)))
     reason = (
         F.when(F.col("n_fields") != len(FIELDS), "field_count")
         .when(count_nulls(numbers) > F.col("n_empty"), "bad_number")

@@ -60,6 +60,11 @@ def new_records(download: DataFrame, exported: DataFrame) -> DataFrame:
     return marked.groupBy(*FIELDS).agg(F.bool_or("known").alias("known")).where(~F.col("known")).drop("known")
 
 
+def first_copies(readings: DataFrame, arrival: str = "row_id") -> DataFrame:
+    """Each distinct record once, with the least `arrival` among its copies."""
+    return readings.groupBy(*FIELDS).agg(F.min(arrival).alias(arrival))
+
+
 def drain_order(readings: DataFrame, chunk_rows: int) -> DataFrame:
     """The rows that get written when chunk after chunk is taken and subtracted from the rest as whole records.
 
@@ -67,8 +72,7 @@ def drain_order(readings: DataFrame, chunk_rows: int) -> DataFrame:
     subtractions remove nothing more and need not be carried out.
     """
     in_first_chunk = Ranking(readings, ["row_id"]).among_first(chunk_rows)
-    first_copies = readings.groupBy(*FIELDS).agg(F.min("row_id").alias("row_id"))
-    return readings.where(in_first_chunk).unionByName(first_copies.where(~in_first_chunk))
+    return readings.where(in_first_chunk).unionByName(first_copies(readings).where(~in_first_chunk))
 
 
 def repeated_slots(readings: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.operators import lines
+from gridflow.operators.features import append_readings, numeric_table
 from gridflow.plans import sql_parts as sql
-from gridflow.schema import FIELDS, FILE_TYPES, HEADERS, SUMMED, TABLE_TYPES, YEARLY_FILLER_HEADER
+from gridflow.schema import FIELDS, FILE_TYPES, HEADERS, MEASURES, SLOT, SUMMED, TABLE_TYPES, YEARLY_FILLER_HEADER
 from gridflow.sources.archive import AS_RESTORED, original_names, restore_files
-from gridflow.sources.delimited import read_delimited, read_raw, write_delimited
+from gridflow.sources.delimited import read_delimited, read_inferred, read_raw, write_delimited
 from gridflow.sources.ingest import FileIngest
 from gridflow.sources.quarantine import StrictLoad
 from gridflow.sources.tables import FEED_TYPES, load_feed, load_lines
@@ -66,6 +67,28 @@ SELECT file_name, {sql.each(LOADED_COLUMNS, _by_header)} FROM split_lines LEFT J
 """
 
 
+def inferred_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files as the model job would read them: each under its own header, with inferred number types."""
+    folder, archived = new_folder(spark, "restored"), load_lines(spark, data_dir)
+    restore_files(archived, folder)
+    loaded = append_readings([read_inferred(spark, folder, with_path=True, **AS_RESTORED)])
+    numbers = original_names(archived)(numeric_table(loaded, keep=["file_path", "ts"]))
+    return numbers.select("file_name", "region_code", "ts", *MEASURES)
+
+
+def _inferred(name: str) -> str:
+    text = f"nullif(nullif(parts[list_position(names, '{HEADERS[name]}')], ''), 'NA')"
+    return f"{sql.parsed(text, 'string' if FILE_TYPES[name] == 'string' else 'double')} AS {name}"
+
+
+INFERRED_MEASURES_SQL = f"""
+WITH {sql.RECORDS}, {_HEADERS}, loaded AS (
+    SELECT file_name, {sql.each([*SLOT, *MEASURES], _inferred)} FROM split_lines LEFT JOIN headers USING (file_name)
+), dated AS (SELECT *, {sql.CALENDAR_PARTS} FROM (SELECT *, {sql.TS} AS ts FROM loaded))
+SELECT file_name, region_code, ts, {sql.MEASURE_NAMES} FROM (SELECT file_name, ts, {sql.NUMBERS} FROM dated)
+"""
+
+
 def ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take in the delivered files that `output` has not seen, and account for every record of every file."""
     ingest = FileIngest(spark, output or new_folder(spark, "ingested"))

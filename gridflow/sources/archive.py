@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.fields import SEPARATOR
 from gridflow.operators.lines import header_lines, record_lines
-from gridflow.sources.delimited import FileOrder
+from gridflow.sources.delimited import SKIPPED_LINE, FileOrder
 from gridflow.workspace import lookup_table
 
 LINES_PER_PART = 200_000
@@ -40,10 +40,13 @@ def original_order(lines: DataFrame) -> FileOrder:
     return lambda parts: with_names(parts).withColumn("file_key", F.struct("file_name", _part_folder().alias("part")))
 
 
-def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_files(
+    lines: DataFrame, folder: str, deliveries: int = 1, lines_per_part: int = LINES_PER_PART, verbatim: bool = False
+) -> None:
     """Write the records of an archive to a new `folder`, as `delivery=N/part=N-HASH` folders.
 
-    The parts are spread over `deliveries` folders by a hash.
+    The parts are spread over `deliveries` folders by a hash. Unless they are wanted `verbatim`, a line that Spark's
+    readers would skip gets a separator at its end, which keeps it and adds no value.
     """
     part = F.expr(f"greatest(line_no, 0) div {lines_per_part}")
     records = record_lines(lines).withColumns({"part": part, "is_record": F.lit(True)})
@@ -54,9 +57,8 @@ def restore_files(lines: DataFrame, folder: str, deliveries: int = 1, lines_per_
         .fillna("", "line")
         .withColumn("is_record", F.lit(False))
     )
-    # Spark's reader skips lines of nothing but control characters. A separator keeps them and adds no value.
     line = F.col("line")
-    kept_line = F.when(line.rlike(r"\A[\x00-\x20]*+\z"), F.concat(line, F.lit(SEPARATOR))).otherwise(line)
+    kept_line = line if verbatim else F.when(line.rlike(SKIPPED_LINE), F.concat(line, F.lit(SEPARATOR))).otherwise(line)
     layout = {
         "delivery": F.pmod(F.hash("file_name", "part"), F.lit(deliveries)),
         "part": F.concat_ws("-", F.lpad(F.col("part").cast("string"), _DIGITS, "0"), F.sha1("file_name")),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators.ranking import Ranking
+from gridflow.operators.repeats import first_copies
 from gridflow.operators.rollups import row_count
 from gridflow.schema import FIELDS, TABLE_TYPES
 from gridflow.sources.delimited import (
@@ -20,6 +21,7 @@ from gridflow.sources.delimited import (
     read_delimited,
     stable_splits,
     write_delimited,
+    write_partitions,
 )
 from gridflow.sources.files import CommitLog, visible_names
 from gridflow.workspace import checkpoint, scratch_folder, session_settings, store
@@ -64,8 +66,13 @@ def _layout(chunked: DataFrame) -> DataFrame:
     return chunked.select(*(name for name in FEED_LAYOUT if name in chunked.columns), "chunk_id")
 
 
-def _write(chunked: DataFrame, folder: str, **options) -> None:
-    write_delimited(_layout(chunked.sortWithinPartitions("chunk_id", "position")), folder, "chunk_id", **options)
+def _in_order(chunked: DataFrame) -> DataFrame:
+    return _layout(chunked.sortWithinPartitions("chunk_id", "position"))
+
+
+def _write(chunked: DataFrame, folder: str) -> None:
+    """Commit these chunks beside those that the folder has."""
+    write_partitions(_in_order(chunked), folder, "chunk_id")
 
 
 def cut_in_place(readings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -79,26 +86,47 @@ def export_unordered(readings: DataFrame, folder: str, chunk_rows: int = CHUNK_R
     """Replace the export in `folder` by chunks of at most `chunk_rows`, in one pass with no shuffle and no sort."""
     # A task's chunks follow one another anyway, which Spark would otherwise make sure of by sorting.
     with session_settings(readings.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 64}):
-        chunked = _layout(cut_in_place(readings, chunk_rows))
-        write_delimited(chunked, folder, "chunk_id", partitionOverwriteMode="static")
+        write_delimited(_layout(cut_in_place(readings, chunk_rows)), folder, "chunk_id")
 
 
 def export_table(
-    readings: DataFrame, folder: str, order_by: Sequence[Column | str] = ("row_id",), chunk_rows: int = CHUNK_ROWS
+    readings: DataFrame,
+    folder: str,
+    order_by: Sequence[Column | str] = ("row_id",),
+    chunk_rows: int = CHUNK_ROWS,
+    distinct: bool = False,
 ) -> int:
-    """Replace the export in `folder` by the readings in the order of a unique key. Returns the number of rows."""
+    """Replace the export in `folder` by the readings in the order of a unique key. Returns the number of rows.
+
+    With `distinct`, a record that came several times is exported once, under its first `row_id`.
+    """
+    if distinct:
+        with scratch_folder(readings.sparkSession, "distinct") as scratch:
+            return export_table(store(first_copies(readings), scratch), folder, order_by, chunk_rows)
     ranking = Ranking(readings, order_by)
-    _write(assign_chunks(ranking, chunk_rows), folder, partitionOverwriteMode="static")
+    write_delimited(_in_order(assign_chunks(ranking, chunk_rows)), folder, "chunk_id")
     return ranking.n_rows
 
 
 def export_records(
-    records: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS, file_order: FileOrder = in_path_order
+    records: DataFrame,
+    folder: str,
+    chunk_rows: int = CHUNK_ROWS,
+    file_order: FileOrder = in_path_order,
+    distinct: bool = False,
 ) -> None:
-    """Replace the export in `folder` by the records of `read_raw`, file after file. No record is shuffled."""
+    """Replace the export in `folder` by the records of `read_raw`, file after file.
+
+    No record is shuffled, unless `distinct` asks for only the first copy of each.
+    """
     with stable_splits(records.sparkSession):
         numbered = number_in_stored_order(records, _NUMBER, file_order)
-        _write(_split_number(numbered, chunk_rows), folder, partitionOverwriteMode="static")
+        if distinct:
+            with scratch_folder(records.sparkSession, "distinct") as scratch:
+                firsts = store(first_copies(numbered.withColumnRenamed(_NUMBER, "arrival"), "arrival"), scratch)
+                export_table(firsts, folder, ["arrival"], chunk_rows)
+        else:
+            write_delimited(_in_order(_split_number(numbered, chunk_rows)), folder, "chunk_id")
 
 
 def deliver_records(
@@ -122,7 +150,7 @@ def deliver_records(
         n_chunks, first = count_chunks(chunked.count(), chunk_rows), 0
         while first < n_chunks:
             end = first + min(first + 1, max_chunks_per_commit)
-            _write(chunked.where(F.col("chunk_id").between(first, end - 1)), folder, partitionOverwriteMode="dynamic")
+            _write(chunked.where(F.col("chunk_id").between(first, end - 1)), folder)
             first = end
     return n_chunks
 
@@ -178,7 +206,7 @@ class ResumableExport:
         step = max(_MIN_CHUNKS_PER_COMMIT, count_chunks(n_chunks, _MAX_COMMITS))
         for first in range(done, goal, step):
             end = min(first + step, goal)
-            _write(assign_chunks(ranking, self.chunk_rows, first, end), self.folder, partitionOverwriteMode="dynamic")
+            _write(assign_chunks(ranking, self.chunk_rows, first, end), self.folder)
             log.add({"plan": plan, "run": run, "end": end})
         return max(goal - done, 0)
 

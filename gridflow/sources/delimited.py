@@ -1,18 +1,19 @@
 """Semicolon-delimited UTF-8 files that start with a header line."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import NumericType, StringType, StructType
 
-from gridflow.functions.fields import SEPARATOR, field_at, split_fields
+from gridflow.functions.fields import SEPARATOR, split_fields
 from gridflow.operators.features import with_field_types
+from gridflow.operators.lines import common_types, distinct_names, fields_by_header, fields_by_position, header_names
 from gridflow.operators.ranking import with_offsets
 from gridflow.schema import COLUMN_OF_HEADER, FIELDS, FILE_TYPES, HEADERS
-from gridflow.sources.files import require_only
+from gridflow.sources.arrivals import FilePolicy
+from gridflow.sources.outputs import OutputFolder
 from gridflow.workspace import batched_listing, checkpoint, lookup_table, session_settings, store
 
 _DIALECT = {
@@ -36,8 +37,15 @@ _WRITING = {
 # line by line instead, so that they can be split among tasks and one stray quote cannot swallow later records.
 AS_WRITTEN = {"multiLine": True, "lineSep": "\n"}
 
-# Makes the CSV reader hand over whole lines after each file's header. These code points never stand for text.
-_WHOLE_LINES = {"sep": "\ufffe", "quote": "\uffff"}
+# A scan of whole lines that skips each file's header by its position, which Spark's text source cannot do. Files are
+# cut at line feeds before anything is parsed, so no line holds one, and no other character has a meaning.
+_LINES_AFTER_HEADER = {"header": True, "sep": "\n", "quote": "\n", "escape": "\n", "recursiveFileLookup": True}
+# Where quoted text may hold line breaks, only the CSV parser can find the records. It fails on one with more fields.
+_PARSING = {**_DIALECT, "maxColumns": 1 << 18, "recursiveFileLookup": True}
+# Spark's readers skip lines of nothing but spaces and control characters, also before the header.
+SKIPPED_LINE = r"\A[\x00-\x20]*+\z"
+
+Reader = DataFrameReader | DataStreamReader
 
 ORIGIN = ("file_path", "split_start")
 
@@ -57,54 +65,106 @@ def _origin() -> list[Column]:
     return [F.col("_metadata.file_path"), F.col("_metadata.file_block_start").alias("split_start")]
 
 
-def _text_fields(spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, **options) -> DataFrame:
-    """Lines are split outside the CSV parser, which fails on very wide ones, unless an option needs that parser."""
-    options = {**_DIALECT, "recursiveFileLookup": True, **options}
+def plain_path(file_path: Column) -> Column:
+    """A scan's `file_path` without its percent escapes."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
+def read_lines(reader: Reader, path: str, **options) -> DataFrame:
+    """Every `line` under a file, folder or glob, headers and blank ones too, after the `ORIGIN` columns."""
+    lines = reader.options(**{"recursiveFileLookup": True, **options}).text(path)
+    return lines.select(*_origin(), F.col("value").alias("line"))
+
+
+def _record_lines(reader: Reader, path: str, **options) -> DataFrame:
+    return reader.schema("line string").options(**{**_LINES_AFTER_HEADER, **options}).csv(path).select(*_origin(), "*")
+
+
+def _text_fields(spark: SparkSession, reader: Reader, path: str, **options) -> DataFrame:
+    """Lines are split outside the CSV parser, which limits their width, unless an option needs that parser."""
     with batched_listing(spark):
         if options.get("multiLine") or not options.get("enforceSchema", True):
-            loaded = reader.schema(_file_schema(dict.fromkeys(FIELDS, "string"))).options(**options).csv(path)
-            return loaded.select(*_origin(), "*").toDF(*ORIGIN, *FIELDS)
-        lines = reader.schema("line string").options(**{**options, **_WHOLE_LINES}).csv(path)
-    fields = (f"{field_at('parts', at)} AS {name}" for at, name in enumerate(FIELDS))
-    return lines.select(*_origin(), split_fields(F.col("line")).alias("parts")).selectExpr(*ORIGIN, *fields)
+            parser = reader.schema(_file_schema(dict.fromkeys(FIELDS, "string"))).options(**{**_PARSING, **options})
+            return parser.csv(path).select(*_origin(), "*").toDF(*ORIGIN, *FIELDS)
+        return fields_by_position(_record_lines(reader, path, **options), keep=ORIGIN)
 
 
 def read_raw(spark: SparkSession, path: str, **options) -> DataFrame:
     """Every record under a file, folder or glob: the `ORIGIN` columns and the thirty fields as text.
 
     Fields bind by position. Short lines are padded with nulls, extra fields are dropped and empty ones are null.
+    A line may hold any character and any number of fields.
     Pass `enforceSchema=False` to fail on a file whose header is not the expected one.
     """
     return _text_fields(spark, spark.read, path, **options)
 
 
-def stream_readings(spark: SparkSession, path: str, **options) -> DataFrame:
+def stream_readings(spark: SparkSession, path: str, policy: FilePolicy = FilePolicy(), **options) -> DataFrame:
     """The records of files as they appear under `path`, each file once, bound as in `read_raw` and typed."""
-    return with_field_types(_text_fields(spark, spark.readStream, path, **options))
+    return with_field_types(_text_fields(spark, spark.readStream, path, **{**policy.options(), **options}))
+
+
+def _file_headers(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Each file's path as `file_name`, and the `names` in its header."""
+    lines = read_lines(spark.read, path, **options).where("split_start = 0").where(~F.col("line").rlike(SKIPPED_LINE))
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    firsts = placed.groupBy(F.col("file_path").alias("file_name")).agg(F.min_by("line", "place").alias("line"))
+    return checkpoint(distinct_names(firsts.select("file_name", header_names(F.col("line")).alias("names"))))
 
 
-def read_inferred(spark: SparkSession, path: str, missing: str = "NA", **options) -> DataFrame:
-    """Files of one layout under their own header, with number types inferred from all values.
+def _split_records(spark: SparkSession, path: str, headers: DataFrame, **options) -> DataFrame:
+    """Each record's path as `file_name`, and its fields as `parts`."""
+    if not options.get("multiLine"):
+        lines = _record_lines(spark.read, path, **options)
+        return lines.select(F.col("file_path").alias("file_name"), split_fields(F.col("line")).alias("parts"))
+    places = [f"field{at}" for at in range(headers.agg(F.max(F.size("names"))).first()[0] or 1)]
+    parser = spark.read.schema(_file_schema(dict.fromkeys(places, "string"))).options(**{**_PARSING, **options})
+    return parser.csv(path).select(F.col("_metadata.file_path").alias("file_name"), F.array(places).alias("parts"))
+
+
+def read_inferred(
+    spark: SparkSession, path: str, missing: Sequence[str] = ("NA",), with_path: bool = False, **options
+) -> DataFrame:
+    """The records under a file, folder or glob, each file under its own header, with number types from all values.
 
-    Known text fields stay text: left to itself, Spark would read a time such as `00:30` as a time of today.
+    Columns match by header name and are null in a file that lacks them. Empty fields and the texts in `missing` are
+    null, and fields beyond the header's are dropped. A column is the narrowest of int, bigint, double and string that
+    fits it in every file. Known text fields stay text, and a known field without any value has its usual type.
+    `with_path` adds each record's `file_path` in front.
     """
-    reader = spark.read.options(**{**_DIALECT, "nullValue": missing, **options})
-    inferred = reader.csv(path, inferSchema=True).schema
-    names = [COLUMN_OF_HEADER.get(header, header) for header in inferred.names]
-    schema = StructType()
-    for name, field in zip(names, inferred):
-        is_number = isinstance(field.dataType, NumericType) and FILE_TYPES.get(name) != "string"
-        schema.add(field.name, field.dataType if is_number else StringType())
-    return reader.schema(schema).csv(path).toDF(*names)
+    with batched_listing(spark):
+        headers = _file_headers(spark, path, **options)
+        records = _split_records(spark, path, headers, **options)
+    inferred = common_types(headers, records, missing)
+    places = {f"field{at}": header for at, header in enumerate(inferred)}
+
+    def typed(place: str, header: str) -> Column:
+        name = COLUMN_OF_HEADER.get(header, header)
+        usual = FILE_TYPES.get(name)
+        kind = "string" if usual == "string" else inferred[header] or usual or "string"
+        return F.when(~F.col(place).isin("", *missing), F.col(place).cast(kind)).alias(name)
+
+    origin = [F.col("file_name").alias("file_path")] if with_path else []
+    return fields_by_header(headers, records, places).select(*origin, *(typed(*column) for column in places.items()))
+
+
+def _writer(table: DataFrame, partition_by: str | None, **options) -> DataFrameWriter:
+    writer = table.toDF(*(HEADERS.get(name, name) for name in table.columns)).write.options(**{**_WRITING, **options})
+    return writer.partitionBy(partition_by) if partition_by else writer
 
 
 def write_delimited(table: DataFrame, folder: str, partition_by: str | None = None, **options) -> None:
-    """Write a table under the source headers, in place of earlier output. Text is kept exactly; empty becomes null."""
-    # A dynamic overwrite replaces only the partitions that it writes, so it cannot harm other files.
-    if not (partition_by and options.get("partitionOverwriteMode") == "dynamic"):
-        require_only(table.sparkSession, folder, f"{partition_by}=" if partition_by else "part-")
-    writer = table.toDF(*(HEADERS.get(name, name) for name in table.columns)).write.mode("overwrite")
-    (writer.partitionBy(partition_by) if partition_by else writer).options(**{**_WRITING, **options}).csv(folder)
+    """Write a table under the source headers. Text is kept exactly; empty becomes null.
+
+    Earlier output is replaced once the new one is complete, and stays as it is if writing fails.
+    """
+    with OutputFolder(table.sparkSession, folder, f"{partition_by}=" if partition_by else "part-").writing() as vacant:
+        _writer(table, partition_by, **options).mode("append").csv(vacant)
+
+
+def write_partitions(table: DataFrame, folder: str, partition_by: str) -> None:
+    """As `write_delimited`, but only the partitions that the table has rows for are written. The others stay."""
+    _writer(table, partition_by, partitionOverwriteMode="dynamic").mode("overwrite").csv(folder)
 
 
 def read_delimited(spark: SparkSession, folder: str, types: Mapping[str, str], **options) -> DataFrame:
@@ -142,11 +202,14 @@ def number_in_stored_order(
     return scanned.join(shifts, list(ORIGIN)).select(*records.columns, number.alias(name))
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """The rows of `read_lines` as `file_name`, `line_no` from 1, and `line`. Use it inside `stable_splits`."""
+    numbered = number_in_stored_order(lines, "index", per_file=True)
+    line_no = F.col("index") + 1
+    return numbered.select(plain_path(F.col("file_path")).alias("file_name"), line_no.alias("line_no"), "line")
+
+
 def archive_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """Store the lines of delivered files as a table of `file_name`, `line_no` and `line`, and return it."""
-    lines = spark.read.text(path, recursiveFileLookup=True).select(*_origin(), F.col("value").alias("line"))
-    full_name = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
     with stable_splits(spark):
-        numbered = number_in_stored_order(lines, "index", per_file=True)
-        line_no = F.col("index") + 1
-        return store(numbered.select(full_name.alias("file_name"), line_no.alias("line_no"), "line"), folder)
+        return store(number_lines(read_lines(spark.read, path)), folder)

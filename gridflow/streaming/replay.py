@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridflow.sources.archive import AS_RESTORED, restore_files
+from gridflow.sources.arrivals import FilePolicy
 from gridflow.sources.delimited import stream_readings
 from gridflow.sources.files import Listing, create_text, make_folder, move
 from gridflow.workspace import batched_listing, scratch_folder
@@ -58,9 +59,10 @@ def new_inbox(spark: SparkSession) -> Iterator[Inbox]:
         yield Inbox(spark, folder)
 
 
-def stream_parquet(like: DataFrame, folder: str, **options) -> DataFrame:
+def stream_parquet(like: DataFrame, folder: str, policy: FilePolicy = FilePolicy()) -> DataFrame:
     """The Parquet files that appear under `folder`, as a stream with the schema of `like`."""
-    return like.sparkSession.readStream.schema(like.schema).options(recursiveFileLookup=True, **options).parquet(folder)
+    reader = like.sparkSession.readStream.schema(like.schema)
+    return reader.options(recursiveFileLookup=True, **policy.options()).parquet(folder)
 
 
 def replay_table(table: DataFrame, start: Start, columns: Sequence[str] = (), deliveries: int = DELIVERIES) -> None:

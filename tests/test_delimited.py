@@ -10,13 +10,21 @@ from hypothesis import strategies as st
 from gridflow.operators.features import append_readings, numeric_table, with_field_types
 from gridflow.operators.lines import record_lines
 from gridflow.schema import HEADERS
-from gridflow.sources.delimited import archive_files, read_delimited, read_inferred, read_raw, write_delimited
+from gridflow.sources.delimited import (
+    AS_WRITTEN,
+    archive_files,
+    read_delimited,
+    read_inferred,
+    read_raw,
+    write_delimited,
+)
 from gridflow.sources.quarantine import StrictLoad
 from gridflow.sources.tables import load_lines
 from gridflow.workspace import session_settings
 from tests.awkward import HEADER
 from tests.comparing import rows_of
 
+
 def assert_reads_back(spark, folder, values: list[tuple]) -> None:
     types = {"region": "string", "nature": "string", "tco_wind_pct": "double", "row_id": "bigint"}
     rows = [(*row, at) for at, row in enumerate(values)]
@@ -55,6 +63,15 @@ def test_fields_bind_by_position_and_a_bad_one_spoils_no_other(spark, tmp_path):
     assert rows_of(typed.select("consumption_mw").dropna()) == [(7,)]
 
 
+def test_no_character_is_reserved_and_only_the_first_line_is_a_header(spark, tmp_path):
+    characters = [chr(point) for point in [*range(0xD800), *range(0xE000, 0x10010)] if chr(point) not in '\n\r;"']
+    lines = [f"{character}a;{character * 2};b{character}" for character in characters]
+    (tmp_path / "feed.csv").write_bytes("\n".join([lines[9], *lines]).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100_000}):
+        found = read_raw(spark, str(tmp_path)).select("region_code", "region", "nature").collect()
+    assert sorted(map(";".join, found)) == sorted(lines)
+
+
 def test_a_header_can_be_enforced(spark, tmp_path):
     (tmp_path / "good.csv").write_text(f"{HEADER}\n11\n", encoding="utf-8")
     assert len(read_raw(spark, str(tmp_path), enforceSchema=False).collect()) == 1
@@ -87,6 +104,33 @@ def test_inferred_years_keep_times_as_text_and_align_by_header(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("options", [{}, AS_WRITTEN], ids=["line by line", "with quoted line breaks"])
+def test_inference_survives_a_very_wide_line(spark, tmp_path, options):
+    (tmp_path / "wide.csv").write_text("Date;Consommation (MW)\n2020-01-01;5" + ";x" * 25_000 + "\n2020-01-02\n")
+    loaded = read_inferred(spark, str(tmp_path), **options)
+    assert loaded.dtypes == [("reading_date", "string"), ("consumption_mw", "int")]
+    assert rows_of(loaded) == [("2020-01-01", 5), ("2020-01-02", None)]
+
+
+def test_types_fit_all_files_and_each_file_is_read_under_its_own_header(spark, tmp_path):
+    first = ["\N{BYTE ORDER MARK}small;big;a.`b`;text;none;small", '1;2;3;4;NA;"x;y"', "+2;NA;ND;2,5;;z"]
+    second = ["", "a.`b`;big;Eolien (MW)", "1e-3;99999999999;", "-inf;;NA"]
+    for name, lines in (("a.csv", first), ("b.csv", second), ("c.csv", ["extra"])):
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+    loaded = read_inferred(spark, str(tmp_path), missing=["NA", "ND"])
+    assert dict(loaded.dtypes) == {
+        **{"small": "int", "big": "bigint", "a.`b`": "double", "wind_mw": "int"},
+        **dict.fromkeys(["text", "none", "small.6", "extra"], "string"),
+    }
+    rows = [{name: value for name, value in row.asDict().items() if value is not None} for row in loaded.collect()]
+    assert sorted(rows, key=len) == [
+        {"a.`b`": float("-inf")},
+        {"a.`b`": 0.001, "big": 99999999999},
+        {"small": 2, "text": "2,5", "small.6": "z"},
+        {"small": 1, "big": 2, "a.`b`": 3.0, "text": "4", "small.6": "x;y"},
+    ]
+
+
 def test_archived_lines_are_numbered_across_splits(spark, tmp_path):
     files = {"long one+.csv": [f"line {at}" if at % 7 else "" for at in range(1, 400)], "short.csv": ["only"]}
     (tmp_path / "in").mkdir()

@@ -2,7 +2,6 @@ import csv
 from pathlib import Path
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gridflow.operators.ranking import Ranking
@@ -16,6 +15,7 @@ from gridflow.sources.tables import load_feed, load_lines
 from gridflow.workspace import session_settings
 from tests.awkward import as_frame, reading
 from tests.comparing import assert_matches_sql, run_sql
+from tests.faults import losing_first_attempts
 
 
 def with_chunk_rows(statement: str, chunk_rows: int) -> str:
@@ -80,6 +80,18 @@ def test_raw_records_keep_their_order_and_values_across_parts_and_splits(spark,
     ]
 
 
+def test_a_distinct_export_has_the_first_copy_of_each_record(spark, tmp_path):
+    natures = ["b", "a", "b", None, "c", None, "a"]
+    table = as_frame(spark, [reading(row_id, nature=nature) for row_id, nature in enumerate(natures)])
+    assert chunks.export_table(table, str(tmp_path / "table"), chunk_rows=2, distinct=True) == 4
+    (tmp_path / "feed.csv").write_text("\n".join(["header", *(f";;{nature or ''}" for nature in natures)]))
+    chunks.export_records(read_raw(spark, str(tmp_path / "feed.csv")), str(tmp_path / "raw"), 2, distinct=True)
+    for name in ("raw", "table"):
+        found = records_by_chunk(tmp_path / name)
+        assert {chunk: sorted(record[2] for record in found[chunk]) for chunk in found} == {0: ["a", "b"], 1: ["", "c"]}
+    assert sorted(record[-1] for records in found.values() for record in records) == ["0", "1", "3", "4"]
+
+
 def test_an_export_does_not_replace_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):
@@ -112,13 +124,8 @@ def test_a_stopped_export_is_finished_without_touching_finished_chunks(spark, aw
 
 
 def test_tasks_that_fail_and_run_again_write_the_same_chunks(spark, awkward_dir, tmp_path):
-    def fail_each_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("a made-up loss of this task")
-
     feed = load_feed(spark, awkward_dir)
-    flaky = feed.repartition(3).mapInArrow(fail_each_first_attempt, feed.schema)
+    flaky = losing_first_attempts(feed.repartition(3))
     exported = []
     for name, readings in (("steady", feed), ("flaky", flaky)):
         chunks.export_table(readings, str(tmp_path / name), chunk_rows=100)

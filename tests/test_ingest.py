@@ -3,6 +3,7 @@
 import pytest
 
 from gridflow.plans import exports, loading, monitoring
+from gridflow.sources.delimited import read_raw
 from gridflow.sources.ingest import FileIngest
 from gridflow.sources.stored import KeyedTable
 from gridflow.workspace import literal_table
@@ -63,27 +64,35 @@ def test_a_run_that_stops_halfway_is_finished_by_the_next(spark, tmp_path, monke
     assert_all_taken_in_once(ingest)
 
 
+RARE_TEXT = "\uffff\ufffe\0\\#\x1f\u2028\ufffe"
 LONG_NAME = "dépôt/électricité " * 17 + ".csv"
 
 
 @pytest.fixture(scope="module")
 def extreme_dir(spark, tmp_path_factory) -> str:
-    """A line of 25,000 fields, in a file whose name has over 300 characters."""
+    """A line of 25,000 fields and one of rare characters, in a file whose name has over 300 characters."""
     folder = tmp_path_factory.mktemp("extreme")
-    files = {LONG_NAME: [HEADER, "11;Nord;;2023-01-04;10:00;;5" + ";1" * 24_993, "11;Nord;;2023-01-04;10:15;;7"]}
+    wide, rare = "11;Nord;;2023-01-04;10:00;;5" + ";1" * 24_993, f"\uffff;Nord;{RARE_TEXT};2023-01-04;10:15;;7"
+    files = {LONG_NAME: [HEADER, wide, rare]}
     as_lines(spark, files).write.parquet(f"{folder}/feed_lines.parquet")
     return str(folder)
 
 
 @pytest.mark.parametrize("job", [loading.raw_records, monitoring.typed_records])
-def test_very_wide_lines_are_cut_and_long_names_kept(spark, extreme_dir, job):
-    found = job(spark, extreme_dir).selectExpr("file_name", "int(consumption_mw)", "trailing_empty")
-    assert rows_of(found) == [(LONG_NAME, 5, "1"), (LONG_NAME, 7, None)]
+def test_very_wide_lines_are_cut_and_rare_characters_and_long_names_kept(spark, extreme_dir, job):
+    found = job(spark, extreme_dir).selectExpr("file_name", "int(consumption_mw)", "trailing_empty", "nature")
+    assert rows_of(found) == [(LONG_NAME, 5, "1", None), (LONG_NAME, 7, None, RARE_TEXT)]
 
 
 @pytest.mark.parametrize(
     "job",
     [exports.export_raw_feed, monitoring.monitor_files, monitoring.monitor_files_separately, monitoring.live_snapshots],
 )
-def test_very_wide_lines_and_long_names_count_in_the_totals(spark, extreme_dir, job):
+def test_very_wide_lines_rare_characters_and_long_names_count_in_the_totals(spark, extreme_dir, job):
     assert rows_of(job(spark, extreme_dir).select("total_consumption_mw").dropna().distinct()) == [(12,)]
+
+
+def test_rare_characters_are_exported_unchanged(spark, extreme_dir, tmp_path):
+    exports.export_raw_feed(spark, extreme_dir, str(tmp_path))
+    exported = read_raw(spark, str(tmp_path)).select("region_code", "nature")
+    assert set(rows_of(exported)) == {("11", None), ("\uffff", RARE_TEXT)}
