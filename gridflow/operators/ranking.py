@@ -25,7 +25,7 @@ _SAMPLES_PER_RANGE = 16
 _RANGES_PER_TASK = 8
 _MIN_RANGE_ROWS = 64
 _TARGET_RANGE_ROWS = 500_000
-_EXACT_JSON = {
+EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -59,13 +59,13 @@ class KeyRanges:
         keys = F.col("keys")
 
         def pivot(index: Column) -> Column:
-            return F.to_json(keys[(index.cast("bigint") * F.size(keys) / n_ranges).cast("int")], _EXACT_JSON)
+            return F.to_json(keys[(index.cast("bigint") * F.size(keys) / n_ranges).cast("int")], EXACT_JSON)
 
         pivots = F.when(F.size(keys) > 0, F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)), pivot))
         return sampled.agg(F.sort_array(F.collect_list(self._key)).alias("keys")).select(pivots).first()[0] or []
 
     def _literal(self, keys: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), _EXACT_JSON)
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(self._key_type), EXACT_JSON)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `KEY_RANGE` by a binary search that is unrolled into one projection per level."""
@@ -89,7 +89,7 @@ class KeyRanges:
 
     def key_text(self) -> Column:
         """A row's key in the form that `at_most` takes."""
-        return F.to_json(self._key, _EXACT_JSON)
+        return F.to_json(self._key, EXACT_JSON)
 
     # Both bounds repeat their test on the key's first part alone, which a Parquet scan can use to skip row groups.
     def at_most(self, key: str) -> Column:

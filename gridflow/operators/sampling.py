@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.ranking import Ranking
+from gridflow.operators.ranking import EXACT_JSON, Ranking
 from gridflow.operators.rollups import row_count
 from gridflow.workspace import checkpoint
 
@@ -13,11 +13,18 @@ TRAIN, TEST = "train", "test"
 SEED = 42
 DRAWN_ROWS = 126_000
 
+_COPIES_PER_BLOCK = 1 << 16
+
 
 def _seeded_hash(seed: int, *parts: Column) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), *parts))
 
 
+def _hash_below(share: float) -> str:
+    """The text below which about this share of all hashes sort."""
+    return f"{int(share * 16**8):08x}" if share < 1 else "g"
+
+
 def _require_size(n: int, n_rows: int) -> None:
     if not 0 <= n <= n_rows:
         raise ValueError(f"Cannot draw {n} of {n_rows} rows without replacement")
@@ -30,21 +37,39 @@ def sample_by_id(rows: DataFrame, n: int, id_column: str = "row_id", seed: int =
     return rows.where(ranking.among_first(n))
 
 
+def _numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each `row` as often as `n_copies` says, with a `copy` number from 1.
+
+    A row's further copies are made in blocks that are dealt over all tasks, so a flood of one row holds up none.
+    """
+    later = F.explode(F.sequence(F.lit(_COPIES_PER_BLOCK + 1), "n_copies", F.lit(_COPIES_PER_BLOCK)))
+    floods = counted.where(F.col("n_copies") > _COPIES_PER_BLOCK).withColumn("first", later)
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = counted.withColumn("first", F.lit(1).cast("bigint")).union(floods.repartition(tasks, "row", "first"))
+    last = F.least("n_copies", F.col("first") + _COPIES_PER_BLOCK - 1)
+    return blocks.select("row", F.explode(F.sequence("first", last)).alias("copy"))
+
+
 def draw_rows(rows: DataFrame, n: int, seed: int = SEED) -> DataFrame:
     """Exactly `n` rows drawn uniformly without replacement, from a table that needs no id.
 
-    Every row gets a random ticket and the `n` lowest win. Only tickets that can still win are kept: ten standard
-    deviations more than needed, and twice as many again should that ever be too few.
+    Every row gets a ticket, the hash of its values and of its number among equal rows, and the `n` lowest win. So the
+    draw depends on the rows and the seed alone, not on how they are stored or which tasks ran twice, and a larger draw
+    contains a smaller one. Only tickets that can still win are kept: ten standard deviations more than needed, and
+    twice as many again should that ever be too few.
     """
-    n_rows = rows.count()
+    counted = checkpoint(rows.select(F.struct("*").alias("row")).groupBy("row").agg(row_count("n_copies")))
+    n_rows = counted.agg(F.sum("n_copies")).first()[0] or 0
     _require_size(n, n_rows)
+    values = F.to_json("row", {**EXACT_JSON, "timeZone": "UTC"})
+    ticket = _seeded_hash(seed, F.col("copy").cast("string"), F.lit(":"), values)
+    tickets = _numbered_copies(counted).select("row", ticket.alias("ticket"))
     share = (n + 10 * math.sqrt(n) + 10) / max(n_rows, 1)
     while True:
-        tickets = rows.withColumns({"_ticket": F.rand(seed), "_tie": F.monotonically_increasing_id()})
-        candidates = checkpoint(tickets.where(F.col("_ticket") < share))
-        ranking = Ranking(candidates, ["_ticket", "_tie"])
+        candidates = checkpoint(tickets.where(F.col("ticket") < _hash_below(share)))
+        ranking = Ranking(candidates, ["ticket"])
         if ranking.n_rows >= n:
-            return candidates.where(ranking.among_first(n)).drop("_ticket", "_tie")
+            return candidates.where(ranking.among_first(n)).select("row.*")
         share *= 2
 
 
@@ -55,8 +80,7 @@ def holdout_side(test_share: float = 0.2, seed: int = SEED) -> Column:
     """
     if not 0 <= test_share < 1:
         raise ValueError("test_share must be at least 0 and below 1")
-    threshold = f"{int(test_share * 16**8):08x}"
-    held_out = _seeded_hash(seed, F.col("reading_date"), F.lit(" "), F.col("reading_time")) < threshold
+    held_out = _seeded_hash(seed, F.col("reading_date"), F.lit(" "), F.col("reading_time")) < _hash_below(test_share)
     return F.when(F.col("ts").isNotNull() & held_out, TEST).otherwise(TRAIN).alias("split")
 
 

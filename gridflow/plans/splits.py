@@ -35,6 +35,22 @@ def split_by_draw(spark: SparkSession, data_dir: str, draw: int = sampling.DRAWN
     return sampling.split_by_drawn_times(history, min(draw, history.count() // 5))
 
 
+SPLIT_BY_DRAW_SQL = f"""
+WITH {sql.HISTORY}, tickets AS (
+    SELECT ts, md5(
+        '42:' || row_number() OVER (PARTITION BY ts) || ':{{'
+        || coalesce('"ts":"' || strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') || '"', '') || '}}'
+    ) AS ticket FROM history
+), marked AS (
+    SELECT ts, row_number() OVER (ORDER BY ticket) <= least({sampling.DRAWN_ROWS}, count(*) OVER () // 5) AS drawn
+    FROM tickets
+)
+SELECT ts, count(*) AS n_rows, count(*) FILTER (drawn) AS n_drawn, if(n_drawn > 0, 'test', 'train') AS split,
+    n_rows * greatest(n_drawn, 1) AS n_selected
+FROM marked GROUP BY ts
+"""
+
+
 def split_by_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every history row's side when the listed times are held out for testing and all others are for training."""
     history = with_timestamp(load_history(spark, data_dir))

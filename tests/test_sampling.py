@@ -8,7 +8,9 @@ from gridflow.operators import sampling
 from gridflow.operators.features import with_timestamp
 from gridflow.plans import splits, sql_parts
 from gridflow.sources.tables import load_history
+from gridflow.workspace import session_settings
 from tests.comparing import rows_of, run_sql
+from tests.faults import losing_first_attempts
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
@@ -19,6 +21,27 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_layout(spark):
     assert rows_of(sampling.sample_by_id(rows, 137, seed=1)) != sample
 
 
+def test_a_draw_depends_on_the_seed_and_not_on_layout_time_zone_or_lost_tasks(spark):
+    columns = "nullif(id % 3, 0) AS a", "nullif(id % 2, 0) AS `b.c`", "timestamp(id % 50) AS t"
+    rows = spark.range(1000).selectExpr(*columns)
+    drawn = Counter(sampling.draw_rows(rows.coalesce(1), 100).collect())
+    assert drawn.total() == 100 and drawn <= Counter(rows.collect())
+    flaky = losing_first_attempts(rows.toDF("a", "b", "t").repartition(8)).toDF(*rows.columns)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 7, "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        assert Counter(sampling.draw_rows(flaky, 100).collect()) == drawn
+    assert drawn < Counter(sampling.draw_rows(rows, 300).collect())
+    assert Counter(sampling.draw_rows(rows, 100, seed=1).collect()) != drawn
+
+
+def test_each_copy_of_a_row_has_its_own_chance_however_the_copies_are_dealt(spark, monkeypatch):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id) AS value")
+    drawn = rows_of(sampling.draw_rows(rows, 1500))
+    assert abs(drawn.count((-1,)) - 500) < 5 * math.sqrt(1500 * 2 / 9)
+    monkeypatch.setattr(sampling, "_COPIES_PER_BLOCK", 7)
+    assert rows_of(sampling.draw_rows(rows, 1500)) == drawn
+    assert rows_of(sampling.draw_rows(rows, 6000)) == rows_of(rows)
+
+
 @pytest.mark.parametrize("draw", [sampling.sample_by_id, sampling.draw_rows])
 def test_no_more_rows_can_be_drawn_than_there_are(spark, draw):
     rows = spark.range(5).withColumnRenamed("id", "row_id")
