@@ -6,15 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.completeness import IncompleteTableError, null_counts, require_fillable
+from gridflow.operators.completeness import observe_nulls, require_fillable, require_no_nulls
 from gridflow.operators.features import fill_gaps, numeric_table
-from gridflow.operators.medians import column_medians, median_values
+from gridflow.operators.medians import median_values
 from gridflow.operators.sampling import draw_rows, holdout_side, split_by_listed_times
 from gridflow.schema import FEATURES, LABEL, NUMERIC
+from gridflow.sources.outputs import OutputFolder
 from gridflow.workspace import literal_table, materialize, store
 
 N_SCORINGS = "n_scorings"
 
+_FILL_REPORT = "column_name string, median double, n_missing_before bigint, n_missing_after bigint"
+
 # The times to hold out: a table that lists them in `ts`, a number of rows to draw, or None for a fifth by hash.
 Holdout = DataFrame | int | None
 
@@ -59,25 +62,22 @@ def prepare(
 def write_prepared(readings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the filled table under `folder`/table and a report under `folder`/medians, and return both.
 
-    The report gives each column's median and its missing counts before and after filling. The latter is counted
-    on the stored table, and `IncompleteTableError` is raised unless it is zero everywhere.
+    The report gives each column's median and its missing counts before and after filling, both taken from the rows
+    as they are written. If a gap remains, `IncompleteTableError` is raised and an earlier table stays in place.
     """
-    table = numeric_table(readings)
-    statistics = {row["column_name"]: row for row in column_medians(table, NUMERIC).collect()}
-    medians = {name: statistics[name]["median"] for name in NUMERIC}
+    spark, table = readings.sparkSession, numeric_table(readings)
+    medians = median_values(table, NUMERIC)
     require_fillable(medians)
-    stored = store(fill_gaps(table, medians), f"{folder}/table")
-
-    lines = [
-        (name, medians[name], n_rows - statistics[name]["n_values"], n_null)
-        for name, n_null, n_rows in null_counts(stored, NUMERIC).collect()
-    ]
-    schema = "column_name string, median double, n_missing_before bigint, n_missing_after bigint"
-    report = store(literal_table(readings.sparkSession, lines, schema).coalesce(1), f"{folder}/medians")
-    incomplete = [name for name, _, _, n_after in lines if n_after]
-    if incomplete:
-        raise IncompleteTableError(incomplete)
-    return stored, report
+    before = observe_nulls(table, NUMERIC)
+    after = observe_nulls(fill_gaps(before.rows, medians), NUMERIC)
+    with OutputFolder(spark, folder, "table", "medians").draft() as draft:
+        store(after.rows, f"{draft}/table")
+        n_before, n_after = before.values(), after.values()
+        require_no_nulls(n_after)
+        lines = [(name, medians[name], n_before[name], n_after[name]) for name in NUMERIC]
+        store(literal_table(spark, lines, _FILL_REPORT).coalesce(1), f"{draft}/medians")
+    stored = spark.read.schema(table.schema).parquet(f"{folder}/table")
+    return stored, spark.read.schema(_FILL_REPORT).parquet(f"{folder}/medians")
 
 
 def column_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.operators.columns import POSITION, cells, name_columns
+from gridflow.operators.observed import ObservedCounts
 from gridflow.operators.rollups import row_count, sums_of
 
 
@@ -28,6 +29,11 @@ def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def observe_nulls(table: DataFrame, columns: Sequence[str]) -> ObservedCounts:
+    """Each column's number of nulls, counted as the rows pass on to a write instead of in a pass of its own."""
+    return ObservedCounts(table, **{name: F.expr(f"count(*) - count(`{name}`)") for name in columns})
+
+
 def null_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The columns that have nulls, and how many."""
     return null_counts(table, columns).where(F.col("n_null") > 0).drop("n_rows")
@@ -38,13 +44,18 @@ def null_total(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return null_counts(table, columns).agg(F.max("n_rows").alias("n_rows"), F.sum("n_null").alias("n_null"))
 
 
-def require_complete(table: DataFrame, columns: Sequence[str]) -> None:
-    """Raise `IncompleteTableError`, naming the columns, if any of them has a null."""
-    incomplete = [row["column_name"] for row in null_profile(table, columns).collect()]
+def require_no_nulls(n_null: Mapping[str, int]) -> None:
+    """Raise `IncompleteTableError`, naming the columns, if any of these counts is positive."""
+    incomplete = [name for name, count in n_null.items() if count]
     if incomplete:
         raise IncompleteTableError(incomplete)
 
 
+def require_complete(table: DataFrame, columns: Sequence[str]) -> None:
+    """Raise `IncompleteTableError`, naming the columns, if any of them has a null."""
+    require_no_nulls(dict(null_profile(table, columns).collect()))
+
+
 def require_fillable(medians: Mapping[str, float | None]) -> None:
     """Raise `IncompleteTableError` for the columns that have no median, and so would stay empty after filling."""
     empty = [name for name, median in medians.items() if median is None]
