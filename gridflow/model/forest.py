@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ _VECTOR = "_features"
 _REGION = "region_code"
 # Less takes more passes over the rows, and more fills slower because the histograms leave the processor's cache.
 _HISTOGRAM_MEGABYTES = 32
-MAX_REGION_CATEGORIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,8 @@ class ForestSettings:
     """Training time grows with every level of `max_depth`, and doubles with it once the trees outgrow the rows.
 
     Codes say nothing about size, so a tree of bounded depth cannot tell hundreds of regions apart by thresholds on
-    them. With `region_as_category` a split can part any set of regions from the rest.
+    them. With `region_as_category` a split can part any set of regions from the rest. Every tree node then keeps
+    statistics for every region, so the fit refuses to start on more than `max_categories` of them.
     """
 
     n_trees: int = 100
@@ -36,32 +37,38 @@ class ForestSettings:
     max_bins: int = 32
     seed: int = SEED
     region_as_category: bool = False
+    max_categories: int = 10_000
 
 
-def _with_vector(rows: DataFrame, inputs: Mapping[str, str], regions: Sequence[float]) -> DataFrame:
-    """Add the vector of the given SQL expressions, with infinities, which MLlib rejects, pulled in to huge values.
+def _input_stages(
+    features: Sequence[str], medians: Mapping[str, float], regions: Sequence[float]
+) -> tuple[SQLTransformer, VectorAssembler]:
+    """Stages that fill gaps with the medians, pull in infinities, which MLlib rejects, and assemble the vector.
 
     If `regions` are listed, the region is a category: its place in the list, and the first for an unknown one.
     """
-    slots = {name: F.expr(f"least(greatest(double({value}), -1e300), 1e300)") for name, value in inputs.items()}
-    kinds = {}
+    filled = {name: f"coalesce(nanvl(double({name}), NULL), {double_literal(medians[name])})" for name in features}
+    inputs = {name: f"least(greatest({value}, -1e300), 1e300)" for name, value in filled.items()}
     if regions:
         listed = f"array({', '.join(map(double_literal, regions))})"
-        slots[_REGION] = F.expr(f"double(greatest(array_position({listed}, double({inputs[_REGION]})) - 1, 0))")
-        kinds[_REGION] = {"ml_attr": {"type": "nominal", "num_vals": len(regions)}}
-    names = [f"_input_{name}" for name in slots]
-    columns = (slot.alias(f"_input_{name}", metadata=kinds.get(name, {})) for name, slot in slots.items())
-    return VectorAssembler(inputCols=names, outputCol=_VECTOR).transform(rows.select("*", *columns)).drop(*names)
+        inputs[_REGION] = f"double(greatest(array_position({listed}, {filled[_REGION]}) - 1, 0))"
+    columns = ", ".join(f"{value} AS _input_{name}" for name, value in inputs.items())
+    return (
+        SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"_input_{name}" for name in features], outputCol=_VECTOR),
+    )
 
 
 @dataclass(frozen=True)
 class ConsumptionModel:
     """A fitted forest with its feature order, the medians that fill gaps and the means of its training rows.
 
-    `n_partitions` is how many parts the rows were fitted in, and `regions` lists the region's categories, if any.
+    `pipeline` takes rows with the features as numbers, gaps included, and adds `prediction`. All its stages are
+    Spark's own, so any Spark application can load and apply it. `n_partitions` is how many parts the rows were
+    fitted in, and `regions` lists the region's categories, if any.
     """
 
-    forest: RandomForestRegressionModel
+    pipeline: PipelineModel
     features: tuple[str, ...]
     medians: dict[str, float]
     means: dict[str, float]
@@ -70,22 +77,25 @@ class ConsumptionModel:
     regions: list[float] = field(default_factory=list)
     evaluation: dict[str, dict[str, Any]] = field(default_factory=dict)
 
+    @property
+    def forest(self) -> RandomForestRegressionModel:
+        return next(stage for stage in self.pipeline.stages if isinstance(stage, RandomForestRegressionModel))
+
     @property
     def mean_label(self) -> float:
         return self.means[LABEL]
 
     def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction to a table or stream of numeric rows. Missing features take the model's medians."""
-        inputs = {name: f"coalesce({name}, {double_literal(self.medians[name])})" for name in self.features}
-        return self._apply(rows, inputs).withColumnRenamed("prediction", into)
+        return self.pipeline.transform(rows).withColumnRenamed("prediction", into)
 
     def forecast(self, rows: DataFrame) -> DataFrame:
-        """Add a prediction from the rows' region and calendar alone. Training means stand in for all measurements."""
-        inputs = {name: name if name in KNOWN_AHEAD else double_literal(self.means[name]) for name in self.features}
-        return self._apply(rows, inputs)
+        """Add a prediction from the rows' region and calendar alone, in place of any measurements that they have.
 
-    def _apply(self, rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-        return self.forest.transform(_with_vector(rows, inputs, self.regions)).drop(_VECTOR)
+        Training means stand in for those.
+        """
+        assumed = {name: F.lit(self.means[name]) for name in self.features if name not in KNOWN_AHEAD}
+        return self.predict(rows.withColumns(assumed)).drop(*assumed)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's reduction in squared error, ranked from 1, ties by name."""
@@ -103,11 +113,11 @@ def _training_partitions(n_rows: int) -> int:
     return math.ceil(math.sqrt(n_rows / 1000))
 
 
-def _regions_by_size(rows: DataFrame) -> list[float]:
+def _regions_by_size(rows: DataFrame, at_most: int) -> list[float]:
     """The regions of the rows, the one with most rows first."""
-    sizes = rows.groupBy(_REGION).count().orderBy(F.desc("count"), _REGION).limit(MAX_REGION_CATEGORIES + 1).collect()
-    if len(sizes) > MAX_REGION_CATEGORIES:
-        raise ValueError(f"More than {MAX_REGION_CATEGORIES} regions cannot be categories")
+    sizes = rows.groupBy(_REGION).count().orderBy(F.desc("count"), _REGION).limit(at_most + 1).collect()
+    if len(sizes) > at_most:
+        raise ValueError(f"There are more than {at_most} regions: raise max_categories, or treat them as numbers")
     return [region for region, _ in sizes]
 
 
@@ -127,8 +137,12 @@ def fit_forest(
     # Sorting by region and time first sends neighbouring rows to the same tree nodes, which is faster.
     order, n_partitions = sorted(columns, key=lambda name: name not in KNOWN_AHEAD), _training_partitions(n_train)
     arranged = rows.repartition(n_partitions, *columns).sortWithinPartitions(*order)
-    regions = _regions_by_size(rows) if settings.region_as_category else []
-    training = _with_vector(arranged, {name: name for name in history.features}, regions).select(_VECTOR, LABEL)
+    regions = _regions_by_size(rows, settings.max_categories) if settings.region_as_category else []
+    filler, assembler = _input_stages(history.features, history.medians, regions)
+    inputs = filler.transform(arranged)
+    if regions:
+        inputs = inputs.withMetadata(f"_input_{_REGION}", {"ml_attr": {"type": "nominal", "num_vals": len(regions)}})
+    training = assembler.transform(inputs).select(_VECTOR, LABEL)
     regressor = RandomForestRegressor(
         featuresCol=_VECTOR,
         labelCol=LABEL,
@@ -141,4 +155,7 @@ def fit_forest(
     )
     with cached(training):
         forest = regressor.fit(training)
-    return ConsumptionModel(forest, history.features, history.medians, means, n_train, n_partitions, regions)
+    helpers = ", ".join([*assembler.getInputCols(), _VECTOR])
+    tidier = SQLTransformer(statement=f"SELECT * EXCEPT ({helpers}) FROM __THIS__")
+    pipeline = PipelineModel([filler, assembler, forest, tidier])
+    return ConsumptionModel(pipeline, history.features, history.medians, means, n_train, n_partitions, regions)

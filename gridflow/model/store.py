@@ -2,18 +2,19 @@
 
 from dataclasses import fields
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
 from gridflow.model.forest import ConsumptionModel
 from gridflow.sources.files import CommitLog
+from gridflow.sources.outputs import OutputFolder
 
 
 class ModelStore:
     """Saving replaces the current model in one step: a reader gets the old model or the new one, never a mixture."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
+        self._spark, self._folder = spark, folder
         self._versions = CommitLog(spark, f"{folder}/versions")
         self._current = CommitLog(spark, f"{folder}/current")
 
@@ -23,8 +24,10 @@ class ModelStore:
     def save(self, model: ConsumptionModel, make_current: bool = True) -> int:
         """Store a model with its feature order, medians, training means and evaluation. Returns its version."""
         version = max(self._versions.last_number(), 0) + 1
-        model.forest.write().overwrite().save(self._forest_path(version))
-        details = {item.name: getattr(model, item.name) for item in fields(model) if item.name != "forest"}
+        # A save that stopped before its commit may have left a folder under this number.
+        with OutputFolder(self._spark, self._path(version), "metadata", "stages").draft() as draft:
+            model.pipeline.save(draft)
+        details = {item.name: getattr(model, item.name) for item in fields(model) if item.name != "pipeline"}
         self._versions.add(details, version)
         if make_current:
             self.promote(version)
@@ -35,18 +38,23 @@ class ModelStore:
         self._require(version)
         self._current.add({"version": version})
 
+    def pipeline_path(self, version: int | None = None) -> str:
+        """Where `PipelineModel.load` finds a version, by default the current one, without this library."""
+        return self._path(self._require(version))
+
     def load(self, version: int | None = None) -> ConsumptionModel:
         """A saved version, by default the current one, from storage alone."""
-        version = self.current_version() if version is None else version
-        self._require(version)
+        version = self._require(version)
         details = self._versions.read(version)
-        forest = RandomForestRegressionModel.load(self._forest_path(version))
-        return ConsumptionModel(forest=forest, **{**details, "features": tuple(details["features"])})
+        pipeline = PipelineModel.load(self._path(version))
+        return ConsumptionModel(pipeline=pipeline, **{**details, "features": tuple(details["features"])})
 
-    def _require(self, version: int | None) -> None:
+    def _require(self, version: int | None) -> int:
+        version = self.current_version() if version is None else version
         if version not in self._versions.numbers():
             wanted = "current model" if version is None else f"version {version}"
             raise FileNotFoundError(f"{self._folder} has no {wanted}")
+        return version
 
-    def _forest_path(self, version: int) -> str:
+    def _path(self, version: int) -> str:
         return f"{self._folder}/versions/{version}"

@@ -1,11 +1,13 @@
 """Metrics on known numbers, and small forests on odd rows."""
 
+import json
 from collections import Counter
 from dataclasses import replace
 from datetime import date
 from statistics import fmean
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from gridflow.model import forecast, metrics, training, validation
@@ -136,6 +138,15 @@ def test_a_draw_holds_out_every_row_of_its_times(spark, awkward_dir):
     assert sum(row.n_scorings for row in times if row.split == "test") == 9
 
 
+def test_a_drawn_holdout_has_the_same_times_for_every_layout(spark, awkward_dir):
+    readings = load_history(spark, awkward_dir)
+    first, second = (
+        rows_of(prepare(layout, held_out=40).rows.where("split = 'test'").select("ts", "n_scorings"))
+        for layout in (readings.repartition(4), readings.orderBy(F.desc(LABEL)).repartition(8))
+    )
+    assert first and first == second
+
+
 def test_a_forecast_is_the_sum_of_predictions_for_the_future_features(spark, model):
     days = literal_table(spark, [(11, date(2023, 3, 26)), (999, date(2024, 2, 29))], forecast.REQUEST_SCHEMA)
     features = forecast.future_features(days, model.means)
@@ -159,7 +170,7 @@ def test_saving_replaces_the_current_model_and_keeps_older_ones_loadable(spark,
     assert [models.save(calendar_only), models.save(model)] == [1, 2]
 
     loaded = ModelStore(spark, str(tmp_path)).load()
-    assert replace(loaded, forest=None) == replace(model, forest=None)
+    assert replace(loaded, pipeline=None) == replace(model, pipeline=None)
     assert predictions(loaded, history.rows) == predictions(model, history.rows)
     models.promote(1)
     assert models.load().features == KNOWN_AHEAD
@@ -167,6 +178,33 @@ def test_saving_replaces_the_current_model_and_keeps_older_ones_loadable(spark,
         models.promote(3)
 
 
+def test_plain_spark_loads_a_saved_model_and_scores_rows_with_gaps(spark, awkward_dir, history, model, tmp_path):
+    models = ModelStore(spark, str(tmp_path))
+    models.save(model)
+    classes = {json.loads(part.read_text())["class"] for part in tmp_path.glob("versions/1/**/metadata/part-*")}
+    assert len(classes) == 4 and all(name.startswith("org.apache.spark.ml.") for name in classes)
+
+    gaps = {"wind_mw": F.coalesce("wind_mw", F.lit(float("nan"))), "hour": F.col("hour").cast("int")}
+    rows = numeric_table(load_history(spark, awkward_dir)).select(*reversed(FEATURES)).withColumns(gaps)
+    scored_rows = PipelineModel.load(models.pipeline_path()).transform(rows)
+    assert scored_rows.columns == [*rows.columns, "prediction"]
+    assert_same_rows(scored_rows.drop("prediction"), rows)
+    assert rows_of(scored_rows.select("prediction")) == predictions(model, history.rows)
+
+
+def test_a_save_that_stopped_halfway_is_invisible_and_can_be_repeated(spark, model, tmp_path):
+    (tmp_path / "versions/1/stages").mkdir(parents=True)
+    models = ModelStore(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        models.pipeline_path(1)
+    assert models.load(models.save(model)).forest.getNumTrees == SMALL.n_trees
+
+
+def test_too_many_categories_are_refused_before_the_fit(history):
+    with pytest.raises(ValueError, match="max_categories"):
+        fit_forest(history, settings=replace(SMALL, region_as_category=True, max_categories=3))
+
+
 def test_a_challenger_that_is_no_better_does_not_become_current(spark, awkward_dir, model, tmp_path):
     models = ModelStore(spark, str(tmp_path))
     models.save(model)
