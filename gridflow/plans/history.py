@@ -9,7 +9,8 @@ from gridflow.operators.features import append_years, fill_gaps, numeric_table,
 from gridflow.operators.sampling import TRAIN, holdout_side
 from gridflow.plans import sql_parts as sql
 from gridflow.schema import CALENDAR, MEASURES, NUMERIC
-from gridflow.sources.tables import load_feed, load_history, load_years
+from gridflow.sources.tables import load_feed, load_history, load_refresh, load_years
+from gridflow.sources.yearly import YearlyFiles
 from gridflow.workspace import new_folder, store
 
 
@@ -21,6 +22,29 @@ def appended_history(spark: SparkSession, data_dir: str, output: str | None = No
 APPENDED_HISTORY_SQL = f"WITH {sql.HISTORY} SELECT source_year, {sql.ALL_FIELDS} FROM history"
 
 
+def history_from_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the corrected feed as yearly half-hour files to train on, in place of earlier ones, and read them back."""
+    years = YearlyFiles(spark, output or new_folder(spark, "years"))
+    years.replace([load_feed(spark, data_dir), load_refresh(spark, data_dir)])
+    return years.read()
+
+
+HISTORY_FROM_FEED_SQL = f"""
+WITH arrivals AS (
+    SELECT *, {sql.TS} AS ts
+    FROM (SELECT *, 1 AS download FROM feed_readings UNION ALL BY NAME SELECT *, 2 AS download FROM feed_refresh)
+), current_rows AS (
+    SELECT *, {sql.CALENDAR_PARTS} FROM arrivals WHERE {sql.PLACED}
+    QUALIFY row_number() OVER (PARTITION BY region_code, ts ORDER BY download DESC, row_id DESC) = 1
+), numbers AS (
+    SELECT region_code AS code, ts - to_minutes(minute(ts) % 30) AS half_hour, {sql.NUMBERS} FROM current_rows
+)
+SELECT year(half_hour)::INT AS source_year, code AS region_code, half_hour AS ts,
+    {sql.each(MEASURES, "avg({0}) AS {0}")}
+FROM numbers GROUP BY code, half_hour
+"""
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed reading's time, rebuilt from its date and time text, and its five calendar features."""
     return with_calendar(with_timestamp(load_feed(spark, data_dir))).select("row_id", "ts", *CALENDAR)
@@ -38,6 +62,19 @@ def prepared_history(spark: SparkSession, data_dir: str, output: str | None = No
 PREPARED_HISTORY_SQL = f"WITH {sql.PREPARED} SELECT * EXCLUDE (split) FROM prepared"
 
 
+def fill_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Prepare the histories, and report each column's fill value and its number of gaps before and after."""
+    _, report = write_prepared(load_history(spark, data_dir), output or new_folder(spark, "prepared"))
+    return report
+
+
+FILL_REPORT_SQL = f"""
+WITH {sql.NUMERIC_HISTORY}, {sql.CELLS}
+SELECT column_name, median(value) AS median, count(*) - count(value) AS n_missing_before, 0::BIGINT AS n_missing_after
+FROM cells GROUP BY ALL
+"""
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns of the histories that have missing values, and how many."""
     return completeness.null_profile(numeric_table(load_history(spark, data_dir)), NUMERIC)
