@@ -5,7 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,17 +15,21 @@ from gridflow.model import forecast, training
 from gridflow.model.forest import ForestSettings
 from gridflow.model.preparation import write_prepared
 from gridflow.model.store import ModelStore
-from gridflow.operators import lines
+from gridflow.operators import lines, regions
 from gridflow.operators.sampling import DRAWN_ROWS
 from gridflow.plans.exports import feed_export_report, raw_export_report
+from gridflow.sources.arrivals import FilePolicy
 from gridflow.sources.chunks import CHUNK_ROWS, ResumableExport, export_records
 from gridflow.sources.delimited import AS_WRITTEN, archive_files, read_raw, stream_readings
 from gridflow.sources.ingest import FileIngest
+from gridflow.sources.outputs import OutputFolder
 from gridflow.sources.quarantine import StrictLoad
 from gridflow.sources.stored import KEPT_VERSIONS
 from gridflow.sources.tables import read_history_files
+from gridflow.sources.yearly import YearlyFiles
+from gridflow.streaming.intake import FILES_PER_BATCH, FileIntake
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
-from gridflow.streaming.runner import await_all
+from gridflow.streaming.supervision import BatchLog, supervise
 from gridflow.workspace import batched_listing, literal_table, scratch_folder, store
 
 Arguments = argparse.Namespace
@@ -33,7 +37,7 @@ Arguments = argparse.Namespace
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Cut delimited files into numbered chunk folders, in place of an earlier export."""
-    export_records(read_raw(spark, args.input), args.output, args.chunk_rows)
+    export_records(read_raw(spark, args.input), args.output, args.chunk_rows, distinct=args.distinct)
     report = raw_export_report(spark, args.output)
     n_records, n_chunks = report.agg(F.sum("n_rows"), F.count("*")).first()
     print(f"{n_records or 0} records in {n_chunks} chunks")
@@ -47,18 +51,45 @@ def export_table(spark: SparkSession, args: Arguments) -> None:
     feed_export_report(spark, args.output).orderBy("chunk_id").show()
 
 
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Put back the output that the last run replaced in a folder. Doing so twice returns to the newer one."""
+    OutputFolder(spark, args.output).restore()
+
+
 def monitor(spark: SparkSession, args: Arguments) -> None:
-    """Watch a folder of delimited files and publish the four rollups after every batch."""
-    options = dict(AS_WRITTEN if args.multiline else {})
-    if args.files_per_batch:
-        options["maxFilesPerTrigger"] = args.files_per_batch
-    readings = stream_readings(spark, args.input, **options)
+    """Watch a folder of delimited files, publish the four rollups after every batch, and log what each batch read."""
+    max_age = None if args.max_age is None else timedelta(days=args.max_age)
+    policy = FilePolicy(max_age, args.archive, args.files_per_batch)
+    readings = stream_readings(spark, args.input, policy, **(AS_WRITTEN if args.multiline else {}))
     trigger = {"availableNow": True} if args.until_idle else {"processingTime": f"{args.every} seconds"}
+    rollups = (SeparateRollups if args.separate else RollupMonitor)(spark, args.output, echo=True, kept=args.keep)
+    log = BatchLog(spark, f"{args.output}/batches")
     with batched_listing(spark):
-        if args.separate:
-            await_all(SeparateRollups(spark, args.output, echo=True, kept=args.keep).watch(readings, **trigger))
-        else:
-            await_all([RollupMonitor(spark, args.output, echo=True, kept=args.keep).watch(readings, **trigger)])
+        supervise(spark, lambda: rollups.watch(readings, **trigger), print, log.add)
+
+
+def intake(spark: SparkSession, args: Arguments) -> None:
+    """Load the delimited files that are in a folder now, whatever their age, and move them to an archive."""
+    tables = FileIntake(spark, args.input, args.output, args.archive)
+    before = tables.batches.last_version()
+    tables.run(args.files_per_batch)
+    if tables.batches.last_version() == before:
+        print("No new files")
+    else:
+        tables.batches.read_all().where(F.col("version") > before).orderBy("version").show()
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Store a directory of the regions in a Parquet table of readings, and those readings as repaired with it."""
+    readings = spark.read.parquet(args.input)
+    named = spark.read.schema("region_code bigint, region string").parquet(args.input, *args.names_from)
+    directory = store(regions.region_directory(named), f"{args.output}/directory")
+    store(regions.repair_regions(readings, directory), f"{args.output}/readings").groupBy("status").count().show()
+
+
+def resample(spark: SparkSession, args: Arguments) -> None:
+    """Turn Parquet downloads of the feed into yearly half-hour files that `prepare` and `train` take."""
+    print(YearlyFiles(spark, args.output).replace([spark.read.parquet(path) for path in args.downloads]))
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -143,8 +174,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
-    for name, action in (("export", export), ("export-table", export_table)):
-        command(name, action, "input", "output").add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+    exporting = command("export", export, "input", "output")
+    exporting.add_argument("--distinct", action="store_true", help="export only the first copy of a repeated record")
+    for added in (exporting, command("export-table", export_table, "input", "output")):
+        added.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
+
+    command("restore", restore, "output")
 
     watching = command("monitor", monitor, "input", "output")
     watching.add_argument("--every", type=int, default=10, metavar="SECONDS", help="time between batches")
@@ -152,7 +187,20 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--files-per-batch", type=int)
     watching.add_argument("--keep", type=int, default=KEPT_VERSIONS, metavar="N", help="snapshots of this run to keep")
     watching.add_argument("--multiline", action="store_true", help="allow quoted line breaks, as export-table writes")
-    watching.add_argument("--separate", action="store_true", help="run four queries instead of one shared scan")
+    watching.add_argument("--max-age", type=float, metavar="DAYS", help="skip files this much older than the newest")
+    # One of four queries would move files away that the others have not read yet.
+    sharing = watching.add_mutually_exclusive_group()
+    sharing.add_argument("--separate", action="store_true", help="run four queries instead of one shared scan")
+    sharing.add_argument("--archive", metavar="FOLDER", help="move a batch's files there when the next batch starts")
+
+    taking = command("intake", intake, "input", "output")
+    taking.add_argument("--archive", metavar="FOLDER", help="where the files go; by default into the output folder")
+    taking.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+
+    repairing = command("repair", repair, "input", "output")
+    repairing.add_argument("--names-from", nargs="+", default=[], metavar="TABLE", help="more tables of readings")
+
+    command("resample", resample, "output").add_argument("downloads", nargs="+", help="tables, oldest first")
 
     loading = command("load", load, "input", "output")
     loading.add_argument("--by-header", action="store_true", help="also load each file under its own header")

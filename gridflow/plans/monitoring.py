@@ -3,14 +3,16 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridflow.operators import rollups
 from gridflow.plans import sql_parts as sql
 from gridflow.plans.rollups import DAILY_REGION_MIX_COLUMNS
 from gridflow.schema import FIELDS, LABEL, SLOT, SUMMED
 from gridflow.sources.archive import AS_RESTORED, original_names, original_order, restore_files
+from gridflow.sources.arrivals import FilePolicy
 from gridflow.sources.chunks import CHUNK_ROWS
-from gridflow.sources.delimited import read_raw
+from gridflow.sources.delimited import read_raw, stream_readings
 from gridflow.sources.tables import load_feed, load_lines, load_refresh
 from gridflow.streaming import live
 from gridflow.streaming.closing import DailyClose
@@ -19,7 +21,8 @@ from gridflow.streaming.monitor import RollupMonitor, RunningResult, SeparateRol
 from gridflow.streaming.replay import replay_archive, replay_table, stream_parquet
 from gridflow.streaming.revisions import CorrectedTotals, DistinctTotals, HourlyConsumption
 from gridflow.streaming.runner import AppendedTable
-from gridflow.workspace import new_folder, scratch_folder
+from gridflow.streaming.supervision import BatchLog, supervise
+from gridflow.workspace import batched_listing, new_folder, scratch_folder
 
 
 def _final_result(feed: DataFrame, aggregate: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
@@ -87,6 +90,25 @@ UNION ALL BY NAME SELECT 'total' AS grain, {sql.TOTALS} FROM typed
 """
 
 
+def supervised_rollups(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """Run the four rollups under supervision, and sum up from the batch log what each has read and now remembers."""
+    folder = new_folder(spark, "supervised")
+    monitors, log = SeparateRollups(spark, folder), BatchLog(spark, f"{folder}/batches")
+    with scratch_folder(spark, "restored") as scratch, batched_listing(spark):
+        restore_files(load_lines(spark, data_dir), f"{scratch}/files")
+        stream = stream_readings(spark, f"{scratch}/files", FilePolicy(files_per_batch=files_per_batch), **AS_RESTORED)
+        supervise(spark, lambda: monitors.watch(stream, availableNow=True), log.add)
+    batches = log.read().groupBy(F.substring_index("query", "/", -1).alias("grain"))
+    return batches.agg(*rollups.sums_of(["n_input_rows"]), F.max_by("n_state_rows", "batch_id").alias("n_keys"))
+
+
+SUPERVISED_ROLLUPS_SQL = f"""
+WITH records AS (SELECT count(*) AS n FROM feed_lines WHERE {sql.IS_RECORD})
+SELECT grain, (FROM records) AS n_input_rows, count(*) AS n_keys FROM ({FILE_ROLLUPS_SQL})
+WHERE EXISTS (FROM feed_lines) GROUP BY grain
+"""
+
+
 def live_snapshots(spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Every snapshot of the four rollups, numbered in `snapshot`, that is published while the exporter delivers."""
     monitor, lines = RollupMonitor(spark, new_folder(spark, "monitor"), kept=None), load_lines(spark, data_dir)

@@ -70,7 +70,7 @@ class SeparateRollups:
         self.results = {grain: RunningResult(spark, f"{folder}/{grain}", echo, kept) for grain in ROLLUPS}
 
     def watch(self, readings: DataFrame, **trigger) -> list[StreamingQuery]:
-        """Start all four; pass them to `await_all`. If one cannot start, none is left running."""
+        """Start all four, best under `supervise`. If one cannot start, none is left running."""
         queries = []
         try:
             for grain, rollup in ROLLUPS.items():

@@ -1,12 +1,11 @@
-"""Starting and supervising queries.
+"""Starting queries.
 
-A query keeps its progress and state in `<folder>/checkpoint`, beside its output, so starting it again on the same
-folder continues where it stopped. `trigger` takes the arguments of `DataStreamWriter.trigger`; with none, batches
-run as files arrive.
+A query is named after its folder and keeps its progress and state in `<folder>/checkpoint`, beside its output, so
+starting it again on the same folder continues where it stopped. `trigger` takes the arguments of
+`DataStreamWriter.trigger`; with none, batches run as files arrive.
 """
 
-import time
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -22,7 +21,6 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _MAX_SMALL_STATE_PARTITIONS = 64
-_POLL_SECONDS = 0.2
 
 
 def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, object]:
@@ -39,7 +37,7 @@ def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, object]
 
 
 def _start(writer: DataStreamWriter, folder: str, trigger: dict) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
+    writer = writer.queryName(folder).option("checkpointLocation", f"{folder}/checkpoint")
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
@@ -81,17 +79,3 @@ class AppendedTable:
 
     def read(self) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/rows")
-
-
-def await_all(queries: Collection[StreamingQuery]) -> None:
-    """Wait until all queries have ended. The first failure stops the others and is raised."""
-    try:
-        running = list(queries)
-        while running:
-            for query in [query for query in running if not query.isActive]:
-                query.awaitTermination()
-                running.remove(query)
-            time.sleep(_POLL_SECONDS if running else 0)
-    finally:
-        for query in queries:
-            query.stop()

@@ -9,6 +9,7 @@ from gridflow.cli import find_jobs, main
 from gridflow.model.store import ModelStore
 from gridflow.sources.ingest import FileIngest
 from gridflow.streaming.monitor import RollupMonitor, SeparateRollups
+from gridflow.streaming.supervision import BatchLog
 from tests.awkward import HEADER, REGIONS, as_line, sound_reading
 from tests.comparing import rows_of
 
@@ -38,11 +39,47 @@ def test_export_then_monitor(spark, delivered, tmp_path, capsys, options, monito
     command("export", folder, tmp_path / "chunks", "--chunk-rows", 100)
     assert "240 records in 3 chunks" in capsys.readouterr().out
     command("monitor", tmp_path / "chunks", tmp_path / "monitor", "--until-idle", "--files-per-batch", 2, *options)
-    assert str(total) in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert str(total) in shown and "input rows" in shown
+    read = BatchLog(spark, str(tmp_path / "monitor/batches")).read().groupBy("query").sum("n_input_rows")
+    assert [n_rows for _, n_rows in read.collect()] == [240] * (4 if options else 1)
     published = monitor(spark, str(tmp_path / "monitor")).read()
     assert rows_of(published.where("grain = 'total'").select("total_consumption_mw")) == [(total,)]
 
 
+def test_a_distinct_export_and_the_return_to_the_one_before(spark, delivered, tmp_path, capsys):
+    folder, _ = delivered
+    (folder / "again.csv").write_bytes((folder / "2020.csv").read_bytes())
+    for options, expected in (([], "360 records"), (["--distinct"], "240 records")):
+        command("export", folder, tmp_path / "chunks", *options)
+        assert expected in capsys.readouterr().out
+    command("restore", tmp_path / "chunks")
+    assert spark.read.csv(str(tmp_path / "chunks"), header=True).count() == 360
+
+
+def test_separate_queries_cannot_archive_the_files_that_they_share(tmp_path):
+    with pytest.raises(SystemExit):
+        command("monitor", tmp_path / "in", tmp_path / "out", "--separate", "--archive", tmp_path / "archive")
+
+
+def test_intake_twice(spark, delivered, tmp_path, capsys):
+    for expected in ("240", "No new files"):
+        command("intake", delivered[0], tmp_path / "tables")
+        assert expected in capsys.readouterr().out
+    assert not any(delivered[0].iterdir()) and (tmp_path / "tables/archive/2020.csv").exists()
+
+
+def test_repair_then_resample_then_train(spark, tiny_dir, tmp_path, capsys):
+    feed, history = (f"{tiny_dir}/{name}.parquet" for name in ("feed_readings", "history_2021"))
+    command("repair", feed, tmp_path / "repaired", "--names-from", history)
+    command("resample", tmp_path / "years", tmp_path / "repaired/readings", f"{tiny_dir}/feed_refresh.parquet")
+    shown = capsys.readouterr().out
+    assert "renamed" in shown and "lack a region or a valid time" in shown
+    command("train", tmp_path / "model", tmp_path / "years", "--trees", 3, "--depth", 4)
+    errors = ModelStore(spark, str(tmp_path / "model")).load().evaluation["test"]
+    assert errors["mae"] < errors["baseline_mae"]
+
+
 def test_export_table_twice(spark, awkward_dir, tmp_path, capsys):
     for expected in ("1 chunks written", "0 chunks written"):
         command("export-table", f"{awkward_dir}/feed_readings.parquet", tmp_path)

@@ -12,6 +12,7 @@ from gridflow.plans import (
     loading,
     monitoring,
     profiles,
+    regions,
     rollups,
     splits,
 )
@@ -26,6 +27,7 @@ FEED_JOBS = [
     (loading.raw_records, loading.RAW_RECORDS_SQL),
     (loading.column_types, loading.COLUMN_TYPES_SQL),
     (loading.records_by_header, loading.RECORDS_BY_HEADER_SQL),
+    (loading.inferred_measures, loading.INFERRED_MEASURES_SQL),
     (loading.ingest_files, loading.FILE_ACCOUNTS_SQL),
     (loading.header_report, loading.HEADER_REPORT_SQL),
     (loading.quarantine, loading.REJECTED_LINES_SQL),
@@ -42,6 +44,7 @@ FEED_JOBS = [
     (monitoring.latest_readings, monitoring.LATEST_READINGS_SQL),
     (monitoring.monitor_files, monitoring.FILE_ROLLUPS_SQL),
     (monitoring.monitor_files_separately, monitoring.FILE_ROLLUPS_SQL),
+    (monitoring.supervised_rollups, monitoring.SUPERVISED_ROLLUPS_SQL),
     (monitoring.typed_records, monitoring.TYPED_RECORDS_SQL),
     (monitoring.export_and_monitor, monitoring.RECONCILED_REGIONS_SQL),
     (monitoring.totals_across_restart, monitoring.TOTALS_OF_BOTH_DOWNLOADS_SQL),
@@ -49,6 +52,8 @@ FEED_JOBS = [
     (monitoring.corrected_totals, monitoring.CORRECTED_TOTALS_SQL),
     (monitoring.hourly_consumption, monitoring.HOURLY_CONSUMPTION_SQL),
     (history.calendar_features, history.CALENDAR_FEATURES_SQL),
+    (history.history_from_feed, history.HISTORY_FROM_FEED_SQL),
+    (regions.repaired_feed, regions.REPAIRED_FEED_SQL),
     (splits.feed_sample, splits.FEED_SAMPLE_SQL),
     (downloads.new_records, downloads.NEW_RECORDS_SQL),
     (downloads.merged_readings, downloads.MERGED_READINGS_SQL),
@@ -64,6 +69,7 @@ FEED_JOBS = [
 HISTORY_JOBS = [
     (history.appended_history, history.APPENDED_HISTORY_SQL),
     (history.prepared_history, history.PREPARED_HISTORY_SQL),
+    (history.fill_report, history.FILL_REPORT_SQL),
     (history.null_profile, history.NULL_PROFILE_SQL),
     (history.null_total, history.NULL_TOTAL_SQL),
     (history.completeness_by_year, history.COMPLETENESS_BY_YEAR_SQL),
@@ -72,6 +78,7 @@ HISTORY_JOBS = [
     (history.filled_by_region, history.FILLED_BY_REGION_SQL),
     (history.feature_drift, history.FEATURE_DRIFT_SQL),
     (splits.holdout_split, splits.HOLDOUT_SPLIT_SQL),
+    (splits.split_by_draw, splits.SPLIT_BY_DRAW_SQL),
     (splits.split_by_list, splits.SPLIT_BY_LIST_SQL),
     (splits.rows_at_listed_times, splits.ROWS_AT_LISTED_TIMES_SQL),
     (splits.unlisted_times, splits.UNLISTED_TIMES_SQL),
