@@ -7,22 +7,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "feed_readings",
-    "feed_refresh",
-    "feed_lines",
-    "history_2020",
-    "history_2021",
-    "history_2022",
-    "forecast_requests",
-    "listed_times",
-)
-
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return database.sql(statement).to_arrow_table()
 
 
