@@ -21,3 +21,13 @@ def load_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """page_id, url and html."""
     return spark.read.parquet(f"{data_dir}/pages.parquet")
+
+
+def load_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """item_id and text."""
+    return spark.read.parquet(f"{data_dir}/benchmark.parquet")
+
+
+def load_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """conv_id, turn, role and text."""
+    return spark.read.parquet(f"{data_dir}/conversations.parquet")
