@@ -84,6 +84,16 @@ def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
+def padded_matrices(*lists: pa.Array, dtype: type) -> list[np.ndarray]:
+    """Arrow arrays of vectors as matrices of one width, filled up with zeros."""
+    parts = [list_parts(vectors) for vectors in lists]
+    width = max(np.diff(offsets).max(initial=1) for _, offsets in parts)
+    matrices = [np.zeros((len(vectors), width), dtype) for vectors in lists]
+    for matrix, (values, offsets) in zip(matrices, parts):
+        matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
+    return matrices
+
+
 def as_bytes(text: Column | str) -> Column:
     """A text's UTF-8 bytes. Null is the empty text."""
     text = F.col(text) if isinstance(text, str) else text

@@ -1,11 +1,21 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, SoCC 2014)."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.steps import Keep
 
 
+def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
+    """Join the sets of each pair, in a forest where every item points straight at its root."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
 def _large_star(edges: DataFrame, keep: Keep) -> DataFrame:
     """Link every node's larger neighbours to the least node of its neighbourhood."""
     least = keep(edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least")))

@@ -1,19 +1,23 @@
 """Each operator applied to its whole table with production settings. A job takes (spark, data_dir)."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm.byte_pairs import encode_texts
 from gridflow.llm.html_text import extract_main_text
 from gridflow.llm.labels import is_held_out
+from gridflow.llm.lexical import ranked_search
 from gridflow.llm.packing import pack_documents
 from gridflow.llm.passages import cut_repeated_passages
 from gridflow.llm.quality import fit_quality, score_quality
 from gridflow.llm.search import quantize, top_k_search
 from gridflow.llm.simhash import near_duplicate_classes
-from gridflow.llm.tables import load_documents, load_embeddings, load_labels, load_pages
+from gridflow.llm.tables import load_benchmark, load_documents, load_embeddings, load_labels, load_pages
 from gridflow.llm.token_counts import count_tokens
 from gridflow.llm.toxicity import fit_toxicity, score_toxicity
+from gridflow.llm.vector_dedup import similar_vector_classes
 from gridflow.llm.workers import vocabulary_path
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -109,3 +113,55 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(load_documents(spark, data_dir), vocabulary_path(PACKING_TOKENIZER), END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents with the highest BM25 scores: where to look for leaked test data."""
+    found = ranked_search(load_documents(spark, data_dir), load_benchmark(spark, data_dir))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+_TERM_SQL = rf"""unnest(regexp_extract_all(
+    translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+)) AS term"""
+BEST_DOCUMENTS_SQL = f"""
+WITH counts AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {_TERM_SQL} FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM counts GROUP BY ALL
+), norms AS (
+    SELECT doc_id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM counts GROUP BY term
+), scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERM_SQL} FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of neighbours with a cosine of 0.9 or more, and the least vec_id that they lead to."""
+    return similar_vector_classes(load_embeddings(spark, data_dir))
+
+
+EMBEDDING_CLASSES_SQL = """
+WITH RECURSIVE vectors AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+), links AS (
+    SELECT own.vec_id, other.vec_id AS neighbour FROM vectors AS own JOIN vectors AS other
+        ON own.vec_id != other.vec_id AND list_cosine_similarity(own.vector, other.vector) >= 0.9
+), reachable AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION SELECT reachable.vec_id, neighbour FROM reachable JOIN links ON reached = links.vec_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reachable.vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = min(reached) AS kept
+FROM reachable GROUP BY vec_id
+"""

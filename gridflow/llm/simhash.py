@@ -25,7 +25,7 @@ from gridflow.llm.batches import (
     runs_within,
     text_function,
 )
-from gridflow.llm.components import component_roots
+from gridflow.llm.components import component_roots, unite
 from gridflow.llm.steps import Keep, row_identity, steps
 from gridflow.workspace import literal_table, materialize
 
@@ -81,15 +81,6 @@ def _signed(mask: int) -> int:
     return mask - (mask >> 63 << 64)
 
 
-def _unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-    """Join the sets of each pair, in a forest where every item points straight at its root."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(above := roots[roots], roots):
-            roots[:] = above
-
-
 def _bucket_roots(members: np.ndarray, sizes: np.ndarray, chains: np.ndarray, max_distance: int) -> np.ndarray:
     """Each member's root among the links of its bucket. `chains[l - 1]` has each member's mask of l segments."""
     roots = np.arange(len(members))
@@ -103,7 +94,7 @@ def _bucket_roots(members: np.ndarray, sizes: np.ndarray, chains: np.ndarray, ma
             viable = np.bitwise_count(differing & chains[length - 1, first]) <= length * max_distance // len(chains)
             first, differing = first[viable], differing[viable]
         first = first[np.bitwise_count(differing) <= max_distance]
-        _unite(roots, first, first + gap)
+        unite(roots, first, first + gap)
     return roots
 
 
