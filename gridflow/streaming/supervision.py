@@ -13,7 +13,7 @@ from gridflow.sources import files
 
 # Spark drops events when its listeners fall far behind, so after this long a silence the queries are asked directly.
 _SILENCE_SECONDS = 30
-_REPORT = "query string, batch_id bigint, started_at timestamp, n_input_rows bigint, n_state_rows bigint, seconds double"
+_REPORT = "query string, batch_id long, started_at timestamp, n_input_rows long, n_state_rows long, seconds double"
 
 
 @dataclass(frozen=True)
