@@ -84,14 +84,13 @@ def list_parts(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(zero_copy_only=False), offsets_of(lengths)
 
 
-def padded_matrices(*lists: pa.Array, dtype: type) -> list[np.ndarray]:
-    """Arrow arrays of vectors as matrices of one width, filled up with zeros."""
-    parts = [list_parts(vectors) for vectors in lists]
-    width = max(np.diff(offsets).max(initial=1) for _, offsets in parts)
-    matrices = [np.zeros((len(vectors), width), dtype) for vectors in lists]
-    for matrix, (values, offsets) in zip(matrices, parts):
-        matrix[np.arange(width) < np.diff(offsets)[:, None]] = values
-    return matrices
+def padded_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Arrow vectors as a matrix of doubles, with shorter ones filled up with zeros."""
+    values, offsets = list_parts(vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors)
+    lengths = np.diff(offsets)
+    matrix = np.zeros((len(lengths), lengths.max(initial=1)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
+    return matrix
 
 
 def as_bytes(text: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""A KD-tree for the exact highest inner products within one shard of integer vectors."""
+"""A KD-tree for the exact highest inner products within one shard of vectors of whole numbers."""
 
 from dataclasses import dataclass
 from heapq import heappop, heappush
@@ -6,8 +6,12 @@ from itertools import count
 
 import numpy as np
 
-NO_SCORE = np.iinfo(np.int64).min
-NO_ID = np.iinfo(np.int64).max
+from gridflow.llm.best_lists import NO_SCORE, BestLists
+
+# Stands, with its sign, for every score that a long cannot hold.
+OVERFLOW = np.iinfo(np.int64).max
+
+_as_integers = np.frompyfunc(int, 1, 1)
 
 
 @dataclass(slots=True)
@@ -21,6 +25,19 @@ class Node:
     children: tuple["Node", ...] = ()
 
 
+def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Doubles are exact below 2^53. Pairs that could go beyond are multiplied again as Python's integers."""
+    products = queries @ vectors.T
+    if np.abs(queries).sum(axis=1).max() * np.abs(vectors).max() < 2.0**53:
+        return products.astype(np.int64)
+    large = np.abs(queries) @ np.abs(vectors).T >= 2.0**53
+    products = np.where(large, 0, products).astype(np.int64)
+    for row in np.flatnonzero(large.any(axis=1)):
+        exact = _as_integers(vectors[large[row]]) @ _as_integers(queries[row])
+        products[row, large[row]] = np.clip(exact, -OVERFLOW, OVERFLOW)
+    return products
+
+
 class KDTree:
     """Halves the vectors at the median of their widest dimension until a leaf has at most `leaf_rows`."""
 
@@ -31,7 +48,7 @@ class KDTree:
     def _build(self, start: int, stop: int, leaf_rows: int) -> Node:
         ids, vectors = self._ids[start:stop], self._vectors[start:stop]
         upper, lower = vectors.max(axis=0), vectors.min(axis=0)
-        node = Node(start, stop, np.concatenate([upper, lower]).astype(float), int(ids.min()))
+        node = Node(start, stop, np.concatenate([upper, lower]), int(ids.min()))
         if stop - start > leaf_rows:
             order = np.lexsort((ids, vectors[:, (upper - lower).argmax()]))
             ids[:], vectors[:] = ids[order], vectors[order]
@@ -39,46 +56,31 @@ class KDTree:
             node.children = self._build(start, middle, leaf_rows), self._build(middle, stop, leaf_rows)
         return node
 
-    def search(self, queries: np.ndarray, own_ids: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """Per query the ids and scores of its `k` best rows with another id and a score of at least its floor.
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, best: BestLists) -> None:
+        """Improve each query's list in `best` by the rows that have another id than its own.
 
-        Ties go to the smaller id, and unused places hold NO_SCORE. All queries descend together, best box first.
-        A box is opened only for the queries whose kth score it could still beat.
+        All queries descend together, best box first. A box is opened only for the queries whose kth score it could
+        still beat, so what other trees have found prunes this one.
         """
-        ids = np.full((len(queries), k), NO_ID)
-        scores = np.full((len(queries), k), NO_SCORE)
-        signed_parts = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1).astype(float)
-        reach = np.abs(signed_parts) @ np.abs(self._root.corners)
-        # Doubles are exact below 2^53. Beyond, scores are computed as integers and bounds get room for rounding.
-        exact = reach.max() < 2.0**53
-        number_type, slack = (float, np.zeros(len(queries))) if exact else (np.int64, reach * 1e-9)
-        queries, vectors = queries.astype(number_type), self._vectors.astype(number_type)
+        width = self._vectors.shape[1]
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(width - queries.shape[1], 0))])
+        signed_parts = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1)
+        reach = np.abs(queries) @ np.abs(self._root.corners).reshape(2, -1).max(axis=0)
+        rounding = np.where(reach < 2.0**53, 0, reach * 1e-9)
 
         turn = count()
         heap = [(0.0, next(turn), self._root, np.arange(len(queries)), np.full(len(queries), np.inf))]
         while heap:
             _, _, node, asking, bounds = heappop(heap)
-            kth = np.maximum(scores[asking, -1], floors[asking])
-            asking = asking[(bounds > kth) | ((bounds == kth) & (node.least_id <= ids[asking, -1]))]
+            kth = best.scores[asking, -1]
+            may_win_tie = (bounds == kth) & (node.least_id <= best.ids[asking, -1])
+            asking = asking[(bounds > kth) | may_win_tie | (kth == NO_SCORE)]
             if not len(asking):
                 continue
             for child in node.children:
-                bounds = signed_parts[asking] @ child.corners + slack[asking]
+                bounds = signed_parts[asking] @ child.corners + rounding[asking]
                 heappush(heap, (-bounds.mean(), next(turn), child, asking, bounds))
             if not node.children:
                 leaf_ids = self._ids[node.start : node.stop]
-                found = (queries[asking] @ vectors[node.start : node.stop].T).astype(np.int64)
-                kth = np.maximum(scores[asking, -1], floors[asking])
-                rows, columns = np.nonzero((found >= kth[:, None]) & (own_ids[asking, None] != leaf_ids))
-                _admit(ids, scores, asking[rows], leaf_ids[columns], found[rows, columns])
-        return ids, scores
-
-
-def _admit(ids: np.ndarray, scores: np.ndarray, queries: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray):
-    """Merge new hits into the sorted best lists of their queries."""
-    touched, k = np.unique(queries), ids.shape[1]
-    queries = np.concatenate([np.repeat(touched, k), queries])
-    all_ids, all_scores = np.append(ids[touched], new_ids), np.append(scores[touched], new_scores)
-    order = np.lexsort((all_ids, ~all_scores, queries))
-    best = order[np.searchsorted(queries[order], touched)[:, None] + np.arange(k)]
-    ids[touched], scores[touched] = all_ids[best], all_scores[best]
+                scores = _inner_products(queries[asking], self._vectors[node.start : node.stop])
+                best.offer(asking, leaf_ids, np.where(own_ids[asking, None] != leaf_ids, scores, NO_SCORE))

@@ -1,47 +1,41 @@
 """Exact top-k search by inner product: a KD-tree for each shard, and each query's kth score passed between shards."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.llm.batches import list_parts, ranks_within
-from gridflow.llm.kd_tree import NO_SCORE, KDTree
+from gridflow.llm.batches import padded_matrix
+from gridflow.llm.best_lists import BestLists, best_per_query
+from gridflow.llm.kd_tree import OVERFLOW, KDTree
 from gridflow.llm.workers import ship_package
-from gridflow.workspace import materialize
 
-HIT_FIELDS = "query_id long, vec_id long, score long"
+SHARDS_PER_TASK = 8
 
 
 def quantize(table: DataFrame, scale: int = 1024, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """`id` and `vector`, with floor(scale * x) for every component x.
+    """`id` and `vector`, with floor(scale * x) for every component x, as doubles so that any size fits.
 
-    Left out are rows with a null key, vectors that are null or hold a null or non-finite component, and vectors so
-    long that their own inner product would not fit a long. Further columns are ignored.
+    Left out are rows with a null key, and vectors that are null or hold a null or non-finite component. Further
+    columns are ignored.
     """
-    scaled = F.transform(vector, lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1))
-    usable = table.where(F.col(key).isNotNull() & (squared_length < 2.0**63 * (1 - 1e-9)))
-    return usable.select(F.col(key).cast("long").alias("id"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
 
+    def whole(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
 
-def _matrices(*tables: pa.Table) -> list[np.ndarray]:
-    """The tables' vectors as matrices of one width, filled up with zeros."""
-    parts = [list_parts(table["vector"].combine_chunks()) for table in tables]
-    width = max(1, *(np.diff(offsets).max() for _, offsets in parts))
-    matrices = [np.zeros((table.num_rows, width), np.int64) for table in tables]
-    for matrix, (values, offsets) in zip(matrices, parts):
-        lengths = np.diff(offsets)
-        matrix[np.repeat(np.arange(len(matrix)), lengths), ranks_within(lengths)] = values
-    return matrices
+    usable = table.where(F.col(key).isNotNull() & F.forall(vector, lambda component: F.abs(component) < math.inf))
+    return usable.select(F.col(key).cast("long").alias("id"), F.transform(vector, whole).alias("vector"))
 
 
-def _best(hits: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+def _pieces(rows: pa.Table, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the matrix of `size` rows at a time."""
+    for first in range(0, rows.num_rows, size):
+        piece = rows.slice(first, size)
+        yield piece["id"].to_numpy(), padded_matrix(piece["vector"])
 
 
 def top_k_search(
@@ -54,42 +48,39 @@ def top_k_search(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest inner products, or of all if fewer.
 
-    Both tables are as `quantize` gives them. A task holds one shard of vectors and one block of queries. Every
-    query first searches one shard; the kth score found there is the floor that prunes its search of all others.
+    Both tables are as `quantize` gives them. The vectors are shuffled once, a few shards to a task, which builds
+    each tree once. The queries then stream through in blocks, and take their kth scores along from tree to tree.
 
     Ties go to the smaller id, and a query never finds its own id. Vectors that repeat an id are candidates each.
     Repeated queries count once, and different queries with one id share one list. A shorter vector is filled up with
-    zeros. If either table is empty, so is the result.
+    zeros. Vectors of any size take part; the job fails only if a score that it would return does not fit a long.
+    If either table is empty, so is the result.
     """
     ship_package(vectors.sparkSession)
-    queries = materialize(queries.select("id", "vector").distinct(), "queries")
     shards = max(1, math.ceil(vectors.count() / shard_rows))
-    blocks = max(1, math.ceil(queries.count() / block_rows))
-
-    def deal(parts: int, salt: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(salt), "id", "vector"), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        hits = [np.empty(0, np.int64)] * 3
-        if shard.num_rows and block.num_rows:
-            rows, asked = _matrices(shard, block)
-            query_ids, floors = block["id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()
-            ids, scores = KDTree(shard["id"].to_numpy(), rows, leaf_rows).search(asked, query_ids, floors, k)
-            found = scores != NO_SCORE
-            hits = [query_ids[np.nonzero(found)[0]], ids[found], scores[found]]
-        return pa.table(hits, ["query_id", "vec_id", "score"])
-
-    def search(asking: DataFrame) -> DataFrame:
-        dealt = vectors.select("id", "vector", deal(shards, 0).alias("shard"), every(blocks).alias("block"))
-        groups = dealt.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block"))
-        return groups.applyInArrow(search_shard, HIT_FIELDS)
-
-    homed = queries.withColumns({"home": deal(shards, 1), "block": deal(blocks, 2)})
-    first = search(homed.withColumns({"shard": F.col("home"), "floor": F.lit(None).cast("long")}))
-    first = materialize(_best(first, k), "first-hits")
-    floors = first.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
-    others = search(homed.join(floors, "id", "left").withColumn("shard", every(shards)).where("shard != home"))
-    return _best(first.drop("rank").unionByName(others), k)
+    tasks = max(math.ceil(shards / SHARDS_PER_TASK), min(shards, vectors.sparkSession.sparkContext.defaultParallelism))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, trees = [], None
+        for batch in batches:
+            rows, n_vectors = pa.table(batch), batch["is_query"].false_count
+            if trees is None:
+                held.append(rows.slice(0, n_vectors))
+                if n_vectors == rows.num_rows:
+                    continue
+                trees = [KDTree(*shard, leaf_rows) for shard in _pieces(pa.concat_tables(held), shard_rows)]
+                held.clear()
+            for query_ids, block in _pieces(rows.slice(n_vectors), block_rows):
+                best = BestLists(len(block), k)
+                for tree in trees:
+                    tree.search(block, query_ids, best)
+                asked, ids, scores = best.hits()
+                yield pa.record_batch({"query_id": query_ids[asked], "vec_id": ids, "score": scores})
+
+    dealt = vectors.selectExpr("id", "vector", "false AS is_query", f"pmod(hash(id, vector), {tasks}) AS task")
+    asking = queries.select("id", "vector").distinct().selectExpr("*", "true", f"explode(sequence(0, {tasks - 1}))")
+    together = dealt.union(asking).repartitionById(tasks, "task").sortWithinPartitions("is_query")
+    hits = together.mapInArrow(search, "query_id long, vec_id long, score long")
+    found = best_per_query(hits, "query_id", "vec_id", k)
+    failure = F.raise_error(F.format_string("The score of %d for %d does not fit a long", "vec_id", "query_id"))
+    return found.withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(failure))

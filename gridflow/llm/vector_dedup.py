@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.llm.batches import offsets_of, padded_matrices
+from gridflow.llm.batches import offsets_of, padded_matrix
 from gridflow.llm.components import component_roots, unite
 from gridflow.llm.cover_tree import SLACK, CoverTree, arrange, linked_nodes, reach_of, unit_vectors
 from gridflow.llm.steps import Keep, steps
@@ -35,7 +35,7 @@ def _digest(vector: Column) -> Column:
 
 def _sides(vectors: pa.Array) -> pa.Array:
     """On which side of some fixed planes each vector lies. Sorting by it brings close vectors together."""
-    (matrix,) = padded_matrices(vectors, dtype=np.float64)
+    matrix = padded_matrix(vectors)
     planes = np.random.default_rng(0).normal(size=(matrix.shape[1], _SORTING_PLANES))
     return pa.array(np.packbits(unit_vectors(matrix) @ planes > 0, axis=1).view(">u4").ravel().astype(np.int64))
 
@@ -50,7 +50,7 @@ def _plant_trees(distinct: DataFrame, reach: float, cell_rows: int, leaf_rows: i
 
     def plant(cell: pa.Table) -> pa.Table:
         cell = cell.sort_by("node")
-        (vectors,) = padded_matrices(cell["vector"].combine_chunks(), dtype=np.float64)
+        vectors = padded_matrix(cell["vector"])
         order, levels = arrange(vectors, reach, leaf_rows)
         points, others = unit_vectors(vectors), [None] * (len(order) - 1)
         added = {
@@ -94,7 +94,7 @@ def close_cells(balls: DataFrame, n_cells: int, reach: float, keep: Keep) -> Dat
 def _link_cells(rows: pa.Table, threshold: float) -> pa.Table:
     """For the vectors of two cells, or of one with itself: how many rows each links with here, and its `root` here."""
     rows = rows.sort_by("node")
-    (vectors,) = padded_matrices(rows["vector"].combine_chunks(), dtype=np.float64)
+    vectors = padded_matrix(rows["vector"])
     cells, levels, nodes = (rows[name].to_numpy() for name in ("cell", "level", "node"))
     border = int(np.searchsorted(cells, cells[-1]))
     second = CoverTree(vectors[border:], levels[border:])

@@ -40,12 +40,29 @@ def test_results_equal_brute_force_across_shards_and_blocks(spark, width, spread
     rows += [(key, rows[0][1]) for key in range(500, 800)]
     rows += [(900, None), (910, [None] * width), (920, [math.nan] * width), (930, [math.inf] * width), (None, [spread])]
     rows += [(940, []), (950, [spread]), (960, [0.0] * width), rows[1]]
-    assert search(spark, rows, 10, 7, shard_rows=200, block_rows=40, leaf_rows=8) == plain_search(rows, 10, 7)
+    assert search(spark, rows, 10, 7, shard_rows=70, block_rows=40, leaf_rows=8) == plain_search(rows, 10, 7)
 
 
-def test_fewer_candidates_than_k_and_vectors_too_long_for_a_score(spark):
-    rows = [(0, [1.0]), (0, [1.0]), (1, [-1.0]), (2, [0.5]), (3, [1e30])]
-    assert search(spark, rows, 100, 10, shard_rows=1) == [(0, 1, 2, 1024 * 512), (0, 2, 1, -1024 * 1024)]
+def test_fewer_candidates_than_k_and_huge_vectors_whose_scores_fit(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [-1.0]), (2, [0.5, 1e30]), (100, [3e6, 0.0])]
+    one, huge = 1024 * 1024, 3_000_000 * 1024 * 1024
+    assert search(spark, rows, 100, 10, shard_rows=1) == [
+        *[(0, 1, 100, huge), (0, 2, 2, one // 2), (0, 3, 1, -one)],
+        *[(100, 1, 0, huge), (100, 2, 0, huge), (100, 3, 2, huge // 2), (100, 4, 1, -huge)],
+    ]
+
+
+def test_only_a_score_that_would_be_returned_must_fit_a_long(spark):
+    rows = [(0, [1.0]), (1, [0.5]), (2, [-1e30])]
+    assert search(spark, rows, 100, 1) == [(0, 1, 1, 1024 * 512)]
+    with pytest.raises(Exception, match="score of 2 for 0 does not fit"):
+        search(spark, rows, 100, 2)
+
+
+def test_the_vectors_reach_their_trees_in_one_pass(spark):
+    vectors = quantize(spark.createDataFrame([(key, [1.0]) for key in range(40)], EMBEDDINGS))
+    plan = top_k_search(vectors, vectors, shard_rows=2, block_rows=2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan and "Cartesian" not in plan
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [1.0])]])
