@@ -2,14 +2,19 @@
 
 An element's density is its characters per tag, weighted down by its share of links. The element whose children's
 densities add up to most is the heart of the article. The lowest density on its path to the body is the threshold
-that other branches must reach to add their own best subtree. Parts that the markup itself calls furniture, and
-lists of little but links, take no part.
+that other branches must reach to add their own best subtree.
+
+Density is measured on the whole page first. Tags and names can then trim furniture, but never what encloses the heart
+or holds most of the text. They overrule density only where it is blind: a long reader's comment or advert is as dense
+as any article, so a part that the markup plainly calls one cannot be the heart.
 """
 
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -23,19 +28,22 @@ BLOCKS = CONTAINERS | {
     *"address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li menu ol p pre summary".split(),
     *"table tbody tfoot th thead tr ul".split(),
 }
-UNSEEN = {*"canvas iframe noscript object script style svg template title".split()}
-FURNITURE = {*"aside button dialog footer menu nav select textarea".split()}
-# Words in a class, id or role that mark the furniture around an article.
-FURNITURE_WORDS = {
-    *"ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent".split(),
-    *"contentinfo cookie cookies copyright footer header login masthead menu modal nav navbar navigation".split(),
-    *"newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor".split(),
-    *"sponsored subscribe toolbar widget".split(),
+HEADINGS = {*"h1 h2 h3 h4 h5 h6".split()}
+UNSEEN = {*"button canvas iframe noscript object script select style svg template textarea title".split()}
+FURNITURE = {*"aside dialog footer header menu nav".split()}
+# Words in a class, id or role that mark readers' comments, the top of a site, and other furniture.
+COMMENT_WORDS = {*"comment comments discussion replies reply responses".split()}
+SITE_TOP_WORDS = {*"banner header masthead nav navbar navigation".split()}
+FURNITURE_WORDS = COMMENT_WORDS | SITE_TOP_WORDS | {
+    *"ad ads advert advertisement breadcrumb breadcrumbs complementary consent contentinfo cookie cookies".split(),
+    *"copyright footer login menu modal newsletter notice pagination popup promo related share sidebar".split(),
+    *"signup social sponsor sponsored subscribe toolbar".split(),
 }
-# A wrapper around the whole page, such as <div class="sidebar-left">, is no furniture if it holds one of these.
-LANDMARKS = {"main", "h1"}
-# A list or container with several links is a menu if they hold this share of its text.
+# Inside an article these words name parts of it.
+ARTICLE_PART_WORDS = {"discussion", "header"}
+# A list or container with several links is a menu if they hold this share of its text. Amid the story it takes more.
 MENU_LINK_SHARE = 0.8
+MENU_LINKS, MENU_LINKS_IN_STORY = 2, 5
 # An opening tag, and the open elements that it ends although they have no closing tag.
 ENDS_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -47,9 +55,18 @@ class Element:
     block: "Element | None" = None
     article: "Element | None" = None
     in_link: bool = False
+    in_code: bool = False
     hidden: bool = False
-    suspect: bool = False
-    has_landmark: bool = False
+    # The furniture words in its names, and whether one of them is a whole name or its tag.
+    marks: frozenset[str] = frozenset()
+    plainly_marked: bool = False
+    follows_text: bool = False
+    holds_main: bool = False
+    holds_title: bool = False
+    holds_content: bool = False
+    in_content: bool = False
+    barred: bool = False
+    in_heart: bool = False
     own_chars: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -62,12 +79,22 @@ class Element:
     chosen: bool = False
 
 
-def _names_furniture(tag: str, names: str) -> bool:
-    """Whether a class, id or role marks furniture. Articles often list topics and features, so need a whole name."""
-    if tag in ("article", "main"):
-        return not FURNITURE_WORDS.isdisjoint(names.lower().split())
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", re.sub(r"\b(?:has|with|no)-\S+", "", names))
-    return not FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+@lru_cache(maxsize=4096)
+def _marks(tag: str, names: str, in_article: bool) -> tuple[frozenset[str], bool]:
+    """The furniture words in an element's tag and names, and whether one stands alone.
+
+    A word within a longer name says nothing about inline text, headings, sections and articles, which are named after
+    their topics.
+    """
+    known = FURNITURE_WORDS - ARTICLE_PART_WORDS if in_article else FURNITURE_WORDS
+    whole = known.intersection(names.lower().split())
+    if tag in FURNITURE and not (in_article and tag in ARTICLE_PART_WORDS):
+        whole.add(tag)
+    parts = {tag} & {"form"}
+    if tag in BLOCKS and tag not in {"article", "main", "section", *HEADINGS}:
+        naming = re.sub(r"\b(?:has|with|no)-\S+|(?<!\S)\S+-(?:open|closed|enabled)\b", "", names)
+        parts |= known.intersection(map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", naming)))
+    return frozenset(whole | parts), bool(whole)
 
 
 class PageParser(HTMLParser):
@@ -81,6 +108,8 @@ class PageParser(HTMLParser):
         self.runs: list[tuple[Element, str | None]] = []
         self._current = body
         self._open: Counter[str] = Counter()
+        self._open_marked = 0
+        self._had_text = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -94,20 +123,22 @@ class PageParser(HTMLParser):
         parent = self._current
         if tag == "br":
             self.runs.append((parent, " "))
-        element = Element(tag, parent, in_link=parent.in_link or tag == "a", has_landmark=tag in LANDMARKS)
+        element = Element(tag, parent, in_link=parent.in_link or tag == "a", follows_text=self._had_text)
         element.block = element if tag in BLOCKS else parent.block
         element.article = parent.article or (element if tag == "article" else None)
-        element.hidden = tag in UNSEEN or tag in FURNITURE or (tag == "header" and not element.article)
-        element.suspect = tag == "form"
+        element.in_code = parent.in_code or tag in ("pre", "code")
+        element.hidden, names = parent.hidden or tag in UNSEEN, []
         for name, value in attrs:
             if name == "hidden" or (name == "style" and "display:none" in (value or "").replace(" ", "")):
                 element.hidden = True
-            elif name in ("class", "id", "role") and value:
-                element.suspect |= _names_furniture(tag, value)
+            elif name in ("class", "id", "role") and value and not parent.in_code:
+                names.append(value)
+        element.marks, element.plainly_marked = _marks(tag, " ".join(names), bool(parent.article))
         self.elements.append(element)
         if tag not in VOID:
             self._current = element
             self._open[tag] += 1
+            self._open_marked += element.plainly_marked
 
     def handle_endtag(self, tag: str) -> None:
         if self._open[tag]:
@@ -115,7 +146,9 @@ class PageParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.runs.append((self._current, data))
-        self._current.own_chars += len(data.strip())
+        self._current.own_chars += (chars := len(data.strip()))
+        if chars and not (self._current.in_link or self._current.hidden or self._open_marked):
+            self._had_text = True
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         # The standard parser raises on a malformed <![...]>, which browsers skip as a comment.
@@ -125,30 +158,13 @@ class PageParser(HTMLParser):
         while True:
             closed, self._current = self._current, self._current.parent
             self._open[closed.tag] -= 1
+            self._open_marked -= closed.plainly_marked
             if closed.tag in BLOCKS:
                 self.runs.append((closed, None))
             if closed.tag == tag:
                 return
 
 
-def _count_subtrees(elements: list[Element]) -> None:
-    """Sum characters, tags and their linked parts upwards. Furniture is hidden and adds nothing to its parent."""
-    for element in reversed(elements):
-        parent = element.parent
-        element.chars += element.own_chars
-        if element.in_link:
-            element.link_chars = element.chars
-        if element.link_tags > 1 and (element.tag in CONTAINERS or element.tag in ("ul", "ol")):
-            element.suspect |= element.link_chars > MENU_LINK_SHARE * element.chars
-        element.hidden |= element.suspect and not element.has_landmark
-        if parent and not element.hidden:
-            parent.has_landmark |= element.has_landmark
-            parent.chars += element.chars
-            parent.link_chars += element.link_chars
-            parent.tags += element.tags + 1
-            parent.link_tags += element.link_tags + (element.tag == "a")
-
-
 def _composite_density(chars: int, link_chars: int, tags: int, link_tags: int, page_link_share: float) -> float:
     tags = max(tags, 1)
     if not chars:
@@ -159,49 +175,141 @@ def _composite_density(chars: int, link_chars: int, tags: int, link_tags: int, p
     return chars / tags * math.log(plainness, max(base, 2.0))
 
 
-def _choose_content(elements: list[Element]) -> None:
-    """Mark the chosen subtrees. Only containers compete, so that no paragraph is parted from its neighbours."""
-    body = elements[0]
-    if body.hidden:
-        return
-    page_link_share = body.link_chars / max(body.chars, 1)
-    for element in reversed(elements):
-        if element.hidden:
-            continue
+def measure(elements: list[Element]) -> None:
+    """Give each element that is not hidden its counts, its density, and the sum of its children's densities."""
+    shown = [element for element in reversed(elements) if not element.hidden]
+    for element in shown:
+        element.chars, element.link_chars, element.tags, element.link_tags = element.own_chars, 0, 0, 0
+        element.density_sum = 0.0
+    for element in shown:
+        if element.in_link:
+            element.link_chars = element.chars
+        if parent := element.parent:
+            parent.chars += element.chars
+            parent.link_chars += element.link_chars
+            parent.tags += element.tags + 1
+            parent.link_tags += element.link_tags + (element.tag == "a")
+    page_link_share = elements[0].link_chars / max(elements[0].chars, 1)
+    for element in shown:
         counts = element.chars, element.link_chars, element.tags, element.link_tags
         element.density = _composite_density(*counts, page_link_share)
         # Text that stands directly in an element counts as one more child.
         if not element.in_link:
             element.density_sum += _composite_density(element.own_chars, 0, 1, 0, page_link_share)
+        if element.parent:
+            element.parent.density_sum += element.density
+
+
+def _find_heart(elements: list[Element]) -> Element:
+    """Give each element the `best` container in its subtree, the one with the greatest density sum.
+
+    Only containers compete, so that no paragraph is parted from its neighbours. A tie goes to the inner one, and
+    among siblings to the first.
+    """
+    for element in elements:
+        element.best = None
+    for element in reversed(elements):
+        if element.hidden or element.barred:
+            continue
         if element.tag in CONTAINERS and (not element.best or element.density_sum > element.best.density_sum):
             element.best = element
-        if parent := element.parent:
-            parent.density_sum += element.density
-            if element.best and (not parent.best or element.best.density_sum >= parent.best.density_sum):
-                parent.best = element.best
-
-    heart = body.best
-    threshold, ancestor = heart.density, heart.parent
-    while ancestor:
-        threshold, ancestor = min(threshold, ancestor.density), ancestor.parent
-    (heart.article or heart).chosen = body.reached = True
+        parent = element.parent
+        if parent and element.best and (not parent.best or element.best.density_sum >= parent.best.density_sum):
+            parent.best = element.best
+    return elements[0].best
+
+
+def _is_wrapper(element: Element) -> bool:
+    """Whether a marked element holds the page's main part or its title, and so is only named after its layout."""
+    is_titled = element.holds_title and element.tag not in FURNITURE and SITE_TOP_WORDS.isdisjoint(element.marks)
+    return element.holds_main or is_titled
+
+
+def _bar_furniture(elements: list[Element]) -> None:
+    """Bar what is plainly marked, comments that follow some text, and marked parts apart from a marked article."""
+    for element in reversed(elements[1:]):
+        element.parent.holds_main |= element.holds_main or element.tag == "main"
+        element.parent.holds_title |= element.holds_title or element.tag == "h1"
+    for element in elements[1:]:
+        is_comment = element.follows_text and not COMMENT_WORDS.isdisjoint(element.marks)
+        element.barred = element.parent.barred or ((element.plainly_marked or is_comment) and not _is_wrapper(element))
+        element.holds_content = element.tag in ("article", "main") and not (element.barred or element.hidden)
+        element.in_content = element.parent.in_content or element.holds_content
+    for element in reversed(elements[1:]):
+        element.parent.holds_content |= element.holds_content
+    if elements[0].holds_content:
+        for element in elements[1:]:
+            is_apart = element.marks and not (element.holds_content or element.in_content or _is_wrapper(element))
+            element.barred |= element.parent.barred or bool(is_apart)
+
+
+def _is_menu(element: Element) -> bool:
+    if element.link_tags < MENU_LINKS or element.link_chars <= MENU_LINK_SHARE * element.chars:
+        return False
+    if element.tag in ("ul", "ol"):
+        return not element.article and (not element.in_heart or element.link_tags >= MENU_LINKS_IN_STORY)
+    return element.tag in CONTAINERS and not (element.article and element.tag in ("article", "section"))
+
+
+def _path_to_body(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _unbarred_chars(elements: list[Element]) -> int:
+    """The page's characters outside links and barred elements."""
+    outermost = (part for part in elements if part.barred and not part.parent.barred)
+    return elements[0].chars - elements[0].link_chars - sum(part.chars - part.link_chars for part in outermost)
+
+
+def _trim_furniture(elements: list[Element]) -> None:
+    """Hide what is barred, menus, and marked elements that neither enclose the heart nor hold most of the text."""
+    _bar_furniture(elements)
+    if not elements[0].holds_content and not _unbarred_chars(elements):
+        # The names cannot be meant as they read, if all text is under them.
+        for element in elements[1:]:
+            element.barred = element.parent.barred or element.tag in FURNITURE
+    heart, n_chars = _find_heart(elements), _unbarred_chars(elements)
+    heart.in_heart, enclosing = True, set(_path_to_body(heart))
+    for element in elements[1:]:
+        element.in_heart |= element.parent.in_heart
+        if element not in enclosing:
+            is_minor = 2 * (element.chars - element.link_chars) <= n_chars
+            is_furniture = element.barred or (bool(element.marks) and is_minor and not _is_wrapper(element))
+            element.hidden |= element.parent.hidden or is_furniture or _is_menu(element)
+
+
+def _choose_content(elements: list[Element]) -> None:
+    """Mark the heart's subtree, and the best subtree of every branch that passes the threshold."""
+    heart = _find_heart(elements)
+    threshold = min(element.density for element in _path_to_body(heart))
+    # A title, a caption or a short section fails any threshold. An article element says that they belong to the
+    # subtree that density chose, and that nothing outside an article does.
+    (heart.article or heart).chosen = elements[0].reached = True
     for element in elements[1:]:
-        element.hidden |= element.parent.hidden
         element.reached = element.parent.reached and not element.hidden and element.density >= threshold
-        # A page that marks its article has further content only in other articles.
         if element.reached and element.best and (element.best.article or not heart.article):
             (element.best.article or element.best).chosen = True
         element.chosen |= element.parent.chosen
 
 
-def main_text(html: str) -> str:
+def parse(html: str) -> PageParser:
     # Python refuses to read numbers of thousands of digits. Nine are beyond Unicode just as well.
     html = re.sub(r"&#([0-9]{10,})", lambda number: f"&#0{number[1].lstrip('0')[:9]}", html)
     parser = PageParser()
     parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
-    _count_subtrees(parser.elements)
-    _choose_content(parser.elements)
+    return parser
+
+
+def main_text(html: str) -> str:
+    parser = parse(html)
+    measure(parser.elements)
+    _trim_furniture(parser.elements)
+    measure(parser.elements)
+    if not _is_menu(parser.elements[0]):
+        _choose_content(parser.elements)
     blocks: list[list[str]] = [[]]
     for element, run in parser.runs:
         if run is None:
@@ -215,8 +323,9 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace `text`: each page's article as blocks in page order, with a blank line between them.
 
     Character references are decoded and white space inside a block becomes one space. Unclosed and stray tags are
-    tolerated at any depth. Null pages and pages without content give the empty text. Every row stays, repeated ones
-    too. One pass, no shuffle.
+    tolerated at any depth, and a very long page is read whole. Of subtrees with equal density sums, the first is the
+    heart. Null pages and pages without content give the empty text. Every row stays, repeated ones too, and an empty
+    table gives none. One pass, no shuffle.
     """
 
     def extract(sources: Texts) -> list[list[str]]:

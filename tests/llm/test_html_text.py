@@ -1,13 +1,15 @@
 """Main-text extraction from pages that are made up for the tests, some with broken markup on purpose."""
 
 import html
+import math
+import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridflow.llm import jobs
-from gridflow.llm.html_text import extract_main_text, main_text
+from gridflow.llm.html_text import extract_main_text, main_text, measure, parse
 from gridflow.llm.tables import load_pages
 
 FIRST, SECOND = "The first paragraph tells the story at some length. " * 4, "A second one goes on with it. " * 5
@@ -28,6 +30,16 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in ran
         f'<div class="x1">We use cookies, and you agree to that by reading on.</div><div>{STORY}{LINKS}</div>',
         f'<div class="has-sidebar">{STORY}<ol id="commentList"><li>{FIRST}</ol></div>',
         f'<article class="tag-social">{STORY}<article class="comment"><p>{FIRST}</article></article>',
+        f'<div class="content sidebar-right"><article>{STORY}</article><div class="sidebar">{SECOND}</div></div>',
+        f"<form><nav>{LINKS}</nav><article>{STORY}</article><button>Send</button></form>",
+        f'<div class="widget Blog"><div class="post">{STORY}</div></div><div class="widget">{LINKS}</div>',
+        f'<article><h2>Head</h2><div class="builder-widget-container">{STORY[13:]}</div></article>',
+        f'<div id="header"><h1>Site name</h1><p>{SECOND}</p></div><div>{STORY}</div>',
+        f'<article>{STORY}</article><div class="discussion">{f"<article><p>{FIRST * 3}</article>" * 4}</div>',
+        f'<div class="page sidebar-left">{STORY}</div><div class="cookie-bar">{SECOND}</div>',
+        f'<div class="container sidebar">{STORY}</div><footer>{SECOND}</footer>',
+        f'<div class="cookie-bar">{FIRST * 9}</div><article>{STORY}</article>',
+        f'<div>{STORY}</div><div id="sidebar"><p>{FIRST * 9}</div>',
     ],
     ids=[
         "density alone",
@@ -39,12 +51,79 @@ LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Another page {n}</a>' for n in ran
         "unmarked notice and menu",
         "mixed case",
         "comment as article",
+        "wrapper named after its sidebar",
+        "page inside a form",
+        "post as a widget",
+        "body in a widget",
+        "site name as a title",
+        "discussion longer than the article",
+        "marked wrapper without an article",
+        "all text under a furniture name",
+        "notice longer than the article",
+        "sidebar longer than the story",
     ],
 )
 def test_only_the_article_remains(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<section id="related-work"><h2>Related</h2><p>Others.</p></section>', "Related\n\nOthers."),
+        ('<section id="discussion"><p>It follows.</p></section>', "It follows."),
+        ('<p>x = 1 <span class="hljs-comment"># one</span></p>', "x = 1 # one"),
+        ('<pre>y <span class="comment"># two</span></pre>', "y # two"),
+        ('<ul><li><a href="/a">One source</a><li><a href="/b">Another</a></ul>', "One source\n\nAnother"),
+    ],
+)
+def test_parts_of_an_article_stay_although_their_names_or_links_look_like_furniture(part, text):
+    assert main_text(f"<nav>{LINKS}</nav><article>{STORY}{part}</article>") == f"{EXPECTED}\n\n{text}"
+
+
+def random_tree(chance: random.Random, depth: int) -> tuple:
+    children = [random_tree(chance, depth - 1) for _ in range(chance.randrange(4) if depth else 0)]
+    return chance.choice(["div", "section", "span", "a", "ul"]), "x" * chance.choice([0, 3, 80]), children
+
+
+def as_html(tag: str, text: str, children: list) -> str:
+    return f"<{tag}>{text}{''.join(as_html(*child) for child in children)}</{tag}>"
+
+
+def plain_densities(tree: tuple, link_share: float | None = None, in_link: bool = False) -> list[tuple[float, float]]:
+    """The density and the density sum of every element in page order, each counted afresh from its whole subtree."""
+
+    def walk(node: tuple, linked: bool) -> list[tuple[str, int, bool]]:
+        linked |= node[0] == "a"
+        return [(node[0], len(node[1]), linked), *(found for child in node[2] for found in walk(child, linked))]
+
+    def density(chars: int, linked: int, tags: int, links: int) -> float:
+        base = math.log(chars * linked / max(chars - linked, 1) + link_share * chars + math.e)
+        return chars / tags * math.log(chars * tags / max(linked, 1) / max(links, 1), max(base, 2)) if chars else 0.0
+
+    own, *below = nodes = walk(tree, in_link)
+    chars, linked = sum(n for _, n, _ in nodes), sum(n for _, n, is_linked in nodes if is_linked)
+    link_share = linked / max(chars, 1) if link_share is None else link_share
+    children = [plain_densities(child, link_share, own[2]) for child in tree[2]]
+    total = sum(found[0][0] for found in children) + (0 if own[2] else density(own[1], 0, 1, 0))
+    links = sum(tag == "a" for tag, _, _ in below)
+    return [(density(chars, linked, max(len(below), 1), links), total), *(pair for found in children for pair in found)]
+
+
+def test_densities_equal_a_plain_recursive_version():
+    for seed in range(200):
+        tree = ("body", *random_tree(random.Random(seed), 4)[1:])
+        measure(elements := parse(as_html(*tree)).elements)
+        for element, expected in zip(elements, plain_densities(tree), strict=True):
+            assert (element.density, element.density_sum) == pytest.approx(expected)
+
+
+def test_of_equal_density_sums_the_first_is_the_heart():
+    article, other = f"<article><p>{'a' * 99}</p><p>b</p></article>", f"<div><p>{'c' * 99}</p><p>d</p></div>"
+    first, second = (f"<div><div>{part}</div></div>" for part in (article, other))
+    assert "c" not in main_text(first + second) and "c" in main_text(second + first)
+
+
 def test_two_dense_branches_both_pass_the_threshold():
     page = f"<div>{STORY}</div><div>{LINKS}{LINKS}</div><div><p>{SECOND}</p><p>{SECOND}</p></div>"
     assert main_text(page) == "\n\n".join([EXPECTED, SECOND.strip(), SECOND.strip()])
