@@ -3,26 +3,31 @@
 Equal roots mean equal texts. Where roots differ, only branches with differing digests need to be followed to find
 the edits. Every byte belongs to one leaf, separators included, so the leaves' lengths give the edits' positions.
 
-A fingerprint is the root's 32 hex digits, a colon, and the leaves. A leaf is written as 8 hex digits of its digest
-and then its length in hex. Leaves are parted by `,`, paragraphs by `;` and sections by `|`. The digests of paragraphs
-and sections follow from their leaves and are not stored.
+A fingerprint is the root's 32 hex digits, a colon, and the tree below it. A node is written as 12 hex digits of its
+digest and then its length in hex. A section is followed by `=` and its paragraphs, and a paragraph by `-` and its
+sentences. Sections are parted by `|`, paragraphs by `;` and sentences by `,`.
 """
 
-from collections import Counter
+from bisect import bisect_left
+from collections import defaultdict, deque
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from gridflow.llm.batches import Texts, text_function
 from gridflow.llm.workers import ship_package
 
-LEAF_DIGITS = 8
-SEPARATORS = "|;,"
+NODE_DIGITS = 12
+# For sections, paragraphs and sentences: what parts siblings, and what comes between a node and its children.
+LEVELS = (("|", "="), (";", "-"), (",", "-"))
+EDIT_FIELDS = ("start", "end", "other_start", "other_end")
 # Besides ending at a blank line, a section ends after about one paragraph in this many, chosen by its digest.
 # An inserted paragraph therefore leaves the other sections as they were.
 PARAGRAPHS_PER_SECTION = 8
@@ -41,19 +46,27 @@ def _leaf_bounds(texts: Texts) -> np.ndarray:
     return np.flatnonzero(ends)
 
 
+def _branch(children: list[tuple[bytes, int, str]], level: int) -> tuple[bytes, int, str]:
+    """The digest, length and written form of a section (level 0) or paragraph (1), from those of its children."""
+    digests, lengths, written = zip(*children)
+    digest, length = xxh3_128_digest(b"".join(digests), 2 - level), sum(lengths)
+    below = LEVELS[level][1] + LEVELS[level + 1][0].join(written)
+    return digest, length, f"{digest.hex()[:NODE_DIGITS]}{length:x}{below}"
+
+
 def _fingerprint(leaves: list[bytes]) -> str:
-    sections, paragraphs, sentences, written = [], [], [], []
+    sections, paragraphs, sentences = [], [], []
     for number, leaf in enumerate(leaves, 1):
-        digest, separator, last = xxh3_128_digest(leaf), ",", number == len(leaves)
-        sentences.append(digest)
+        digest, last = xxh3_128_digest(leaf), number == len(leaves)
+        sentences.append((digest, len(leaf), f"{digest.hex()[:NODE_DIGITS]}{len(leaf):x}"))
         if last or leaf[-1] == ord("\n"):
-            paragraphs.append(xxh3_128_digest(b"".join(sentences), 1))
-            sentences, separator = [], ";"
-            if last or leaf.endswith(b"\n\n") or paragraphs[-1][0] % PARAGRAPHS_PER_SECTION == 0:
-                sections.append(xxh3_128_digest(b"".join(paragraphs), 2))
-                paragraphs, separator = [], "|"
-        written.append(f"{digest[: LEAF_DIGITS // 2].hex()}{len(leaf):x}{separator}")
-    return f"{xxh3_128_digest(b''.join(sections), 3).hex()}:{''.join(written)[:-1]}"
+            paragraphs.append(_branch(sentences, 1))
+            sentences = []
+            if last or leaf.endswith(b"\n\n") or paragraphs[-1][0][0] % PARAGRAPHS_PER_SECTION == 0:
+                sections.append(_branch(paragraphs, 0))
+                paragraphs = []
+    top = xxh3_128_digest(b"".join(digest for digest, _, _ in sections), 3)
+    return f"{top.hex()}:{LEVELS[0][0].join(written for _, _, written in sections)}"
 
 
 def _fingerprints(texts: Texts) -> list[list[str]]:
@@ -71,8 +84,8 @@ def fingerprint(spark: SparkSession, text: Column | str) -> Column:
 def with_fingerprints(docs: DataFrame, **texts: str) -> DataFrame:
     """Add fingerprints in one pass without a shuffle: each keyword names a new column, and its value a text column.
 
-    Without keywords, `fingerprint` is made from `text`. Every row stays, repeated ones too, and input columns named
-    like the new ones are replaced.
+    Without keywords, `fingerprint` is made from `text`. A very long text gets a fingerprint of all of it. Every row
+    stays, repeated ones too, an empty table gives none, and input columns named like the new ones are replaced.
     """
     texts = texts or {"fingerprint": "text"}
     return docs.withColumns({name: fingerprint(docs.sparkSession, text) for name, text in texts.items()})
@@ -90,11 +103,11 @@ def likeness(first: Column, second: Column) -> Column:
     """
 
     def leaves(fingerprint: Column) -> Column:
-        return F.split(F.translate(F.substring_index(fingerprint, ":", -1), "|;", ",,"), ",")
+        return F.regexp_extract_all(fingerprint, F.lit("[-,]([0-9a-f]++)"), 1)
 
     def weight(some: Column) -> Column:
         def add(total: Column, leaf: Column) -> Column:
-            return total + F.coalesce(F.conv(F.substr(leaf, F.lit(LEAF_DIGITS + 1)), 16, 10).cast("long"), F.lit(0))
+            return total + F.conv(F.substr(leaf, F.lit(NODE_DIGITS + 1)), 16, 10).cast("long")
 
         return F.aggregate(some, F.lit(0).cast("long"), add)
 
@@ -103,55 +116,83 @@ def likeness(first: Column, second: Column) -> Column:
     return F.when(root(first) == root(second), 1.0).otherwise(F.try_divide(2 * shared, both))
 
 
-class Branch(NamedTuple):
-    written: str
-    start: int
-    end: int
+class Node(NamedTuple):
+    """`name` is the digest and length as written, and `below` the children, which are not parsed until needed."""
 
+    name: str
+    below: str
 
-def _children(branches: list[Branch], separator: str) -> Iterator[Branch]:
-    for branch in branches:
-        position = branch.start
-        for written in filter(None, branch.written.split(separator)):
-            length = sum(int(leaf[LEAF_DIGITS:], 16) for leaf in written.replace(";", ",").split(","))
-            yield Branch(written, position, position + length)
-            position += length
+    @property
+    def length(self) -> int:
+        return int(self.name[NODE_DIGITS:], 16)
 
 
-def _unmatched(branches: list[Branch], others: list[Branch]) -> list[Branch]:
-    partners, left = Counter(other.written for other in others), []
-    for branch in branches:
-        partners[branch.written] -= 1
-        if partners[branch.written] < 0:
-            left.append(branch)
-    return left
+def _children(parents: list[Node], level: int) -> list[Node]:
+    separator, opener = LEVELS[level]
+    parts = (written.partition(opener) for parent in parents for written in parent.below.split(separator) if written)
+    return [Node(name, below) for name, _, below in parts]
 
 
-def _changed_ranges(fingerprint: str, other: str) -> list[dict[str, int]]:
-    ours, theirs = ([Branch(written.partition(":")[2], 0, 0)] for written in (fingerprint, other))
-    for separator in SEPARATORS:
-        ours, theirs = list(_children(ours, separator)), list(_children(theirs, separator))
-        ours, theirs = _unmatched(ours, theirs), _unmatched(theirs, ours)
-    ranges: list[dict[str, int]] = []
-    for leaf in ours:
-        if ranges and ranges[-1]["end"] == leaf.start:
-            ranges[-1]["end"] = leaf.end
-        else:
-            ranges.append({"start": leaf.start, "end": leaf.end})
-    return ranges
+def _in_common(ours: list[Node], theirs: list[Node]) -> list[tuple[int, int]]:
+    """The places of equal nodes that both sequences have in the same order.
+
+    Between the equal ends, each node is paired with the same occurrence on the other side, and the longest chain of
+    pairs that rises on both sides is kept, by patience sorting.
+    """
+    head, tail, shorter = 0, 0, min(len(ours), len(theirs))
+    while head < shorter and ours[head].name == theirs[head].name:
+        head += 1
+    while head + tail < shorter and ours[-1 - tail].name == theirs[-1 - tail].name:
+        tail += 1
+    waiting = defaultdict(deque)
+    for there in range(head, len(theirs) - tail):
+        waiting[theirs[there].name].append(there)
+    tops, chains = [], [None]
+    for here in range(head, len(ours) - tail):
+        if partners := waiting.get(ours[here].name):
+            pile = bisect_left(tops, there := partners.popleft())
+            tops[pile : pile + 1], chains[pile + 1 : pile + 2] = [there], [((here, there), chains[pile])]
+    middle, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        middle.append(pair)
+    ends = [(len(ours) - back, len(theirs) - back) for back in range(tail, 0, -1)]
+    return [*zip(range(head), range(head)), *reversed(middle), *ends]
+
+
+def _edits(ours: list[Node], theirs: list[Node], start: int, other_start: int, level: int) -> Iterator[tuple[int, ...]]:
+    """The edits between the children of two runs of differing nodes, which begin at the given bytes."""
+    ours, theirs = _children(ours, level), _children(theirs, level)
+    places = list(accumulate((node.length for node in ours), initial=start))
+    other_places = list(accumulate((node.length for node in theirs), initial=other_start))
+    first = other_first = 0
+    for stop, other_stop in [*_in_common(ours, theirs), (len(ours), len(theirs))]:
+        gap, other_gap = ours[first:stop], theirs[other_first:other_stop]
+        if gap and other_gap and level + 1 < len(LEVELS):
+            yield from _edits(gap, other_gap, places[first], other_places[other_first], level + 1)
+        elif gap or other_gap:
+            yield places[first], places[stop], other_places[other_first], other_places[other_stop]
+        first, other_first = stop + 1, other_stop + 1
+
+
+def edits_between(fingerprint: str | None, other: str | None) -> list[tuple[int, ...]]:
+    ours, theirs = (Node(*(written or "").partition(":")[::2]) for written in (fingerprint, other))
+    return [] if ours.name == theirs.name else list(_edits([ours], [theirs], 0, 0, 0))
 
 
 def locate_edits(table: DataFrame, fingerprint: str, other: str) -> DataFrame:
-    """Add or replace `edits`: the byte ranges of the first text whose sentences the other text lacks.
+    """Add or replace `edits`, from two fingerprints alone: the byte ranges in which their texts differ, in order.
+
+    Putting the other text's `other_start` to `other_end` in place of each `start` to `end` of the first text gives
+    the other text. An insertion has an empty first range, and a move is a deletion and an insertion. Ranges consist of
+    whole sentences. Only branches whose digests differ are opened, however long the texts are.
 
-    Sections and paragraphs that both trees hold are not opened, so moved ones are no edits. A null fingerprint
-    stands for the empty text.
+    A null fingerprint stands for the empty text. Every row stays, and an empty table gives none.
     """
     ship_package(table.sparkSession)
-    ranges = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+    ranges = pa.list_(pa.struct([(name, pa.int64()) for name in EDIT_FIELDS]))
 
     def locate(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(ours.to_pylist(), theirs.to_pylist())
-        return pa.array([_changed_ranges(first or "", second or "") for first, second in pairs], ranges)
+        return pa.array([edits_between(first.as_py(), second.as_py()) for first, second in zip(ours, theirs)], ranges)
 
-    return table.withColumn("edits", F.arrow_udf(locate, "array<struct<start: long, end: long>>")(fingerprint, other))
+    return table.withColumn("edits", F.arrow_udf(locate, from_arrow_type(ranges))(fingerprint, other))

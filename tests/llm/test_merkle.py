@@ -1,9 +1,17 @@
 """Merkle fingerprints: equality, likeness and the location of edits."""
 
+import re
+
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from gridflow.llm.merkle import likeness, locate_edits, root, with_fingerprints
+from gridflow.llm import merkle
+from gridflow.llm.batches import Texts
+from gridflow.llm.merkle import edits_between, likeness, locate_edits, root, with_fingerprints
 from tests.llm.samples import column, documents, mixed_texts, prose
 
 
@@ -34,7 +42,63 @@ def test_differing_branches_lead_to_the_edits(spark):
     edited = (before + added + after, before + "Kept. Kept too.\n" + after)
     pairs = [edited, (before, before), ("a. b", None), ("", "a")]
     edits = [list(map(tuple, row.edits)) for row in compare(spark, pairs)]
-    assert edits == [[(start + 6, start + 23)], [], [(0, 4)], []]
+    assert edits == [[(start + 6, start + 23, start + 6, start + 6)], [], [(0, 4, 0, 0)], [(0, 0, 0, 1)]]
+
+
+def fingerprints(*texts: str) -> list[str]:
+    return merkle._fingerprints(Texts.of(pa.array(texts)))[0]
+
+
+def plain_fingerprint(text: str) -> str:
+    """The tree built from the top down, by splitting the text with patterns."""
+
+    def node(content: bytes, digest: bytes, below: str = "") -> tuple[bytes, bytes, str]:
+        return content, digest, f"{digest[:6].hex()}{len(content):x}{below}"
+
+    def branch(children: list[tuple], seed: int, opener: str, separator: str) -> tuple[bytes, bytes, str]:
+        content, digests = (b"".join(child[part] for child in children) for part in (0, 1))
+        return node(content, xxh3_128_digest(digests, seed), opener + separator.join(child[2] for child in children))
+
+    sections = [[]]
+    for line in filter(None, re.findall(rb"[^\n]*\n*", text.encode())):
+        sentences = filter(None, re.split(rb"(?<=[.!?] )", line))
+        sections[-1].append(branch([node(sentence, xxh3_128_digest(sentence)) for sentence in sentences], 1, "-", ","))
+        if line.endswith(b"\n\n") or sections[-1][-1][1][0] % 8 == 0:
+            sections.append([])
+    _, digest, written = branch([branch(section, 2, "=", ";") for section in sections if section], 3, ":", "|")
+    return digest.hex() + written[written.index(":") :]
+
+
+TEXTS = st.lists(st.sampled_from(["a. ", "é! ", "b", "c? ", "\n", "\n\n", "d.\n"]), max_size=14).map("".join)
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(TEXTS, TEXTS)
+def test_trees_equal_plain_ones_and_their_edits_turn_one_text_into_the_other(first, second):
+    printed = fingerprints(first, second)
+    assert printed == [plain_fingerprint(first), plain_fingerprint(second)]
+    patched, other = first.encode(), second.encode()
+    for start, end, other_start, other_end in reversed(edits_between(*printed)):
+        patched = patched[:start] + other[other_start:other_end] + patched[end:]
+    assert patched == other
+
+
+def test_swapped_paragraphs_are_edits():
+    edits = edits_between(*fingerprints("Top.\nOne.\nOther.\nEnd.", "Top.\nOther.\nOne.\nEnd."))
+    assert edits == [(5, 10, 5, 5), (17, 17, 12, 17)]
+
+
+def test_one_edit_in_a_very_long_text_opens_only_its_own_branches(monkeypatch):
+    before, after = prose(1, 200_000) + "\n", prose(2, 200_000)
+    printed, opened, children = fingerprints(f"{before}Old.\n{after}", f"{before}New!\n{after}"), [], merkle._children
+
+    def counting(parents, level):
+        opened.extend(parents)
+        return children(parents, level)
+
+    monkeypatch.setattr(merkle, "_children", counting)
+    start = len(before.encode())
+    assert edits_between(*printed) == [(start, start + 5) * 2] and len(opened) <= 7
 
 
 def test_no_documents_give_no_rows(spark):
