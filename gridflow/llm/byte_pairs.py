@@ -94,7 +94,8 @@ def encode_texts(docs: DataFrame, ranks_path: str, text: str = "text", decode_ag
     """Add `ids`, the tokens of each whole text, in one pass without a shuffle. There are no special tokens.
 
     With `decode_again` the same worker also adds `decoded`, the bytes that those ids stand for. Null and empty texts
-    have no ids. Every row stays, repeated ones too, and input columns named like the new ones are replaced.
+    have no ids, and very long ones are encoded whole. Every row stays, repeated ones too, an empty table gives none,
+    and input columns named like the new ones are replaced.
     """
     vocabulary = Vocabulary(docs.sparkSession, ranks_path, BacktrackingCodec)
 

@@ -96,7 +96,8 @@ def pack_documents(
 
     Documents are dealt into shards by a hash and arrive at a shard's packer longest first, so that short ones
     fill the last gaps. Neither the layout of the input nor a repeated task changes the result. A null or empty text
-    is just `end_id`. Rows with a null or repeated key are packed like any other, and further columns are ignored.
+    is just `end_id`. Rows with a null or repeated key are packed like any other, further columns are ignored, and
+    an empty table gives no pieces.
     """
     spark = docs.sparkSession
     ship_package(spark)

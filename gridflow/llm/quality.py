@@ -152,6 +152,7 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble, score: str = "score", text: str = "text") -> DataFrame:
     """Add or replace the column `score`, from 0 to 1, in one pass without a shuffle. Only the whole text enters it.
 
-    A null text scores like the empty one, whose statistics are all 0. Every row stays, and equal texts score alike.
+    A null text scores like the empty one, whose statistics are all 0, and a very long text is measured whole. Every
+    row stays, equal texts score alike, and an empty table gives no rows.
     """
     return with_derived(docs, text_statistics(docs.sparkSession, text), lambda found: {score: model.compile(found)})

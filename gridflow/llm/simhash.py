@@ -172,7 +172,8 @@ def near_duplicate_classes(
     Words are runs without ASCII white space, with A-Z in lower case. A text shorter than a shingle is one shingle.
     Null, empty and blank texts have fingerprint 0 and link like any other. A bit that is set in exactly half of the
     hashes is 0. Copies are reduced to one fingerprint before any comparison. Repeated rows all stay, a null key
-    never names a class that has another, and further columns are ignored. `max_bucket` only bounds a task's work.
+    never names a class that has another, and further columns are ignored. All shingles of a very long text vote, and
+    an empty table gives no rows. `max_bucket` only bounds a task's work.
     """
     rows, classes = _classify(docs, shingle_words, max_distance, max_bucket, key, text)
     columns = F.col("key").alias(key), "fingerprint", F.col("first.key").alias("component_id")

@@ -84,8 +84,9 @@ class MergeCounter:
 def count_tokens(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
     """Add `n_bytes` and `n_tokens` of each whole text, in one pass without a shuffle.
 
-    A special token's string inside a text is one token, and none is added. Null and empty texts count 0. Every row
-    stays, repeated ones too, and input columns named like the new ones are replaced.
+    A special token's string inside a text is one token, and none is added. Null and empty texts count 0, and very
+    long ones are counted whole. Every row stays, repeated ones too, an empty table gives none, and input columns
+    named like the new ones are replaced.
     """
     counter = Vocabulary(docs.sparkSession, tokenizer_path, MergeCounter)
     return with_text_fields(

@@ -1,14 +1,17 @@
 """Results do not change when tasks are lost and run again, and nothing is kept on an executor's own disk."""
 
 import pytest
-from pyspark import TaskContext
 
 from gridflow.llm import jobs
+from gridflow.llm.lexical import ranked_search
 from gridflow.llm.packing import pack_documents
 from gridflow.llm.passages import cut_repeated_passages
+from gridflow.llm.prefix_trie import build_prefix_trie
 from gridflow.llm.simhash import drop_near_duplicates
 from gridflow.llm.steps import steps
+from gridflow.llm.vector_dedup import similar_vector_classes
 from gridflow.workspace import shared_folder
+from tests.faults import losing_first_attempts
 from tests.llm.samples import documents, prose, vocabulary
 
 
@@ -16,16 +19,25 @@ def pack(docs):
     return pack_documents(docs, vocabulary(jobs.PACKING_TOKENIZER), jobs.END_ID, capacity=256, docs_per_shard=20)
 
 
-@pytest.mark.parametrize("operator", [drop_near_duplicates, cut_repeated_passages, pack])
-def test_tasks_that_fail_and_run_again_give_the_same_result(spark, operator):
-    def fail_each_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("a made-up loss of this task")
+def search(docs):
+    return ranked_search(docs, docs.where("doc_id < 5"), query_key="doc_id")
+
+
+def link_vectors(docs):
+    return similar_vector_classes(docs.selectExpr("doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding"))
+
 
+def build_trie(docs):
+    turns = docs.selectExpr("doc_id % 20 AS conv_id", "doc_id AS turn", "'user' AS role", "left(text, 1) AS text")
+    return build_prefix_trie(turns).nodes
+
+
+@pytest.mark.parametrize(
+    "operator", [drop_near_duplicates, cut_repeated_passages, pack, search, link_vectors, build_trie]
+)
+def test_tasks_that_fail_and_run_again_give_the_same_result(spark, operator):
     docs = documents(spark, [prose(key % 40, 100) + prose(key % 5, 100) for key in range(60)])
-    flaky = docs.repartition(3).mapInArrow(fail_each_first_attempt, docs.schema)
-    assert sorted(operator(flaky).collect()) == sorted(operator(docs).collect())
+    assert sorted(operator(losing_first_attempts(docs.repartition(3))).collect()) == sorted(operator(docs).collect())
 
 
 def test_steps_are_files_in_the_shared_folder(spark):

@@ -119,7 +119,7 @@ def assert_gapless(pieces, capacity):
 
 
 def test_every_id_lies_in_one_piece_whatever_the_layout(spark, libraries):
-    texts = [*mixed_texts()[:-1], *(prose(seed, seed % 70) for seed in range(900))]
+    texts = [*mixed_texts(), *(prose(seed, seed % 70) for seed in range(900))]
     docs = documents(spark, texts).withColumn("start", F.lit("clash"))
     pieces = sorted(pack_documents(docs, PACKING, 2, capacity=128, docs_per_shard=310).collect())
     assert assert_gapless(pieces, 128) > 0.95
