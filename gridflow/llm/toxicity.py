@@ -4,6 +4,7 @@ Besides a weight, every term has a short vector of factors, and each pair of ter
 of theirs. So an insult can count for more beside the mention of a group, which no sum of weights can express.
 """
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +17,11 @@ from gridflow.llm.batches import list_parts, offsets_of, runs_within
 from gridflow.llm.labels import training_sample
 from gridflow.llm.steps import steps
 from gridflow.llm.workers import ship_package
+from gridflow.workspace import literal_table
 
 STEM_LENGTHS = (3, 5)
 _TERMS_AT_ONCE = 1 << 19
+_MAX_SIEVE_WORDS = 1 << 16
 # The log-likelihood ratio up to which a term's tie to the label may be chance, and such a term's further penalty.
 _CHANCE_EVIDENCE, _CHANCE_PENALTY = 6, 1.0
 
@@ -34,6 +37,23 @@ def hashed_terms(text: str) -> Column:
     return F.flatten(F.transform(F.array_distinct(words), word_and_stems))
 
 
+def _sieved(terms: Column, vocabulary: np.ndarray) -> Column:
+    """The distinct terms that `vocabulary` holds, and a few others, picked in the JVM by a bitmap of bounded size.
+
+    Most terms of a text have no weight. Left in, they would make a batch several times as large as its texts.
+    """
+    n_words = min(1 << (len(vocabulary) // 4).bit_length(), _MAX_SIEVE_WORDS)
+    words = np.zeros(n_words, np.int64)
+    np.bitwise_or.at(words, (vocabulary >> 6) & (n_words - 1), 1 << (vocabulary & 63))
+    bitmap = F.from_json(F.lit(json.dumps(words.tolist())), "array<bigint>")
+
+    def is_marked(term: Column) -> Column:
+        word = bitmap[F.shiftright(term, 6).bitwiseAND(n_words - 1).cast("int")]
+        return F.bit_get(word, term.bitwiseAND(63).cast("int")) == 1
+
+    return F.array_distinct(F.filter(terms, is_marked))
+
+
 def _known_terms(vocabulary: np.ndarray, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The row and the place in the sorted `vocabulary` of each distinct term of a row that it holds."""
     values, offsets = list_parts(terms)
@@ -87,6 +107,19 @@ def _penalties(terms: pa.Array, labels: np.ndarray, n_terms: int, penalty: float
     return penalties / len(labels) / (1 - (1 - batch_rows / len(labels)) ** rows)
 
 
+def _gradient(table: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the mean log loss of a batch, in which text `rows[i]` holds the term `columns[i]` of `table`."""
+    own = table[:, 0] - 0.5 * np.einsum("ij,ij->i", table[:, 1:], table[:, 1:])
+    sums = np.array([np.bincount(rows, values.astype(float)[columns], len(labels)) for values in (own, *table.T[1:])])
+    errors = (_sigmoid(table[-1, 0] + sums[0] + 0.5 * (sums[1:] ** 2).sum(axis=0)) - labels) / len(labels)
+    gradient = np.empty_like(table)
+    for column, pull in enumerate((errors, *(errors * sums[1:]))):
+        gradient[:, column] = np.bincount(columns, pull[rows], len(table))
+    gradient[:, 1:] -= gradient[:, :1] * table[:, 1:]
+    gradient[-1, 0] = errors.sum()
+    return gradient
+
+
 def _train(
     vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: int, n_steps: int, penalty: float, dropout: float
 ) -> FactorizationMachine:
@@ -121,14 +154,7 @@ def _train(
             rows, columns = rows[shown], columns[shown]
         columns = numbers[columns]
         part, mean, variance = (values.take(held, axis=0) for values in (table, means, variances))
-        own = part[:, 0] - 0.5 * np.einsum("ij,ij->i", part[:, 1:], part[:, 1:])
-        sums = np.array([np.bincount(rows, values.astype(float)[columns], batch_rows) for values in (own, *part.T[1:])])
-        errors = (_sigmoid(part[-1, 0] + sums[0] + 0.5 * (sums[1:] ** 2).sum(axis=0)) - labels[batch]) / batch_rows
-        pulls, gradient = (errors, *(errors * sums[1:])), np.empty_like(part)
-        for column, pull in enumerate(pulls):
-            gradient[:, column] = np.bincount(columns, pull[rows], len(held))
-        gradient[:, 1:] -= gradient[:, :1] * part[:, 1:]
-        gradient[-1, 0] = errors.sum()
+        gradient = _gradient(part, rows, columns, labels[batch])
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
         visits[held] += 1
@@ -141,11 +167,26 @@ def _train(
     return FactorizationMachine(vocabulary[used], table[-1, 0], table[used, 0], table[used, 1:])
 
 
+def _within(sample: DataFrame, max_bytes: int) -> DataFrame:
+    """Whole documents of the sample, in hash order, as long as their terms fit `max_bytes` at four bytes each."""
+    room, left_out = max_bytes // 4, []
+    for turn, n_terms in sorted(sample.select(F.xxhash64("key"), F.size("terms")).collect()):
+        if n_terms <= room:
+            room -= n_terms
+        else:
+            left_out.append((turn,))
+    if not left_out:
+        return sample
+    turns = F.broadcast(literal_table(sample.sparkSession, left_out, "turn long"))
+    return sample.join(turns, F.xxhash64("key") == F.col("turn"), "left_anti")
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
     max_rows: int = 30_000,
+    max_bytes: int = 96 << 20,
     rank: int = 4,
     n_steps: int = 1200,
     penalty: float = 0.05,
@@ -155,8 +196,10 @@ def fit_toxicity(
 ) -> FactorizationMachine:
     """Fit on the whole texts of a `training_sample` of at most `max_rows` documents.
 
-    Every term that two of them hold enters the fit, as four bytes for each text that has it, and the model keeps
-    those that the penalty leaves. Without labelled rows every text scores just under 0.5; with one class only, near it.
+    The fit gathers four bytes for each distinct term of each text, so the sample is also bounded by `max_bytes`: long
+    texts make it hold fewer documents, and none is cut. Every term that two of them hold enters the fit, and the model
+    keeps those that the penalty leaves. Without labelled rows every text scores just under 0.5; with one class only,
+    near that class.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout is a share below 1")
@@ -164,6 +207,7 @@ def fit_toxicity(
     with steps(docs.sparkSession, "toxicity") as keep:
         sample = training_sample(docs, labels, label, max_rows, key, text)
         sample = keep(sample.select("key", "label", F.array_distinct(hashed_terms("text")).alias("terms")))
+        sample = _within(sample, max_bytes)
         n_rows, n_toxic = sample.agg(F.count("*"), F.sum("label")).first()
         if not n_rows or n_toxic in (0, n_rows):
             bias = np.log(((n_toxic or 0) + 0.5) / (n_rows - (n_toxic or 0) + 0.501))
@@ -188,7 +232,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, score: str = "score", text: str = "text") -> DataFrame:
     """Add or replace the column `score`, from 0 to 1, in one pass without a shuffle. Only the whole text enters it.
 
-    Null and empty texts get the model's base rate. Every row stays, and equal texts score alike.
+    Null and empty texts get the model's base rate, and a very long text is scored whole. Every row stays, equal texts
+    score alike, and an empty table gives no rows.
     """
     ship_package(docs.sparkSession)
 
@@ -196,4 +241,5 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, score: str = "s
         runs = runs_within(offsets_of(terms.value_lengths().to_numpy()), _TERMS_AT_ONCE)
         return pa.array(np.concatenate([np.empty(0), *(model.probabilities(terms[rows]) for rows in runs)]))
 
-    return docs.withColumn(score, F.arrow_udf(probabilities, "double").asNondeterministic()(hashed_terms(text)))
+    terms = _sieved(hashed_terms(text), model.vocabulary)
+    return docs.withColumn(score, F.arrow_udf(probabilities, "double").asNondeterministic()(terms))

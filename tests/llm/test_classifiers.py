@@ -1,19 +1,21 @@
 """The toxicity and quality classifiers: held-out accuracy, what they may learn from, and odd rows."""
 
+import math
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.llm import jobs
+from gridflow.llm import jobs, toxicity
 from gridflow.llm.labels import training_sample
 from gridflow.llm.quality import fit_quality, score_quality
 from gridflow.llm.tables import load_labels
 from gridflow.llm.text_statistics import STATISTICS, text_statistics
-from gridflow.llm.toxicity import FactorizationMachine, fit_toxicity, score_toxicity
+from gridflow.llm.toxicity import FactorizationMachine, fit_toxicity, hashed_terms, score_toxicity
 from tests.llm.samples import column, documents, mixed_texts, prose
 
 LABELS = "doc_id long, toxic int, quality int"
@@ -74,6 +76,41 @@ def test_a_score_is_the_sum_over_terms_and_their_pairs():
     assert model.probabilities(pa.array([[], [5, 3, 3, 77], [3, 5, 9]])) == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
+def plain_logit(bias: float, weights: np.ndarray, factors: np.ndarray, places: list[int]) -> float:
+    return bias + sum(weights[places]) + sum(factors[a] @ factors[b] for a, b in combinations(places, 2))
+
+
+def test_scores_equal_a_sum_over_every_pair_of_known_terms(spark):
+    docs, chance = documents(spark, mixed_texts()), np.random.default_rng(0)
+    terms = column(docs.withColumn("terms", hashed_terms("text")), "terms")
+    vocabulary = np.sort(chance.choice(sorted({term for found in terms for term in found}), 300, replace=False))
+    model = FactorizationMachine(vocabulary, -1.0, chance.normal(0, 0.1, 300), chance.normal(0, 0.05, (300, 3)))
+    places = [np.flatnonzero(np.isin(vocabulary, np.array(found, np.int64))).tolist() for found in terms]
+    expected = [1 / (1 + math.exp(-plain_logit(model.bias, model.weights, model.factors, known))) for known in places]
+    assert column(score_toxicity(docs, model), "score") == pytest.approx(expected)
+
+
+def test_the_gradient_is_that_of_the_log_loss():
+    texts, labels = [[0, 1, 2], [2], [], [1, 3]], np.array([1, 0, 1, 0])
+    table = np.random.default_rng(0).normal(0, 0.5, (5, 3))
+    table[-1, 1:] = 0
+
+    def loss(table: np.ndarray) -> float:
+        logits = np.array([plain_logit(table[-1, 0], table[:, 0], table[:, 1:], places) for places in texts])
+        return np.mean(np.logaddexp(0, logits) - labels * logits)
+
+    nudges = 1e-6 * np.eye(table.size).reshape(-1, *table.shape)
+    expected = [(loss(table + nudge) - loss(table - nudge)) / 2e-6 for nudge in nudges]
+    rows, columns = np.array([(row, place) for row, places in enumerate(texts) for place in places]).T
+    assert toxicity._gradient(table, rows, columns, labels).ravel() == pytest.approx(expected, abs=1e-7)
+
+
+def test_a_sample_that_is_too_large_in_bytes_loses_whole_documents(spark):
+    sample = spark.range(50).selectExpr("id AS key", "sequence(1, if(id = 7, 5000, 100)) AS terms")
+    assert [row.n for row in toxicity._within(sample, 4 * 1050).selectExpr("size(terms) n").collect()] == [100] * 10
+    assert toxicity._within(sample, 4 * 9900).count() == 50
+
+
 def test_statistics_by_hand(spark):
     docs = documents(spark, ["", "ab ab ab ab\nX1 #.\nX1 #.", None, "ab"])
     empty, mixed, null, short = column(docs.withColumn("found", text_statistics(spark, "text")), "found")
@@ -93,6 +130,9 @@ def test_a_few_rules_find_junk_and_compile_without_python(spark):
     scored = score_quality(docs, model)
     assert held_out_accuracy(column(scored, "score"), classes, 0.3) > 0.98
     assert 0 < len(model.weights) < 30 and " if " in str(model)
+    for row in scored.withColumn("found", text_statistics(spark, "text")).collect():
+        holding = (rule for rule in model.weights if all((row.found[name] > limit) == up for name, up, limit in rule))
+        assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding)))))
     plan = scored.where("score > 0.3")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "CASE WHEN" in plan and "Exchange" not in plan
 
@@ -126,3 +166,6 @@ def test_held_out_accuracy_on_the_sample_tables(spark, sample_dir, job, label, l
     rows = job(spark, sample_dir).join(load_labels(spark, sample_dir), "doc_id").collect()
     assert all(row.held_out == held_out(row.doc_id) for row in rows)
     assert np.mean([row.predicted == row[label] for row in rows if row.held_out]) > least
+    # Most labels are of one class, so accuracy alone would let a model pass that never predicts the other.
+    for wanted in (0, 1):
+        assert np.mean([row.predicted == wanted for row in rows if row.held_out and row[label] == wanted]) >= 0.5
