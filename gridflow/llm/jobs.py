@@ -10,7 +10,7 @@ from gridflow.llm.html_text import extract_main_text
 from gridflow.llm.labels import is_held_out
 from gridflow.llm.lexical import ranked_search
 from gridflow.llm.packing import pack_documents
-from gridflow.llm.passages import cut_repeated_passages
+from gridflow.llm.passages import covered_bytes, cut_repeated_passages
 from gridflow.llm.quality import fit_quality, score_quality
 from gridflow.llm.search import quantize, top_k_search
 from gridflow.llm.simhash import near_duplicate_classes
@@ -27,6 +27,7 @@ TOKEN_LIMIT = 1024
 END_ID = 2
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
+PASSAGE_WORDS = 51
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,18 +80,31 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in passages of 400 bytes that occur anywhere else, and a digest of the rest."""
-    cut = cut_repeated_passages(load_documents(spark, data_dir), keep_first=False, whole_characters=False)
-    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    """How much of every document lies in passages of 400 bytes that occur anywhere else, and a digest of the rest.
+
+    Over 50 words can be fewer bytes than that. `n_repeated_word_bytes` is how much lies in such runs that occur
+    elsewhere, and `has_repeat` says whether the document has a passage of either kind.
+    """
+    settings = {"keep_first": False, "whole_characters": False, "min_words": PASSAGE_WORDS, "cut_words": False}
+    cut = cut_repeated_passages(load_documents(spark, data_dir), **settings)
     return cut.select(
         "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        covered_bytes("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        covered_bytes("word_repeats").alias("n_repeated_word_bytes"),
+        (F.size("removed") + F.size("word_repeats") > 0).alias("has_repeat"),
     )
 
 
+def without_later_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of over 50 words, or 400 bytes or more, that occurred before, and where."""
+    cut = cut_repeated_passages(load_documents(spark, data_dir), min_words=PASSAGE_WORDS)
+    text = F.when(F.col("text").isNotNull(), F.col("kept").cast("string"))
+    return cut.select("doc_id", text.alias("text"), covered_bytes("removed").alias("n_removed"), "removed")
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page, and its length in code points."""
     pages = extract_main_text(load_pages(spark, data_dir))

@@ -8,12 +8,12 @@ Passages that are measured in words are found by the same search, over a code of
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.anchors import SEGMENTS, cut_segments
@@ -125,12 +125,13 @@ def _find_word_ranges(texts: DataFrame, min_words: int, keep_first: bool, max_bu
     return found.select("row", start.alias("start"), end.alias("end")).where(F.col("start") < F.col("end"))
 
 
-def _in_bytes(contents: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends in bytes of all ranges, in order of text and start. Some were counted `in_words`."""
+def _in_bytes(contents: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and ends in bytes of all ranges, in order of text and start, and which were counted `in_words`."""
     flat = ranges.flatten()
     starts, ends = (flat.field(name).to_numpy().copy() for name in ("start", "end"))
     owners = np.repeat(np.arange(len(ranges)), ranges.value_lengths().fill_null(0).to_numpy())
-    in_words = np.flatnonzero(flat.field("in_words").to_numpy(zero_copy_only=False))
+    is_in_words = flat.field("in_words").to_numpy(zero_copy_only=False)
+    in_words = np.flatnonzero(is_in_words)
     touched, numbers = np.unique(owners[in_words], return_inverse=True)
     for rows, texts in Texts.of(contents.take(touched)).slices():
         first, stop = np.searchsorted(numbers, [rows.start, rows.stop])
@@ -140,29 +141,42 @@ def _in_bytes(contents: pa.Array, ranges: pa.Array) -> tuple[np.ndarray, np.ndar
         starts[chosen] = word_starts[before + starts[chosen]] - bases
         ends[chosen] = word_ends[before + ends[chosen] - 1] - bases
     order = np.lexsort([starts, owners])
-    return starts[order], ends[order]
+    return starts[order], ends[order], is_in_words[order]
 
 
-def _cut_out(contents: pa.Array, ranges: pa.Array, whole_characters: bool) -> pa.Array:
-    """Per text: the maximal runs that its ranges cover, and the bytes between them."""
-    starts, ends = _in_bytes(contents, ranges)
+def _maximal_runs(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Ranges that are sorted by their starts, with those that overlap or touch joined."""
+    runs = []
+    for start, end in ranges:
+        if runs and start <= runs[-1][1]:
+            start, reached = runs.pop()
+            end = max(end, reached)
+        runs.append((start, end))
+    return runs
+
+
+def _cut_out(contents: pa.Array, ranges: pa.Array, whole_characters: bool, cut_words: bool) -> pa.Array:
+    """Per text: the maximal runs to remove, the bytes between them, and the maximal runs of repeated words."""
+    found = _in_bytes(contents, ranges)
     offsets = offsets_of(ranges.value_lengths().fill_null(0).to_numpy()).tolist()
-    all_runs, all_kept = [], []
+    all_runs, all_kept, word_runs = [], [], []
     for content, first, stop in zip(contents, offsets, offsets[1:]):
-        content, runs = content.as_py(), []
-        for start, end in zip(starts[first:stop].tolist(), ends[first:stop].tolist()):
-            if runs and start <= runs[-1][1]:
-                start, reached = runs.pop()
-                end = max(end, reached)
-            runs.append((start, end))
+        content, own = content.as_py(), list(zip(*(values[first:stop].tolist() for values in found)))
+        runs = _maximal_runs((start, end) for start, end, in_words in own if cut_words or not in_words)
         borders = [0, *(border for run in runs for border in run), len(content)]
         gaps = [content[start:end] for start, end in zip(borders[::2], borders[1::2])]
         if whole_characters and runs:
             gaps = [gap.decode(errors="ignore").encode() for gap in gaps]
         all_runs.append(runs)
         all_kept.append(b"".join(gaps))
-    columns = [pa.array(all_runs, _RANGES), pa.array(all_kept, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["removed", "kept"])
+        word_runs.append(_maximal_runs((start, end) for start, end, in_words in own if in_words))
+    columns = [pa.array(all_runs, _RANGES), pa.array(all_kept, pa.binary()), pa.array(word_runs, _RANGES)]
+    return pa.StructArray.from_arrays(columns, ["removed", "kept", "word_repeats"])
+
+
+def covered_bytes(ranges: str) -> Column:
+    """The total length of a column of ranges that do not overlap."""
+    return F.aggregate(ranges, F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
 
 
 def cut_repeated_passages(
@@ -174,6 +188,7 @@ def cut_repeated_passages(
     key: str = "doc_id",
     text: str = "text",
     min_words: int | None = None,
+    cut_words: bool = True,
 ) -> DataFrame:
     """Add `removed`, the maximal byte ranges of each text that repeat, and `kept`, the remaining UTF-8 bytes.
 
@@ -183,12 +198,13 @@ def cut_repeated_passages(
     character that a range cuts through is left out of `kept`, which is then valid text.
 
     With `min_words`, a run of that many words repeats in the same way, however few bytes it has. Words are separated
-    by white space of any kind and amount, and are compared by 64-bit hashes.
+    by white space of any kind and amount, and are compared by 64-bit hashes. Without `cut_words` such runs are not
+    removed for that reason, but only listed, as byte ranges in the further column `word_repeats`.
 
-    Null texts are empty, and texts too short for a passage stay as they are. Every row stays. Rows that agree in
-    key and text get one result: with `keep_first` they are one occurrence, and otherwise they repeat each other.
-    Input columns named like the new ones are replaced. `max_bucket` only bounds a task's work. Segments with equal
-    anchors and equal 128-bit digests are taken to be equal.
+    Null texts are empty, texts too short for a passage stay as they are, and very long ones are searched whole. Every
+    row stays, and an empty table gives none. Rows that agree in key and text get one result: with `keep_first` they
+    are one occurrence, and otherwise they repeat each other. Input columns named like the new ones are replaced.
+    `max_bucket` only bounds a task's work. Segments with equal anchors and equal 128-bit digests are taken to be equal.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -205,9 +221,11 @@ def cut_repeated_passages(
         per_row = materialize(found.distinct().groupBy(F.col("row").alias(row)).agg(listed), "repeated-ranges")
 
     def cut_out(contents: pa.Array, spans: pa.Array) -> pa.Array:
-        return _cut_out(contents, spans, whole_characters)
+        return _cut_out(contents, spans, whole_characters, cut_words)
 
-    result = F.arrow_udf(cut_out, "removed array<struct<start: long, end: long>>, kept binary").asNondeterministic()
+    runs = "array<struct<start: long, end: long>>"
+    result = F.arrow_udf(cut_out, f"removed {runs}, kept binary, word_repeats {runs}").asNondeterministic()
+    added = ["removed", "kept"] if cut_words else ["removed", "kept", "word_repeats"]
     joined = docs.withColumn(row, identity).join(per_row, row, "left")
     value = result(as_bytes(text), ranges)
-    return with_derived(joined, value, lambda cut: {"removed": cut["removed"], "kept": cut["kept"]}).drop(row, ranges)
+    return with_derived(joined, value, lambda cut: {name: cut[name] for name in added}).drop(row, ranges)
