@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, sf_dir) and works on everything that the stage before kept. Its result is written as
 Parquet to the shared folder, so a lost executor costs no more than part of one stage. The classifiers learn from the
 labelled documents in `sf_dir`, so what an earlier stage removed does not change them.
+
+Every stage reads very long texts whole and turns an empty table into an empty table. All but the last hand further
+columns on untouched, whatever their names.
 """
 
 import argparse
@@ -11,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.llm.batches import private_name
-from gridflow.llm.jobs import END_ID, GOOD_FROM, PACKING_TOKENIZER, TOXIC_FROM
+from gridflow.llm.jobs import END_ID, GOOD_FROM, PACKING_TOKENIZER, PASSAGE_WORDS, TOXIC_FROM
 from gridflow.llm.packing import pack_documents
 from gridflow.llm.passages import cut_repeated_passages
 from gridflow.llm.quality import fit_quality, score_quality
@@ -19,30 +22,40 @@ from gridflow.llm.simhash import drop_near_duplicates
 from gridflow.llm.tables import load_documents, load_labels
 from gridflow.llm.toxicity import fit_toxicity, score_toxicity
 from gridflow.llm.workers import vocabulary_path
-from gridflow.workspace import materialize
-
-PASSAGE_WORDS = 51
+from gridflow.workspace import materialize, scratch_folder, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that score below 0.5 for toxicity, unchanged. Null and empty texts are scored like any other."""
+    """The rows that score below 0.5 for toxicity, unchanged and with all their columns.
+
+    Null, empty and very long texts are scored like any other, and repeated rows stay or go together.
+    """
     model, score = fit_toxicity(load_documents(spark, sf_dir), load_labels(spark, sf_dir)), private_name()
     return score_toxicity(docs, model, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that score 0.3 or more for quality, unchanged. Null and empty texts are scored like any other."""
+    """The rows that score 0.3 or more for quality, unchanged and with all their columns.
+
+    Null, empty and very long texts are scored like any other, and repeated rows stay or go together.
+    """
     model, score = fit_quality(load_documents(spark, sf_dir), load_labels(spark, sf_dir)), private_name()
     return score_quality(docs, model, score).where(F.col(score) >= GOOD_FROM).drop(score)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The row with the least doc_id of each group of near copies. Null and blank texts are one group."""
+    """The row with the least doc_id of each group of near copies, with all its columns.
+
+    Null and blank texts are one group, a very long text is compared whole, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, without the passages of over 50 words, or 400 bytes or more, that occurred before. Null stays null."""
+    """Every row, without the passages of over 50 words, or 400 bytes or more, that occurred before.
+
+    Null stays null, and a very long text can repeat itself. Repeated rows are one occurrence and get one result.
+    """
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in docs.columns}
     others = private_name()
     rows = docs.select("doc_id", "text", F.struct(*columns.values()).alias(others))
@@ -54,7 +67,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all rows with their token ids, placed in sequences of 4,096. An empty text is just the end id."""
+    """The pieces of all rows with their token ids, placed in sequences of 4,096.
+
+    A null or empty text is just the end id, and a very long one fills several sequences. Repeated rows are packed
+    each, and further columns are ignored.
+    """
     return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_ID)
 
 
@@ -68,11 +85,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in `sf_dir`, and return the packed pieces. No documents give no pieces."""
+    """Apply all stages to the documents in `sf_dir`, and return the packed pieces. Only they stay stored."""
     docs = load_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch_folder(spark, "stages") as scratch:
+        for name, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir), f"{scratch}/{name}")
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
 
 
 def main() -> None:
