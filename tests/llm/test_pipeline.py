@@ -1,13 +1,14 @@
 """The pipeline on a made-up corpus with planted cases, and each stage on odd rows."""
 
 import string
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridflow.llm.tables import load_documents
-from gridflow.workspace import materialize
+from gridflow.workspace import materialize, shared_folder
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 PASSAGE = prose(9000, 120)
@@ -45,6 +46,7 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, corpus_dir
         rows = sorted(docs.select("doc_id", "text", "n_chars").collect())
         assert rows == [(key, text, len(text)) for key, text in expected.items()]
     pieces = corpus_pipeline.run(spark, corpus_dir)
+    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("gridflow/stages-*"))
     assert sorted(pieces.collect()) == sorted(corpus_pipeline.pack(spark, docs, corpus_dir).collect())
     assert {row.doc_id for row in pieces.collect()} == set(expected)
 
@@ -64,9 +66,9 @@ def test_a_passage_of_51_words_is_cut_however_few_bytes_it_has(spark, corpus_dir
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, name, stage):
-    texts = [*ODD_TEXTS, TEXTS[0], TEXTS[0], TEXTS[1]]
+    texts = [*ODD_TEXTS, TEXTS[0], TEXTS[0], TEXTS[1], prose(9004, 400_000)]
     extra = {clash: F.lit("mine") for clash in ("score", "kept", "removed", "row", "fingerprint", "a.b")}
-    docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None])
+    docs = documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None, 60])
     docs = docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long"), **extra})
     result = stage(spark, docs, corpus_dir)
     rows = result.collect()
