@@ -8,7 +8,7 @@ Passages that are measured in words are found by the same search, over a code of
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -35,6 +35,18 @@ from gridflow.workspace import materialize
 _SORTED_TOGETHER = 1 << 17
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
+# Turns texts into the strings that are searched. It runs inside the functions that need those strings: a Spark function
+# of its own would double the number of Python workers that an executor keeps.
+Coding = Callable[[Texts], Texts]
+
+
+def _as_they_are(texts: Texts) -> Texts:
+    return texts
+
+
+def _segments(texts: Texts, coding: Coding, window: int, anchor: int) -> list[pa.Array]:
+    return cut_segments(coding(texts), window=window, anchor=anchor)
+
 
 def _repeated_windows(segments: Texts, buckets: np.ndarray, min_bytes: int, keep_first: bool) -> np.ndarray:
     """Rows of segment number, start and end for the runs of windows that match another window of their bucket."""
@@ -64,35 +76,44 @@ def _search_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int, keep_firs
             yield pa.record_batch({"row": part.field("row").take(owners), "start": bases + starts, "end": bases + ends})
 
 
-def _excerpts(contents: pa.Array, ranges: pa.Array) -> pa.Array:
-    texts, flat, counts = Texts.of(contents), ranges.flatten(), ranges.value_lengths().to_numpy()
-    starts = np.repeat(texts.offsets[:-1], counts) + flat.field("start").to_numpy()
-    spans = zip(starts.tolist(), flat.field("length").to_pylist())
-    excerpts = pa.array([texts.data[start : start + length].tobytes() for start, length in spans], pa.binary())
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), excerpts)
+def _excerpts(contents: pa.Array, ranges: pa.Array, coding: Coding) -> pa.Array:
+    counts, excerpts = ranges.value_lengths().to_numpy(), [pa.array([], pa.binary())]
+    for rows, part in Texts.of(contents).slices():
+        texts, flat = coding(part), ranges[rows].flatten()
+        starts = np.repeat(texts.offsets[:-1], counts[rows]) + flat.field("start").to_numpy()
+        spans = zip(starts.tolist(), flat.field("length").to_pylist())
+        excerpts.append(pa.array([texts.data[start : start + size].tobytes() for start, size in spans], pa.binary()))
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), pa.concat_arrays(excerpts))
 
 
-def _fetch(texts: DataFrame, variants: DataFrame, keep: Keep) -> DataFrame:
+def _fetch(texts: DataFrame, variants: DataFrame, coding: Coding, keep: Keep) -> DataFrame:
     """The bytes of each distinct segment from where it first occurs, and the `size` of its bucket."""
     sized = variants.join(keep(variants.groupBy("key").agg(F.count("*").alias("size"))), "key")
     wishes = F.collect_list(F.struct("key", "size", "first.start", "first.length")).alias("wanted")
     wanted = sized.groupBy("first.row", "first.base").agg(wishes)
     found = texts.join(wanted, ["row", "base"]).dropDuplicates(["row", "base"])
-    excerpts = F.arrow_udf(_excerpts, "array<binary>").asNondeterministic()("content", "wanted")
+
+    def excerpts_of(contents: pa.Array, ranges: pa.Array) -> pa.Array:
+        return _excerpts(contents, ranges, coding)
+
+    excerpts = F.arrow_udf(excerpts_of, "array<binary>").asNondeterministic()("content", "wanted")
     pairs = found.select("row", "base", "wanted", excerpts.alias("content"))
     pairs = pairs.select("row", "base", F.inline(F.arrays_zip("wanted", "content")))
     base = F.col("base") + F.col("wanted.start")
     return pairs.select("row", base.alias("base"), "content", "wanted.key", "wanted.size")
 
 
-def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket: int, keep: Keep) -> DataFrame:
+def _find_ranges(
+    texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket: int, keep: Keep, coding: Coding = _as_they_are
+) -> DataFrame:
     """`row`, `start` and `end` of byte ranges to remove, which may overlap, from `row`, `base` and `content`."""
     first_anchor = max(min(min_bytes, 16), min_bytes // 4)
     anchors = sorted({first_anchor, min_bytes + 1 - math.isqrt(min_bytes + 1 - first_anchor), min_bytes})
     search = partial(_search_buckets, min_bytes=min_bytes, keep_first=keep_first)
     place, ranges = F.struct("row", "base", "start", "length"), []
     for anchor in anchors:
-        cut = text_function(texts.sparkSession, partial(cut_segments, window=min_bytes, anchor=anchor), SEGMENTS)
+        cutter = partial(_segments, coding=coding, window=min_bytes, anchor=anchor)
+        cut = text_function(texts.sparkSession, cutter, SEGMENTS)
         segments = texts.select("row", "base", cut("content")["segments"].alias("segments"))
         segments = keep(segments.select("row", "base", F.inline("segments")))
         repeated_keys = keep(segments.groupBy("key").count().where("count > 1").select("key"))
@@ -105,12 +126,12 @@ def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
         start = F.col("base") + F.col("start")
         ranges.append(copies.select("row", start.alias("start"), (start + F.col("length")).alias("end")))
 
-        fetched = keep(_fetch(texts, variants, keep))
+        fetched = keep(_fetch(texts, variants, coding, keep))
         crowded = (F.col("size") > max_bucket) & F.lit(anchor < min_bytes)
         members = F.sort_array(F.collect_list(F.struct("row", "base", "content"))).alias("members")
         buckets = fetched.where(~crowded).groupBy("key").agg(members).select("members")
         ranges.append(buckets.mapInArrow(search, ranges[0].schema))
-        texts = fetched.where(crowded).select("row", "base", "content")
+        texts, coding = fetched.where(crowded).select("row", "base", "content"), _as_they_are
         if texts.isEmpty():
             break
     return reduce(DataFrame.unionByName, ranges)
@@ -118,8 +139,7 @@ def _find_ranges(texts: DataFrame, min_bytes: int, keep_first: bool, max_bucket:
 
 def _find_word_ranges(texts: DataFrame, min_words: int, keep_first: bool, max_bucket: int, keep: Keep) -> DataFrame:
     """Like `_find_ranges` for runs of `min_words` words, with `start` and `end` counted in words."""
-    codes = text_function(texts.sparkSession, word_codes, "codes binary")("content")["codes"]
-    found = _find_ranges(texts.withColumn("content", codes), min_words * CODE_BYTES, keep_first, max_bucket, keep)
+    found = _find_ranges(texts, min_words * CODE_BYTES, keep_first, max_bucket, keep, word_codes)
     # A match may reach into the codes of its neighbours by chance, so only whole codes count.
     start, end = F.expr(f"(start + {CODE_BYTES - 1}) div {CODE_BYTES}"), F.expr(f"`end` div {CODE_BYTES}")
     return found.select("row", start.alias("start"), end.alias("end")).where(F.col("start") < F.col("end"))

@@ -1,7 +1,6 @@
 """Texts as strings of fixed-width word codes, in which any run of so many words has the same length in bytes."""
 
 import numpy as np
-import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from gridflow.llm.batches import Texts
@@ -26,11 +25,10 @@ def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(~blank & after_gap), np.flatnonzero(~blank[:-1] & before_gap[1:]) + 1
 
 
-def word_codes(texts: Texts) -> list[pa.Array]:
+def word_codes(texts: Texts) -> Texts:
     """For each text the 64-bit hashes of its words, one after the other."""
     starts, ends = word_spans(texts)
     words_and_gaps = Texts(texts.data, np.concatenate([[0], np.stack([starts, ends], axis=1).ravel()])).to_arrow()
     words = words_and_gaps.take(np.arange(1, len(words_and_gaps), 2)).dictionary_encode()
     hashes = np.fromiter(map(xxh3_64_intdigest, Texts.of(words.dictionary).to_list()), "<u8")
-    codes = Texts(hashes[words.indices.to_numpy()].view(np.uint8), np.searchsorted(starts, texts.offsets) * CODE_BYTES)
-    return [codes.to_arrow().cast(pa.binary())]
+    return Texts(hashes[words.indices.to_numpy()].view(np.uint8), np.searchsorted(starts, texts.offsets) * CODE_BYTES)
