@@ -25,6 +25,9 @@ _MAX_SIEVE_WORDS = 1 << 16
 # The log-likelihood ratio up to which a term's tie to the label may be chance, and such a term's further penalty.
 _CHANCE_EVIDENCE, _CHANCE_PENALTY = 6, 1.0
 
+# For each text, the places of its distinct terms in the vocabulary.
+Sample = list[np.ndarray]
+
 
 def hashed_terms(text: str) -> Column:
     """64-bit hashes of a text's distinct lower-case words, and of their stems, which carry over to unseen forms."""
@@ -86,18 +89,16 @@ class FactorizationMachine:
         return _sigmoid(logits)
 
 
-def _penalties(terms: pa.Array, labels: np.ndarray, n_terms: int, penalty: float, batch_rows: int) -> np.ndarray:
+def _penalties(texts: Sample, labels: np.ndarray, n_terms: int, penalty: float, batch_rows: int) -> np.ndarray:
     """Each term's L1 penalty in a step whose batch holds it, which also pays for the steps whose batches do not.
 
     Chance correlation with the label grows with the root of a term's count, and so does its penalty. A term that
     says little about the label by itself pays more, or the many rare words would learn their texts by heart.
     """
-    places, offsets = list_parts(terms)
     rows, toxic = np.zeros(n_terms), np.zeros(n_terms)
-    for run in runs_within(offsets, _TERMS_AT_ONCE):
-        found = places[offsets[run.start] : offsets[run.stop]]
-        rows += np.bincount(found, minlength=n_terms)
-        toxic += np.bincount(found, np.repeat(labels[run], np.diff(offsets[run.start : run.stop + 1])), n_terms)
+    for places, label in zip(texts, labels):
+        rows[places] += 1
+        toxic[places] += label
 
     def surprise(observed: np.ndarray, share: float) -> np.ndarray:
         return observed * np.log(np.maximum(observed, 1) / (rows * share))
@@ -121,7 +122,7 @@ def _gradient(table: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels:
 
 
 def _train(
-    vocabulary: np.ndarray, terms: pa.Array, labels: np.ndarray, rank: int, n_steps: int, penalty: float, dropout: float
+    vocabulary: np.ndarray, texts: Sample, labels: np.ndarray, rank: int, n_steps: int, penalty: float, dropout: float
 ) -> FactorizationMachine:
     """Minimise the log loss with Adam on mini-batches. An L1 penalty keeps unneeded weights and factors at zero.
 
@@ -130,21 +131,20 @@ def _train(
     that are all zero have no gradient, so in the first third of the steps nothing is hidden and the penalty only grows.
     A step touches only the terms of its batch, so its cost hardly depends on the size of the vocabulary.
     """
-    places, offsets = list_parts(terms)
     random, batch_rows, rate = np.random.default_rng(0), min(256, len(labels)), 0.1
     # Column 0 holds the weights and the others the factors. The last row is a term of every text, for the bias.
     table = random.normal(0, 0.02, (len(vocabulary) + 1, rank + 1)).astype(np.float32)
     table[:, 0] = table[-1] = 0
     table[-1, 0] = np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5))
-    penalties = _penalties(terms, labels, len(vocabulary), penalty, batch_rows)
+    penalties = _penalties(texts, labels, len(vocabulary), penalty, batch_rows)
     penalties = np.append(penalties, 0)[:, None].astype(np.float32)
     means, variances, visits = np.zeros_like(table), np.zeros_like(table), np.zeros((len(table), 1), np.float32)
     numbers = np.zeros(len(table), np.intp)
     for step in range(1, n_steps + 1):
         warmth = min(1, 3 * step / n_steps)
         batch = random.choice(len(labels), batch_rows, replace=False)
-        columns = np.concatenate([places[offsets[row] : offsets[row + 1]] for row in batch], dtype=np.intp)
-        rows = np.repeat(np.arange(batch_rows), offsets[batch + 1] - offsets[batch])
+        columns = np.concatenate([texts[row] for row in batch], dtype=np.intp)
+        rows = np.repeat(np.arange(batch_rows), [len(texts[row]) for row in batch])
         held = np.zeros(len(table), bool)
         held[columns] = held[-1] = True
         held = np.flatnonzero(held)
@@ -224,9 +224,12 @@ def fit_toxicity(
             return pa.concat_arrays(parts)
 
         places = F.arrow_udf(places_of, "array<int>")("terms").alias("places")
-        rows = sample.select("key", "label", places).toArrow().sort_by("key")
-    terms, classes = rows["places"].combine_chunks(), rows["label"].to_numpy()
-    return _train(vocabulary, terms, classes, rank, n_steps, penalty, dropout)
+        rows = sample.select("key", "label", places).toArrow()
+    # Views of the batches as they came, since sorting or joining them would hold the sample twice.
+    texts = [found.values.to_numpy() for found in rows["places"]]
+    order = pc.sort_indices(rows["key"]).to_numpy()
+    classes = rows["label"].to_numpy()[order]
+    return _train(vocabulary, [texts[row] for row in order], classes, rank, n_steps, penalty, dropout)
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, score: str = "score", text: str = "text") -> DataFrame:
