@@ -66,10 +66,10 @@ class WordwiseTokenizer:
         self._tokenizer.no_padding()
         self._memo = WordMemo(self._encode_words)
 
-    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: Texts, memo_words: int = WordMemo.MAX_WORDS) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and each text's offset among them."""
         words = cut_words(texts)
-        return words.gather_ids(self._memo.values(words.distinct))
+        return words.gather_ids(self._memo.values(words.distinct, memo_words))
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         # An encoding is a large object, and a few at a time stay in the processor's cache.
@@ -87,6 +87,7 @@ def pack_documents(
     docs_per_shard: int = 8192,
     key: str = "doc_id",
     text: str = "text",
+    memo_words: int = WordMemo.MAX_WORDS,
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and pack them into sequences of at most `capacity` ids.
 
@@ -97,7 +98,8 @@ def pack_documents(
     Documents are dealt into shards by a hash and arrive at a shard's packer longest first, so that short ones
     fill the last gaps. Neither the layout of the input nor a repeated task changes the result. A null or empty text
     is just `end_id`. Rows with a null or repeated key are packed like any other, further columns are ignored, and
-    an empty table gives no pieces.
+    an empty table gives no pieces. A worker remembers the ids of `memo_words` words, at about 150 bytes each; fewer
+    cost time and change no result.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -108,7 +110,7 @@ def pack_documents(
         packer, shard = SumOfSquaresPacker(capacity), TaskContext.get().partitionId()
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).slices():
-                ids, offsets = tokenizer.load().encode(texts)
+                ids, offsets = tokenizer.load().encode(texts, memo_words)
                 doc_tokens = np.diff(offsets) + 1
                 n_pieces = -(-doc_tokens // capacity)
                 owners = np.repeat(np.arange(len(texts)), n_pieces)

@@ -73,10 +73,10 @@ class WordMemo:
         self._compute = compute
         self._known: dict[bytes, Any] = {}
 
-    def values(self, words: list[bytes]) -> list[Any]:
+    def values(self, words: list[bytes], max_words: int = MAX_WORDS) -> list[Any]:
         found = list(map(self._known.get, words))
         missing = [index for index, value in enumerate(found) if value is None]
-        if len(self._known) + len(missing) > self.MAX_WORDS:
+        if len(self._known) + len(missing) > max_words:
             self._known.clear()
         for index, value in zip(missing, self._compute([words[index] for index in missing]), strict=True):
             found[index] = value
