@@ -24,6 +24,9 @@ from gridflow.llm.toxicity import fit_toxicity, score_toxicity
 from gridflow.llm.workers import vocabulary_path
 from gridflow.workspace import materialize, scratch_folder, store
 
+# By the last stage the executors' heaps are at their largest, which leaves the tokenizer's memo less room.
+MEMO_WORDS = 300_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that score below 0.5 for toxicity, unchanged and with all their columns.
@@ -72,7 +75,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is just the end id, and a very long one fills several sequences. Repeated rows are packed
     each, and further columns are ignored.
     """
-    return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_ID)
+    return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_ID, memo_words=MEMO_WORDS)
 
 
 STAGES = [
