@@ -5,7 +5,10 @@ of theirs. So an insult can count for more beside the mention of a group, which
 """
 
 import json
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +24,12 @@ from gridflow.workspace import literal_table
 
 STEM_LENGTHS = (3, 5)
 _TERMS_AT_ONCE = 1 << 19
+_FIT_THREADS, _TERMS_PER_THREAD = 6, 6000
 _MAX_SIEVE_WORDS = 1 << 16
 # The log-likelihood ratio up to which a term's tie to the label may be chance, and such a term's further penalty.
 _CHANCE_EVIDENCE, _CHANCE_PENALTY = 6, 1.0
 
-# For each text, the places of its distinct terms in the vocabulary.
+# For each text, the places of its distinct terms in the vocabulary, as 32-bit integers.
 Sample = list[np.ndarray]
 
 
@@ -108,15 +112,25 @@ def _penalties(texts: Sample, labels: np.ndarray, n_terms: int, penalty: float,
     return penalties / len(labels) / (1 - (1 - batch_rows / len(labels)) ** rows)
 
 
-def _gradient(table: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def _gradient(
+    table: np.ndarray, rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, each: Callable = map
+) -> np.ndarray:
     """The gradient of the mean log loss of a batch, in which text `rows[i]` holds the term `columns[i]` of `table`."""
+
+    def per_text(values: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, values.astype(float).take(columns), len(labels))
+
+    def per_term(pull: np.ndarray) -> np.ndarray:
+        return np.bincount(columns, pull.take(rows), len(table))
+
     own = table[:, 0] - 0.5 * np.einsum("ij,ij->i", table[:, 1:], table[:, 1:])
-    sums = np.array([np.bincount(rows, values.astype(float)[columns], len(labels)) for values in (own, *table.T[1:])])
+    sums = np.array(list(each(per_text, (own, *table.T[1:]))))
     errors = (_sigmoid(table[-1, 0] + sums[0] + 0.5 * (sums[1:] ** 2).sum(axis=0)) - labels) / len(labels)
     gradient = np.empty_like(table)
-    for column, pull in enumerate((errors, *(errors * sums[1:]))):
-        gradient[:, column] = np.bincount(columns, pull[rows], len(table))
-    gradient[:, 1:] -= gradient[:, :1] * table[:, 1:]
+    for column, pulls in enumerate(each(per_term, (errors, *(errors * sums[1:])))):
+        gradient[:, column] = pulls
+        if column:
+            gradient[:, column] -= gradient[:, 0] * table[:, column]
     gradient[-1, 0] = errors.sum()
     return gradient
 
@@ -130,6 +144,7 @@ def _train(
     usually come together would share one weight between them, and a short text with few of them would pass. Factors
     that are all zero have no gradient, so in the first third of the steps nothing is hidden and the penalty only grows.
     A step touches only the terms of its batch, so its cost hardly depends on the size of the vocabulary.
+    Threads share a step's columns and terms and draw the next batch. No sum is split, so they change no bit.
     """
     random, batch_rows, rate = np.random.default_rng(0), min(256, len(labels)), 0.1
     # Column 0 holds the weights and the others the factors. The last row is a term of every text, for the bias.
@@ -140,29 +155,41 @@ def _train(
     penalties = np.append(penalties, 0)[:, None].astype(np.float32)
     means, variances, visits = np.zeros_like(table), np.zeros_like(table), np.zeros((len(table), 1), np.float32)
     numbers = np.zeros(len(table), np.intp)
-    for step in range(1, n_steps + 1):
-        warmth = min(1, 3 * step / n_steps)
+
+    def draw(step: int) -> tuple[np.ndarray, ...]:
         batch = random.choice(len(labels), batch_rows, replace=False)
-        columns = np.concatenate([texts[row] for row in batch], dtype=np.intp)
+        columns = np.frombuffer(b"".join([texts[row] for row in batch]), np.int32).astype(np.intp)
         rows = np.repeat(np.arange(batch_rows), [len(texts[row]) for row in batch])
         held = np.zeros(len(table), bool)
         held[columns] = held[-1] = True
         held = np.flatnonzero(held)
         numbers[held] = np.arange(len(held))
-        if warmth == 1:
+        if 3 * step >= n_steps:
             shown = np.flatnonzero(random.random(len(columns), np.float32) >= dropout)
             rows, columns = rows[shown], columns[shown]
-        columns = numbers[columns]
-        part, mean, variance = (values.take(held, axis=0) for values in (table, means, variances))
-        gradient = _gradient(part, rows, columns, labels[batch])
+        return labels[batch], held, rows, numbers[columns]
+
+    def update(step: int, held: np.ndarray, part: np.ndarray, gradient: np.ndarray) -> None:
+        mean, variance, n_visits = (values.take(held, axis=0) for values in (means, variances, visits))
         mean += 0.1 * (gradient - mean)
         variance += 0.01 * (gradient**2 - variance)
-        visits[held] += 1
-        pace = rate * min(1, 2 - 2 * step / n_steps) / (np.sqrt(variance / (1 - 0.99 ** visits[held])) + 1e-4)
+        n_visits += 1
+        pace = rate * min(1, 2 - 2 * step / n_steps) / (np.sqrt(variance / (1 - 0.99**n_visits)) + 1e-4)
         pace[:, 1:] *= 0.1
         part -= pace * mean
-        table[held] = np.sign(part) * np.maximum(np.abs(part) - pace * penalties[held] * warmth, 0)
-        means[held], variances[held] = mean, variance
+        shrinkage = pace * penalties.take(held, axis=0) * min(1, 3 * step / n_steps)
+        table[held] = np.sign(part) * np.maximum(np.abs(part) - shrinkage, 0)
+        means[held], variances[held], visits[held] = mean, variance, n_visits
+
+    with ThreadPoolExecutor(_FIT_THREADS) as threads:
+        upcoming = threads.submit(draw, 1)
+        for step in range(1, n_steps + 1):
+            classes, held, rows, columns = upcoming.result()
+            upcoming = threads.submit(draw, step + 1)
+            n_shares = min(_FIT_THREADS, 1 + len(held) // _TERMS_PER_THREAD)
+            each, part = threads.map if n_shares > 1 else map, table.take(held, axis=0)
+            gradient = _gradient(part, rows, columns, classes, each)
+            list(each(update, repeat(step), *(np.array_split(values, n_shares) for values in (held, part, gradient))))
     used, table = np.flatnonzero(table[:-1].any(axis=1)), table.astype(float)
     return FactorizationMachine(vocabulary[used], table[-1, 0], table[used, 0], table[used, 1:])
 
@@ -221,6 +248,8 @@ def fit_toxicity(
                 rows, places = _known_terms(vocabulary, terms[run])
                 offsets = offsets_of(np.bincount(rows, minlength=run.stop - run.start))
                 parts.append(pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32)))
+            # The worker lives on, and would keep the room that the whole vocabulary's hash table took.
+            pa.default_memory_pool().release_unused()
             return pa.concat_arrays(parts)
 
         places = F.arrow_udf(places_of, "array<int>")("terms").alias("places")

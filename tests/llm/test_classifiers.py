@@ -105,6 +105,18 @@ def test_the_gradient_is_that_of_the_log_loss():
     assert toxicity._gradient(table, rows, columns, labels).ravel() == pytest.approx(expected, abs=1e-7)
 
 
+def test_threads_change_no_bit_of_the_fit(monkeypatch):
+    chance, models = np.random.default_rng(0), []
+    texts = [np.flatnonzero(chance.random(400) < 0.1).astype(np.int32) for _ in range(300)]
+    labels = np.array([int(7 in places) for places in texts])
+    for terms_per_thread in (50, 10**9):
+        monkeypatch.setattr(toxicity, "_TERMS_PER_THREAD", terms_per_thread)
+        models.append(toxicity._train(np.arange(400), texts, labels, 4, 60, 0.05, 0.4))
+    shared, alone = models
+    assert alone.vocabulary[alone.weights.argmax()] == 7
+    assert all(np.array_equal(value, vars(alone)[name]) for name, value in vars(shared).items())
+
+
 def test_a_sample_that_is_too_large_in_bytes_loses_whole_documents(spark):
     sample = spark.range(50).selectExpr("id AS key", "sequence(1, if(id = 7, 5000, 100)) AS terms")
     assert [row.n for row in toxicity._within(sample, 4 * 1050).selectExpr("size(terms) n").collect()] == [100] * 10
