@@ -27,7 +27,7 @@ from gridflow.llm.batches import (
 )
 from gridflow.llm.components import component_roots, unite
 from gridflow.llm.steps import Keep, row_identity, steps
-from gridflow.workspace import literal_table, materialize
+from gridflow.workspace import literal_table, lookup_table, materialize
 
 SEED = 42
 ALL_BITS = 2**64 - 1
@@ -187,13 +187,22 @@ def drop_near_duplicates(
     max_bucket: int = 4096,
     key: str = "doc_id",
     text: str = "text",
+    max_broadcast_bytes: int = 32 << 20,
 ) -> DataFrame:
     """One row of each class of `near_duplicate_classes`, with all its columns: that with the least key.
 
-    Of rows that share this key, a hash of the text picks one; of rows that also share the text, any one stays.
+    Of rows that share this key, a hash of the text picks one; of rows that also share the text, any one stays. While
+    the list of rows that go fits `max_broadcast_bytes`, at under 100 bytes a row, it filters the scan, and only
+    repeated rows are shuffled. A longer list is joined through a shuffle, with the same result.
     """
-    _, classes = _classify(docs, shingle_words, max_distance, max_bucket, key, text)
-    row = private_name()
-    # Repeated rows merge before the one shuffle of the texts, whose partitioning the join then reuses.
-    distinct = docs.withColumn(row, row_identity(key, text)).dropDuplicates([row])
-    return distinct.join(classes.select(F.col("first.row").alias(row)), row, "semi").drop(row)
+    rows, classes = _classify(docs, shingle_words, max_distance, max_bucket, key, text)
+    row, stays = private_name(), F.col("row") == F.col("first.row")
+    copies = rows.join(classes, "fingerprint").groupBy(F.col("row").alias(row), stays.alias("stays")).count()
+    touched = materialize(copies.where("count > 1 OR NOT stays"), "near-duplicates")
+    identified = docs.withColumn(row, row_identity(key, text))
+    kept = identified.join(lookup_table(touched.select(row), max_broadcast_bytes), row, "anti")
+    repeated = touched.where("stays").select(row)
+    if not repeated.isEmpty():
+        merged = identified.join(lookup_table(repeated, max_broadcast_bytes), row, "semi").dropDuplicates([row])
+        kept = kept.union(merged)
+    return kept.drop(row)
