@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 from gridflow.sources.files import read_bytes, write_bytes
 from gridflow.workspace import new_folder
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 _shipped_to: WeakSet = WeakSet()
 _loaded: dict[tuple, Any] = {}
 
@@ -34,6 +37,16 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """From now on send Python workers about `BATCH_BYTES` at a time, unless the session names a size itself.
+
+    Each running task holds its batch several times over, outside the executor's heap: as Arrow vectors, in the socket's
+    buffer and in the worker. A longer row still travels whole, so no result changes.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the local folder that TOKENIZER_DIR names."""
     return f"{folder or Path(os.environ['TOKENIZER_DIR']).resolve().as_uri()}/{name}"
