@@ -4,10 +4,10 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +17,7 @@ from gridflow.llm.words import WordMemo, cut_words, pack_ids
 from gridflow.llm.workers import Vocabulary, ship_package
 
 PIECE_FIELDS = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_TASK_BYTES = 1 << 30
 
 
 class SumOfSquaresPacker:
@@ -79,6 +80,33 @@ class WordwiseTokenizer:
                 yield pack_ids(encoding.ids)
 
 
+def _deal(rows: DataFrame, docs_per_shard: int, shard_bytes: int) -> tuple[DataFrame, int]:
+    """`shard`, `key` and `text` of every row, with each shard in one partition, and the number of shards."""
+    spark, identity = rows.sparkSession, F.xxhash64("key", "text")
+    crowds = rows.groupBy(identity).agg(F.count("*").alias("n_rows"), F.sum(F.length("text")).alias("n_bytes"))
+    too_large = F.expr(f"n_rows > {docs_per_shard} OR n_rows > 1 AND n_bytes > {shard_bytes}")
+    n_rows, n_bytes, overflows = crowds.agg(F.sum("n_rows"), F.sum("n_bytes"), F.count_if(too_large)).fillna(0).first()
+    n_shards = max(1, math.ceil(n_rows / docs_per_shard), math.ceil(n_bytes / shard_bytes))
+    n_tasks = min(n_shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_bytes / _TASK_BYTES)))
+    home, task = F.pmod(identity, F.lit(n_shards)), (F.col("shard") % n_tasks).cast("int")
+    if not overflows:
+        return rows.select(home.alias("shard"), "*").repartitionById(n_tasks, task), n_shards
+
+    # No hash can part equal rows. They travel as counts, which are shared out among the shards after their own.
+    counted = rows.groupBy("key", "text").count()
+    turns = counted.withColumn("turn", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(n_shards)) - 1)))
+    copies = F.expr(f"int((count - turn + {n_shards - 1}) div {n_shards})").alias("copies")
+    shares = turns.select(((home + F.col("turn")) % n_shards).alias("shard"), "key", "text", copies)
+    copied = shares.repartitionById(n_tasks, task).withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return copied.drop("copies"), n_shards
+
+
+def _cut_between_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        borders = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        yield from (batch[start:stop] for start, stop in pairwise(borders.tolist()))
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_path: str,
@@ -88,6 +116,7 @@ def pack_documents(
     key: str = "doc_id",
     text: str = "text",
     memo_words: int = WordMemo.MAX_WORDS,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Tokenize the documents, end each with `end_id`, and pack them into sequences of at most `capacity` ids.
 
@@ -95,8 +124,9 @@ def pack_documents(
     sequence, and `ids` as little-endian 32-bit integers. Only a document longer than a sequence is cut: into full
     sequences and a rest. The tokenizer must keep words apart, as those that split at spaces and punctuation do.
 
-    Documents are dealt into shards by a hash and arrive at a shard's packer longest first, so that short ones
-    fill the last gaps. Neither the layout of the input nor a repeated task changes the result. A null or empty text
+    Documents are dealt by a hash into shards of about `docs_per_shard` rows or `shard_bytes`, whichever is less, and
+    arrive at a shard's packer longest first, so that short ones fill the last gaps. A task packs shard after shard.
+    Neither the layout of the input, the number of tasks nor a repeated task changes the result. A null or empty text
     is just `end_id`. Rows with a null or repeated key are packed like any other, further columns are ignored, and
     an empty table gives no pieces. A worker remembers the ids of `memo_words` words, at about 150 bytes each; fewer
     cost time and change no result.
@@ -104,12 +134,13 @@ def pack_documents(
     spark = docs.sparkSession
     ship_package(spark)
     tokenizer = Vocabulary(spark, tokenizer_path, WordwiseTokenizer)
-    shards = max(1, math.ceil(docs.count() / docs_per_shard))
+    rows = docs.select(F.col(key).alias("key"), as_bytes(text).alias("text"))
+    dealt, n_shards = _deal(rows, docs_per_shard, shard_bytes)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, shard = SumOfSquaresPacker(capacity), TaskContext.get().partitionId()
+    def pack_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = SumOfSquaresPacker(capacity)
         for batch in batches:
-            for rows, texts in Texts.of(batch["text"]).slices():
+            for part, texts in Texts.of(batch["text"]).slices():
                 ids, offsets = tokenizer.load().encode(texts, memo_words)
                 doc_tokens = np.diff(offsets) + 1
                 n_pieces = -(-doc_tokens // capacity)
@@ -119,17 +150,19 @@ def pack_documents(
                 windows, places = np.array([packer.place(length) for length in lengths.tolist()]).T
                 pieces = Texts(np.insert(ids, offsets[1:], end_id).view(np.uint8), 4 * offsets_of(lengths))
                 yield pa.record_batch({
-                    "key": batch["key"][rows].take(owners),
+                    "key": batch["key"][part].take(owners),
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": doc_tokens[owners],
-                    "sequence_id": windows * shards + shard,
+                    "sequence_id": windows * n_shards + shard,
                     "offset": places.copy(),
                     "ids": pieces.to_arrow().cast(pa.binary()),
                 })
 
-    rows = docs.select(F.col(key).alias("key"), as_bytes(text).alias("text"))
-    dealt = rows.repartitionById(shards, F.pmod(F.xxhash64("key", "text"), F.lit(shards)).cast("int"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, own in groupby(_cut_between_shards(batches), lambda batch: batch["shard"][0].as_py()):
+            yield from pack_shard(shard, own)
+
     schema = f"key {rows.schema['key'].dataType.simpleString()}, {PIECE_FIELDS}"
-    arriving = dealt.sortWithinPartitions(F.length("text").desc(), "key", "text")
+    arriving = dealt.sortWithinPartitions("shard", F.length("text").desc(), "key", "text")
     return arriving.mapInArrow(pack, schema).withColumnRenamed("key", key)

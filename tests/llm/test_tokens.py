@@ -23,6 +23,8 @@ from gridflow.llm.packing import SumOfSquaresPacker, WordwiseTokenizer, pack_doc
 from gridflow.llm.tables import load_documents
 from gridflow.llm.token_counts import MergeCounter, count_tokens
 from gridflow.llm.words import SPLIT_PATTERN, WordMemo
+from gridflow.llm.workers import BATCH_SETTING
+from gridflow.workspace import session_settings
 from tests.llm.samples import column, documents, mixed_texts, prose, vocabulary
 
 COUNTING, RANKS, PACKING = map(vocabulary, (jobs.COUNTING_TOKENIZER, jobs.ENCODING_RANKS, jobs.PACKING_TOKENIZER))
@@ -138,6 +140,29 @@ def test_null_and_repeated_keys_are_packed(spark):
     assert_gapless(pieces, 4096)
 
 
+def test_shards_follow_bytes_and_any_number_of_tasks_packs_them_alike(spark):
+    texts = [prose(seed, 20 + seed % 50) for seed in range(300)]
+    results = []
+    for n_tasks in (1, 3):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_tasks, BATCH_SETTING: 7000}):
+            pieces = pack_documents(documents(spark, texts), PACKING, 2, capacity=1 << 16, shard_bytes=10_000)
+            assert pieces.rdd.getNumPartitions() == n_tasks
+            results.append(sorted(pieces.collect()))
+    assert results[0] == results[1] and [piece.doc_id for piece in results[0]] == list(range(300))
+    assert_gapless(results[0], 1 << 16)
+    # A sequence has room for a whole shard here, so there is one for each.
+    assert len({piece.sequence_id for piece in results[0]}) == -(-len("".join(texts).encode()) // 10_000)
+
+
+def test_a_crowd_of_equal_rows_is_shared_out_among_the_shards(spark):
+    docs = documents(spark, [*["again"] * 503, *(prose(key, 5) for key in range(97))], [*[None] * 503, *range(97)])
+    pieces = pack_documents(docs, PACKING, 2, capacity=1 << 16, docs_per_shard=60).collect()
+    assert Counter(piece.doc_id for piece in pieces) == {None: 503, **dict.fromkeys(range(97), 1)}
+    assert_gapless(pieces, 1 << 16)
+    copies = Counter(piece.sequence_id for piece in pieces if piece.doc_id is None)
+    assert sorted(copies.values()) == [50] * 7 + [51] * 3
+
+
 def test_no_documents_give_no_rows(spark):
     nothing = documents(spark, [])
     for result in (count_tokens(nothing, COUNTING), encode_texts(nothing, RANKS), pack_documents(nothing, PACKING, 2)):
