@@ -6,6 +6,9 @@ labelled documents in `sf_dir`, so what an earlier stage removed does not change
 
 Every stage reads very long texts whole and turns an empty table into an empty table. All but the last hand further
 columns on untouched, whatever their names.
+
+The stages share executors and Python workers, which keep the memory that they once took. So every stage asks for small
+Arrow batches. That setting stays in the session, because a stage's result is computed only after it has returned.
 """
 
 import argparse
@@ -21,7 +24,7 @@ from gridflow.llm.quality import fit_quality, score_quality
 from gridflow.llm.simhash import drop_near_duplicates
 from gridflow.llm.tables import load_documents, load_labels
 from gridflow.llm.toxicity import fit_toxicity, score_toxicity
-from gridflow.llm.workers import vocabulary_path
+from gridflow.llm.workers import prefer_small_batches, vocabulary_path
 from gridflow.workspace import materialize, scratch_folder, store
 
 # By the last stage the executors' heaps are at their largest, which leaves the tokenizer's memo less room.
@@ -33,6 +36,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null, empty and very long texts are scored like any other, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     model, score = fit_toxicity(load_documents(spark, sf_dir), load_labels(spark, sf_dir)), private_name()
     return score_toxicity(docs, model, score).where(F.col(score) < TOXIC_FROM).drop(score)
 
@@ -42,6 +46,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null, empty and very long texts are scored like any other, and repeated rows stay or go together.
     """
+    prefer_small_batches(spark)
     model, score = fit_quality(load_documents(spark, sf_dir), load_labels(spark, sf_dir)), private_name()
     return score_quality(docs, model, score).where(F.col(score) >= GOOD_FROM).drop(score)
 
@@ -51,6 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and blank texts are one group, a very long text is compared whole, and of repeated rows one stays.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -59,6 +65,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null stays null, and a very long text can repeat itself. Repeated rows are one occurrence and get one result.
     """
+    prefer_small_batches(spark)
     columns = {name: F.col(f"`{name.replace('`', '``')}`") for name in docs.columns}
     others = private_name()
     rows = docs.select("doc_id", "text", F.struct(*columns.values()).alias(others))
@@ -75,6 +82,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is just the end id, and a very long one fills several sequences. Repeated rows are packed
     each, and further columns are ignored.
     """
+    prefer_small_batches(spark)
     return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_ID, memo_words=MEMO_WORDS)
 
 
