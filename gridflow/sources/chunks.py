@@ -10,11 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.operators.observed import ObservedCounts
 from gridflow.operators.ranking import Ranking
 from gridflow.operators.repeats import first_copies
 from gridflow.operators.rollups import row_count
 from gridflow.schema import FIELDS, TABLE_TYPES
 from gridflow.sources.delimited import (
+    ORIGIN,
     FileOrder,
     in_path_order,
     number_in_stored_order,
@@ -33,6 +35,8 @@ FEED_LAYOUT = {**TABLE_TYPES, "row_id": "bigint"}
 _NUMBER = "_number"
 _MIN_CHUNKS_PER_COMMIT = 200
 _MAX_COMMITS = 16
+# A task's chunks follow one another anyway, which Spark would otherwise make sure of by sorting.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 64}
 
 
 def count_chunks(n_rows: int, chunk_rows: int = CHUNK_ROWS) -> int:
@@ -84,8 +88,7 @@ def cut_in_place(readings: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame
 
 def export_unordered(readings: DataFrame, folder: str, chunk_rows: int = CHUNK_ROWS) -> None:
     """Replace the export in `folder` by chunks of at most `chunk_rows`, in one pass with no shuffle and no sort."""
-    # A task's chunks follow one another anyway, which Spark would otherwise make sure of by sorting.
-    with session_settings(readings.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 64}):
+    with session_settings(readings.sparkSession, _UNSORTED_WRITES):
         write_delimited(_layout(cut_in_place(readings, chunk_rows)), folder, "chunk_id")
 
 
@@ -129,6 +132,14 @@ def export_records(
             write_delimited(_in_order(_split_number(numbered, chunk_rows)), folder, "chunk_id")
 
 
+def _commit_of_chunk(max_chunks: int) -> Column:
+    """The number of the range that holds `chunk_id`, where ranges have 1, 2, 4 and so on up to `max_chunks` chunks."""
+    n_doubling = max_chunks.bit_length()
+    steady_from = 2**n_doubling - 1
+    steady = f"{n_doubling} + (chunk_id - {steady_from}) div {max_chunks}"
+    return F.expr(f"if(chunk_id < {steady_from}, length(bin(chunk_id + 1)) - 1, {steady})")
+
+
 def deliver_records(
     records: DataFrame,
     folder: str,
@@ -139,20 +150,24 @@ def deliver_records(
     """As `export_records`, into a new folder that a stream may be watching. Returns the number of chunks.
 
     Chunks appear in order, in ranges that each one Spark job commits. The first range is a single chunk, so that
-    readers start early, and each further one is twice as long, up to `max_chunks_per_commit`.
+    readers start early, and each further one is twice as long, up to `max_chunks_per_commit`. The numbered records
+    wait in a folder for each range, so a commit lists and reads only its own, however many there are.
     """
     spark = records.sparkSession
+    if min(chunk_rows, max_chunks_per_commit) < 1:
+        raise ValueError("A chunk must hold at least one row, and a commit at least one chunk")
     if any(visible_names(spark, folder)):
         raise FileExistsError(f"{folder} is not empty")
     with scratch_folder(spark, "numbered") as scratch:
-        with stable_splits(spark):
-            chunked = store(_split_number(number_in_stored_order(records, _NUMBER, file_order), chunk_rows), scratch)
-        n_chunks, first = count_chunks(chunked.count(), chunk_rows), 0
-        while first < n_chunks:
-            end = first + min(first + 1, max_chunks_per_commit)
-            _write(chunked.where(F.col("chunk_id").between(first, end - 1)), folder)
-            first = end
-    return n_chunks
+        with stable_splits(spark), session_settings(spark, _UNSORTED_WRITES):
+            chunked = _split_number(number_in_stored_order(records, _NUMBER, file_order), chunk_rows).drop(*ORIGIN)
+            ranged = chunked.withColumn("commit", _commit_of_chunk(max_chunks_per_commit))
+            waiting = ObservedCounts(ranged, n_chunks=F.max("chunk_id") + 1, n_commits=F.max("commit") + 1)
+            waiting.rows.write.mode("append").partitionBy("commit").parquet(scratch)
+        counts = waiting.values()
+        for commit in range(counts["n_commits"]):
+            _write(spark.read.schema(chunked.schema).parquet(f"{scratch}/commit={commit}"), folder)
+    return counts["n_chunks"]
 
 
 def read_chunks(spark: SparkSession, folder: str, layout: Mapping[str, str] = FEED_LAYOUT, **options) -> DataFrame:

@@ -159,3 +159,30 @@ def test_an_unordered_export_needs_no_exchange_and_keeps_chunks_within_their_siz
     chunks.export_unordered(feed, str(tmp_path), 70)
     sizes = [len(records) for records in records_by_chunk(tmp_path).values()]
     assert sum(sizes) == feed.count() and max(sizes) == 70
+
+
+@pytest.mark.parametrize(
+    ("n_records", "most", "ranges"),
+    [
+        (0, 4, []),
+        (5, 1, [[0], [1], [2]]),
+        (19, 3, [[0], [1, 2], [3, 4, 5], [6, 7, 8], [9]]),
+        (24, 4, [[0], [1, 2], [3, 4, 5, 6], [7, 8, 9, 10], [11]]),
+    ],
+)
+def test_each_commit_of_a_delivery_reads_only_its_own_range(spark, tmp_path, monkeypatch, n_records, most, ranges):
+    source, folder = tmp_path / "feed.csv", tmp_path / "chunks"
+    source.write_text("\n".join([";".join(HEADERS.values()), *map(str, range(n_records))]), encoding="utf-8")
+    write, commits, files_read = chunks._write, [], []
+
+    def watched(chunked, target):
+        write(chunked, target)
+        files_read.extend(chunked.inputFiles())
+        commits.append(sorted(records_by_chunk(folder))[sum(map(len, commits)) :])
+
+    monkeypatch.setattr(chunks, "_write", watched)
+    n_chunks = chunks.deliver_records(read_raw(spark, str(source)), str(folder), 2, max_chunks_per_commit=most)
+    assert commits == ranges and n_chunks == sum(map(len, ranges))
+    assert len(files_read) == len(set(files_read))
+    delivered = [(chunk, int(record[0])) for chunk, own in sorted(records_by_chunk(folder).items()) for record in own]
+    assert delivered == [(number // 2, number) for number in range(n_records)]
