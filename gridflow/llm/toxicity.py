@@ -5,7 +5,7 @@ of theirs. So an insult can count for more beside the mention of a group, which
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import repeat
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from gridflow.llm.batches import list_parts, offsets_of, runs_within
 from gridflow.llm.labels import training_sample
 from gridflow.llm.steps import steps
-from gridflow.llm.workers import ship_package
+from gridflow.llm.workers import release_memory, ship_package
 from gridflow.workspace import literal_table
 
 STEM_LENGTHS = (3, 5)
 _TERMS_AT_ONCE = 1 << 19
 _FIT_THREADS, _TERMS_PER_THREAD = 6, 6000
 _MAX_SIEVE_WORDS = 1 << 16
+_PARAMETERS = "vocabulary array<long>, bias array<double>, weights array<double>, factors array<double>"
 # The log-likelihood ratio up to which a term's tie to the label may be chance, and such a term's further penalty.
 _CHANCE_EVIDENCE, _CHANCE_PENALTY = 6, 1.0
 
@@ -226,7 +227,7 @@ def fit_toxicity(
     The fit gathers four bytes for each distinct term of each text, so the sample is also bounded by `max_bytes`: long
     texts make it hold fewer documents, and none is cut. Every term that two of them hold enters the fit, and the model
     keeps those that the penalty leaves. Without labelled rows every text scores just under 0.5; with one class only,
-    near that class.
+    near that class. The steps run in one task on that bounded sample, and only the model returns to the driver.
     """
     if not 0 <= dropout < 1:
         raise ValueError("dropout is a share below 1")
@@ -252,13 +253,22 @@ def fit_toxicity(
             pa.default_memory_pool().release_unused()
             return pa.concat_arrays(parts)
 
-        places = F.arrow_udf(places_of, "array<int>")("terms").alias("places")
-        rows = sample.select("key", "label", places).toArrow()
-    # Views of the batches as they came, since sorting or joining them would hold the sample twice.
-    texts = [found.values.to_numpy() for found in rows["places"]]
-    order = pc.sort_indices(rows["key"]).to_numpy()
-    classes = rows["label"].to_numpy()[order]
-    return _train(vocabulary, [texts[row] for row in order], classes, rank, n_steps, penalty, dropout)
+        def train(rows: pa.Table) -> FactorizationMachine:
+            # Views of the batches as they came, since sorting or joining them would hold the sample twice.
+            texts = [found.values.to_numpy() for found in rows["places"]]
+            order = pc.sort_indices(rows["key"]).to_numpy()
+            classes = rows["label"].to_numpy()[order]
+            return _train(vocabulary, [texts[row] for row in order], classes, rank, n_steps, penalty, dropout)
+
+        def parameters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = train(pa.Table.from_batches(batches))
+            release_memory()
+            yield pa.record_batch({name: [np.ravel(values)] for name, values in vars(model).items()})
+
+        rows = keep(sample.select("key", "label", F.arrow_udf(places_of, "array<int>")("terms").alias("places")))
+        fitted = rows.coalesce(1).mapInArrow(parameters, _PARAMETERS).toArrow()
+    terms, (bias,), weights, factors = (column[0].values.to_numpy().copy() for column in fitted.columns)
+    return FactorizationMachine(terms, bias, weights, factors.reshape(len(terms), rank))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, score: str = "score", text: str = "text") -> DataFrame:

@@ -1,14 +1,18 @@
 """Getting this package and vocabulary files to Python workers, which share no disk with the application."""
 
+import ctypes
+import gc
 import hashlib
 import io
 import os
+import platform
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from gridflow.sources.files import read_bytes, write_bytes
@@ -47,6 +51,14 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow's allocator and glibc's would keep it until the process ends."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in `folder`, by default the local folder that TOKENIZER_DIR names."""
     return f"{folder or Path(os.environ['TOKENIZER_DIR']).resolve().as_uri()}/{name}"
