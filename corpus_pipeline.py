@@ -9,6 +9,7 @@ columns on untouched, whatever their names.
 
 The stages share executors and Python workers, which keep the memory that they once took. So every stage asks for small
 Arrow batches. That setting stays in the session, because a stage's result is computed only after it has returned.
+Likewise the driver gives back the room of the quality sample, which the later stages' many tasks need.
 """
 
 import argparse
@@ -24,7 +25,7 @@ from gridflow.llm.quality import fit_quality, score_quality
 from gridflow.llm.simhash import drop_near_duplicates
 from gridflow.llm.tables import load_documents, load_labels
 from gridflow.llm.toxicity import fit_toxicity, score_toxicity
-from gridflow.llm.workers import prefer_small_batches, vocabulary_path
+from gridflow.llm.workers import prefer_small_batches, release_memory, vocabulary_path
 from gridflow.workspace import materialize, scratch_folder, store
 
 # By the last stage the executors' heaps are at their largest, which leaves the tokenizer's memo less room.
@@ -48,6 +49,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     prefer_small_batches(spark)
     model, score = fit_quality(load_documents(spark, sf_dir), load_labels(spark, sf_dir)), private_name()
+    release_memory()
     return score_quality(docs, model, score).where(F.col(score) >= GOOD_FROM).drop(score)
 
 
