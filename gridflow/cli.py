@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow import plans
-from gridflow.model import forecast, training
+from gridflow.model import forecast, preparation, training
+from gridflow.model.deep_forest import DeepForest, DeepSettings
 from gridflow.model.forest import ForestSettings
-from gridflow.model.preparation import write_prepared
 from gridflow.model.store import ModelStore
 from gridflow.operators import lines, regions
 from gridflow.operators.sampling import DRAWN_ROWS
@@ -115,26 +115,39 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def prepare(spark: SparkSession, args: Arguments) -> None:
     """Store yearly histories as one complete numeric table, beside its medians and missing counts."""
-    _, report = write_prepared(read_history_files(spark, args.years), args.output)
+    _, report = preparation.write_prepared(read_history_files(spark, args.years), args.output)
     report.show(100)
 
 
+def _holdout(spark: SparkSession, args: Arguments) -> preparation.Holdout:
+    return spark.read.parquet(args.hold_out_times) if args.hold_out_times else args.hold_out_rows
+
+
 def train(spark: SparkSession, args: Arguments) -> None:
     """Train, evaluate and save the forest, and forecast one region's day before and after reloading it."""
+    if DeepForest.is_in(spark, args.model):
+        raise FileExistsError(f"{args.model} holds a deep forest, which forecasts would go on using")
     settings = ForestSettings(n_trees=args.trees, max_depth=args.depth)
-    held_out = spark.read.parquet(args.hold_out_times) if args.hold_out_times else args.hold_out_rows
-    model = training.train_and_evaluate(read_history_files(spark, args.years), settings, held_out)
+    model = training.train_and_evaluate(read_history_files(spark, args.years), settings, _holdout(spark, args))
     training.evaluation_table(spark, model).show()
     training.forecast_before_and_after_saving(spark, model, ModelStore(spark, args.model), args.region, args.day).show()
 
 
+def train_deep(spark: SparkSession, args: Arguments) -> None:
+    """Grow a forest without a limit on its depth, store it as tables that `forecast` takes, and show its errors."""
+    history = preparation.prepare(read_history_files(spark, args.years), held_out=_holdout(spark, args))
+    settings = DeepSettings(n_trees=args.trees, min_leaf_rows=args.leaf_rows)
+    training.split_errors(training.fit_deep_on_training_split(history, args.model, settings), history).show()
+
+
 def forecast_days(spark: SparkSession, args: Arguments) -> None:
     """Forecast a table of requests, or one region's day, with the current saved model."""
     if args.requests:
         requests = spark.read.parquet(args.requests)
     else:
         requests = literal_table(spark, [(args.region, args.day)], forecast.REQUEST_SCHEMA)
-    model = ModelStore(spark, args.model).load()
+    is_deep = DeepForest.is_in(spark, args.model)
+    model = DeepForest.load(spark, args.model) if is_deep else ModelStore(spark, args.model).load()
     _deliver(forecast.daily_forecast(model, forecast.requested_days(requests)), args.output)
 
 
@@ -208,14 +221,16 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", ingest, "input", "output")
 
     preparing = command("prepare", prepare, "output")
-    fitting = command("train", train, "model")
-    for added in (preparing, fitting):
+    fitting, growing = command("train", train, "model"), command("train-deep", train_deep, "model")
+    for added in (preparing, fitting, growing):
         added.add_argument("years", nargs="+", help="one .parquet table or delimited file per year")
-    fitting.add_argument("--trees", type=int, default=ForestSettings.n_trees)
+    for added in (fitting, growing):
+        added.add_argument("--trees", type=int, default=ForestSettings.n_trees)
+        holdout = added.add_mutually_exclusive_group()
+        holdout.add_argument("--hold-out-times", metavar="TABLE", help="test on the times in this Parquet table's ts")
+        holdout.add_argument("--hold-out-rows", type=int, nargs="?", const=DRAWN_ROWS, help="test on drawn rows' times")
     fitting.add_argument("--depth", type=int, default=ForestSettings.max_depth)
-    holdout = fitting.add_mutually_exclusive_group()
-    holdout.add_argument("--hold-out-times", metavar="TABLE", help="test on the times in this Parquet table's ts")
-    holdout.add_argument("--hold-out-rows", type=int, nargs="?", const=DRAWN_ROWS, help="test on drawn rows' times")
+    growing.add_argument("--leaf-rows", type=int, default=DeepSettings.min_leaf_rows, help="least rows in a leaf")
 
     forecasting = command("forecast", forecast_days, "model")
     forecasting.add_argument("--requests", help="Parquet table of region_code and forecast_date")

@@ -1,6 +1,7 @@
 """The random forest that predicts consumption, together with everything that applying it needs."""
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -40,6 +41,11 @@ class ForestSettings:
     max_categories: int = 10_000
 
 
+def filled_input(name: str, median: float) -> str:
+    """SQL for a feature as trees take it: the median in place of a gap, and infinities pulled in."""
+    return f"least(greatest(coalesce(nanvl(double({name}), NULL), {double_literal(median)}), -1e300), 1e300)"
+
+
 def _input_stages(
     features: Sequence[str], medians: Mapping[str, float], regions: Sequence[float]
 ) -> tuple[SQLTransformer, VectorAssembler]:
@@ -47,11 +53,10 @@ def _input_stages(
 
     If `regions` are listed, the region is a category: its place in the list, and the first for an unknown one.
     """
-    filled = {name: f"coalesce(nanvl(double({name}), NULL), {double_literal(medians[name])})" for name in features}
-    inputs = {name: f"least(greatest({value}, -1e300), 1e300)" for name, value in filled.items()}
+    inputs = {name: filled_input(name, medians[name]) for name in features}
     if regions:
         listed = f"array({', '.join(map(double_literal, regions))})"
-        inputs[_REGION] = f"double(greatest(array_position({listed}, {filled[_REGION]}) - 1, 0))"
+        inputs[_REGION] = f"double(greatest(array_position({listed}, {inputs[_REGION]}) - 1, 0))"
     columns = ", ".join(f"{value} AS _input_{name}" for name, value in inputs.items())
     return (
         SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
@@ -59,8 +64,31 @@ def _input_stages(
     )
 
 
+class Forecaster(ABC):
+    """A model of consumption that knows its `features` and the `means` of its training rows."""
+
+    features: tuple[str, ...]
+    means: dict[str, float]
+
+    @abstractmethod
+    def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
+        """Add a prediction to numeric rows."""
+
+    @property
+    def mean_label(self) -> float:
+        return self.means[LABEL]
+
+    def forecast(self, rows: DataFrame) -> DataFrame:
+        """Add a prediction from the rows' region and calendar alone, in place of any measurements that they have.
+
+        Training means stand in for those.
+        """
+        assumed = {name: F.lit(self.means[name]) for name in self.features if name not in KNOWN_AHEAD}
+        return self.predict(rows.withColumns(assumed)).drop(*assumed)
+
+
 @dataclass(frozen=True)
-class ConsumptionModel:
+class ConsumptionModel(Forecaster):
     """A fitted forest with its feature order, the medians that fill gaps and the means of its training rows.
 
     `pipeline` takes rows with the features as numbers, gaps included, and adds `prediction`. All its stages are
@@ -81,22 +109,10 @@ class ConsumptionModel:
     def forest(self) -> RandomForestRegressionModel:
         return next(stage for stage in self.pipeline.stages if isinstance(stage, RandomForestRegressionModel))
 
-    @property
-    def mean_label(self) -> float:
-        return self.means[LABEL]
-
     def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction to a table or stream of numeric rows. Missing features take the model's medians."""
         return self.pipeline.transform(rows).withColumnRenamed("prediction", into)
 
-    def forecast(self, rows: DataFrame) -> DataFrame:
-        """Add a prediction from the rows' region and calendar alone, in place of any measurements that they have.
-
-        Training means stand in for those.
-        """
-        assumed = {name: F.lit(self.means[name]) for name in self.features if name not in KNOWN_AHEAD}
-        return self.predict(rows.withColumns(assumed)).drop(*assumed)
-
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the forest's reduction in squared error, ranked from 1, ties by name."""
         shares = dict(zip(self.features, self.forest.featureImportances.toArray().tolist()))
@@ -121,16 +137,22 @@ def _regions_by_size(rows: DataFrame, at_most: int) -> list[float]:
     return [region for region, _ in sizes]
 
 
+def training_means(rows: DataFrame, features: Sequence[str]) -> tuple[dict[str, float], int]:
+    """The means of the label and the features, and the number of rows, of which there must be some."""
+    means = column_means(rows, [LABEL, *features]).first().asDict()
+    n_train = means.pop("n_rows")
+    if not n_train:
+        raise ValueError("There are no rows to train on")
+    return means, n_train
+
+
 def fit_forest(
     history: PreparedHistory, where: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> ConsumptionModel:
     """Fit a forest on the prepared rows that meet the SQL condition `where`. Every node may split on any feature."""
     columns = [LABEL, *history.features]
     rows = (history.rows.where(where) if where else history.rows).select(*columns)
-    means = column_means(rows, columns).first().asDict()
-    n_train = means.pop("n_rows")
-    if not n_train:
-        raise ValueError("There are no rows to train on")
+    means, n_train = training_means(rows, history.features)
 
     # MLlib draws each tree's sample by row position. Dealing and sorting rows by their values alone makes the model
     # the same for every layout of the input and every cluster, also when a lost partition is computed again.

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.model.deep_forest import DeepForest, DeepSettings, fit_deep_forest
 from gridflow.model.forecast import REQUEST_SCHEMA, daily_forecast
-from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest
+from gridflow.model.forest import ConsumptionModel, Forecaster, ForestSettings, fit_forest
 from gridflow.model.metrics import regression_metrics
 from gridflow.model.preparation import N_SCORINGS, Holdout, PreparedHistory, prepare
 from gridflow.model.store import ModelStore
@@ -32,14 +33,35 @@ def train(readings: DataFrame, settings: ForestSettings = ForestSettings()) -> C
     return fit_on_training_split(prepare(readings), settings)
 
 
-def fit_and_evaluate(history: PreparedHistory, settings: ForestSettings = ForestSettings()) -> ConsumptionModel:
-    """Fit on the training split and record the errors on both. A row counts once for each of its `n_scorings`."""
-    model = fit_on_training_split(history, settings)
+def split_errors(model: Forecaster, history: PreparedHistory) -> DataFrame:
+    """A model's errors on each split. A row counts once for each of its `n_scorings`."""
     scored = model.predict(history.rows)
     if N_SCORINGS in scored.columns:
         scored = scored.withColumn("_scoring", F.explode(F.sequence(F.lit(1), N_SCORINGS)))
-    metrics = regression_metrics(scored, baseline=model.mean_label)
-    return replace(model, evaluation={row["split"]: row.asDict() for row in metrics.collect()})
+    return regression_metrics(scored, baseline=model.mean_label)
+
+
+def fit_and_evaluate(history: PreparedHistory, settings: ForestSettings = ForestSettings()) -> ConsumptionModel:
+    """Fit on the training split and record the errors on both."""
+    model = fit_on_training_split(history, settings)
+    return replace(model, evaluation={row["split"]: row.asDict() for row in split_errors(model, history).collect()})
+
+
+def fit_deep_on_training_split(
+    history: PreparedHistory, folder: str, settings: DeepSettings = DeepSettings()
+) -> DeepForest:
+    return fit_deep_forest(history, folder, f"split = '{TRAIN}'", settings)
+
+
+def cost_of_depth_limit(history: PreparedHistory, bounded: ConsumptionModel, deep: DeepForest) -> DataFrame:
+    """The size of both forests and their errors on each split, side by side."""
+
+    def report(kind: str, model: Forecaster, max_depth: int, n_nodes: int) -> DataFrame:
+        facts = [f"'{kind}' AS forest", f"{max_depth} AS max_depth", f"{n_nodes}L AS n_nodes"]
+        return split_errors(model, history).selectExpr(*facts, "split", "n_rows", "mae", "mse", "r2")
+
+    bounded_size = max(tree.depth for tree in bounded.forest.trees), bounded.forest.totalNumNodes
+    return report("bounded", bounded, *bounded_size).union(report("deep", deep, *deep.size().first()))
 
 
 def train_and_evaluate(

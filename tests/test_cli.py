@@ -129,6 +129,16 @@ def test_prepare_train_and_forecast_from_delimited_years(spark, delivered, tmp_p
     assert f"{spark.read.parquet(str(tmp_path / 'forecast')).first()['total_prediction']:.2f}" in shown
 
 
+def test_grow_a_deep_forest_and_forecast_with_it(spark, delivered, tmp_path, capsys):
+    years = sorted(delivered[0].iterdir())
+    command("train-deep", tmp_path / "model", *years, "--trees", 3, "--leaf-rows", 2)
+    assert "baseline_mae" in capsys.readouterr().out
+    command("forecast", tmp_path / "model", "--region", 24, "--day", "2022-05-01", "--output", tmp_path / "forecast")
+    assert spark.read.parquet(str(tmp_path / "forecast")).first()["n_hours"] == 24
+    with pytest.raises(FileExistsError, match="deep forest"):
+        command("train", tmp_path / "model", *years)
+
+
 def test_jobs_are_listed_and_can_be_run(spark, awkward_dir, tmp_path, capsys):
     command("jobs")
     assert len(capsys.readouterr().out.splitlines()) == len(find_jobs())
