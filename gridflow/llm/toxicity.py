@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from gridflow.llm.batches import list_parts, offsets_of, runs_within
 from gridflow.llm.labels import training_sample
 from gridflow.llm.steps import steps
-from gridflow.llm.workers import release_memory, ship_package
+from gridflow.llm.workers import release_memory
+from gridflow.shipping import ship_package
 from gridflow.workspace import literal_table
 
 STEM_LENGTHS = (3, 5)

@@ -1,46 +1,25 @@
-"""Getting this package and vocabulary files to Python workers, which share no disk with the application."""
+"""The memory of Python workers, and getting vocabulary files to them: they share no disk with the application."""
 
 import ctypes
 import gc
 import hashlib
-import io
 import os
 import platform
-import zipfile
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
-from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from gridflow.sources.files import read_bytes, write_bytes
-from gridflow.workspace import new_folder
+from gridflow.sources.files import read_bytes
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
 
-_shipped_to: WeakSet = WeakSet()
 _loaded: dict[tuple, Any] = {}
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make the package importable in the session's workers, also where it is not installed."""
-    context = spark.sparkContext
-    package = Path(__file__).resolve().parents[1]
-    if context in _shipped_to or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    path = f"{new_folder(spark, 'package')}.zip"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context)
-
-
 def prefer_small_batches(spark: SparkSession) -> None:
     """From now on send Python workers about `BATCH_BYTES` at a time, unless the session names a size itself.
 
