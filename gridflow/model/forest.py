@@ -4,6 +4,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.numbers import double_literal
 from gridflow.model import binned_forest
+from gridflow.model.mllib_trees import TreeArrays
 from gridflow.model.preparation import PreparedHistory, column_means
 from gridflow.operators.sampling import SEED
 from gridflow.schema import KNOWN_AHEAD, LABEL
@@ -98,7 +100,8 @@ class ConsumptionModel(Forecaster):
 
     `pipeline` takes rows with the features as numbers, gaps included, and adds `prediction`. All its stages are
     Spark's own, so any Spark application can load and apply it. `n_partitions` is how many parts the rows were
-    fitted in, and `regions` lists the region's categories, if any.
+    fitted in, and `regions` lists the region's categories, if any. With `scores_in_batches`, which a fit on a large
+    table sets, `predict` gives the pipeline's predictions by a way that is slower to start and faster for each row.
     """
 
     pipeline: PipelineModel
@@ -109,13 +112,21 @@ class ConsumptionModel(Forecaster):
     n_partitions: int | None = None
     regions: list[float] = field(default_factory=list)
     evaluation: dict[str, dict[str, Any]] = field(default_factory=dict)
+    scores_in_batches: bool = False
 
     @property
     def forest(self) -> RandomForestRegressionModel:
         return next(stage for stage in self.pipeline.stages if isinstance(stage, RandomForestRegressionModel))
 
+    @cached_property
+    def _trees(self) -> TreeArrays:
+        return TreeArrays.of(SparkSession.active(), self.forest)
+
     def predict(self, rows: DataFrame, into: str = "prediction") -> DataFrame:
         """Add a prediction to a table or stream of numeric rows. Missing features take the model's medians."""
+        if self.scores_in_batches:
+            inputs = [F.expr(filled_input(name, self.medians[name])) for name in self.features]
+            return rows.withColumn(into, self._trees.prediction(rows.sparkSession, inputs))
         return self.pipeline.transform(rows).withColumnRenamed("prediction", into)
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -196,4 +207,4 @@ def fit_forest(
     tidier = SQLTransformer(statement=f"SELECT * EXCEPT ({helpers}) FROM __THIS__")
     pipeline = PipelineModel([filler, assembler, forest, tidier])
     facts = history.features, history.medians, means, n_train, n_partitions, regions
-    return ConsumptionModel(pipeline, *facts)
+    return ConsumptionModel(pipeline, *facts, scores_in_batches=is_binned)

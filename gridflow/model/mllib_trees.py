@@ -2,12 +2,16 @@
 
 import json
 import time
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
+from gridflow.shipping import ship_package
 from gridflow.sources import files
 from gridflow.workspace import literal_table, scratch_folder
 
@@ -77,3 +81,56 @@ def as_mllib_forest(
         described.coalesce(1).write.parquet(f"{folder}/treesMetadata")
         spark.createDataFrame(nodes, _NODES).selectExpr("treeID", _NODE_DATA).write.parquet(f"{folder}/data")
         return RandomForestRegressionModel.load(folder)
+
+
+@dataclass(frozen=True)
+class TreeArrays:
+    """A forest without categories, applied to a batch of rows tree by tree. It predicts exactly what MLlib does.
+
+    MLlib walks all trees for one row after another, so the nodes keep leaving the processor's cache. Here the nodes
+    of all trees are numbered through, node n has its `children` at 2n and 2n + 1, and a leaf is its own child.
+    """
+
+    roots: np.ndarray
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    children: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestRegressionModel) -> "TreeArrays":
+        fields = "id", "leftChild", "rightChild", "split.featureIndex", "prediction"
+        wanted = *(f"nodeData.{name}" for name in fields), "get(nodeData.split.leftCategoriesOrThreshold, 0)"
+        with scratch_folder(spark, "trees") as folder:
+            forest.save(f"{folder}/forest")
+            nodes = spark.read.parquet(f"{folder}/forest/data").selectExpr("treeID", *wanted).toArrow()
+        nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        _, number, left, right, feature, value, threshold = (column.to_numpy() for column in nodes.columns)
+        places = np.arange(len(number))
+        children = np.column_stack([np.where(child < 0, places, places - number + child) for child in (left, right)])
+        roots, feature = np.flatnonzero(number == 0), np.maximum(feature, 0).astype(np.intp)
+        return cls(roots, forest.getMaxDepth(), feature, threshold, children.ravel(), value)
+
+    def predict(self, points: np.ndarray) -> np.ndarray:
+        starts, total = np.arange(len(points)) * points.shape[1], np.zeros(len(points))
+        for root in self.roots:
+            nodes = np.full(len(points), root)
+            for _ in range(self.depth):
+                places = self.feature.take(nodes)
+                places += starts
+                goes_right = points.take(places) > self.threshold.take(nodes)
+                nodes += nodes
+                nodes += goes_right
+                nodes = self.children.take(nodes)
+            total += self.value.take(nodes)
+        return total / len(self.roots)
+
+    def prediction(self, spark: SparkSession, inputs: Sequence[Column]) -> Column:
+        """The prediction from the features, given in training order as doubles without gaps."""
+        ship_package(spark)
+
+        def predict(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.predict(np.column_stack([column.to_numpy() for column in columns])))
+
+        return F.arrow_udf(predict, "double")(*inputs)

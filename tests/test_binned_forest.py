@@ -99,7 +99,7 @@ def test_batches_streams_and_plain_spark_predict_the_same_after_saving(spark, hi
     models = ModelStore(spark, f"{tmp_path}/model")
     loaded = models.load(models.save(model))
     expected = PipelineModel.load(models.pipeline_path()).transform(rows)
-    assert loaded.predict(rows).columns == expected.columns
+    assert loaded.scores_in_batches and loaded.predict(rows).columns == expected.columns
     for used in (model, loaded):
         assert rows_of(used.predict(rows).select("prediction")) == rows_of(expected.select("prediction"))
     table = AppendedTable(spark, f"{tmp_path}/scores")
