@@ -123,3 +123,8 @@ def test_blocks_hold_every_row_once_whatever_the_batches(spark):
     labels = np.frombuffer(b"".join(block["labels"] for block in blocks))
     assert sorted(labels) == list(range(140_000))
     assert list(b"".join(block["bins"] for block in blocks)) == list(labels % 3)
+
+
+def test_the_histograms_shipped_grow_no_faster_than_the_rows():
+    partitions = [binned_forest.training_partitions(n_rows) for n_rows in (500_000, 5_000_000, 30_000_000)]
+    assert partitions == [12, 12, 58]
