@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridflow.model.mllib_trees import as_mllib_forest
 from gridflow.shipping import ship_package
-from gridflow.workspace import scratch_folder, store
+from gridflow.workspace import scratch_folder, session_settings, store
 
 # A tree's histograms double with every level, and take 15 MB on the twelfth.
 MAX_DEPTH = 12
@@ -33,6 +33,8 @@ _PARTITION_ROWS = 1 << 19
 _FEW_PARTITIONS = 12
 _PARENTS = -1
 _SUMS_SCHEMA = "tree int, part int, sums binary"
+# Filling and hashing many columns in one generated method makes it too long for the JVM to compile.
+_SHORT_METHODS = {"spark.sql.codegen.hugeMethodLimit": 8000}
 
 # The Poisson distribution of mean 1 at 65,536 evenly spaced quantiles.
 _POISSON = np.searchsorted(
@@ -249,22 +251,30 @@ def _grow(blocks: DataFrame, n_features: int, settings: RandomForestRegressor) -
 
 
 def fit(
-    rows: DataFrame, n_rows: int, n_partitions: int, settings: RandomForestRegressor
-) -> RandomForestRegressionModel:
-    """Fit as many trees as `settings` asks for, with its depth, bins and seed, and return them as MLlib's model.
+    rows: DataFrame, n_rows: int, n_partitions: int, settings: RandomForestRegressor, depths: Sequence[int]
+) -> dict[int, RandomForestRegressionModel]:
+    """For each depth, fit as many trees as `settings` asks for, with its bins and seed, and return MLlib's model.
 
     The rows hold the label and then the features, as finite doubles. Each tree draws every row a Poisson number of
     times, and every node may split on any feature. The same rows and `n_partitions` always give the same forest.
+    No draw or split depends on the depth allowed, so the levels that the forests have in common are grown once.
     """
     spark, n_bins = rows.sparkSession, settings.getMaxBins()
     ship_package(spark)
-    borders = _borders(rows, n_rows, n_bins, settings.getSeed())
-    blocks = _pack(rows, n_partitions, borders, np.min_scalar_type(n_bins - 1)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        splits, totals = _grow(blocks, len(borders), settings)
-    finally:
-        blocks.unpersist()
+    with session_settings(spark, _SHORT_METHODS):
+        borders, kind = _borders(rows, n_rows, n_bins, settings.getSeed()), np.min_scalar_type(n_bins - 1)
+        blocks = _pack(rows, n_partitions, borders, kind).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            splits, totals = _grow(blocks, len(borders), settings.copy().setMaxDepth(max(depths)))
+        finally:
+            blocks.unpersist()
     # A leaf's last left bin has no border above it, so its threshold is NaN.
     table = np.array([np.pad(row, (0, n_bins - len(row)), constant_values=np.nan) for row in borders])
     thresholds = table[splits.feature, splits.last_left]
-    return as_mllib_forest(spark, settings, len(borders), splits.feature, thresholds, totals)
+
+    def forest(depth: int) -> RandomForestRegressionModel:
+        upper = np.pad(thresholds[:, : 1 << depth], ((0, 0), (0, 1 << depth)), constant_values=np.nan)
+        leaves = totals.reshape(len(totals), 4, 1 << depth, -1).sum(axis=3)
+        return as_mllib_forest(spark, settings.copy().setMaxDepth(depth), len(borders), splits.feature, upper, leaves)
+
+    return {depth: forest(depth) for depth in depths}

@@ -177,10 +177,13 @@ def _fit_with_regressor(
         return regressor.fit(training)
 
 
-def fit_forest(
-    history: PreparedHistory, where: str | None = None, settings: ForestSettings = ForestSettings()
-) -> ConsumptionModel:
-    """Fit a forest on the prepared rows that meet the SQL condition `where`. Every node may split on any feature."""
+def fit_forests(
+    history: PreparedHistory,
+    depths: Sequence[int],
+    where: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> dict[int, ConsumptionModel]:
+    """For each of the depths, the forest that `fit_forest` gives with it. On a large table they share their passes."""
     rows = (history.rows.where(where) if where else history.rows).select(LABEL, *history.features)
     means, n_train = training_means(rows, history.features)
     regions = _regions_by_size(rows, settings.max_categories) if settings.region_as_category else []
@@ -189,22 +192,33 @@ def fit_forest(
         featuresCol=_VECTOR,
         labelCol=LABEL,
         numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
         maxBins=max(settings.max_bins, len(regions)),
         seed=settings.seed,
         featureSubsetStrategy="all",
         maxMemoryInMB=_HISTOGRAM_MEGABYTES,
     )
-    is_binned = n_train > settings.max_regressor_rows and not regions and settings.max_depth <= binned_forest.MAX_DEPTH
-    if is_binned:
-        n_partitions = binned_forest.training_partitions(n_train)
-        inputs = filler.transform(rows).select(F.col(LABEL).cast("double"), *assembler.getInputCols())
-        forest = binned_forest.fit(inputs, n_train, n_partitions, regressor)
-    else:
-        n_partitions = _training_partitions(n_train)
-        forest = _fit_with_regressor(rows, n_partitions, PipelineModel([filler, assembler]), regressor, len(regions))
     helpers = ", ".join([*assembler.getInputCols(), _VECTOR])
     tidier = SQLTransformer(statement=f"SELECT * EXCEPT ({helpers}) FROM __THIS__")
-    pipeline = PipelineModel([filler, assembler, forest, tidier])
-    facts = history.features, history.medians, means, n_train, n_partitions, regions
-    return ConsumptionModel(pipeline, *facts, scores_in_batches=is_binned)
+
+    def model(forest: RandomForestRegressionModel, n_partitions: int, is_binned: bool) -> ConsumptionModel:
+        facts = history.features, history.medians, means, n_train, n_partitions, regions
+        return ConsumptionModel(PipelineModel([filler, assembler, forest, tidier]), *facts, scores_in_batches=is_binned)
+
+    models, is_large = {}, n_train > settings.max_regressor_rows and not regions
+    if binned := [depth for depth in depths if is_large and depth <= binned_forest.MAX_DEPTH]:
+        n_partitions = binned_forest.training_partitions(n_train)
+        inputs = filler.transform(rows).select(F.col(LABEL).cast("double"), *assembler.getInputCols())
+        for depth, forest in binned_forest.fit(inputs, n_train, n_partitions, regressor, binned).items():
+            models[depth] = model(forest, n_partitions, is_binned=True)
+    for depth in sorted(set(depths) - set(binned)):
+        n_partitions, stages = _training_partitions(n_train), PipelineModel([filler, assembler])
+        forest = _fit_with_regressor(rows, n_partitions, stages, regressor.copy().setMaxDepth(depth), len(regions))
+        models[depth] = model(forest, n_partitions, is_binned=False)
+    return {depth: models[depth] for depth in depths}
+
+
+def fit_forest(
+    history: PreparedHistory, where: str | None = None, settings: ForestSettings = ForestSettings()
+) -> ConsumptionModel:
+    """Fit a forest on the prepared rows that meet the SQL condition `where`. Every node may split on any feature."""
+    return fit_forests(history, [settings.max_depth], where, settings)[settings.max_depth]

@@ -1,14 +1,13 @@
 """Judging forests on data that they have never seen: later years, held-out years and the live feed."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from functools import reduce
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest
+from gridflow.model.forest import ConsumptionModel, ForestSettings, fit_forest, fit_forests
 from gridflow.model.metrics import absolute_error
 from gridflow.model.preparation import prepare
 from gridflow.model.store import ModelStore
@@ -52,7 +51,7 @@ def tune_depth(
     history = prepare(append_years(years), keep=["source_year"])
     folds = {}
     for year in years:
-        fitted = {d: fit_forest(history, f"source_year != {year}", replace(settings, max_depth=d)) for d in depths}
+        fitted = fit_forests(history, depths, f"source_year != {year}", settings)
         for depth, score in _score(fitted, history.rows.where(F.col("source_year") == year)).items():
             folds[depth, year] = (fitted[depth].n_train, *score)
 

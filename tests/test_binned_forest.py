@@ -9,11 +9,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from gridflow.model import binned_forest
-from gridflow.model.forest import ForestSettings, fit_forest
+from gridflow.model import binned_forest, validation
+from gridflow.model.forest import ForestSettings, fit_forest, fit_forests
 from gridflow.model.preparation import PreparedHistory
 from gridflow.model.store import ModelStore
 from gridflow.schema import LABEL
+from gridflow.sources.tables import load_years
 from gridflow.streaming.replay import replay_table
 from gridflow.streaming.runner import AppendedTable
 from gridflow.workspace import literal_table, session_settings
@@ -93,6 +94,28 @@ def test_the_forest_depends_neither_on_the_layout_nor_on_lost_tasks(spark, histo
     assert trees[0] == trees[1]
 
 
+def test_forests_fitted_together_equal_those_fitted_alone(spark, history, model):
+    together = fit_forests(history, [6, 4], settings=BINNED)
+    assert [fitted.forest.getMaxDepth() for fitted in together.values()] == [6, 4]
+    assert max(tree.depth for tree in together[6].forest.trees) == 6
+    trees = [re.split("\n", fitted.forest.toDebugString, maxsplit=1)[1] for fitted in (model, together[4])]
+    assert trees[0] == trees[1]
+    assert together[4].importances(spark).collect() == model.importances(spark).collect()
+
+
+def test_tuning_grows_the_levels_of_each_fold_once(spark, tiny_dir, monkeypatch):
+    grown, grow = [], binned_forest._grow
+
+    def recorded(blocks, n_features, settings):
+        grown.append(settings.getMaxDepth())
+        return grow(blocks, n_features, settings)
+
+    monkeypatch.setattr(binned_forest, "_grow", recorded)
+    folds = validation.tune_depth(load_years(spark, tiny_dir), (1, 2), BINNED).collect()
+    assert grown == [2, 2, 2]
+    assert sorted((fold["max_depth"], fold["chosen"]) for fold in folds) == [(1, False)] * 3 + [(2, True)] * 3
+
+
 def test_batches_streams_and_plain_spark_predict_the_same_after_saving(spark, history, model, tmp_path):
     odd = [(1.0, None, None, None), (None, 99.0, np.nan, np.inf), (2.0, 5.5, -np.inf, -0.0)]
     rows = literal_table(spark, [*map(tuple, history.rows.head(300)), *odd], SCHEMA)
