@@ -17,7 +17,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _scramble(values: np.ndarray) -> np.ndarray:
-    values = values * _ODD_MULTIPLIER
+    values *= _ODD_MULTIPLIER
     values ^= values >> np.uint64(29)
     return values
 

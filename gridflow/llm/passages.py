@@ -28,11 +28,11 @@ from gridflow.llm.batches import (
     with_derived,
 )
 from gridflow.llm.steps import Keep, row_identity, steps
-from gridflow.llm.suffix_arrays import longest_previous_factors, restrict, suffix_array
+from gridflow.llm.suffix_arrays import longest_previous_factors, suffix_array
 from gridflow.llm.word_codes import CODE_BYTES, word_codes, word_spans
 from gridflow.workspace import materialize
 
-_SORTED_TOGETHER = 1 << 17
+_SORTED_TOGETHER = 1 << 16
 _RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 # Turns texts into the strings that are searched. It runs inside the functions that need those strings: a Spark function
@@ -50,17 +50,19 @@ def _segments(texts: Texts, coding: Coding, window: int, anchor: int) -> list[pa
 
 def _repeated_windows(segments: Texts, buckets: np.ndarray, min_bytes: int, keep_first: bool) -> np.ndarray:
     """Rows of segment number, start and end for the runs of windows that match another window of their bucket."""
-    owners, places = np.repeat(np.arange(len(segments)), segments.lengths), ranks_within(segments.lengths)
-    is_window = places + min_bytes <= segments.lengths[owners]
-    positions, lcp = restrict(*suffix_array(segments.data, buckets[owners], min_bytes), is_window)
+    counts = segments.lengths - min_bytes + 1
+    windows = np.repeat(segments.offsets[:-1], counts) + ranks_within(counts)
+    positions, lcp = suffix_array(segments.data, np.repeat(buckets, counts), min_bytes, windows)
     factors = longest_previous_factors(positions, lcp, min_bytes)
     if not keep_first:
         factors = np.maximum(factors, longest_previous_factors(-positions, lcp, min_bytes))
-    repeated = np.zeros(len(places) + 1, bool)
+    repeated = np.zeros(len(segments.data) + 1, bool)
     repeated[positions[factors >= min_bytes]] = True
-    continued = repeated & np.roll(repeated, 1) & (np.append(places, 0) > 0)
+    continued = repeated & np.roll(repeated, 1)
+    continued[segments.offsets] = False
     firsts, lasts = np.flatnonzero(repeated & ~continued), np.flatnonzero(repeated & ~np.roll(continued, -1))
-    return np.stack([owners[firsts], places[firsts], places[lasts] + min_bytes])
+    owners = np.searchsorted(segments.offsets, firsts, "right") - 1
+    return np.stack([owners, firsts - segments.offsets[owners], lasts - segments.offsets[owners] + min_bytes])
 
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], min_bytes: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
@@ -87,8 +89,12 @@ def _excerpts(contents: pa.Array, ranges: pa.Array, coding: Coding) -> pa.Array:
 
 
 def _fetch(texts: DataFrame, variants: DataFrame, coding: Coding, keep: Keep) -> DataFrame:
-    """The bytes of each distinct segment from where it first occurs, and the `size` of its bucket."""
-    sized = variants.join(keep(variants.groupBy("key").agg(F.count("*").alias("size"))), "key")
+    """The bytes of each distinct segment from where it first occurs, and the `size` of its bucket.
+
+    A segment that shares its bucket only with its own copies is not needed. All its windows have the same occurrence
+    of their anchor, each at another distance from its start, so no two of them are equal.
+    """
+    sized = variants.join(keep(variants.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")), "key")
     wishes = F.collect_list(F.struct("key", "size", "first.start", "first.length")).alias("wanted")
     wanted = sized.groupBy("first.row", "first.base").agg(wishes)
     found = texts.join(wanted, ["row", "base"]).dropDuplicates(["row", "base"])

@@ -1,7 +1,11 @@
 """Suffix arrays and longest-previous-factor arrays of the bounded pieces of text that meet in one task."""
 
+import math
+
 import numpy as np
 
+_COMPARED_BYTES = 12 << 20
+
 
 def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A stable order of non-negative keys, and the keys in that order."""
@@ -14,36 +18,43 @@ def _sort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return packed & (1 << index_bits) - 1, packed >> index_bits
 
 
-def suffix_array(data: np.ndarray, groups: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def _strings(data: np.ndarray, kind: str) -> np.ndarray:
+    """A view of the bytes from every position as one item of a fixed-width type."""
+    return np.ndarray(len(data) - np.dtype(kind).itemsize + 1, kind, data, strides=1)
+
+
+def suffix_array(
+    data: np.ndarray, groups: np.ndarray, depth: int, starts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes in order of their group and their first `depth` bytes, and each one's LCP with the one before.
 
-    Prefix doubling sorts only suffixes that are still tied. An LCP is the longest prefix length tried that the two
-    shared: exactly `depth` if they share that much, else a lower bound. Only suffixes with `depth` bytes inside their
-    group are in a meaningful place.
+    Only the suffixes at `starts` are sorted, by default all, and `groups` has a number for each of these. Those that
+    their first bytes leave tied are sorted by as many more at once as `_COMPARED_BYTES` has room for. An LCP is the
+    longest prefix length tried that the two shared: exactly `depth` if they share that much, else a lower bound.
+    Only suffixes with `depth` bytes inside their group are in a meaningful place.
     """
-    size, known = len(data), min(4, depth)
-    padded, keys = np.concatenate([data, np.zeros(known, np.uint8)]), groups.astype(np.int64)
-    for shift in range(known):
-        keys = keys << 8 | padded[shift : shift + size]
-    order, keys = _sort(keys)
-    slots, lcp, ranks = np.arange(size), np.zeros(size, np.int32), np.zeros(size + 1, np.int64)
+    starts = np.arange(len(data)) if starts is None else starts
+    padded, known = np.concatenate([data, np.zeros(depth + 4, np.uint8)]), min(4, depth)
+    heads = _strings(padded, ">u4")[starts] >> 8 * (4 - known)
+    permutation, keys = _sort(groups.astype(np.int64) << 32 | heads)
+    order, slots, lcp = starts[permutation], np.arange(len(starts)), np.zeros(len(starts), np.int32)
+    same = keys[1:] == keys[:-1]
     while True:
-        tied = np.concatenate([[False], keys[1:] == keys[:-1]])
+        tied = np.concatenate([[False], same])
         lcp[slots[tied]] = known
-        ranks[order[slots]] = np.maximum.accumulate(np.where(tied, 0, slots)) + 1
-        slots = slots[tied | np.roll(tied, -1)]
+        unsettled = tied | np.append(same, False)
+        slots, ties = slots[unsettled], np.cumsum(~tied[unsettled])
         if known == depth or not len(slots):
             return order, lcp
-        step, suffixes = min(known, depth - known), order[slots]
-        permutation, keys = _sort(ranks[suffixes] * (size + 1) + ranks[np.minimum(suffixes + step, size)])
-        order[slots] = suffixes[permutation]
-        known += step
-
-
-def restrict(order: np.ndarray, lcp: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The suffix array and LCP array of only the `wanted` positions, of which there is one at least."""
-    slots = np.flatnonzero(wanted[order])
-    return order[slots], np.minimum.reduceat(lcp[: slots[-1] + 1], np.concatenate([[0], slots[:-1] + 1]))
+        step, suffixes = min(depth - known, max(8, _COMPARED_BYTES // len(slots))), order[slots]
+        # A key is the number of the tie, written over the last four bytes known, and then the next bytes.
+        keys = _strings(padded, f"V{4 + step}")[suffixes + known - 4]
+        np.ndarray(len(keys), ">u4", keys, strides=keys.strides)[:] = ties
+        # The ties are in order already, which a stable sort makes use of.
+        permutation = np.argsort(keys, kind="stable")
+        order[slots], words = suffixes[permutation], keys.take(permutation).view(f"u{math.gcd(4 + step, 8)}")
+        words = words.reshape(len(slots), -1)
+        same, known = (words[1:] == words[:-1]).all(axis=1), known + step
 
 
 def _match_with_previous_smaller(positions: np.ndarray, lcp: np.ndarray, least: int) -> np.ndarray:

@@ -6,29 +6,64 @@ from xxhash import xxh3_64_intdigest
 from gridflow.llm.batches import Texts
 
 CODE_BYTES = 8
+_SHORT_WORD_BYTES = 48
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _SPACES = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 _MAY_START_SPACE = np.isin(np.arange(256), [space[0] for space in _SPACES])
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Where in the data each word starts and ends. Words are what Unicode white space separates."""
-    padded = np.concatenate([texts.data, np.zeros(2, np.uint8)])
-    places, blank = np.flatnonzero(_MAY_START_SPACE[texts.data]), np.zeros(len(texts.data) + 1, bool)
-    room, heads = texts.offsets[np.searchsorted(texts.offsets, places, "right")] - places, np.zeros_like(places)
-    for width in (1, 2, 3):
-        heads = heads << 8 | padded[places + width - 1]
+def _white_space(texts: Texts) -> np.ndarray:
+    """Which bytes of the data belong to white space. The place after the last byte counts as such."""
+    data = texts.data
+    blank = np.append((data >= 0x09) & (data <= 0x0D) | (data >= 0x1C) & (data <= 0x20), True)
+    places = np.flatnonzero(data >= 0xC2)
+    places = places[_MAY_START_SPACE[data[places]]]
+    room, heads = texts.offsets[np.searchsorted(texts.offsets, places, "right")] - places, data[places].astype(int)
+    for width in (2, 3):
+        heads = heads << 8 | data.take(places + width - 1, mode="clip")
         spaces = [int.from_bytes(space, "big") for space in _SPACES if len(space) == width]
         blank[places[np.isin(heads, spaces) & (room >= width), None] + np.arange(width)] = True
-    blank[-1] = True
+    return blank
+
+
+def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Where in the data each word starts and ends. Words are what Unicode white space separates."""
+    blank = _white_space(texts)
     after_gap, before_gap = np.roll(blank, 1), blank.copy()
     after_gap[texts.offsets] = before_gap[texts.offsets] = True
     return np.flatnonzero(~blank & after_gap), np.flatnonzero(~blank[:-1] & before_gap[1:]) + 1
 
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    """SplitMix64's finalizer, in place: a one-to-one map in which every bit depends on all the others."""
+    for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= multiplier
+    values ^= values >> 31
+    return values
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Words are hashed side by side, from their length and then eight bytes at a time. Long ones go one by one."""
+    content = data.tobytes() + bytes(8)
+    eights = np.ndarray(len(data), "<u8", content, strides=1)
+
+    def absorb(hashes: np.ndarray, places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return _mix(hashes ^ eights[places] & _FIRST_BYTES.take(remaining, mode="clip"))
+
+    seeds = _mix(np.arange(_SHORT_WORD_BYTES + 1, dtype=np.uint64))
+    hashes = absorb(seeds.take(lengths, mode="clip"), starts, lengths)
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = absorb(hashes[longer], starts[longer] + done, lengths[longer] - done)
+        longer = longer[lengths[longer] > done + 8]
+    spans = zip(starts[longer].tolist(), lengths[longer].tolist())
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(content[start : start + size]) for start, size in spans), np.uint64)
+    return hashes.astype("<u8", copy=False)
+
+
 def word_codes(texts: Texts) -> Texts:
     """For each text the 64-bit hashes of its words, one after the other."""
     starts, ends = word_spans(texts)
-    words_and_gaps = Texts(texts.data, np.concatenate([[0], np.stack([starts, ends], axis=1).ravel()])).to_arrow()
-    words = words_and_gaps.take(np.arange(1, len(words_and_gaps), 2)).dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, Texts.of(words.dictionary).to_list()), "<u8")
-    return Texts(hashes[words.indices.to_numpy()].view(np.uint8), np.searchsorted(starts, texts.offsets) * CODE_BYTES)
+    hashes = _word_hashes(texts.data, starts, ends - starts)
+    return Texts(hashes.view(np.uint8), np.searchsorted(starts, texts.offsets) * CODE_BYTES)
